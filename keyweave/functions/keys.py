@@ -5,16 +5,29 @@ from pyspark.sql import functions as F
 
 SEPARATOR = ":"
 
+_FIELD_AFTER_FIRST = f"{SEPARATOR}[^{SEPARATOR}]"
 
-def foreign_key(key: Column | str) -> Column:
-    """The second field of a child key, or null if it has none.
+
+def has_foreign_key(key: Column) -> Column:
+    """Whether a child key has a second field.
 
     Trailing empty fields do not count, so ``a``, ``a:`` and ``a::`` have no foreign key, while
     ``a::c`` has the empty one.
     """
-    has_second_field = F.rtrim(key, F.lit(SEPARATOR)).contains(SEPARATOR)
-    first_two_fields = F.substring_index(key, SEPARATOR, 2)
-    return F.when(has_second_field, F.substring_index(first_two_fields, SEPARATOR, -1))
+    # The pattern alone would do. The cheap tests spare nearly every key from it.
+    return key.contains(SEPARATOR) & (~key.endswith(SEPARATOR) | key.rlike(_FIELD_AFTER_FIRST))
+
+
+def second_field(key: Column) -> Column:
+    """The foreign key of a child key that is known to have one."""
+    field = F.substring_index(F.substring_index(key, SEPARATOR, 2), SEPARATOR, -1)
+    # As a column that cannot be null, it is not parsed again for the null check before each join.
+    return F.coalesce(field, F.lit(""))
+
+
+def foreign_key(key: Column) -> Column:
+    """The foreign key of a child key, or null if it has none."""
+    return F.when(has_foreign_key(key), second_field(key))
 
 
 def child_id(key: Column | str) -> Column:

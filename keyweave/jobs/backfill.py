@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from keyweave.files import materialize
 from keyweave.functions.times import utc_date
 from keyweave.operators.join import ForeignKeyJoin
-from keyweave.operators.logs import connect_topics
-from keyweave.operators.ordering import ARRIVAL_ORDER, with_clock
-from keyweave.operators.records import bad_records, in_topics
+from keyweave.operators.logs import connect_records
+from keyweave.operators.ordering import ARRIVAL_ORDER
+from keyweave.operators.records import in_topics, with_reason
 from keyweave.session import run_together
 from keyweave.sources.outputs import RunTable
 from keyweave.sources.tables import RECORDS
@@ -40,13 +40,16 @@ def backfill_join(records: DataFrame, left_topic: str, right_topic: str, output:
     changelog = backfilled_changelog(spark, output)
 
     def write_changelog() -> None:
-        log = connect_topics(with_clock(records.distinct()), left_topic, right_topic)
-        emissions = ForeignKeyJoin(materialize(log, "join-input"), ARRIVAL_ORDER).changelog()
+        log = materialize(connect_records(records, left_topic), "join-input")
+        emissions = ForeignKeyJoin(log, ARRIVAL_ORDER).changelog()
         dated = emissions.withColumn("record_date", utc_date("record_ts"))
         changelog.replace(dated.hint("rebalance", "record_date"))
 
-    rejects = bad_records(records, [left_topic]).distinct()
-    run_together(spark, write_changelog, lambda: backfill_quarantine(spark, output).replace(rejects))
+    def write_quarantine() -> None:
+        rejects = with_reason(records, [left_topic]).where(F.col("reason").isNotNull())
+        backfill_quarantine(spark, output).replace(rejects.distinct())
+
+    run_together(spark, write_changelog, write_quarantine)
     return (
         changelog.read()
         .groupBy("topic", "record_date")

@@ -56,7 +56,7 @@ def resume_join_on_standby(
     translated = translate_offsets(checkpoints.where(of_group(cluster, standby.group)))
     own_records = primary_records.where(in_topics(*topics))
     history = records_before(own_records, upstream_commits(translated, cluster))
-    seed_join_job(history, *topics, standby.folder)
+    seed_join_job(history, topics[0], standby.folder)
 
     copies = [mirrored_name(cluster, topic) for topic in topics]
     positions = standby.source.list_partitions(copies).join(failover_positions(translated), "topic")

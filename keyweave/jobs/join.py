@@ -6,15 +6,15 @@ from pyspark.sql.streaming import StreamingQuery
 from keyweave.functions.results import render_result
 from keyweave.functions.wire import encode_text
 from keyweave.operators.join import hot_parents, join_entries
-from keyweave.operators.logs import connect_topics
-from keyweave.operators.ordering import ARRIVAL_ORDER, with_clock
+from keyweave.operators.logs import connect_decoded, connect_records
+from keyweave.operators.ordering import ARRIVAL_ORDER
 from keyweave.operators.records import RECORD_ID
-from keyweave.session import cached, run_together
+from keyweave.session import run_together
 from keyweave.sources.keyed_table import SEED_VERSION
 from keyweave.sources.topics import Topic, as_messages
 from keyweave.streaming.consumer import Consumer, consume
 from keyweave.streaming.join_state import JoinState, stored_view
-from keyweave.streaming.runner import IS_NEW, JobFolder
+from keyweave.streaming.runner import JobFolder
 
 
 def start_join_job(
@@ -37,19 +37,15 @@ def start_join_job(
             output.append(as_messages(state.emissions(rows), text, ARRIVAL_ORDER, RECORD_ID))
 
     def process(records: DataFrame, batch_id: int) -> None:
-        log = connect_topics(records, left_topic, right_topic)
-        with cached(state.with_partners(log, batch_id)) as rows:
+        with state.with_partners(connect_decoded(records, left_topic), batch_id) as rows:
             run_together(
-                spark,
-                lambda: publish(rows),
-                lambda: view.upsert(state.changed_results(rows), batch_id),
-                lambda: state.save(rows.where(IS_NEW), batch_id),
+                spark, lambda: publish(rows), lambda: state.save_with_view(rows, view, batch_id)
             )
 
     return consume(consumer, [left_topic, right_topic], process, child_topics=[left_topic])
 
 
-def seed_join_job(history: DataFrame, left_topic: str, right_topic: str, folder: JobFolder) -> None:
+def seed_join_job(history: DataFrame, left_topic: str, folder: JobFolder) -> None:
     """Give a new job the state and view that reading the ``history`` records would leave.
 
     Nothing is published. Seeding a folder a second time changes nothing.
@@ -57,7 +53,7 @@ def seed_join_job(history: DataFrame, left_topic: str, right_topic: str, folder:
     spark = history.sparkSession
     folder.check(spark)
     state = JoinState(spark, folder, ARRIVAL_ORDER)
-    state.seed(connect_topics(with_clock(history.distinct()), left_topic, right_topic))
+    state.seed(connect_records(history, left_topic))
     view = stored_view(spark, folder)
     if view.last_version() is None:
         entries = state.table.read()

@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keyweave.functions.wire import encode_int32
 from keyweave.operators.ordering import ARRIVAL_ORDER
-from keyweave.operators.records import RECORD_ID, decode_records
-from keyweave.session import cached, run_together
+from keyweave.operators.records import RECORD_ID
+from keyweave.session import run_together
 from keyweave.sources.topics import Topic, as_messages
 from keyweave.streaming.consumer import Consumer, consume
 from keyweave.streaming.sums import SumState
@@ -28,7 +28,7 @@ def start_sum_job(consumer: Consumer, topics: Sequence[str], output: Topic) -> S
         output.append(as_messages(state.emissions(rows), total, ARRIVAL_ORDER, RECORD_ID))
 
     def process(records: DataFrame, batch_id: int) -> None:
-        with cached(state.with_openings(decode_records(records), batch_id)) as rows:
+        with state.with_openings(records, batch_id) as rows:
             run_together(spark, lambda: publish(rows), lambda: state.save(rows, batch_id))
 
     return consume(consumer, topics, process)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyweave.files import write_and_read
-from keyweave.operators.records import RECORD_COLUMNS, fault
+from keyweave.operators.records import RECORD_COLUMNS, with_reason
 
 
 class Screened(NamedTuple):
@@ -23,7 +23,7 @@ def screen_records(records: DataFrame, child_topics: Sequence[str], output: str)
     Both come from one pass, so each record lands in exactly one, with its bytes unchanged.
     """
     outcome = F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined")
-    sorted_out = records.distinct().withColumn("reason", fault(child_topics)).withColumn("outcome", outcome)
+    sorted_out = with_reason(records.distinct(), child_topics).withColumn("outcome", outcome)
     written = write_and_read(sorted_out, output, partition_by=["outcome"])
     return Screened(
         accepted=written.where(F.col("outcome") == "accepted").select(*RECORD_COLUMNS),

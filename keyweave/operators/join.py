@@ -25,14 +25,7 @@ from keyweave.operators.logs import (
     is_right,
 )
 from keyweave.operators.skew import LANE, HotKeys, find_hot_keys, join_many_to_one
-from keyweave.operators.timeline import (
-    Timeline,
-    following,
-    last_known,
-    position_in,
-    running_count,
-    total_count,
-)
+from keyweave.operators.timeline import Timeline, following, last_known, running_count, total_count
 from keyweave.session import slice_rows
 
 _PAGES_PER_SLICE = 50
@@ -66,6 +59,11 @@ class ForeignKeyJoin:
             return Timeline(keys, self._order)
         return Timeline.per_key(self._log.where(is_left()), keys, self._order)
 
+    @cached_property
+    def grouped_log(self) -> DataFrame:
+        """The log, placed so that, without hot keys, all scans of it share one shuffle."""
+        return self._log if self._hot else self._log.repartition("fk")
+
     def changelog(self) -> DataFrame:
         """Every emission: the triggering record's side and order, the child key and both values."""
         return self._emissions(self.enriched(), LEFT, "left").unionByName(
@@ -79,7 +77,7 @@ class ForeignKeyJoin:
             for name in self._details
         }
         return (
-            self.per_parent.scan(self._log, **parent)
+            self.per_parent.scan(self.grouped_log, **parent)
             .where(is_left() & F.col("right_value").isNotNull())
             .select("record_key", "fk", *_as_side("left", self._details), *parent)
         )
@@ -111,7 +109,9 @@ class ForeignKeyJoin:
     def _child_spans(self) -> DataFrame:
         """Child records, once for each page of the parent records that find them current."""
         counted = self.per_parent.scan(
-            self._log, span_start=running_count(is_right()), all_parents=total_count(is_right())
+            self.grouped_log,
+            span_start=running_count(is_right()),
+            all_parents=total_count(is_right()),
         )
         spans = (
             self.per_child.scan(counted.where(is_left()), replaced=following(F.col("span_start")))
@@ -130,19 +130,20 @@ class ForeignKeyJoin:
         numbered = self.per_parent.scan(self._log.where(is_right()), parent_no=running_count())
         page_no = floor_div(F.col("parent_no") - 1, self._page_size)
         record = F.struct("parent_no", *_as_side("right", self._details))
+        slice_no = self.per_parent.slice_no if self._hot else F.lit(0)
         return numbered.groupBy("fk", page_no.alias("page_no")).agg(
             F.sort_array(F.collect_list(record)).alias("page"),
-            F.max(position_in(self._order)).alias("page_closes"),
+            F.max(slice_no).alias("page_closes"),
         )
 
     def _copy_to_lanes(self, pages: DataFrame) -> DataFrame:
-        """Copy each page of a hot parent to the lanes that hold a child by the page's end."""
+        """Copy each page of a hot parent to the lanes that have a child by its last slice."""
         lanes = (
             self._log.where(is_left() & self._hot.is_hot)
             .groupBy(F.col("fk").alias("lane_fk"), self._hot.lane("record_key").alias(LANE))
-            .agg(F.min(position_in(self._order)).alias("lane_opens"))
+            .agg(F.min(self.per_parent.slice_no).alias("lane_opens"))
         )
-        needed = (F.col("fk") == F.col("lane_fk")) & (F.col("lane_opens") < F.col("page_closes"))
+        needed = (F.col("fk") == F.col("lane_fk")) & (F.col("lane_opens") <= F.col("page_closes"))
         return pages.join(lanes, needed, "left").fillna({LANE: 0})
 
     def _emissions(self, pairs: DataFrame, side: str, prefix: str) -> DataFrame:

@@ -10,8 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyweave.functions.keys import foreign_key
-from keyweave.operators.records import decode_records, in_topics, keep_sound
+from keyweave.functions.keys import has_foreign_key, second_field
+from keyweave.operators.ordering import with_clock
+from keyweave.operators.records import decode_records, in_topics
+from keyweave.operators.rules import enforce
 from keyweave.operators.upserts import latest_by_key
 
 LEFT = "L"
@@ -30,26 +32,27 @@ def is_right() -> Column:
     return F.col("side") == RIGHT
 
 
-def sound_updates(updates: DataFrame, strict: bool = False, needs_fk: bool = False) -> DataFrame:
+def good_updates(updates: DataFrame, strict: bool = False, needs_fk: bool = False) -> DataFrame:
     """The typed updates that have a key, a value and, if needed, a foreign key."""
-    reason = (
-        F.when(F.col("record_key").isNull(), "null_key")
-        .when(F.lit(needs_fk) & foreign_key("record_key").isNull(), "no_fk")
-        .when(F.col("record_value").isNull(), "null_value")
-    )
-    return keep_sound(updates, reason, updates.columns, strict)
+    key = F.col("record_key")
+    rules = {
+        "null_key": key.isNotNull(),
+        "no_fk": has_foreign_key(key) if needs_fk else F.lit(True),
+        "null_value": F.col("record_value").isNotNull(),
+    }
+    return enforce(updates, rules, updates.columns, strict)
 
 
 def left_log(updates: DataFrame, strict: bool = False) -> DataFrame:
     """Child updates as a log. Bad ones are dropped or, if ``strict``, fail the job."""
-    sound = sound_updates(updates, strict, needs_fk=True)
-    return sound.withColumns({"side": F.lit(LEFT), "fk": foreign_key("record_key")})
+    good = good_updates(updates, strict, needs_fk=True)
+    return good.withColumns({"side": F.lit(LEFT), "fk": second_field(F.col("record_key"))})
 
 
 def right_log(updates: DataFrame, strict: bool = False) -> DataFrame:
     """Parent updates as a log. Bad ones are dropped or, if ``strict``, fail the job."""
-    sound = sound_updates(updates, strict)
-    return sound.withColumns({"side": F.lit(RIGHT), "fk": F.col("record_key")})
+    good = good_updates(updates, strict)
+    return good.withColumns({"side": F.lit(RIGHT), "fk": F.col("record_key")})
 
 
 def connect(left: DataFrame, right: DataFrame, strict: bool = False) -> DataFrame:
@@ -57,18 +60,22 @@ def connect(left: DataFrame, right: DataFrame, strict: bool = False) -> DataFram
     return left_log(left, strict).unionByName(right_log(right, strict))
 
 
-def connect_topics(records: DataFrame, left_topic: str, right_topic: str) -> DataFrame:
-    """The good raw records of a child topic and a parent topic as one log."""
-    from_left = in_topics(left_topic)
-    decoded = decode_records(records.where(in_topics(left_topic, right_topic)), [left_topic])
-    return decoded.withColumns(
+def connect_decoded(records: DataFrame, left_topic: str) -> DataFrame:
+    """Good, decoded records as a log: children from ``left_topic``, parents from any other."""
+    from_left, key = in_topics(left_topic), F.col("record_key")
+    return records.withColumns(
         {
             "side": F.when(from_left, LEFT).otherwise(RIGHT),
-            "fk": F.when(from_left, foreign_key("record_key")).otherwise(F.col("record_key")),
+            "fk": F.when(from_left, second_field(key)).otherwise(key),
         }
     )
 
 
+def connect_records(records: DataFrame, left_topic: str) -> DataFrame:
+    """The stored rows of a child and a parent topic as a log that can be put in arrival order."""
+    return connect_decoded(decode_records(with_clock(records.distinct()), [left_topic]), left_topic)
+
+
 def current_entries(
     log: DataFrame, order: Sequence[str] = SEQ_ORDER, **aggregates: Column
 ) -> DataFrame:

@@ -26,7 +26,11 @@ def look_up(view: DataFrame, requests: DataFrame) -> DataFrame:
 def with_requests(log: DataFrame, requests: DataFrame) -> DataFrame:
     """Merge requests into a log as rows of a third side. Works on batches and on streams."""
     as_rows = requests.withColumns(
-        {"side": F.lit(REQUEST), "fk": foreign_key("record_key"), "record_value": F.lit(None)}
+        {
+            "side": F.lit(REQUEST),
+            "fk": foreign_key(F.col("record_key")),
+            "record_value": F.lit(None).cast("int"),
+        }
     )
     return log.unionByName(as_rows.select(log.columns))
 

@@ -9,8 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyweave.functions.keys import foreign_key
+from keyweave.functions.keys import has_foreign_key
 from keyweave.functions.wire import INT32_BYTES, decode_int32, decode_text
+from keyweave.operators.rules import Rules, enforce, first_broken, meets
 from keyweave.operators.upserts import latest_by_key
 
 PARTITION = ("topic", "partition_id")
@@ -20,54 +21,43 @@ RECORD_COLUMNS = (*RECORD_ID, "record_ts", "key_bytes", "value_bytes")
 
 def in_topics(*topics: str) -> Column:
     """True on the rows of the topics with exactly these names."""
-    return F.col("topic").isin(*topics)
+    return F.col("topic").isin(list(topics))
 
 
-def fault(child_topics: Sequence[str] = ()) -> Column:
-    """The first reason why a record cannot be processed, or null if there is none.
+def record_rules(child_topics: Sequence[str] = ()) -> Rules:
+    """What makes a record fit to process. Keys in ``child_topics`` must have a foreign key.
 
-    Keys in ``child_topics`` must have a foreign key. A null value is a fault and never a delete.
+    A null value is a fault and never a delete.
     """
     key, value = F.col("key_bytes"), F.col("value_bytes")
-    lacks_fk = F.col("topic").isin(list(child_topics)) & foreign_key(decode_text(key)).isNull()
-    return (
-        F.when(F.length(value) != INT32_BYTES, "bad_length")
-        .when(key.isNull(), "null_key")
-        .when(lacks_fk, "no_fk")
-        .when(value.isNull(), "null_value")
-    )
+    return {
+        "bad_length": value.isNull() | (F.length(value) == INT32_BYTES),
+        "null_key": key.isNotNull(),
+        "no_fk": ~in_topics(*child_topics) | has_foreign_key(key.cast("string")),
+        "null_value": value.isNotNull(),
+    }
 
 
-def keep_sound(rows: DataFrame, reason: Column, locators: Sequence[str], strict: bool) -> DataFrame:
-    """Drop the rows that have a ``reason`` against them or, if ``strict``, fail on the first.
-
-    The failure names the reason and the row's ``locators``.
-    """
-    if not strict:
-        return rows.where(reason.isNull())
-    message = F.format_string("bad record (%s): %s", reason, F.to_json(F.struct(*locators)))
-    return rows.where(F.assert_true(reason.isNull(), message).isNull())
+def with_reason(records: DataFrame, child_topics: Sequence[str] = ()) -> DataFrame:
+    """Add the ``reason`` why a record cannot be processed; null for a good one."""
+    return records.withColumn("reason", first_broken(record_rules(child_topics)))
 
 
-def bad_records(records: DataFrame, child_topics: Sequence[str] = ()) -> DataFrame:
-    """The records that have a fault, unchanged, each with its ``reason``."""
-    reason = fault(child_topics).alias("reason")
-    return records.select(*RECORD_COLUMNS, reason).where(F.col("reason").isNotNull())
+def with_decoded(records: DataFrame) -> DataFrame:
+    """Add ``record_key`` and ``record_value``; null where the bytes cannot be decoded."""
+    key, value = decode_text(F.col("key_bytes")), decode_int32(F.col("value_bytes"))
+    return records.withColumns({"record_key": key, "record_value": value})
 
 
 def decode_records(
     records: DataFrame, child_topics: Sequence[str] = (), strict: bool = False
 ) -> DataFrame:
-    """Replace the bytes of each good record by ``record_key`` and ``record_value``."""
-    return (
-        keep_sound(records, fault(child_topics), RECORD_ID, strict)
-        .withColumn("record_key", decode_text(F.col("key_bytes")))
-        .withColumn("record_value", decode_int32(F.col("value_bytes")))
-        .drop("key_bytes", "value_bytes")
-    )
+    """The good records with a key and value in place of their bytes; if ``strict``, all must be."""
+    good = enforce(records, record_rules(child_topics), RECORD_ID, strict)
+    return with_decoded(good).drop("key_bytes", "value_bytes")
 
 
 def compact_records(records: DataFrame) -> DataFrame:
     """The last decodable record of each key in each partition, at its original offset."""
-    decodable = records.where(fault().isNull())
+    decodable = records.where(meets(record_rules()))
     return latest_by_key(decodable, [*PARTITION, "key_bytes"], ["log_offset"])

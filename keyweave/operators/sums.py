@@ -45,7 +45,7 @@ def running_parent_totals(children: DataFrame, order: Sequence[str] = SEQ_ORDER)
     """
     timelines = ForeignKeyJoin(children, order)
     value, replaced = F.col("record_value").cast("bigint"), F.col("replaced_value")
-    versions = timelines.per_child.scan(children, replaced_value=previous(value))
+    versions = timelines.per_child.scan(timelines.grouped_log, replaced_value=previous(value))
     return timelines.per_parent.scan(
         versions,
         child_count=running_count(replaced.isNull()),

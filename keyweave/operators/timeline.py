@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -116,12 +115,6 @@ def following(value: Column) -> Running:
     )
 
 
-def position_in(order: Order) -> Column:
-    """One value that compares as the ``order`` columns do, nulls first."""
-    columns = [F.col(column) if isinstance(column, str) else column for column in order]
-    return F.struct(*(column.alias(f"by{index}") for index, column in enumerate(columns)))
-
-
 @dataclass(frozen=True)
 class Timeline:
     """How rows are grouped by non-null keys, put in order and, where a group is large, sliced.
@@ -133,7 +126,9 @@ class Timeline:
     keys: Sequence[str]
     order: Order
     is_sliced: Column | None = None
-    add_slice: Callable[[DataFrame], DataFrame] | None = None
+    """Which keys are sliced. None if there are none."""
+    slice_no: Column | None = None
+    """For the rows of those keys, a number that never falls along ``order``."""
 
     @classmethod
     def per_key(cls, rows: DataFrame, keys: Sequence[str], order: Order) -> Timeline:
@@ -145,26 +140,24 @@ class Timeline:
         """Slice the given hot keys at quantiles of their rows' order."""
         if not hot:
             return cls(hot.keys, order)
-        cuts = _sample_cuts(rows.where(hot.is_hot), order, hot.estimated_rows, hot.ways)
-        return cls(hot.keys, order, hot.is_hot, partial(_slice_at, cuts, order, hot.is_hot))
+        slice_no = _quantile_no(rows.where(hot.is_hot), order, hot.estimated_rows, hot.ways)
+        return cls(hot.keys, order, hot.is_hot, slice_no)
 
     @classmethod
     def overall(cls, rows: DataFrame, order: Order) -> Timeline:
         """One timeline through all rows, sliced at quantiles of their order."""
         row_count = rows.count()
         ways = ways_to_split(row_count, slice_rows(rows.sparkSession))
-        cuts = _sample_cuts(rows, order, row_count, ways)
-        return cls((), order, F.lit(True), partial(_slice_at, cuts, order, F.lit(True)))
+        return cls((), order, F.lit(True), _quantile_no(rows, order, row_count, ways))
 
     @classmethod
     def in_blocks(cls, spark: SparkSession, keys: Sequence[str], counter: Column) -> Timeline:
         """Slice every key into equal ranges of a counter such as a log offset. Needs no sample."""
-        block = floor_div(counter, slice_rows(spark))
-        return cls(keys, [counter], F.lit(True), lambda rows: rows.withColumn(_SLICE, block))
+        return cls(keys, [counter], F.lit(True), floor_div(counter, slice_rows(spark)))
 
     def scan(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """Add the named running values to ``rows``."""
-        if self.add_slice is None:
+        if self.is_sliced is None:
             whole_key = Window.partitionBy(*self.keys).orderBy(*self.order)
             return rows.withColumns({name: run.within(whole_key) for name, run in columns.items()})
 
@@ -173,57 +166,69 @@ class Timeline:
             run.combine(F.col(name), F.col(_carried(name))).alias(name)
             for name, run in columns.items()
         )
+        # Shuffling before any function is applied lets scans of the same rows share the shuffle.
         return (
-            self.add_slice(rows)
+            self._with_slice(rows)
+            .repartition(*self.keys, _SLICE)
             .withColumns({name: run.within(one_slice) for name, run in columns.items()})
             .join(self._carry(rows, columns), [*self.keys, _SLICE], "left")
             .select(*rows.columns, *stitched)
         )
 
+    def _with_slice(self, rows: DataFrame) -> DataFrame:
+        number = F.coalesce(F.when(self.is_sliced, self.slice_no), F.lit(_UNSLICED))
+        return rows.withColumn(_SLICE, number)
+
     def _carry(self, rows: DataFrame, columns: dict[str, Running]) -> DataFrame:
         """One row per slice, with what the key's other slices contribute to it."""
-        position = position_in(self.order)
+        position = _position_in(self.order)
         slices_of_key = Window.partitionBy(*self.keys).orderBy(_SLICE)
         contributions = (
             run.across(F.col(name), slices_of_key).alias(_carried(name))
             for name, run in columns.items()
         )
         return (
-            self.add_slice(rows.where(self.is_sliced))
+            self._with_slice(rows.where(self.is_sliced))
             .groupBy(*self.keys, _SLICE)
             .agg(*(run.summarize(position).alias(name) for name, run in columns.items()))
             .select(*self.keys, _SLICE, *contributions)
         )
 
 
-def _sample_cuts(rows: DataFrame, order: Order, row_count: int, ways: int) -> list[Column]:
-    """Quantiles of ``order`` as the levels of a search tree: median, outer quartiles and so on.
+def _position_in(order: Order) -> Column:
+    """One value that compares as the ``order`` columns do."""
+    columns = [F.col(column) if isinstance(column, str) else column for column in order]
+    if len(columns) == 1:
+        return columns[0]
+    return F.struct(*(column.alias(f"by{index}") for index, column in enumerate(columns)))
 
-    The sample has about ``_SAMPLES_PER_CUT`` positions per slice, whatever the size of ``rows``.
+
+def _quantile_no(rows: DataFrame, order: Order, row_count: int, ways: int) -> Column:
+    """Which of ``ways`` about equally large ranges of ``order`` a row falls into.
+
+    The cuts come from a sample of about ``_SAMPLES_PER_CUT`` rows per range, whatever the size of
+    ``rows``. They are fixed as a literal, in which each row finds its place by binary search.
     """
+    position = _position_in(order)
     fraction = min(1.0, _SAMPLES_PER_CUT * ways / max(1, row_count))
-    positions = rows.select(position_in(order).alias("position")).sample(fraction, seed=0)
-    sample = positions.agg(F.sort_array(F.collect_list("position")).alias("positions"))
-    ranked = sample.select(F.transform("positions", lambda p: F.to_json(p, _EXACT_JSON))).first()[0]
-
-    levels = []
-    parts = 2
-    while ranked and parts <= ways:
-        cuts = ",".join(ranked[len(ranked) * odd // parts] for odd in range(1, parts, 2))
-        levels.append(F.from_json(F.lit(f"[{cuts}]"), sample.schema[0].dataType, _EXACT_JSON))
-        parts *= 2
-    return levels
-
-
-def _slice_at(levels: list[Column], order: Order, is_sliced: Column, rows: DataFrame) -> DataFrame:
-    """Number each row's slice by binary search, one comparison per level."""
-    position = position_in(order)
-    node = F.col(_SLICE)
-    rows = rows.withColumn(_SLICE, F.when(is_sliced, 0).otherwise(_UNSLICED))
-    for cuts in levels:
-        child = 2 * node + (F.get(cuts, node) <= position).cast("int")
-        rows = rows.withColumn(_SLICE, F.coalesce(child, F.lit(_UNSLICED)))
-    return rows
+    sample = rows.select(position.alias("position")).sample(fraction, seed=0)
+    ranked = sample.agg(F.sort_array(F.collect_list("position")).alias("ranked"))
+    quantiles = F.transform(
+        F.sequence(F.lit(1), F.lit(ways - 1)),
+        lambda cut: F.get("ranked", (F.size("ranked") * (cut / ways)).cast("int")),
+    )
+    as_json = ranked.select(F.to_json(quantiles, _EXACT_JSON)).first()[0]
+    cuts = F.from_json(F.lit(as_json), ranked.schema["ranked"].dataType, _EXACT_JSON)
+
+    def cuts_up_to(own: Column) -> Column:
+        def advance(passed: Column, step: Column) -> Column:
+            return F.when(F.get(cuts, passed + step - 1) <= own, passed + step).otherwise(passed)
+
+        halving_steps = [ways >> level for level in range(1, ways.bit_length())]
+        return F.aggregate(F.lit(halving_steps), F.lit(0), advance)
+
+    # Passing the position through a one-element array evaluates it once and not at every step.
+    return F.transform(F.array(position), cuts_up_to)[0]
 
 
 def _carried(name: str) -> str:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from keyweave.functions.wire import decode_text
 from keyweave.operators.ordering import with_lateness
-from keyweave.operators.records import PARTITION, RECORD_ID, fault
+from keyweave.operators.records import PARTITION, RECORD_ID, record_rules
+from keyweave.operators.rules import meets
 from keyweave.operators.skew import broadcast_if_small
 
 
@@ -32,7 +33,7 @@ def partition_report(records: DataFrame) -> DataFrame:
 
 def strict_stops(records: DataFrame, child_topics: Sequence[str]) -> DataFrame:
     """Per partition, where a strict job would stop and how many records lie before and behind that."""
-    checked = records.select(*RECORD_ID, fault(child_topics).isNotNull().alias("is_bad"))
+    checked = records.select(*RECORD_ID, (~meets(record_rules(child_topics))).alias("is_bad"))
     is_bad, offset, stop = F.col("is_bad"), F.col("log_offset"), F.col("stop_offset")
     stops = checked.where(is_bad).groupBy(*PARTITION).agg(F.min(offset).alias("stop_offset"))
     return (

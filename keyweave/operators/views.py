@@ -7,18 +7,19 @@ from keyweave.files import materialize
 from keyweave.functions.results import parse_result
 from keyweave.functions.wire import decode_text
 from keyweave.operators.join import hot_parents, join_entries
-from keyweave.operators.logs import connect_topics, current_entries, is_left
-from keyweave.operators.ordering import ARRIVAL_ORDER, with_clock
+from keyweave.operators.logs import connect_decoded, connect_records, current_entries, is_left
+from keyweave.operators.ordering import ARRIVAL_ORDER
+from keyweave.operators.records import decode_records
 from keyweave.operators.timeline import Timeline, following, previous, running_count
 
 VALUES = ("left_value", "right_value")
 
 
-def view_of_topics(records: DataFrame, left_topic: str, right_topic: str) -> DataFrame:
-    """The view that the join reaches by reading two raw topics from their beginning."""
-    log = connect_topics(with_clock(records.distinct()), left_topic, right_topic)
-    hot = hot_parents(connect_topics(records, left_topic, right_topic))
-    return join_entries(current_entries(log, ARRIVAL_ORDER), hot).select("record_key", "fk", *VALUES)
+def view_of_topics(records: DataFrame, left_topic: str) -> DataFrame:
+    """The view that the join reaches by reading all records of a child and a parent topic."""
+    entries = current_entries(connect_records(records, left_topic), ARRIVAL_ORDER)
+    hot = hot_parents(connect_decoded(decode_records(records), left_topic))
+    return join_entries(entries, hot).select("record_key", "fk", *VALUES)
 
 
 def view_history(changelog: DataFrame) -> DataFrame:

@@ -89,10 +89,9 @@ def failover_join_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 def standby_view_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a view rebuilt from the standby alone would differ from the primary's."""
     fleet = Fleet(spark, data_dir)
-    copies = (STANDBY_UNITS, STANDBY_DEPOTS)
     return view_drift(
-        primary=view_of_topics(fleet.primary.read(UNITS, DEPOTS), UNITS, DEPOTS),
-        standby=view_of_topics(fleet.standby.read(*copies), *copies),
+        primary=view_of_topics(fleet.primary.read(UNITS, DEPOTS), UNITS),
+        standby=view_of_topics(fleet.standby.read(STANDBY_UNITS, STANDBY_DEPOTS), STANDBY_UNITS),
     )
 
 

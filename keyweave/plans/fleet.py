@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from keyweave.files import scratch_folder
 from keyweave.operators.failover import mirrored_name
-from keyweave.operators.logs import connect, left_log, sound_updates
+from keyweave.operators.logs import connect, good_updates, left_log
 from keyweave.sources import tables
 from keyweave.sources.topic_folder import TopicFolder
 from keyweave.streaming.runner import JobFolder
@@ -85,7 +85,7 @@ class Fleet:
 
     def increments(self) -> DataFrame:
         """The good updates of meters."""
-        return sound_updates(self.table("counter_updates"))
+        return good_updates(self.table("counter_updates"))
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

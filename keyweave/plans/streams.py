@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keyweave.files import scratch_folder
-from keyweave.operators.logs import connect, left_log, sound_updates
+from keyweave.operators.logs import connect, good_updates, left_log
 from keyweave.plans.fleet import LAST_WEEK, MIDPOINT, Fleet, new_job_folder, periodic_loads
 from keyweave.streaming import joins
 from keyweave.streaming.join_state import JoinState
@@ -36,7 +36,7 @@ def running_sum_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     replay_in_runs(
         inputs,
         [in_first_run, ~in_first_run],
-        lambda increments: start_running_sum(sound_updates(increments), folder, CATCH_UP),
+        lambda increments: start_running_sum(good_updates(increments), folder, CATCH_UP),
     )
     return _numbered(emitted_totals(spark, folder).read(), "run_no")
 

@@ -1,7 +1,7 @@
 """Topics held as Parquet files in the record schema."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,13 +26,14 @@ _SEGMENT = "segment-"
 class TopicFolder:
     """Reads any Parquet file or folder tree of records, and appends to a folder per topic.
 
-    A topic takes one writer at a time. Keep ``partitions`` the same for as long as a topic lives, or
-    its keys move between partitions.
+    A topic takes one writer at a time. Keep its partition count the same for as long as it lives,
+    or its keys move between partitions.
     """
 
     spark: SparkSession
     path: str
-    partitions: int = DEFAULT_PARTITIONS
+    partition_counts: Mapping[str, int] = field(default_factory=dict)
+    """Partitions to append to, for topics that are not to have ``DEFAULT_PARTITIONS``."""
 
     def read(self, *topics: str, headers: str | None = None) -> DataFrame:
         """The stored rows of ``topics``, or of all topics. ``headers`` is their schema, if wanted."""
@@ -67,7 +68,8 @@ class TopicFolder:
         key = F.col("key_bytes")
         spread = F.when(key.isNull(), F.xxhash64("position")).otherwise(F.xxhash64(key))
         offset = F.coalesce("end_offset", F.lit(0)) + F.col("number") - 1
-        with cached(messages.withColumn("partition_id", F.pmod(spread, self.partitions))) as placed:
+        partition = F.pmod(spread, self.partition_counts.get(topic, DEFAULT_PARTITIONS))
+        with cached(messages.withColumn("partition_id", partition)) as placed:
             per_partition = Timeline.per_key(placed, ["partition_id"], ["position"])
             records = (
                 per_partition.scan(placed, number=running_count())

@@ -17,10 +17,11 @@ from keyweave.operators.records import (
     PARTITION,
     RECORD_COLUMNS,
     RECORD_ID,
-    bad_records,
-    fault,
-    keep_sound,
+    record_rules,
+    with_decoded,
+    with_reason,
 )
+from keyweave.operators.rules import enforce
 from keyweave.operators.skew import broadcast_if_small
 from keyweave.session import cached, run_together
 from keyweave.sources.keyed_table import SEED_VERSION, KeyedTable
@@ -58,9 +59,10 @@ def consume(
     process: Callable[[DataFrame, int], None],
     child_topics: Sequence[str] = (),
 ) -> StreamingQuery:
-    """Call ``process`` with the id of every micro-batch and its records, cached and with their clock.
+    """Call ``process`` with the good records and the id of every micro-batch.
 
-    The group's offsets are saved last, so they never run ahead of what was published.
+    The records are decoded, cached and ready to be put in arrival order. The group's offsets are
+    saved last, so they never run ahead of what was published.
     """
     spark, folder = consumer.source.spark, consumer.folder
     position = _ReadPosition(spark, folder)
@@ -69,12 +71,15 @@ def consume(
     def handle(batch: DataFrame, batch_id: int) -> None:
         unread = position.unread(batch, batch_id)
         if consumer.strict:
-            unread = keep_sound(unread, fault(child_topics), RECORD_ID, strict=True)
-        with cached(unread) as records:
+            unread = enforce(unread, record_rules(child_topics), RECORD_ID, strict=True)
+        is_good = F.col("reason").isNull()
+        bytes_if_bad = {name: F.when(~is_good, F.col(name)) for name in ("key_bytes", "value_bytes")}
+        decoded = with_decoded(with_reason(unread, child_topics)).withColumns(bytes_if_bad)
+        with cached(decoded) as records:
             run_together(
                 spark,
-                lambda: process(records, batch_id),
-                lambda: rejects.append(bad_records(records, child_topics), batch_id),
+                lambda: process(records.where(is_good).drop("reason", *bytes_if_bad), batch_id),
+                lambda: rejects.append(records.where(~is_good), batch_id),
                 lambda: position.advance(records, batch_id),
             )
         offsets.upsert(position.as_commits(consumer.group), batch_id)

@@ -1,21 +1,19 @@
-"""The state of the streaming join: the last value of every child and every parent.
-
-A stateful function grouped by foreign key would give all records and children of a hot parent to
-one Python task. Here the state is a table instead. The entries that a micro-batch needs are put in
-front of it, and the batch operators, which split hot keys, do the rest.
-"""
+"""The state of the streaming join: the last value of every child and every parent."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyweave.operators.join import ForeignKeyJoin, latest_results
+from keyweave.operators.join import ForeignKeyJoin, hot_parents, join_entries
 from keyweave.operators.logs import ENTRY_KEY, LEFT, RIGHT, SEQ_ORDER, current_entries, is_left
 from keyweave.operators.skew import find_hot_keys, join_many_to_one
+from keyweave.session import cached, run_together
 from keyweave.sources.keyed_table import SEED_VERSION, KeyedTable
 from keyweave.sources.outputs import RunTable
-from keyweave.streaming.runner import IS_NEW, JobFolder, after_stored
+from keyweave.streaming.runner import JobFolder
+from keyweave.streaming.state import IS_NEW, with_state
 
 ENTRY_SCHEMA = "side string, record_key string, fk string, record_value int"
 
@@ -43,23 +41,29 @@ class JoinState:
         """Before the first start, take the last value of each key in a log as the state."""
         self.table.upsert(current_entries(history, self._order), SEED_VERSION)
 
-    def with_partners(self, log: DataFrame, batch_id: int) -> DataFrame:
+    def with_partners(self, log: DataFrame, batch_id: int) -> AbstractContextManager[DataFrame]:
         """A batch, after the stored parents of its children and stored children of its parents."""
-        return after_stored(self.table.read(before=batch_id, wanted=partners_of(log)), log)
+        return with_state(log, batch_id, self.table, wanted=partners_of(log))
 
     def emissions(self, with_partners: DataFrame) -> DataFrame:
         """The changelog rows that the batch causes."""
         changelog = ForeignKeyJoin(with_partners, (IS_NEW, *self._order)).changelog()
         return changelog.where(IS_NEW).drop(IS_NEW)
 
-    def changed_results(self, with_partners: DataFrame) -> DataFrame:
-        """The rows of the view that the batch touches, as it leaves them."""
-        return latest_results(with_partners, (IS_NEW, *self._order))
-
     def save(self, log: DataFrame, batch_id: int) -> None:
         """Upsert the last value of each key in the batch."""
         self.table.upsert(current_entries(log, self._order), batch_id)
 
+    def save_with_view(self, with_partners: DataFrame, view: KeyedTable, batch_id: int) -> None:
+        """Like ``save``, and also upsert the rows of ``view`` that the batch touches."""
+        latest = current_entries(with_partners, (IS_NEW, *self._order))
+        with cached(latest.select(*ENTRY_KEY, "record_value", IS_NEW)) as entries:
+            run_together(
+                self._spark,
+                lambda: self.table.upsert(entries.where(IS_NEW), batch_id),
+                lambda: view.upsert(join_entries(entries, hot_parents(entries)), batch_id),
+            )
+
     def export(self, path: str) -> DataFrame:
         """Write the state of a stopped job as a folder per side, with each parent's entry count."""
         entries = self.table.read()

@@ -16,14 +16,8 @@ from keyweave.session import cached, run_together
 from keyweave.sources.keyed_table import KeyedTable
 from keyweave.sources.outputs import BatchLog
 from keyweave.streaming.join_state import JoinState
-from keyweave.streaming.runner import (
-    EVERY_MINUTE,
-    IS_NEW,
-    JobFolder,
-    Schedule,
-    after_stored,
-    start_batches,
-)
+from keyweave.streaming.runner import EVERY_MINUTE, JobFolder, Schedule, start_batches
+from keyweave.streaming.state import IS_NEW, after_stored, with_state
 from keyweave.streaming.sums import SumState
 
 _LOG_COLUMNS = ["seq", *ENTRY_KEY, "record_value"]
@@ -49,7 +43,7 @@ def start_sum_then_join(
     sums, join = SumState(spark, folder), _ChangelogWriter(spark, folder)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(sums.with_openings(batch.where(is_left()), batch_id)) as opened:
+        with cached(batch), sums.with_openings(batch.where(is_left()), batch_id) as opened:
             totals = sums.emissions(opened).withColumn("record_value", F.col("total")).drop("total")
             run_together(
                 spark,
@@ -109,12 +103,12 @@ def start_lookup_service(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         child_and_parent = F.explode(F.array("record_key", "fk")).alias("record_key")
-        stored = state.table.read(batch_id, wanted=batch.where(is_request).select(child_and_parent))
-        with cached(after_stored(stored, batch)) as rows:
+        asked_for = batch.where(is_request).select(child_and_parent)
+        with cached(batch), with_state(batch, batch_id, state.table, asked_for) as rows:
             run_together(
                 spark,
                 lambda: answer(rows, batch_id),
-                lambda: state.save(rows.where(F.col(IS_NEW) & ~is_request), batch_id),
+                lambda: state.save(batch.where(~is_request), batch_id),
             )
 
     return start_batches(with_requests(log.select(_LOG_COLUMNS), requests), folder, handle, schedule)
@@ -126,11 +120,11 @@ class _ChangelogWriter:
         self._output = emitted_changelog(spark, folder)
 
     def apply(self, log: DataFrame, batch_id: int) -> None:
-        with cached(self._state.with_partners(log, batch_id)) as rows:
+        with cached(log), self._state.with_partners(log, batch_id) as rows:
             run_together(
                 log.sparkSession,
                 lambda: self._output.append(self._state.emissions(rows), batch_id),
-                lambda: self._state.save(rows.where(IS_NEW), batch_id),
+                lambda: self._state.save(log, batch_id),
             )
 
 

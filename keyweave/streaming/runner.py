@@ -4,7 +4,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keyweave.files import list_names
@@ -12,8 +11,6 @@ from keyweave.session import setting
 
 DEFAULT_INTERVAL_SECONDS = 60
 
-IS_NEW = "is_new"
-
 _COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
@@ -80,10 +77,3 @@ def start_batches(
             .trigger(**schedule.trigger())
             .start()
         )
-
-
-def after_stored(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Stored state and a micro-batch as one table. Ordering by ``is_new`` puts the state first."""
-    return batch.withColumn(IS_NEW, F.lit(True)).unionByName(
-        stored.withColumn(IS_NEW, F.lit(False)), allowMissingColumns=True
-    )

@@ -1,6 +1,7 @@
 """The running sum on streams."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,14 +13,8 @@ from keyweave.operators.sums import running_totals
 from keyweave.session import cached, run_together
 from keyweave.sources.keyed_table import KeyedTable
 from keyweave.sources.outputs import BatchLog
-from keyweave.streaming.runner import (
-    EVERY_MINUTE,
-    IS_NEW,
-    JobFolder,
-    Schedule,
-    after_stored,
-    start_batches,
-)
+from keyweave.streaming.runner import EVERY_MINUTE, JobFolder, Schedule, start_batches
+from keyweave.streaming.state import IS_NEW, with_state
 
 
 class SumState:
@@ -33,10 +28,9 @@ class SumState:
         self.table = KeyedTable(spark, folder.state("totals"), schema, ["record_key"])
         self._order = order
 
-    def with_openings(self, increments: DataFrame, batch_id: int) -> DataFrame:
-        """A batch, after the stored totals of its keys."""
-        stored = self.table.read(before=batch_id, wanted=increments.select("record_key"))
-        return after_stored(stored, increments)
+    def with_openings(self, batch: DataFrame, batch_id: int) -> AbstractContextManager[DataFrame]:
+        """A batch of increments, after the stored totals of its keys."""
+        return with_state(batch, batch_id, self.table, wanted=batch.select("record_key"))
 
     def emissions(self, with_openings: DataFrame) -> DataFrame:
         """The batch's increments, each with its key's ``total`` after it."""
@@ -62,7 +56,7 @@ def start_running_sum(
     state, output = SumState(spark, folder), emitted_totals(spark, folder)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(state.with_openings(batch, batch_id)) as opened:
+        with cached(batch), state.with_openings(batch, batch_id) as opened:
             run_together(
                 spark,
                 lambda: output.append(state.emissions(opened), batch_id),
