@@ -15,6 +15,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def any_matches(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """The names directly inside a folder; none if the folder is missing."""
     file_system, location = _locate(spark, path)

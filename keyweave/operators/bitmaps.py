@@ -29,7 +29,8 @@ def probably_matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """Every row that equals a row of ``wanted`` in the latter's columns, and perhaps a few others.
 
     This is a Bloom filter with one hash function. It thins out ``rows`` during their scan, without
-    a shuffle. More wanted keys let more strangers through, but never make the broadcast larger.
+    a shuffle. More wanted keys let more strangers through, but the broadcast keeps its bound. Keys
+    are compared by hash, so their types must be the same on both sides.
     """
     slot = F.shiftrightunsigned(F.xxhash64(*wanted.columns), 64 - _FILTER_SLOT_BITS)
     words = F.broadcast(pack(wanted, slot))
@@ -37,11 +38,11 @@ def probably_matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _mark(rows: DataFrame, number: Column, words: DataFrame, keys: Sequence[str]) -> DataFrame:
-    word = F.coalesce("word", F.lit(0))
+    renamed = words.withColumnsRenamed({"word_no": "_word_no", "word": "_word"})
     return (
-        rows.withColumn("word_no", _word_no(number))
-        .join(words, [*keys, "word_no"], "left")
-        .withColumn("_packed", word.bitwiseAND(_bit(number)) != 0)
+        rows.withColumn("_word_no", _word_no(number))
+        .join(renamed, [*keys, "_word_no"], "left")
+        .withColumn("_packed", F.coalesce("_word", F.lit(0)).bitwiseAND(_bit(number)) != 0)
     )
 
 

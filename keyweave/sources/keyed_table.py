@@ -125,12 +125,16 @@ class KeyedTable:
     def _live_spans(self, before: int | None = None) -> list[_Span]:
         """The folders that no merged folder has replaced, oldest first."""
         names = filter(None, map(_FOLDER_NAME.fullmatch, list_names(self._spark, self._path)))
-        spans = sorted(_Span(int(name[1]), int(name[2])) for name in names)
+        spans = [_Span(int(name[1]), int(name[2])) for name in names]
         if before is not None:
             if any(span.first < before <= span.last for span in spans):
                 raise ValueError(f"{self._path} has merged version {before} with earlier ones")
             spans = [span for span in spans if span.last < before]
-        return [span for span in spans if not any(s != span and s.covers(span) for s in spans)]
+        live: list[_Span] = []
+        for span in sorted(spans, key=lambda span: (span.first, -span.last)):
+            if not live or not live[-1].covers(span):
+                live.append(span)
+        return live
 
     def _folder(self, span: _Span) -> str:
         return f"{self._path}/versions={span.first}_to_{span.last}"

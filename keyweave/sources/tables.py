@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from keyweave.files import any_matches, exists
+
 RECORDS = (
     "topic string, partition_id bigint, log_offset bigint, record_ts timestamp,"
     " key_bytes binary, value_bytes binary"
@@ -21,22 +23,34 @@ GROUPS = "group_id string, topics array<string>, offset_reset string"
 
 
 def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A Parquet file or folder, with exactly the columns of ``schema``."""
-    return spark.read.schema(schema).parquet(path).select(column_names(schema))
+    """A Parquet file or folder tree, with exactly the columns of ``schema``."""
+    columns = column_names(schema)
+    reader = spark.read.schema(schema).options(**_layout_options(spark, path, columns))
+    return reader.parquet(path).select(columns)
 
 
 def stream_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A Parquet file, or a folder at any depth, as a stream.
+    """Like ``read_table``, as a stream. A folder may be empty at first, but it must exist.
 
     Each micro-batch takes all files that have appeared since the last one, so the order of the rows
     and files that are there at the same time does not matter.
     """
+    if not exists(spark, path):
+        raise FileNotFoundError(f"there is nothing to stream at {path}")
+    columns = column_names(schema)
+    reader = spark.readStream.schema(schema).options(**_layout_options(spark, path, columns))
     # Spark streams a plain path only if it is a folder, but a pattern may also match a file.
     parent, slash, name = path.rstrip("/").rpartition("/")
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    return reader.parquet(f"{parent}{slash}{{{name}}}")
+    return reader.parquet(f"{parent}{slash}{{{name}}}").select(columns)
 
 
 def column_names(schema: str) -> list[str]:
     """The names of the columns in a schema string."""
     return StructType.fromDDL(schema).names
+
+
+def _layout_options(spark: SparkSession, path: str, columns: list[str]) -> dict[str, str]:
+    """Spark either takes columns from the names of subfolders or enters all subfolders, not both."""
+    if any_matches(spark, f"{path}/{{{','.join(columns)}}}=*"):
+        return {"basePath": path}
+    return {"recursiveFileLookup": "true"}

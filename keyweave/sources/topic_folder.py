@@ -1,44 +1,43 @@
 """Topics held as Parquet files in the record schema."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyweave.files import write_once
+from keyweave.files import exists, write_once
 from keyweave.operators.offsets import EARLIEST, partition_bounds
 from keyweave.operators.records import PARTITION, RECORD_COLUMNS, in_topics
 from keyweave.operators.skew import broadcast_if_small
 from keyweave.operators.timeline import Timeline, running_count
 from keyweave.session import cached
 from keyweave.sources.keyed_table import KeyedTable
-from keyweave.sources.outputs import numbered_folders
 from keyweave.sources.tables import RECORDS, read_table, stream_table
 from keyweave.sources.topics import StartPolicy
 
 DEFAULT_PARTITIONS = 16
 
-_SEGMENT = "segment-"
 
-
-@dataclass(frozen=True)
 class TopicFolder:
     """Reads any Parquet file or folder tree of records, and appends to a folder per topic.
 
-    A topic takes one writer at a time. Keep its partition count the same for as long as it lives,
-    or its keys move between partitions.
+    ``partition_counts`` is for topics that are not to be written with ``DEFAULT_PARTITIONS``. Keep a
+    topic's count the same for as long as it lives, or its keys move between partitions. A topic takes
+    one writer at a time.
     """
 
-    spark: SparkSession
-    path: str
-    partition_counts: Mapping[str, int] = field(default_factory=dict)
-    """Partitions to append to, for topics that are not to have ``DEFAULT_PARTITIONS``."""
+    def __init__(
+        self, spark: SparkSession, path: str, partition_counts: Mapping[str, int] | None = None
+    ):
+        self.spark = spark
+        self.path = path
+        self._partition_counts = partition_counts or {}
+        self._ends: dict[str, KeyedTable] = {}
 
     def read(self, *topics: str, headers: str | None = None) -> DataFrame:
         """The stored rows of ``topics``, or of all topics. ``headers`` is their schema, if wanted."""
         schema = f"{RECORDS}, headers struct<{headers}>" if headers else RECORDS
-        rows = self.spark.read.schema(schema).parquet(self.path, recursiveFileLookup=True)
+        rows = read_table(self.spark, self.path, schema)
         return rows.where(in_topics(*topics)) if topics else rows
 
     def list_partitions(self, topics: Sequence[str]) -> DataFrame:
@@ -61,33 +60,32 @@ class TopicFolder:
 
     def append(self, topic: str, messages: DataFrame) -> None:
         """Add the messages as one segment, continuing the offsets of every partition."""
-        segments = numbered_folders(self.spark, f"{self.path}/{topic}", _SEGMENT)
-        last_segment = max(segments, default=-1)
-        ends = broadcast_if_small(self._end_offsets(topic, last_segment))
-
+        segment, ends = self._find_end(topic)
         key = F.col("key_bytes")
         spread = F.when(key.isNull(), F.xxhash64("position")).otherwise(F.xxhash64(key))
+        partition = F.pmod(spread, self._partition_counts.get(topic, DEFAULT_PARTITIONS))
         offset = F.coalesce("end_offset", F.lit(0)) + F.col("number") - 1
-        partition = F.pmod(spread, self.partition_counts.get(topic, DEFAULT_PARTITIONS))
         with cached(messages.withColumn("partition_id", partition)) as placed:
             per_partition = Timeline.per_key(placed, ["partition_id"], ["position"])
             records = (
                 per_partition.scan(placed, number=running_count())
-                .join(ends, "partition_id", "left")
+                .join(broadcast_if_small(ends), "partition_id", "left")
                 .withColumns({"topic": F.lit(topic), "log_offset": offset})
             )
-            write_once(
-                records.select(*RECORD_COLUMNS, "headers"), self._segment(topic, last_segment + 1)
-            )
-
-    def _end_offsets(self, topic: str, last_segment: int) -> DataFrame:
-        """Each partition's next offset, kept in a side table so that no append scans the topic."""
-        schema = "partition_id bigint, end_offset bigint"
-        ends = KeyedTable(self.spark, f"{self.path}/{topic}/_ends", schema, ["partition_id"])
-        if last_segment >= 0:
-            records = read_table(self.spark, self._segment(topic, last_segment), RECORDS)
-            ends.upsert(partition_bounds(records), last_segment)
-        return ends.read()
-
-    def _segment(self, topic: str, number: int) -> str:
-        return f"{self.path}/{topic}/{_SEGMENT}{number:09d}"
+            write_once(records.select(*RECORD_COLUMNS, "headers"), segment)
+
+    def _find_end(self, topic: str) -> tuple[str, DataFrame]:
+        """The path of a topic's next segment, and the ``end_offset`` of each of its partitions.
+
+        The ends are kept in a side table, so an append reads only the segment before its own.
+        """
+        folder, schema = f"{self.path}/{topic}", "partition_id bigint, end_offset bigint"
+        if topic not in self._ends:
+            self._ends[topic] = KeyedTable(self.spark, f"{folder}/_ends", schema, ["partition_id"])
+        ends = self._ends[topic]
+        noted = ends.last_version()
+        number = 0 if noted is None else noted + 1
+        while exists(self.spark, segment := f"{folder}/segment-{number:09d}"):
+            ends.upsert(partition_bounds(read_table(self.spark, segment, RECORDS)), number)
+            number += 1
+        return segment, ends.read()

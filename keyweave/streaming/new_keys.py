@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keyweave.session import setting
 from keyweave.sources.outputs import BatchLog
-from keyweave.streaming.runner import EVERY_MINUTE, JobFolder, Schedule, start_batches
+from keyweave.streaming.runner import EVERY_MINUTE, JobFolder, Schedule, start_updates
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -42,4 +42,4 @@ def start_new_keys(
     output = reported_keys(spark, folder)
     # The keys never expire, so they are kept on the executors' disks and not in their memory.
     with setting(spark, _STATE_STORE, _ROCKSDB):
-        return start_batches(firsts.where("is_first_batch"), folder, output.append, schedule, "update")
+        return start_updates(firsts.where("is_first_batch"), folder, output.append, schedule)

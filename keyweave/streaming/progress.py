@@ -14,7 +14,13 @@ from keyweave.operators.offsets import GROUP_PARTITION
 from keyweave.operators.records import PARTITION
 from keyweave.session import cached, run_together
 from keyweave.sources.keyed_table import KeyedTable
-from keyweave.streaming.runner import EVERY_MINUTE, JobFolder, Schedule, start_batches
+from keyweave.streaming.runner import (
+    EVERY_MINUTE,
+    JobFolder,
+    Schedule,
+    start_batches,
+    start_updates,
+)
 
 
 def saved_offsets(spark: SparkSession, folder: JobFolder) -> KeyedTable:
@@ -33,7 +39,7 @@ def start_progress(
     ends = records.groupBy(*PARTITION).agg((F.max("log_offset") + 1).alias("committed_offset"))
     offsets = saved_offsets(records.sparkSession, folder)
     commits = ends.withColumn("group_id", F.lit(group))
-    return start_batches(commits, folder, offsets.upsert, schedule, output_mode="update")
+    return start_updates(commits, folder, offsets.upsert, schedule)
 
 
 def saved_positions(spark: SparkSession, folder: JobFolder) -> KeyedTable:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from keyweave.files import list_names
-from keyweave.session import setting
+from keyweave.session import cached, setting
 
 DEFAULT_INTERVAL_SECONDS = 60
 
@@ -77,3 +77,19 @@ def start_batches(
             .trigger(**schedule.trigger())
             .start()
         )
+
+
+def start_updates(
+    aggregate: DataFrame,
+    folder: JobFolder,
+    handle: Callable[[DataFrame, int], None],
+    schedule: Schedule,
+) -> StreamingQuery:
+    """Call ``handle`` with the rows of a streaming aggregation that each micro-batch touches."""
+
+    def compute_then_handle(updates: DataFrame, batch_id: int) -> None:
+        # The state store commits only what is computed, and ``handle`` may skip a repeated batch.
+        with cached(updates):
+            handle(updates, batch_id)
+
+    return start_batches(aggregate, folder, compute_then_handle, schedule, output_mode="update")
