@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from keyweave.jobs.archive import start_archive
 from keyweave.jobs.backfill import backfill_join
-from keyweave.jobs.failover import plan_failover, resume_join_on_standby
+from keyweave.jobs.failover import Takeover, plan_failover
 from keyweave.jobs.join import start_join_job
 from keyweave.jobs.lookup import answer_requests, look_up_key
 from keyweave.jobs.publish import publish_updates
 from keyweave.jobs.running_sum import start_sum_job
 from keyweave.jobs.screening import screen_records
 from keyweave.operators.offsets import EARLIEST, LATEST, commits_in_force
+from keyweave.operators.records import compact_records, in_topics
 from keyweave.plans.catalog import named_queries
 from keyweave.sources.brokers import Brokers
 from keyweave.sources.tables import CHECKPOINTS, COMMITS, RECORDS, REQUESTS, UPDATES, read_table
@@ -51,11 +52,13 @@ def build_parser() -> Parser:
         ("sum", _sum, (_topic_list, _consuming, _starting, _publishing, _brokers)),
         ("lookup", _lookup, (_lookup_options,)),
         ("failover", _failover, (_checkpoint_log, _group, _output)),
-        ("resume", _resume, (_join_topics, _consuming, _resume_options, _publishing, _brokers)),
+        ("resume-join", _resume_join, (_join_topics, _taking_over, _publishing, _brokers)),
+        ("resume-sum", _resume_sum, (_topic_list, _taking_over, _publishing, _brokers)),
         ("publish", _publish, (_publish_options, _publishing, _brokers)),
         ("backfill", _backfill, (_records, _join_topics, _output)),
         ("archive", _archive, (_topic_list, _streaming, _output, _brokers)),
         ("screen", _screen, (_records, _screen_options, _output)),
+        ("compact", _compact, (_records, _topic_list, _output)),
         ("export-state", _export_state, (_job_folder, _output)),
         ("query", _query, (_query_options,)),
     ):
@@ -100,16 +103,16 @@ def _failover(spark: SparkSession, args: Arguments) -> None:
     _show(plan.orderBy("topic", "partition_id"))
 
 
-def _resume(spark: SparkSession, args: Arguments) -> None:
-    """Continue the join on the standby cluster, with the state it had reached on the primary."""
-    resume_join_on_standby(
-        _consumer(spark, args, StartPolicy()),
-        read_table(spark, args.records, RECORDS),
-        read_table(spark, args.checkpoints, CHECKPOINTS),
-        args.cluster,
-        (args.left, args.right),
-        _output_topic(spark, args),
-    ).awaitTermination()
+def _resume_join(spark: SparkSession, args: Arguments) -> None:
+    """Continue the join on the standby cluster, with the state it had reached before."""
+    output = _output_topic(spark, args)
+    _takeover(spark, args).start_join(args.left, args.right, output).awaitTermination()
+
+
+def _resume_sum(spark: SparkSession, args: Arguments) -> None:
+    """Continue the sum on the standby cluster, with the totals it had reached before."""
+    output = _output_topic(spark, args, needed=True)
+    _takeover(spark, args).start_sum(args.topics, output).awaitTermination()
 
 
 def _publish(spark: SparkSession, args: Arguments) -> None:
@@ -120,7 +123,8 @@ def _publish(spark: SparkSession, args: Arguments) -> None:
 def _backfill(spark: SparkSession, args: Arguments) -> None:
     """Write the join's changelog for all stored records in one batch, and show control totals."""
     records = read_table(spark, args.records, RECORDS)
-    _show(backfill_join(records, args.left, args.right, args.output).orderBy("record_date", "topic"))
+    totals = backfill_join(records, args.left, args.right, args.output)
+    _show(totals.orderBy("record_date", "topic"))
 
 
 def _archive(spark: SparkSession, args: Arguments) -> None:
@@ -135,6 +139,12 @@ def _screen(spark: SparkSession, args: Arguments) -> None:
     _show(screened.quarantined.groupBy("topic", "reason").count().orderBy("topic", "reason"))
 
 
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Copy upsert topics without their superseded records, so that a rebuild replays less."""
+    records = read_table(spark, args.records, RECORDS).where(in_topics(*args.topics))
+    compact_records(records).write.parquet(args.output)
+
+
 def _export_state(spark: SparkSession, args: Arguments) -> None:
     """Write the left and right state of a stopped join as tables."""
     JoinState(spark, args.folder).export(args.output)
@@ -156,7 +166,8 @@ def _show(rows: DataFrame) -> None:
 def _store(spark: SparkSession, location: str, args: Arguments) -> TopicStore:
     counts = {topic: int(count) for topic, count in args.partitions}
     if location.startswith(_BROKER_SCHEME):
-        return Brokers(spark, location.removeprefix(_BROKER_SCHEME), counts, dict(args.broker_option))
+        servers = location.removeprefix(_BROKER_SCHEME)
+        return Brokers(spark, servers, counts, dict(args.broker_option))
     return TopicFolder(spark, location, counts)
 
 
@@ -177,6 +188,15 @@ def _consumer(spark: SparkSession, args: Arguments, start: StartPolicy) -> Consu
     return Consumer(source, args.group, args.folder, start, _schedule(args), args.strict)
 
 
+def _takeover(spark: SparkSession, args: Arguments) -> Takeover:
+    return Takeover(
+        _consumer(spark, args, StartPolicy()),
+        args.cluster,
+        checkpoints=read_table(spark, args.checkpoints, CHECKPOINTS),
+        records=read_table(spark, args.records, RECORDS),
+    )
+
+
 def _start_policy(spark: SparkSession, args: Arguments, default_reset: str) -> StartPolicy:
     reset = args.reset or default_reset
     if args.commit_log:
@@ -279,7 +299,8 @@ def _checkpoint_log(parser: Parser) -> None:
     parser.add_argument("--cluster", required=True, help="name of the cluster that failed")
 
 
-def _resume_options(parser: Parser) -> None:
+def _taking_over(parser: Parser) -> None:
+    _consuming(parser)
     _checkpoint_log(parser)
     _records(parser)
 

@@ -66,7 +66,7 @@ def write_once(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder that all executors can reach and that lasts until the application ends."""
+    """A new, empty folder that all executors can reach. It lasts until the application ends."""
     path = f"{_scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)

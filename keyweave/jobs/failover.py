@@ -1,12 +1,14 @@
-"""The failover jobs: find where a group restarts on the standby cluster, and restart the join there."""
+"""The failover jobs: find where a group restarts on the standby, and continue its job there."""
 
-from dataclasses import replace
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keyweave.jobs.join import seed_join_job, start_join_job
+from keyweave.jobs.running_sum import start_sum_job
 from keyweave.operators.failover import (
     failover_positions,
     mirrored_name,
@@ -14,11 +16,12 @@ from keyweave.operators.failover import (
     translate_offsets,
     upstream_commits,
 )
-from keyweave.operators.offsets import LATEST, records_before
-from keyweave.operators.records import in_topics
+from keyweave.operators.offsets import EARLIEST, LATEST, records_before
+from keyweave.operators.records import decode_records, in_topics
 from keyweave.sources.outputs import RunTable
 from keyweave.sources.topics import StartPolicy, Topic
 from keyweave.streaming.consumer import Consumer
+from keyweave.streaming.sums import SumState
 
 
 def plan_failover(checkpoints: DataFrame, cluster: str, group: str, output: str) -> DataFrame:
@@ -35,30 +38,56 @@ def plan_failover(checkpoints: DataFrame, cluster: str, group: str, output: str)
     translated = RunTable(spark, f"{output}/translated", per_partition).replace(latest)
     starts = RunTable(spark, f"{output}/starts", per_topic).replace(failover_positions(translated))
     return translated.join(starts, "topic").select(
-        "topic", "partition_id", F.col("downstream_offset").alias("translated_offset"), "start_offset"
+        "topic",
+        "partition_id",
+        F.col("downstream_offset").alias("translated_offset"),
+        "start_offset",
     )
 
 
-def resume_join_on_standby(
-    standby: Consumer,
-    primary_records: DataFrame,
-    checkpoints: DataFrame,
-    cluster: str,
-    topics: tuple[str, str],
-    output: Topic | None = None,
-) -> StreamingQuery:
-    """Continue the join of ``topics``, children first, on their copies from ``cluster``.
+@dataclass(frozen=True)
+class Takeover:
+    """A consumer on the standby that takes over from its group on a failed cluster.
 
-    The job starts with the state its group had reached on the primary as of its last checkpoints.
-    It reads all partitions of a copy from the group's failover position, and only future records of
-    a copy for which there is none. Calling this again resumes the job from its own checkpoint.
+    The job starts with the state that the group had reached as of its last checkpoints, and reads
+    all partitions of a copied topic from the group's failover position. Starting it again resumes
+    it from its own checkpoint. Topics are given by the names they have on the failed cluster.
     """
-    translated = translate_offsets(checkpoints.where(of_group(cluster, standby.group)))
-    own_records = primary_records.where(in_topics(*topics))
-    history = records_before(own_records, upstream_commits(translated, cluster))
-    seed_join_job(history, topics[0], standby.folder)
-
-    copies = [mirrored_name(cluster, topic) for topic in topics]
-    positions = standby.source.list_partitions(copies).join(failover_positions(translated), "topic")
-    start = StartPolicy(LATEST, positions.withColumnRenamed("start_offset", "committed_offset"))
-    return start_join_job(replace(standby, start=start), *copies, output)
+
+    consumer: Consumer
+    cluster: str
+    checkpoints: DataFrame
+    """The copier's checkpoint log."""
+    records: DataFrame
+    """The failed cluster's records, such as its archive."""
+
+    def start_join(self, left: str, right: str, output: Topic | None = None) -> StreamingQuery:
+        """Continue the join job. Of a topic without a position, it reads only future records."""
+        seed_join_job(self._history([left, right]), left, self.consumer.folder)
+        copies = self._copies([left, right])
+        return start_join_job(self._positioned(copies, LATEST), *copies, output)
+
+    def start_sum(self, topics: Sequence[str], output: Topic) -> StreamingQuery:
+        """Continue the sum job. Of a topic without a position, it reads the whole copy."""
+        spark, folder = self.records.sparkSession, self.consumer.folder
+        folder.check(spark)
+        SumState(spark, folder).seed(decode_records(self._history(topics).distinct()))
+        copies = self._copies(topics)
+        return start_sum_job(self._positioned(copies, EARLIEST), copies, output)
+
+    def _translated(self) -> DataFrame:
+        own = self.checkpoints.where(of_group(self.cluster, self.consumer.group))
+        return translate_offsets(own)
+
+    def _copies(self, topics: Sequence[str]) -> list[str]:
+        return [mirrored_name(self.cluster, topic) for topic in topics]
+
+    def _history(self, topics: Sequence[str]) -> DataFrame:
+        committed = upstream_commits(self._translated(), self.cluster)
+        return records_before(self.records.where(in_topics(*topics)), committed)
+
+    def _positioned(self, copies: Sequence[str], reset: str) -> Consumer:
+        partitions = self.consumer.source.list_partitions(copies)
+        positions = partitions.join(failover_positions(self._translated()), "topic")
+        committed = positions.withColumnRenamed("start_offset", "committed_offset")
+        return replace(self.consumer, start=StartPolicy(reset, committed))

@@ -22,8 +22,8 @@ def start_join_job(
 ) -> StreamingQuery:
     """Join a topic of children to a topic of parents, keeping ``stored_view`` up to date.
 
-    With an ``output`` topic, every emission is published there as UTF-8 key and result text, at least
-    once. Without one, the emissions are never built.
+    With an ``output`` topic, every emission is published there as UTF-8 key and result text, at
+    least once. Without one, the emissions are never built.
     """
     if left_topic == right_topic:
         raise ValueError("children and parents must come from different topics")

@@ -13,7 +13,8 @@ from keyweave.streaming.runner import JobFolder
 
 def look_up_key(spark: SparkSession, folder: JobFolder, key: str) -> str | None:
     """The result text of one key as of the last completed batch, or None if it has none."""
-    row = _read_view(spark, folder).where(F.col("record_key") == key).select(render_result()).first()
+    matches = _read_view(spark, folder).where(F.col("record_key") == key)
+    row = matches.select(render_result()).first()
     return row[0] if row else None
 
 

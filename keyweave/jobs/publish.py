@@ -11,6 +11,6 @@ SEQ_HEADER = "seq bigint"
 
 
 def publish_updates(updates: DataFrame, topic: Topic) -> None:
-    """Append every row in the wire format, in ``seq`` order. Nothing is checked; null stays null."""
+    """Append every row in the wire format, in ``seq`` order, unchecked: null stays null."""
     value = encode_int32(F.col("record_value"))
     topic.append(as_messages(updates, value, order=SEQ_ORDER, headers=SEQ_ORDER))

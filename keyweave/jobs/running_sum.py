@@ -18,7 +18,8 @@ from keyweave.streaming.sums import SumState
 def start_sum_job(consumer: Consumer, topics: Sequence[str], output: Topic) -> StreamingQuery:
     """After every increment, publish the key's new 32-bit total in the input's own wire format.
 
-    Totals span partitions and topics. Each record counts exactly once and is published at least once.
+    Totals span partitions and topics. Each record counts exactly once and is published at least
+    once.
     """
     spark = consumer.source.spark
     state = SumState(spark, consumer.folder, ARRIVAL_ORDER)

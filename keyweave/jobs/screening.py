@@ -27,5 +27,5 @@ def screen_records(records: DataFrame, child_topics: Sequence[str], output: str)
     written = write_and_read(sorted_out, output, partition_by=["outcome"])
     return Screened(
         accepted=written.where(F.col("outcome") == "accepted").select(*RECORD_COLUMNS),
-        quarantined=written.where(F.col("outcome") == "quarantined").select(*RECORD_COLUMNS, "reason"),
+        quarantined=written.where(F.col("outcome") == "quarantined").drop("outcome"),
     )

@@ -62,8 +62,8 @@ def chain_totals(links: DataFrame) -> DataFrame:
 def _climb(links: DataFrame) -> list[DataFrame]:
     """One stored table per pass, with the ids that were still climbing when it began.
 
-    In table ``k``, an id is either ``rooted`` or has reached the ancestor exactly ``2**k`` steps up.
-    Depths have no gaps, so once a pass roots nobody, all who are left circle in rings.
+    In table ``k``, an id is either ``rooted`` or has reached the ancestor exactly ``2**k`` steps
+    up. Depths have no gaps, so once a pass roots nobody, all who are left circle in rings.
     """
     start = {"ancestor_id": F.col("parent_id"), "steps": F.lit(1).cast("bigint")}
     jumps = links.withColumns(start).withColumn("rooted", F.lit(False))
@@ -100,7 +100,8 @@ def _climbing(jumps: DataFrame) -> DataFrame:
 
 def _furthest_jumps(passes: list[DataFrame]) -> DataFrame:
     """One row per id, from the last pass it took part in."""
-    return reduce(DataFrame.unionByName, (jumps.where("rooted") for jumps in passes[:-1]), passes[-1])
+    rooted_earlier = (jumps.where("rooted") for jumps in passes[:-1])
+    return reduce(DataFrame.unionByName, rooted_earlier, passes[-1])
 
 
 def _add_to_ancestors(totals: DataFrame, jumps: DataFrame) -> DataFrame:

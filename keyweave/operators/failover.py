@@ -16,7 +16,7 @@ from keyweave.operators.records import (
     decode_records,
     in_topics,
 )
-from keyweave.operators.skew import broadcast_if_small
+from keyweave.operators.skew import broadcast_if_small, find_hot_keys, join_many_to_one
 from keyweave.operators.upserts import latest_by_key
 
 GROUP_TOPIC = ("source_cluster", "group_id", "topic")
@@ -88,8 +88,29 @@ def replay_on_standby(standby: DataFrame, translated: DataFrame) -> DataFrame:
     )
 
 
+def lost_records(
+    primary: DataFrame, standby: DataFrame, translated: DataFrame, cluster: str
+) -> DataFrame:
+    """The records of ``primary`` that one group never sees if it fails over.
+
+    They lie beyond the group's checkpoint, and nothing with the same timestamp, key and value is
+    among what it reads from that partition of the standby.
+    """
+    content = F.struct(*PARTITION, "record_ts", "key_bytes", "value_bytes").alias("content")
+    stops = broadcast_if_small(upstream_commits(translated, cluster))
+    unread = (
+        primary.join(stops, list(PARTITION), "left")
+        .where(F.col("log_offset") >= F.coalesce("committed_offset", "log_offset"))
+        .select(content, "log_offset")
+    )
+    replayed = with_source_names(replay_on_standby(standby, translated), cluster).select(content)
+    hot = find_hot_keys(unread, ["content"])
+    lost = join_many_to_one(unread.distinct(), replayed.distinct(), hot, "log_offset", "left_anti")
+    return lost.select("content.*", "log_offset").select(*RECORD_COLUMNS)
+
+
 def reread_costs(standby: DataFrame, translated: DataFrame) -> DataFrame:
-    """Per group and topic, the records a failover reads again and those it reads for the first time."""
+    """Per group and topic, the records that a failover reads again and those that are new."""
     positions = materialize(
         translated.join(failover_positions(translated), list(GROUP_TOPIC)), "positions"
     )
@@ -126,7 +147,8 @@ def sum_drift(
     offset = F.col("log_offset")
 
     originals = primary.where(in_topics(topic)).join(stops, list(PARTITION), "left")
-    originals = originals.select(*RECORD_COLUMNS, (offset < F.col("committed_offset")).alias("read"))
+    was_read = offset < F.col("committed_offset")
+    originals = originals.select(*RECORD_COLUMNS, was_read.alias("read"))
     copies = standby.where(copied if start is None else copied & (offset >= start))
     records = originals.unionByName(copies.withColumn("read", F.lit(True))).distinct()
 

@@ -20,8 +20,9 @@ _REGULARIZATION = 1e-3
 def score_idle_keys(updates: DataFrame, now: datetime, horizon: timedelta) -> DataFrame:
     """For each key seen before ``now``, the chance that it gets no update within ``horizon``.
 
-    A logistic regression learns from the same question asked one horizon earlier, so nothing stamped
-    ``now`` or later affects ``idle_score``. ``idle`` is what really happened, for evaluation.
+    A logistic regression learns from the same question asked one horizon earlier, so nothing
+    stamped ``now`` or later affects ``idle_score``. ``idle`` is what really happened, for
+    evaluation.
     """
     chance = _learn(_activity(updates, now - horizon, horizon), horizon)
     return _activity(updates, now, horizon).select("record_key", "idle", chance.alias("idle_score"))
@@ -57,7 +58,8 @@ def _learn(examples: DataFrame, horizon: timedelta) -> Column:
     table of exact counts whatever the number of keys, and every run finds the same coefficients.
     """
     cell = F.array(*(F.rint(feature * _GRID) / _GRID for feature in _features()))
-    counts = examples.groupBy(cell.alias("cell"), F.col("idle").cast("double").alias("label")).count()
+    label = F.col("idle").cast("double")
+    counts = examples.groupBy(cell.alias("cell"), label.alias("label")).count()
     cells = materialize(counts.repartition(1).sortWithinPartitions("cell", "label"), "idle-cells")
     if cells.select("label").distinct().count() < 2:
         # There is no contrast to learn from, so longer silence simply counts for more.

@@ -4,12 +4,11 @@ Every record replaces the value of its key. A child record emits one row if its
 parent record emits one row for every child seen under it. Unchanged values emit again, and nothing
 is ever deleted or retracted. Where ``order`` ties, the parent comes first.
 
-Joined rows carry ``record_key`` and ``fk`` once and each other column of the log twice, for instance
-``left_seq`` and ``right_seq``, or ``left_value`` and ``right_value`` for ``record_value``.
+Joined rows carry ``record_key`` and ``fk`` once and each other column of the log twice, for
+instance ``left_seq`` and ``right_seq``, or ``left_value`` and ``right_value`` for ``record_value``.
 """
 
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,12 +19,14 @@ from keyweave.operators.logs import (
     LEFT,
     RIGHT,
     SEQ_ORDER,
+    LogTimelines,
     current_entries,
     is_left,
     is_right,
+    parents_first,
 )
 from keyweave.operators.skew import LANE, HotKeys, find_hot_keys, join_many_to_one
-from keyweave.operators.timeline import Timeline, following, last_known, running_count, total_count
+from keyweave.operators.timeline import following, last_known, running_count, total_count
 from keyweave.session import slice_rows
 
 _PAGES_PER_SLICE = 50
@@ -41,29 +42,10 @@ class ForeignKeyJoin:
     def __init__(self, log: DataFrame, order: Sequence[str] = SEQ_ORDER):
         self._log = log
         self._details = _details(log)
-        # Null for parents, which puts them first. The hash lets children that tie be sliced apart.
-        self._order = [*order, F.when(is_left(), F.xxhash64("record_key"))]
-        self._hot = find_hot_keys(log, ["fk"])
+        self._timelines = LogTimelines(log, parents_first(order))
+        self._hot = self._timelines.hot
         self._page_size = max(2, slice_rows(log.sparkSession) // _PAGES_PER_SLICE)
 
-    @cached_property
-    def per_parent(self) -> Timeline:
-        """The log's timeline per foreign key."""
-        return Timeline.splitting(self._hot, self._log, self._order)
-
-    @cached_property
-    def per_child(self) -> Timeline:
-        """The timeline per child key. A child can only be hot if its parent is."""
-        keys = ("fk", "record_key")
-        if not self._hot:
-            return Timeline(keys, self._order)
-        return Timeline.per_key(self._log.where(is_left()), keys, self._order)
-
-    @cached_property
-    def grouped_log(self) -> DataFrame:
-        """The log, placed so that, without hot keys, all scans of it share one shuffle."""
-        return self._log if self._hot else self._log.repartition("fk")
-
     def changelog(self) -> DataFrame:
         """Every emission: the triggering record's side and order, the child key and both values."""
         return self._emissions(self.enriched(), LEFT, "left").unionByName(
@@ -77,7 +59,7 @@ class ForeignKeyJoin:
             for name in self._details
         }
         return (
-            self.per_parent.scan(self.grouped_log, **parent)
+            self._timelines.per_parent.scan(self._timelines.rows, **parent)
             .where(is_left() & F.col("right_value").isNotNull())
             .select("record_key", "fk", *_as_side("left", self._details), *parent)
         )
@@ -108,13 +90,14 @@ class ForeignKeyJoin:
 
     def _child_spans(self) -> DataFrame:
         """Child records, once for each page of the parent records that find them current."""
-        counted = self.per_parent.scan(
-            self.grouped_log,
+        counted = self._timelines.per_parent.scan(
+            self._timelines.rows,
             span_start=running_count(is_right()),
             all_parents=total_count(is_right()),
         )
+        children = counted.where(is_left())
         spans = (
-            self.per_child.scan(counted.where(is_left()), replaced=following(F.col("span_start")))
+            self._timelines.per_child.scan(children, replaced=following(F.col("span_start")))
             .withColumn("span_end", F.coalesce("replaced", "all_parents"))
             .where(F.col("span_start") < F.col("span_end"))
         )
@@ -123,14 +106,16 @@ class ForeignKeyJoin:
         # Counting in two steps keeps the arrays short even if a span covers billions of records.
         strides = F.sequence(first_page, last_page, F.lit(_PAGES_PER_STRIDE))
         pages = F.sequence("stride", F.least(F.col("stride") + _PAGES_PER_STRIDE - 1, last_page))
-        return spans.withColumn("stride", F.explode(strides)).withColumn("page_no", F.explode(pages))
+        in_strides = spans.withColumn("stride", F.explode(strides))
+        return in_strides.withColumn("page_no", F.explode(pages))
 
     def _parent_pages(self) -> DataFrame:
         """Each parent's records in order, in arrays of at most one page."""
-        numbered = self.per_parent.scan(self._log.where(is_right()), parent_no=running_count())
+        parents = self._log.where(is_right())
+        numbered = self._timelines.per_parent.scan(parents, parent_no=running_count())
         page_no = floor_div(F.col("parent_no") - 1, self._page_size)
         record = F.struct("parent_no", *_as_side("right", self._details))
-        slice_no = self.per_parent.slice_no if self._hot else F.lit(0)
+        slice_no = self._timelines.per_parent.slice_no if self._hot else F.lit(0)
         return numbered.groupBy("fk", page_no.alias("page_no")).agg(
             F.sort_array(F.collect_list(record)).alias("page"),
             F.max(slice_no).alias("page_closes"),
@@ -141,7 +126,7 @@ class ForeignKeyJoin:
         lanes = (
             self._log.where(is_left() & self._hot.is_hot)
             .groupBy(F.col("fk").alias("lane_fk"), self._hot.lane("record_key").alias(LANE))
-            .agg(F.min(self.per_parent.slice_no).alias("lane_opens"))
+            .agg(F.min(self._timelines.per_parent.slice_no).alias("lane_opens"))
         )
         needed = (F.col("fk") == F.col("lane_fk")) & (F.col("lane_opens") <= F.col("page_closes"))
         return pages.join(lanes, needed, "left").fillna({LANE: 0})

@@ -9,9 +9,16 @@ from pyspark.sql import functions as F
 from keyweave.functions.keys import child_id
 from keyweave.functions.times import MICROS_PER_DAY, micros_between, utc_date
 from keyweave.operators.join import ForeignKeyJoin, hot_parents
-from keyweave.operators.logs import ENTRY_KEY, SEQ_ORDER, current_entries, is_left, is_right
+from keyweave.operators.logs import (
+    ENTRY_KEY,
+    SEQ_ORDER,
+    current_entries,
+    is_left,
+    is_right,
+    parents_first,
+)
 from keyweave.operators.skew import find_hot_keys, join_many_to_one
-from keyweave.operators.timeline import running_count
+from keyweave.operators.timeline import Timeline, running_count
 from keyweave.operators.upserts import first_by_key
 
 
@@ -53,7 +60,8 @@ def load_per_parent(log: DataFrame) -> DataFrame:
     Emissions are counted without being built: a child is part of every fan-out of its parent except
     those that came before its first record.
     """
-    counted = ForeignKeyJoin(log).per_parent.scan(log, parents_seen=running_count(is_right()))
+    per_parent = Timeline.per_key(log, ["fk"], parents_first())
+    counted = per_parent.scan(log, parents_seen=running_count(is_right()))
     per_key = counted.groupBy(*ENTRY_KEY).agg(
         F.count("*").alias("records"),
         F.count_if(F.col("parents_seen") > 0).alias("matched"),
@@ -74,7 +82,7 @@ def load_per_parent(log: DataFrame) -> DataFrame:
 
 
 def waits_for_parent(log: DataFrame) -> DataFrame:
-    """Per child, when it was first joined, how long that took and how many values were never shown."""
+    """Per child, when it was first joined, how long that took and how many values went unseen."""
     first_parents = first_by_key(log.where(is_right()), ENTRY_KEY, SEQ_ORDER).select(
         "fk", F.col("seq").alias("parent_seq"), F.col("record_ts").alias("parent_ts")
     )
@@ -108,7 +116,7 @@ def daily_state_growth(log: DataFrame) -> DataFrame:
 
 
 def expiry_impact(log: DataFrame, expiry_days: Sequence[int], now: datetime) -> DataFrame:
-    """For each time to live, the children it would have freed by ``now`` and the emissions it loses."""
+    """Per time to live, the children it would have freed by ``now`` and the emissions it loses."""
 
     def tally(rows: DataFrame, age: Column, total: str, too_old: str) -> DataFrame:
         counts = (

@@ -6,6 +6,7 @@ whole key is the foreign key. A log has the columns ``side``, ``record_key``, ``
 """
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from keyweave.functions.keys import has_foreign_key, second_field
 from keyweave.operators.ordering import with_clock
 from keyweave.operators.records import decode_records, in_topics
 from keyweave.operators.rules import enforce
+from keyweave.operators.skew import find_hot_keys
+from keyweave.operators.timeline import Order, Timeline
 from keyweave.operators.upserts import latest_by_key
 
 LEFT = "L"
@@ -81,3 +84,39 @@ def current_entries(
 ) -> DataFrame:
     """The last row of every key on each side, plus named ``aggregates`` over the key's rows."""
     return latest_by_key(log, ENTRY_KEY, order, **aggregates)
+
+
+def parents_first(order: Sequence[str] = SEQ_ORDER) -> Order:
+    """``order``, extended so that a parent precedes the children it ties with."""
+    # Null sorts first. Using a hash for the children lets many that tie be sliced apart.
+    return [*order, F.when(is_left(), F.xxhash64("record_key"))]
+
+
+class LogTimelines:
+    """The two ways to walk through a log in order: per foreign key and per child key.
+
+    Creating one samples the log for hot keys, so the log should be stored or cached.
+    """
+
+    def __init__(self, log: DataFrame, order: Order):
+        self._log = log
+        self._order = order
+        self.hot = find_hot_keys(log, ["fk"])
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The log, placed so that, without hot keys, all scans of it share one shuffle."""
+        return self._log if self.hot else self._log.repartition("fk")
+
+    @cached_property
+    def per_parent(self) -> Timeline:
+        """The timeline per foreign key."""
+        return Timeline.splitting(self.hot, self._log, self._order)
+
+    @cached_property
+    def per_child(self) -> Timeline:
+        """The timeline per child key. A child can only be hot if its parent is."""
+        keys = ("fk", "record_key")
+        if not self.hot:
+            return Timeline(keys, self._order)
+        return Timeline.per_key(self._log.where(is_left()), keys, self._order)

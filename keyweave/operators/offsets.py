@@ -18,7 +18,7 @@ LATEST = "latest"
 
 
 def commits_in_force(commits: DataFrame) -> DataFrame:
-    """Each group's last commit per partition in a commit log. A null commit cancels earlier ones."""
+    """Each group's last commit per partition in a log. A null commit cancels earlier ones."""
     log = commits.select(*GROUP_PARTITION, "seq", "committed_offset")
     last = latest_by_key(log, GROUP_PARTITION, ["seq"])
     return last.where(F.col("committed_offset").isNotNull()).drop("seq")
@@ -38,7 +38,7 @@ def partition_bounds(records: DataFrame, at: datetime | None = None) -> DataFram
 
 
 def subscription_starts(groups: DataFrame, committed: DataFrame, records: DataFrame) -> DataFrame:
-    """Where each group would start in every partition it subscribes to, and the ``origin`` of that."""
+    """Where each group would start in every partition it subscribes to, and on what grounds."""
     subscriptions = groups.select(
         "group_id", "offset_reset", F.explode(F.array_distinct("topics")).alias("topic")
     )
@@ -114,7 +114,8 @@ def rewinds(commits: DataFrame, records: DataFrame) -> DataFrame:
     """The commits that moved an offset backwards, with the number of records they read again."""
     offset = F.col("committed_offset")
     log = commits.select("seq", *GROUP_PARTITION, offset).where(offset.isNotNull())
-    moves = Timeline.per_key(log, GROUP_PARTITION, ["seq"]).scan(log, previous_offset=previous(offset))
+    per_consumer = Timeline.per_key(log, GROUP_PARTITION, ["seq"])
+    moves = per_consumer.scan(log, previous_offset=previous(offset))
     backwards = materialize(moves.where(offset < F.col("previous_offset")), "rewinds")
 
     ends = backwards.withColumn("log_offset", F.explode(F.array(offset, "previous_offset")))

@@ -16,7 +16,8 @@ from keyweave.operators.upserts import latest_by_key
 
 PARTITION = ("topic", "partition_id")
 RECORD_ID = (*PARTITION, "log_offset")
-RECORD_COLUMNS = (*RECORD_ID, "record_ts", "key_bytes", "value_bytes")
+PAYLOAD = ("key_bytes", "value_bytes")
+RECORD_COLUMNS = (*RECORD_ID, "record_ts", *PAYLOAD)
 
 
 def in_topics(*topics: str) -> Column:

@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyweave.functions.wire import wrap_int32
-from keyweave.operators.join import ForeignKeyJoin
-from keyweave.operators.logs import SEQ_ORDER
+from keyweave.operators.logs import SEQ_ORDER, LogTimelines
 from keyweave.operators.timeline import Timeline, previous, running_count, running_sum
 
 
 def running_totals(increments: DataFrame, order: Sequence[str] = SEQ_ORDER) -> DataFrame:
     """Add the total of ``record_value`` per ``record_key`` after every row.
 
-    ``true_total`` is exact. ``total`` is what a 32-bit counter shows, and what the sum job publishes.
+    ``true_total`` is exact. ``total`` is what a 32-bit counter shows, and what the sum job
+    publishes.
     """
     per_key = Timeline.per_key(increments, ["record_key"], order)
     summed = per_key.scan(increments, true_total=running_sum(F.col("record_value")))
@@ -22,7 +22,7 @@ def running_totals(increments: DataFrame, order: Sequence[str] = SEQ_ORDER) -> D
 
 
 def overflow_audit(increments: DataFrame) -> DataFrame:
-    """Per key, both final totals, how often its 32-bit counter overflowed and at which ``seq`` first."""
+    """Per key, both final totals, and how often and when first its 32-bit counter overflowed."""
     value = F.col("record_value").cast("bigint")
     overflows = wrap_int32(F.col("true_total") - value) + value != F.col("total")
     return (
@@ -43,11 +43,31 @@ def running_parent_totals(children: DataFrame, order: Sequence[str] = SEQ_ORDER)
 
     An upsert moves the total by the difference to the value it replaces.
     """
-    timelines = ForeignKeyJoin(children, order)
+    timelines = LogTimelines(children, order)
     value, replaced = F.col("record_value").cast("bigint"), F.col("replaced_value")
-    versions = timelines.per_child.scan(timelines.grouped_log, replaced_value=previous(value))
+    versions = timelines.per_child.scan(timelines.rows, replaced_value=previous(value))
     return timelines.per_parent.scan(
         versions,
         child_count=running_count(replaced.isNull()),
         left_total=running_sum(value - F.coalesce(replaced, F.lit(0))),
     ).drop("replaced_value")
+
+
+def resend_inflation(increments: DataFrame) -> DataFrame:
+    """The keys whose total is off because a sender retried, and by how much.
+
+    An upsert that is sent twice does no harm, but an increment counts twice. A resend has the key,
+    value and timestamp of its original.
+    """
+    value, copies = F.col("record_value").cast("bigint"), F.col("copies")
+    return (
+        increments.groupBy("record_key", "record_value", "record_ts")
+        .agg(F.count("*").alias("copies"))
+        .groupBy("record_key")
+        .agg(
+            F.sum(copies - 1).alias("resent_records"),
+            F.sum(value * copies).alias("counted_total"),
+            F.sum(value).alias("intended_total"),
+        )
+        .where(F.col("resent_records") > 0)
+    )

@@ -37,7 +37,7 @@ class Running:
     across: Callable[[Column, WindowSpec], Column]
     """What the other slices contribute, as a window function over the summaries."""
     combine: Callable[[Column, Column], Column]
-    """The final value, from ``within`` and ``across``. The latter is null if nothing contributes."""
+    """The final value, from ``within`` and ``across``, which is null if nothing contributes."""
 
 
 def running_sum(value: Column) -> Running:

@@ -1,4 +1,4 @@
-"""Health reports on raw topics. Repeated rows of a record count once unless a column says otherwise."""
+"""Health reports on raw topics. Repeated rows of a record count once, except in ``row_count``."""
 
 from collections.abc import Sequence
 
@@ -32,7 +32,7 @@ def partition_report(records: DataFrame) -> DataFrame:
 
 
 def strict_stops(records: DataFrame, child_topics: Sequence[str]) -> DataFrame:
-    """Per partition, where a strict job would stop and how many records lie before and behind that."""
+    """Per partition, where a strict job would stop, and the records before and behind that."""
     checked = records.select(*RECORD_ID, (~meets(record_rules(child_topics))).alias("is_bad"))
     is_bad, offset, stop = F.col("is_bad"), F.col("log_offset"), F.col("stop_offset")
     stops = checked.where(is_bad).groupBy(*PARTITION).agg(F.min(offset).alias("stop_offset"))
@@ -106,4 +106,5 @@ def reconcile(primary: DataFrame, standby: DataFrame) -> DataFrame:
         .groupBy(*PARTITION)
         .agg(F.count_distinct("log_offset").alias("tail_records"))
     )
-    return totals.join(tails, list(PARTITION), "left").fillna({"tail_records": 0}).drop("last_copied")
+    report = totals.drop("last_copied").join(tails, list(PARTITION), "left")
+    return report.fillna({"tail_records": 0})

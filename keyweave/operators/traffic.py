@@ -20,13 +20,14 @@ _LEAD_IN_SHARE = 0.005
 def forecast_week(records: DataFrame, now: datetime) -> DataFrame:
     """For each topic seen before ``now`` and each of the next 168 hours, the records expected.
 
-    The model is a Poisson regression on weekday and hour of day. Its best fit has a closed form: the
-    mean volume of that weekday times that hour's share of the day. ``actual_records`` is what really
-    arrived, for evaluation; it never affects ``forecast_records``.
+    The model is a Poisson regression on weekday and hour of day. Its best fit has a closed form:
+    the mean volume of that weekday times that hour's share of the day. ``actual_records`` is what
+    really arrived, for evaluation; it never affects ``forecast_records``.
     """
     hour_no = floor_div(micros_between(F.lit(now), "record_ts"), MICROS_PER_HOUR)
-    counts = records.select(*RECORD_ID, hour_no.alias("hour_no")).distinct().groupBy("topic", "hour_no")
-    hourly = materialize(counts.agg(F.count("*").alias("records")), "hourly-traffic")
+    stamped = records.select(*RECORD_ID, hour_no.alias("hour_no")).distinct()
+    counts = stamped.groupBy("topic", "hour_no").agg(F.count("*").alias("records"))
+    hourly = materialize(counts, "hourly-traffic")
     past = hourly.where(F.col("hour_no") < 0)
     history = _recent_history(past)
 

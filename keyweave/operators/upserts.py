@@ -35,7 +35,7 @@ def _pick(
     order: Sequence[str],
     aggregates: dict[str, Column],
 ) -> DataFrame:
-    # Choosing column by column keeps fixed-width buffers, which Spark can aggregate without sorting.
+    # Choosing column by column keeps buffers of fixed width, which Spark aggregates without a sort.
     rank = F.col(order[0]) if len(order) == 1 else F.struct(*order)
     chosen = {name: choose(name, rank) for name in rows.columns if name not in keys}
     return (

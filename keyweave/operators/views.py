@@ -11,6 +11,7 @@ from keyweave.operators.logs import connect_decoded, connect_records, current_en
 from keyweave.operators.ordering import ARRIVAL_ORDER
 from keyweave.operators.records import decode_records
 from keyweave.operators.timeline import Timeline, following, previous, running_count
+from keyweave.operators.upserts import latest_by_key
 
 VALUES = ("left_value", "right_value")
 
@@ -85,14 +86,26 @@ def parse_published_results(published: DataFrame) -> DataFrame:
     The topic is written at least once. Copies of an emission share its key and its ``headers``,
     which name the triggering record; ``deliveries`` counts them.
     """
-    key, text = F.col("record_key"), decode_text(F.col("value_bytes"))
-    return (
-        published.groupBy("headers", "key_bytes", "value_bytes")
-        .agg(F.count("*").cast("int").alias("deliveries"))
-        .withColumn("record_key", decode_text(F.col("key_bytes")))
-        .withColumns(parse_result(key, text))
-        .select("headers.*", "record_key", "fk", *VALUES, "deliveries")
+    counted = published.groupBy("headers", "key_bytes", "value_bytes").agg(
+        F.count("*").cast("int").alias("deliveries")
     )
+    return _parsed(counted).select("headers.*", "record_key", "fk", *VALUES, "deliveries")
+
+
+def view_of_published(published: DataFrame) -> DataFrame:
+    """The join's view, rebuilt from the records of its output topic alone.
+
+    A key stays in one partition, and a repeated batch is published whole and in order again, so the
+    record at the key's highest offset is always its latest result.
+    """
+    records = published.select("key_bytes", "value_bytes", "log_offset")
+    latest = latest_by_key(records, ["key_bytes"], ["log_offset"])
+    return _parsed(latest).select("record_key", "fk", *VALUES)
+
+
+def _parsed(published: DataFrame) -> DataFrame:
+    keyed = published.withColumn("record_key", decode_text(F.col("key_bytes")))
+    return keyed.withColumns(parse_result(F.col("record_key"), decode_text(F.col("value_bytes"))))
 
 
 def _values_as(prefix: str) -> list[Column]:

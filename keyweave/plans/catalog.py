@@ -5,7 +5,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyweave.plans import failover, jobs, join_audits, joins, offsets, sizing, streams, sums, topics
+from keyweave.plans import (
+    failover,
+    jobs,
+    join_audits,
+    joins,
+    offsets,
+    sizing,
+    streams,
+    sums,
+    topics,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 

@@ -1,10 +1,13 @@
 """Queries on failing over from the primary cluster to the standby."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keyweave.files import scratch_folder
-from keyweave.jobs.failover import plan_failover, resume_join_on_standby
+from keyweave.functions.wire import decode_int32
+from keyweave.jobs.failover import Takeover, plan_failover
 from keyweave.operators.failover import (
+    lost_records,
     of_group,
     replay_on_standby,
     reread_costs,
@@ -26,10 +29,14 @@ from keyweave.plans.fleet import (
     STANDBY_DEPOTS,
     STANDBY_UNITS,
     SUM_GROUP,
+    TOTALS_TOPIC,
     UNITS,
     Fleet,
     new_job_folder,
+    new_topic_folder,
+    published_once,
 )
+from keyweave.sources.topics import Topic
 from keyweave.streaming.consumer import Consumer
 from keyweave.streaming.join_state import stored_view
 from keyweave.streaming.progress import saved_positions, start_failover_positions
@@ -37,9 +44,10 @@ from keyweave.streaming.runner import CATCH_UP
 
 
 def failover_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the join group's offsets on the standby and the offset at which to restart each topic."""
+    """Write the join group's offsets on the standby, and where to restart each topic there."""
     checkpoints = Fleet(spark, data_dir).table("mirror_checkpoints")
-    return plan_failover(checkpoints, PRIMARY_CLUSTER, JOIN_GROUP, scratch_folder(spark, "failover"))
+    output = scratch_folder(spark, "failover")
+    return plan_failover(checkpoints, PRIMARY_CLUSTER, JOIN_GROUP, output)
 
 
 def translate_group_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +56,7 @@ def translate_group_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def checkpoint_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the translated offsets trail the groups' commits, as a check of failover readiness."""
+    """How far the translated offsets trail the groups' commits, as a check of readiness."""
     fleet = Fleet(spark, data_dir)
     translated = translate_offsets(fleet.table("mirror_checkpoints"))
     return staleness(commits_in_force(fleet.table("group_commits")), translated, PRIMARY_CLUSTER)
@@ -60,6 +68,13 @@ def failover_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_on_standby(fleet.standby.read(), _translated_for(fleet, JOIN_GROUP))
 
 
+def failover_lost_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unit and depot records that the join would miss by failing over, to be sent again."""
+    fleet = Fleet(spark, data_dir)
+    primary, translated = fleet.primary.read(UNITS, DEPOTS), _translated_for(fleet, JOIN_GROUP)
+    return lost_records(primary, fleet.standby.read(), translated, PRIMARY_CLUSTER)
+
+
 def failover_reread_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records each group would read twice because a topic restarts at one offset."""
     fleet = Fleet(spark, data_dir)
@@ -70,20 +85,25 @@ def failover_sum_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How rereads and losses would distort each meter's total if the sum job failed over."""
     fleet = Fleet(spark, data_dir)
     translated = _translated_for(fleet, SUM_GROUP)
-    return sum_drift(fleet.primary.read(), fleet.standby.read(), translated, PRIMARY_CLUSTER, METERS)
+    primary, standby = fleet.primary.read(), fleet.standby.read()
+    return sum_drift(primary, standby, translated, PRIMARY_CLUSTER, METERS)
 
 
 def failover_join_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry the join job over to the standby, let it catch up there and return its view."""
-    fleet, folder = Fleet(spark, data_dir), new_job_folder(spark, "standby-join")
-    resume_join_on_standby(
-        Consumer(fleet.standby, JOIN_GROUP, folder, schedule=CATCH_UP),
-        fleet.primary.read(),
-        fleet.table("mirror_checkpoints"),
-        PRIMARY_CLUSTER,
-        (UNITS, DEPOTS),
-    ).awaitTermination()
-    return stored_view(spark, folder).read().drop("fk")
+    takeover = _takeover(Fleet(spark, data_dir), JOIN_GROUP)
+    takeover.start_join(UNITS, DEPOTS).awaitTermination()
+    return stored_view(spark, takeover.consumer.folder).read().drop("fk")
+
+
+def failover_sum_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the sum job over to the standby, and return the totals that it publishes there."""
+    sink = new_topic_folder(spark)
+    takeover = _takeover(Fleet(spark, data_dir), SUM_GROUP)
+    takeover.start_sum([METERS], Topic(sink, TOTALS_TOPIC)).awaitTermination()
+    published = published_once(sink, TOTALS_TOPIC)
+    total = decode_int32(F.col("value_bytes")).alias("total")
+    return published.select("partition_id", "log_offset", "record_key", total)
 
 
 def standby_view_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,4 +131,15 @@ def stream_failover_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _translated_for(fleet: Fleet, group: str) -> DataFrame:
-    return translate_offsets(fleet.table("mirror_checkpoints").where(of_group(PRIMARY_CLUSTER, group)))
+    checkpoints = fleet.table("mirror_checkpoints")
+    return translate_offsets(checkpoints.where(of_group(PRIMARY_CLUSTER, group)))
+
+
+def _takeover(fleet: Fleet, group: str) -> Takeover:
+    folder = new_job_folder(fleet.spark, "takeover")
+    return Takeover(
+        Consumer(fleet.standby, group, folder, schedule=CATCH_UP),
+        PRIMARY_CLUSTER,
+        checkpoints=fleet.table("mirror_checkpoints"),
+        records=fleet.primary.read(),
+    )

@@ -7,11 +7,13 @@ from keyweave.plans.fleet_sql import (
     PRIMARY_LOG,
     STANDBY,
     TRANSLATED,
+    clocked,
     committed,
     decoded,
     topic_log,
     translated_for,
     view,
+    wrapped,
 )
 
 _JOIN_OFFSETS = translated_for("join-service")
@@ -42,7 +44,18 @@ CHECKPOINT_STALENESS = f"""
 FAILOVER_REPLAY = f"""
     SELECT m.*, log_offset < downstream_offset AS reread
     FROM {STANDBY} m LEFT JOIN {_JOIN_OFFSETS} USING (topic, partition_id)
-    WHERE log_offset >= (SELECT min(downstream_offset) FROM {_JOIN_OFFSETS} t WHERE t.topic = m.topic)"""
+    WHERE log_offset >= (
+        SELECT min(downstream_offset) FROM {_JOIN_OFFSETS} t WHERE t.topic = m.topic)"""
+
+FAILOVER_LOST_RECORDS = f"""
+    SELECT p.* FROM (FROM {PRIMARY} WHERE {IN_JOIN_TOPICS}) p
+    ANTI JOIN {_JOIN_OFFSETS} t
+      ON t.topic = 'north.' || p.topic AND t.partition_id = p.partition_id
+     AND p.log_offset < t.upstream_offset
+    ANTI JOIN ({FAILOVER_REPLAY}) s
+      ON s.topic = 'north.' || p.topic AND s.partition_id = p.partition_id
+     AND s.record_ts = p.record_ts AND s.key_bytes IS NOT DISTINCT FROM p.key_bytes
+     AND s.value_bytes IS NOT DISTINCT FROM p.value_bytes"""
 
 FAILOVER_REREAD_COST = f"""
     SELECT source_cluster, group_id, topic, partition_count, start_offset,
@@ -52,21 +65,32 @@ FAILOVER_REREAD_COST = f"""
     FROM {TRANSLATED} JOIN ({STREAM_FAILOVER_POSITIONS}) USING (source_cluster, group_id, topic)
     LEFT JOIN {STANDBY} USING (topic, partition_id) GROUP BY ALL"""
 
-FAILOVER_SUM_DRIFT = f"""
+_METERS_ACROSS_FAILOVER = f"""
     WITH offsets AS (FROM {translated_for("sum-service")} WHERE topic = 'north.fleet.meters'),
     originals AS (FROM {decoded(PRIMARY)} WHERE topic = 'fleet.meters'),
-    summands AS (
-        SELECT record_key, record_value AS on_primary, 0 AS on_failover FROM originals
-        UNION ALL
-        SELECT record_key, 0, record_value FROM originals JOIN offsets USING (partition_id)
-        WHERE log_offset < upstream_offset
-        UNION ALL
-        SELECT record_key, 0, record_value FROM {decoded(STANDBY)}
-        WHERE topic = 'north.fleet.meters'
-          AND log_offset >= coalesce((SELECT min(downstream_offset) FROM offsets), log_offset))
+    read_before AS (
+        SELECT record_key, record_value FROM originals JOIN offsets USING (partition_id)
+        WHERE log_offset < upstream_offset),
+    copies AS (
+        FROM {STANDBY} WHERE topic = 'north.fleet.meters'
+        AND log_offset >= coalesce((SELECT min(downstream_offset) FROM offsets), log_offset)),
+    read_after AS {decoded(clocked("copies"))}"""
+
+FAILOVER_SUM_DRIFT = f"""{_METERS_ACROSS_FAILOVER}
     SELECT record_key, sum(on_primary)::BIGINT AS primary_total,
            sum(on_failover)::BIGINT AS failover_total, failover_total - primary_total AS drift
-    FROM summands GROUP BY record_key"""
+    FROM (SELECT record_key, record_value AS on_primary, 0 AS on_failover FROM originals
+          UNION ALL SELECT record_key, 0, record_value FROM read_before
+          UNION ALL SELECT record_key, 0, record_value FROM read_after)
+    GROUP BY record_key"""
+
+FAILOVER_SUM_RESUME = f"""{_METERS_ACROSS_FAILOVER}
+    SELECT partition_id, log_offset, record_key,
+           {wrapped("sum(record_value) OVER so_far")} AS total
+    FROM (FROM read_before UNION ALL BY NAME FROM read_after)
+    WINDOW so_far AS (
+        PARTITION BY record_key ORDER BY effective_ts NULLS FIRST, partition_id, log_offset)
+    QUALIFY log_offset IS NOT NULL"""
 
 _READ_ON_PRIMARY = f"""(
     SELECT p.* FROM (FROM {PRIMARY} WHERE {IN_JOIN_TOPICS}) p JOIN {_JOIN_OFFSETS} t
@@ -89,7 +113,8 @@ STANDBY_VIEW_DRIFT = f"""
            p.left_value AS primary_left_value, p.right_value AS primary_right_value,
            s.left_value AS standby_left_value, s.right_value AS standby_right_value
     FROM {view(PRIMARY_LOG)} p FULL JOIN {view(_STANDBY_LOG)} s USING (record_key)
-    WHERE p.left_value IS DISTINCT FROM s.left_value OR p.right_value IS DISTINCT FROM s.right_value"""
+    WHERE p.left_value IS DISTINCT FROM s.left_value
+       OR p.right_value IS DISTINCT FROM s.right_value"""
 
 MIRROR_RECONCILIATION = f"""
     WITH originals AS (FROM {PRIMARY} WHERE {IN_JOB_TOPICS}),
@@ -99,7 +124,8 @@ MIRROR_RECONCILIATION = f"""
               WHERE starts_with(topic, 'north.'))
         WHERE {IN_JOB_TOPICS}),
     copied AS (
-        SELECT o.topic, o.partition_id, max(log_offset) AS last_copied FROM originals o JOIN copies c
+        SELECT o.topic, o.partition_id, max(log_offset) AS last_copied
+        FROM originals o JOIN copies c
           ON o.topic = c.topic AND o.partition_id = c.partition_id AND o.record_ts = c.record_ts
          AND o.key_bytes IS NOT DISTINCT FROM c.key_bytes
          AND o.value_bytes IS NOT DISTINCT FROM c.value_bytes

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyweave.files import scratch_folder
+from keyweave.functions.wire import decode_text
 from keyweave.operators.failover import mirrored_name
 from keyweave.operators.logs import connect, good_updates, left_log
 from keyweave.sources import tables
@@ -20,6 +21,8 @@ UNITS = "fleet.units"
 DEPOTS = "fleet.depots"
 METERS = "fleet.meters"
 JOB_TOPICS = (UNITS, DEPOTS, METERS)
+RESULTS_TOPIC = "fleet.results"
+TOTALS_TOPIC = "fleet.totals"
 
 PRIMARY_CLUSTER = "north"
 STANDBY_UNITS = mirrored_name(PRIMARY_CLUSTER, UNITS)
@@ -28,7 +31,7 @@ STANDBY_DEPOTS = mirrored_name(PRIMARY_CLUSTER, DEPOTS)
 JOIN_GROUP = "join-service"
 SUM_GROUP = "sum-service"
 
-# The retained history spans four weeks. These are its middle, the start of its last week and its end.
+# The history spans four weeks. These are its middle, the start of its last week and its end.
 MIDPOINT = datetime(2025, 3, 17, tzinfo=UTC)
 LAST_WEEK = datetime(2025, 3, 24, tzinfo=UTC)
 HISTORY_END = datetime(2025, 3, 31, tzinfo=UTC)
@@ -96,6 +99,18 @@ def new_job_folder(spark: SparkSession, label: str) -> JobFolder:
     return JobFolder(scratch_folder(spark, label))
 
 
+def new_topic_folder(spark: SparkSession) -> TopicFolder:
+    """An empty store in scratch space, for a query to publish to."""
+    return TopicFolder(spark, scratch_folder(spark, "topics"))
+
+
+def published_once(sink: TopicFolder, topic: str) -> DataFrame:
+    """A job's output without redeliveries: the triggering record's id, the key and the value."""
+    records = sink.read(topic, headers=tables.RECORD_IDS)
+    key = decode_text(F.col("key_bytes")).alias("record_key")
+    return records.select("headers.*", key, "value_bytes").distinct()
+
+
 def periodic_loads() -> list[Column]:
     """Conditions that divide updates by their stamps: the first fortnight, a week, and the rest."""
     stamp = F.col("record_ts")

@@ -13,7 +13,7 @@ IN_JOB_TOPICS = "topic IN ('fleet.units', 'fleet.depots', 'fleet.meters')"
 
 RECORD_DATE = "CAST(record_ts AT TIME ZONE 'UTC' AS DATE)"
 LOAD_NO = f"CASE WHEN record_ts < {MIDPOINT} THEN 1 WHEN record_ts < {LAST_WEEK} THEN 2 ELSE 3 END"
-RESULT = "'lhs: (' || record_key || ',' || left_value || '), rhs: (' || fk || ',' || right_value || ')'"
+RESULT = "format('lhs: ({},{}), rhs: ({},{})', record_key, left_value, fk, right_value)"
 FOREIGN_KEY = "string_split(rtrim(record_key, ':'), ':')[2]"
 CHILD_ID = "string_split(record_key, ':')[1]"
 
@@ -33,7 +33,7 @@ KEY_TEXT = f"""coalesce(
 PRIMARY = "(SELECT DISTINCT * FROM topic_records)"
 STANDBY = "(SELECT DISTINCT * FROM mirror_records)"
 
-INCREMENTS = "(SELECT * FROM counter_updates WHERE record_key IS NOT NULL AND record_value IS NOT NULL)"
+INCREMENTS = "(FROM counter_updates WHERE record_key IS NOT NULL AND record_value IS NOT NULL)"
 
 # The good typed updates of both sides. `step` numbers them in the order they are applied.
 LOG = f"""(
@@ -49,7 +49,7 @@ TRANSLATED = """(
 
 def wrapped(number: str) -> str:
     """An integer expression, wrapped to signed 32 bits."""
-    return f"CAST(((({number}) + 2147483648) % 4294967296 + 4294967296) % 4294967296 - 2147483648 AS INT)"
+    return f"CAST(((({number}) + 2147483648) & 4294967295) - 2147483648 AS INT)"
 
 
 def committed(condition: str = "true") -> str:
@@ -105,7 +105,7 @@ def view(log: str) -> str:
 
 
 def changelog(log: str) -> str:
-    """Every child row ``l`` and parent row ``r`` that were current together; the later is ``cause``."""
+    """Child rows ``l`` and parent rows ``r`` that were current together; the later is ``cause``."""
     return f"""(
         WITH versions AS (
             SELECT *, lead(step, 1, 9223372036854775807)

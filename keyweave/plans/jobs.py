@@ -15,26 +15,29 @@ from keyweave.jobs.publish import SEQ_HEADER, publish_updates
 from keyweave.jobs.running_sum import start_sum_job
 from keyweave.operators.join import latest_results
 from keyweave.operators.offsets import EARLIEST, LATEST, commits_in_force
+from keyweave.operators.views import view_of_published
 from keyweave.plans.fleet import (
     DEPOTS,
     JOIN_GROUP,
     METERS,
     MIDPOINT,
+    RESULTS_TOPIC,
     SUM_GROUP,
+    TOTALS_TOPIC,
     UNITS,
     Fleet,
     new_job_folder,
+    new_topic_folder,
+    published_once,
 )
 from keyweave.session import run_together
 from keyweave.sources.keyed_table import SEED_VERSION
 from keyweave.sources.topic_folder import TopicFolder
 from keyweave.sources.topics import StartPolicy, Topic
-from keyweave.streaming.consumer import TRIGGER_HEADERS, Consumer
+from keyweave.streaming.consumer import Consumer
 from keyweave.streaming.join_state import stored_view
 from keyweave.streaming.runner import CATCH_UP
 
-RESULTS_TOPIC = "fleet.results"
-TOTALS_TOPIC = "fleet.totals"
 REPLAY_TOPICS = {
     "left_updates": "replay.units",
     "right_updates": "replay.depots",
@@ -43,14 +46,16 @@ REPLAY_TOPICS = {
 
 
 def fk_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the join job from the start of its topics; return each result it published, by trigger."""
-    fleet, sink = Fleet(spark, data_dir), _new_topic_folder(spark)
-    consumer = Consumer(fleet.primary, JOIN_GROUP, new_job_folder(spark, "join"), schedule=CATCH_UP)
-    start_join_job(consumer, UNITS, DEPOTS, Topic(sink, RESULTS_TOPIC)).awaitTermination()
-    published = _published_once(sink, RESULTS_TOPIC)
+    """Run the join job over its whole topics, and return each published result with its trigger."""
+    published = published_once(_run_join_job(Fleet(spark, data_dir)), RESULTS_TOPIC)
     return published.withColumn("result", decode_text(F.col("value_bytes"))).drop("value_bytes")
 
 
+def view_from_join_output(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the join job, and rebuild its view as a consumer would: from the output topic alone."""
+    return view_of_published(_run_join_job(Fleet(spark, data_dir)).read(RESULTS_TOPIC))
+
+
 def fk_join_view_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the join job without an output topic, and return the view that it has stored."""
     folder = new_job_folder(spark, "join-view")
@@ -60,11 +65,11 @@ def fk_join_view_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fk_join_job_from_commits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Start the join job mid-history without state, at its commits or else the log end; return its view."""
+    """The view of a join job that starts midway without state, at its commits or the log end."""
     fleet, folder = Fleet(spark, data_dir), new_job_folder(spark, "join")
     start = _start_at_midpoint(fleet, JOIN_GROUP, LATEST)
     consumer = Consumer(fleet.primary, JOIN_GROUP, folder, start, CATCH_UP)
-    output = Topic(_new_topic_folder(spark), RESULTS_TOPIC)
+    output = Topic(new_topic_folder(spark), RESULTS_TOPIC)
     start_join_job(consumer, UNITS, DEPOTS, output).awaitTermination()
     return stored_view(spark, folder).read()
 
@@ -81,7 +86,7 @@ def running_sum_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def running_sum_job_from_commits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Start the sum job mid-history at zero, at its commits or else the log start; return its totals."""
+    """The totals of a sum job that starts midway from zero, at its commits or the log start."""
     fleet = Fleet(spark, data_dir)
     return _run_sum_job(fleet, _start_at_midpoint(fleet, SUM_GROUP, EARLIEST)).drop("value_bytes")
 
@@ -95,7 +100,7 @@ def state_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_inputs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the three tables of typed updates as topics, and return the records written."""
-    fleet, sink = Fleet(spark, data_dir), _new_topic_folder(spark)
+    fleet, sink = Fleet(spark, data_dir), new_topic_folder(spark)
     publications = (
         partial(publish_updates, fleet.table(table), Topic(sink, topic))
         for table, topic in REPLAY_TOPICS.items()
@@ -106,12 +111,19 @@ def publish_inputs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _run_join_job(fleet: Fleet) -> TopicFolder:
+    sink, folder = new_topic_folder(fleet.spark), new_job_folder(fleet.spark, "join")
+    consumer = Consumer(fleet.primary, JOIN_GROUP, folder, schedule=CATCH_UP)
+    start_join_job(consumer, UNITS, DEPOTS, Topic(sink, RESULTS_TOPIC)).awaitTermination()
+    return sink
+
+
 def _run_sum_job(fleet: Fleet, start: StartPolicy) -> DataFrame:
-    sink = _new_topic_folder(fleet.spark)
-    consumer = Consumer(fleet.primary, SUM_GROUP, new_job_folder(fleet.spark, "sum"), start, CATCH_UP)
+    sink, folder = new_topic_folder(fleet.spark), new_job_folder(fleet.spark, "sum")
+    consumer = Consumer(fleet.primary, SUM_GROUP, folder, start, CATCH_UP)
     start_sum_job(consumer, [METERS], Topic(sink, TOTALS_TOPIC)).awaitTermination()
     total = decode_int32(F.col("value_bytes")).alias("total")
-    published = _published_once(sink, TOTALS_TOPIC)
+    published = published_once(sink, TOTALS_TOPIC)
     return published.select("partition_id", "log_offset", "record_key", total, "value_bytes")
 
 
@@ -119,13 +131,3 @@ def _start_at_midpoint(fleet: Fleet, group: str, reset: str) -> StartPolicy:
     made_by_then = (F.col("group_id") == group) & (F.col("committed_at") < MIDPOINT)
     committed = commits_in_force(fleet.table("group_commits").where(made_by_then))
     return StartPolicy(reset, committed, at=MIDPOINT)
-
-
-def _new_topic_folder(spark: SparkSession) -> TopicFolder:
-    return TopicFolder(spark, scratch_folder(spark, "topics"))
-
-
-def _published_once(sink: TopicFolder, topic: str) -> DataFrame:
-    """A job's output without redeliveries: the triggering record's id, the key and the value."""
-    key = decode_text(F.col("key_bytes")).alias("record_key")
-    return sink.read(topic, headers=TRIGGER_HEADERS).select("headers.*", key, "value_bytes").distinct()

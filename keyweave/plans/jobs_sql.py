@@ -25,9 +25,11 @@ def _with_midpoint_commit(group: str) -> str:
 
 def _published_totals(records: str) -> str:
     return f"""
-        SELECT partition_id, log_offset, record_key, {wrapped("sum(record_value) OVER so_far")} AS total
+        SELECT partition_id, log_offset, record_key,
+               {wrapped("sum(record_value) OVER so_far")} AS total
         FROM {decoded(clocked(records))} WHERE topic = 'fleet.meters'
-        WINDOW so_far AS (PARTITION BY record_key ORDER BY effective_ts, partition_id, log_offset)"""
+        WINDOW so_far AS (
+            PARTITION BY record_key ORDER BY effective_ts, partition_id, log_offset)"""
 
 
 FK_JOIN_JOB = f"""
@@ -37,11 +39,14 @@ FK_JOIN_JOB = f"""
 FK_JOIN_VIEW_JOB = f"""
     SELECT record_key, fk, left_value, right_value, {RESULT} AS result FROM {view(PRIMARY_LOG)}"""
 
+VIEW_FROM_JOIN_OUTPUT = f"SELECT record_key, fk, left_value, right_value FROM {view(PRIMARY_LOG)}"
+
 _READ_FROM_COMMITS = f"""(
     FROM {_with_midpoint_commit("join-service")} WHERE {IN_JOIN_TOPICS}
     QUALIFY log_offset >= coalesce(
         committed_offset,
-        min(log_offset) FILTER (record_ts >= {MIDPOINT}) OVER (PARTITION BY topic, partition_id)))"""
+        min(log_offset) FILTER (record_ts >= {MIDPOINT})
+            OVER (PARTITION BY topic, partition_id)))"""
 
 FK_JOIN_JOB_FROM_COMMITS = f"""
     SELECT record_key, fk, left_value, right_value FROM {view(topic_log(_READ_FROM_COMMITS))}"""
@@ -62,4 +67,5 @@ RUNNING_SUM_JOB_FROM_COMMITS = _published_totals(
 )
 
 STATE_LOOKUP_JOB = f"""
-    SELECT seq, record_key, {RESULT} AS result FROM lookup_requests JOIN {view(LOG)} USING (record_key)"""
+    SELECT seq, record_key, {RESULT} AS result
+    FROM lookup_requests JOIN {view(LOG)} USING (record_key)"""

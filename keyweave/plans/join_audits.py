@@ -35,7 +35,7 @@ def state_growth_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def state_expiry_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What expiring idle units after a day, a week or two weeks would free and what it would lose."""
+    """What expiring idle units after a day, a week or two weeks would free, and what it loses."""
     return join_audits.expiry_impact(Fleet(spark, data_dir).log(), EXPIRY_DAYS, now=HISTORY_END)
 
 

@@ -14,7 +14,8 @@ UNMATCHED_KEYS = f"""
 MOVED_CHILDREN = f"""
     SELECT record_key, child_id, fk AS stale_fk, current_fk, seq AS last_seq,
            fk IN (SELECT fk FROM {LOG} WHERE side = 'R') AS in_view
-    FROM (SELECT *, {CHILD_ID} AS child_id, arg_max(fk, seq) OVER (PARTITION BY child_id) AS current_fk
+    FROM (SELECT *, {CHILD_ID} AS child_id,
+                 arg_max(fk, seq) OVER (PARTITION BY child_id) AS current_fk
           FROM {current(LOG)} WHERE side = 'L')
     WHERE fk <> current_fk"""
 
@@ -44,7 +45,8 @@ FIRST_JOIN_DELAY = f"""
 
 STATE_GROWTH_BY_DAY = f"""
     SELECT *, (sum(new_keys) OVER (PARTITION BY side ORDER BY seen_date))::BIGINT AS total_keys
-    FROM (SELECT side, {RECORD_DATE} AS seen_date, count(*) AS new_keys FROM {_FIRSTS} GROUP BY ALL)"""
+    FROM (SELECT side, {RECORD_DATE} AS seen_date, count(*) AS new_keys
+          FROM {_FIRSTS} GROUP BY ALL)"""
 
 STATE_EXPIRY_IMPACT = f"""
     WITH keys AS (

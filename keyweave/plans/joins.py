@@ -72,7 +72,7 @@ def join_view_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_view_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the stored view from three periodic loads, noting which one made and last changed a row."""
+    """Merge three periodic loads into a stored view, noting which made and last changed a row."""
     log = Fleet(spark, data_dir).log()
     view = MergedView(spark, new_job_folder(spark, "merged-view"))
     for load_no, in_load in enumerate(periodic_loads(), start=1):

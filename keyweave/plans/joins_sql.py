@@ -16,13 +16,15 @@ FAN_OUT_PARENT_UPDATES = f"""
     SELECT r.seq, record_key, fk, l.seq AS left_seq, left_value, right_value
     FROM {changelog(LOG)} WHERE cause.side = 'R'"""
 
-_COUNTED_LOG = f"(SELECT *, count(*) OVER (PARTITION BY side, record_key) AS version_count FROM {LOG})"
+_COUNTED_LOG = f"""(
+    SELECT *, count(*) OVER (PARTITION BY side, record_key) AS version_count FROM {LOG})"""
 
 CURRENT_INPUT_TABLES = f"""
     SELECT side, record_key, fk, seq, record_value, version_count FROM {current(_COUNTED_LOG)}"""
 
 JOIN_SNAPSHOT = f"""
-    SELECT record_key, fk, greatest(l.seq, r.seq) AS seq, left_value, right_value, {RESULT} AS result
+    SELECT record_key, fk, greatest(l.seq, r.seq) AS seq, left_value, right_value,
+           {RESULT} AS result
     FROM {view(LOG)}"""
 
 LOOKUPS_AS_OF_REQUEST = f"""

@@ -25,7 +25,8 @@ CONSUMER_LAG = f"""
 
 GROUP_REWINDS = f"""
     WITH rewinds AS (
-        SELECT *, lag(committed_offset) OVER (PARTITION BY group_id, topic, partition_id ORDER BY seq)
+        SELECT *, lag(committed_offset)
+                  OVER (PARTITION BY group_id, topic, partition_id ORDER BY seq)
                   AS previous_offset
         FROM group_commits WHERE committed_offset IS NOT NULL
         QUALIFY committed_offset < previous_offset)

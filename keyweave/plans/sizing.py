@@ -29,7 +29,7 @@ def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The foreign keys on each side of the join, and the meters, that hold a large share of input."""
+    """The foreign keys on each side of the join, and the meters, with a large share of input."""
     fleet = Fleet(spark, data_dir)
     joined = fleet.log().select(F.when(is_left(), "left").otherwise("right"), "fk")
     summed = fleet.increments().select(F.lit("counter"), "record_key")
@@ -47,7 +47,7 @@ def approx_lateness_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic, percentiles of how far late records trail their partition's clock."""
     stamps = Fleet(spark, data_dir).primary.read().select(*RECORD_ID, "record_ts").distinct()
     late = with_lateness(stamps).where(F.col("lateness_us") > 0)
-    return percentiles(late, ["topic"], "lateness_us", ranks=(50, 90, 99), count_name="late_records")
+    return percentiles(late, ["topic"], "lateness_us", (50, 90, 99), count_name="late_records")
 
 
 def sample_join_inputs(spark: SparkSession, data_dir: str) -> DataFrame:

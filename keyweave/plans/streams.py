@@ -21,7 +21,7 @@ from keyweave.streaming.sums import emitted_totals, start_running_sum
 
 
 def fk_join_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop the streaming join mid-history, resume it from its checkpoint and return all emissions."""
+    """Stop the streaming join midway, resume it from its checkpoint and return all emissions."""
     inputs = _join_inputs(Fleet(spark, data_dir))
     in_first_run = _precedes(inputs, MIDPOINT)
     folder = _replay_log(inputs, [in_first_run, ~in_first_run], joins.start_join)
@@ -44,8 +44,8 @@ def running_sum_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_changelog_as_delivered(spark: SparkSession, data_dir: str) -> DataFrame:
     """The join's emissions when its input comes in periodic loads, which are not in ``seq`` order.
 
-    Loads go by the senders' stamps, so a record can follow one with a higher ``seq``. It is applied as
-    the next upsert all the same. ``delivery_no`` is the load that caused the emission.
+    Loads go by the senders' stamps, so a record can follow one with a higher ``seq``. It is applied
+    as the next upsert all the same. ``delivery_no`` is the load that caused the emission.
     """
     folder = _replay_log(_join_inputs(Fleet(spark, data_dir)), periodic_loads(), joins.start_join)
     return _numbered(joins.emitted_changelog(spark, folder).read(), "delivery_no")
@@ -84,7 +84,7 @@ def stream_join_state_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_lookup_service(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The answers that a stream of lookups gets while both inputs keep changing the join's state."""
+    """The answers to a stream of lookups while both inputs keep changing the join's state."""
     fleet, folder = Fleet(spark, data_dir), new_job_folder(spark, "lookup-service")
     requests = fleet.stream("lookup_requests")
     joins.start_lookup_service(fleet.streaming_log(), requests, folder, CATCH_UP).awaitTermination()

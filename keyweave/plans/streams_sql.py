@@ -24,7 +24,8 @@ def _first_seq_stamped(table: str, moment: str) -> str:
 
 
 FK_JOIN_RESTART = f"""
-    SELECT {_EMISSION}, if(cause.seq >= {_first_seq_stamped(_JOIN_INPUTS, MIDPOINT)}, 2, 1) AS run_no
+    SELECT {_EMISSION},
+           if(cause.seq >= {_first_seq_stamped(_JOIN_INPUTS, MIDPOINT)}, 2, 1) AS run_no
     FROM {changelog(LOG)}"""
 
 RUNNING_SUM_RESTART = f"""
@@ -33,7 +34,8 @@ RUNNING_SUM_RESTART = f"""
     FROM ({RUNNING_SUM})"""
 
 _DELIVERED_LOG = f"""(
-    SELECT * REPLACE (row_number() OVER (ORDER BY {LOAD_NO}, step) AS step), {LOAD_NO} AS delivery_no
+    SELECT * REPLACE (row_number() OVER (ORDER BY {LOAD_NO}, step) AS step),
+           {LOAD_NO} AS delivery_no
     FROM {LOG})"""
 
 STREAM_CHANGELOG_AS_DELIVERED = f"""
@@ -44,7 +46,8 @@ STREAM_VIEW_ANY_ORDER = f"""
     FROM {view(LOG)}"""
 
 STREAM_NEW_KEYS = f"""
-    SELECT record_key, fk, seq AS first_seq, record_value AS first_record_value, record_ts AS first_ts
+    SELECT record_key, fk, seq AS first_seq, record_value AS first_record_value,
+           record_ts AS first_ts
     FROM {LOG} WHERE side = 'L' QUALIFY seq = min(seq) OVER (PARTITION BY record_key)"""
 
 STREAM_JOIN_FROM_SNAPSHOT = f"""

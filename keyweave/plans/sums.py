@@ -2,7 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyweave.operators.sums import overflow_audit, running_parent_totals, running_totals
+from keyweave.operators.sums import (
+    overflow_audit,
+    resend_inflation,
+    running_parent_totals,
+    running_totals,
+)
 from keyweave.plans.fleet import Fleet
 
 
@@ -17,6 +22,11 @@ def sum_overflow_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return overflow_audit(Fleet(spark, data_dir).increments())
 
 
+def sum_resend_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The meters whose total counts increments that their senders sent more than once."""
+    return resend_inflation(Fleet(spark, data_dir).increments())
+
+
 def parent_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of a depot's units and the total of their values after every unit update."""
     totals = running_parent_totals(Fleet(spark, data_dir).children())

@@ -22,7 +22,8 @@ def archive_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_topics(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The records of the jobs' input topics with text keys and integer values."""
-    return decode_records(Fleet(spark, data_dir).primary.read(*JOB_TOPICS).distinct(), strict=strict)
+    records = Fleet(spark, data_dir).primary.read(*JOB_TOPICS)
+    return decode_records(records.distinct(), strict=strict)
 
 
 def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:

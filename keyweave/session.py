@@ -35,7 +35,7 @@ def setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute ``rows`` once for a ``with`` block. Blocks lost with an executor are computed again."""
+    """Compute ``rows`` once for a ``with`` block. What an executor loses is computed again."""
     rows = rows.persist()
     try:
         rows.count()

@@ -36,7 +36,7 @@ class Brokers:
         return start.committed_starts(self.spark, topics)
 
     def stream(self, topics: Sequence[str], start: StartPolicy) -> DataFrame:
-        """The records of ``topics`` in fetch order. A checkpoint, once there, overrides ``start``."""
+        """The records of ``topics`` in fetch order. A checkpoint overrides ``start``."""
         subscription = {
             "subscribe": ",".join(topics),
             "startingOffsets": self._starting_offsets(topics, start),
@@ -51,7 +51,7 @@ class Brokers:
         )
 
     def append(self, topic: str, messages: DataFrame) -> None:
-        """Send the messages. Brokers keep order per sender only, so each key has a single sender."""
+        """Send the messages. Brokers keep order per sender only, so each key has one sender."""
         headers = (
             F.struct(
                 F.lit(name).alias("key"),

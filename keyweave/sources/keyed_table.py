@@ -80,7 +80,7 @@ class KeyedTable:
         return max((span.last for span in self._live_spans()), default=None)
 
     def upsert(self, rows: DataFrame, version: int) -> None:
-        """Store ``rows``, which have distinct keys, as ``version``, unless that is stored already."""
+        """Store ``rows``, which have distinct keys, as ``version``, unless that exists already."""
         spans = self._live_spans()
         if any(span.covers(_Span(version, version)) for span in spans):
             return
@@ -108,7 +108,8 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, span: _Span) -> None:
         # Sorted files let Parquet's page index skip nearly everything in a lookup by key.
-        stamped = rows.select(*column_names(self._schema), F.lit(span.last).cast("bigint").alias(_VERSION))
+        version = F.lit(span.last).cast("bigint").alias(_VERSION)
+        stamped = rows.select(*column_names(self._schema), version)
         folder = write_once(
             stamped.sortWithinPartitions(*self._keys), self._folder(span), self._partition_by
         )

@@ -47,7 +47,9 @@ class RunTable:
     run at once when it is complete. Superseded folders are left for the owner to archive or delete.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None
+    ):
         self._spark = spark
         self._path = path
         self._schema = schema

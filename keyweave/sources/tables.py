@@ -5,10 +5,8 @@ from pyspark.sql.types import StructType
 
 from keyweave.files import any_matches, exists
 
-RECORDS = (
-    "topic string, partition_id bigint, log_offset bigint, record_ts timestamp,"
-    " key_bytes binary, value_bytes binary"
-)
+RECORD_IDS = "topic string, partition_id bigint, log_offset bigint"
+RECORDS = f"{RECORD_IDS}, record_ts timestamp, key_bytes binary, value_bytes binary"
 UPDATES = "seq bigint, record_key string, record_value int, record_ts timestamp"
 REQUESTS = "seq bigint, record_key string, requested_at timestamp"
 COMMITS = (
@@ -50,7 +48,7 @@ def column_names(schema: str) -> list[str]:
 
 
 def _layout_options(spark: SparkSession, path: str, columns: list[str]) -> dict[str, str]:
-    """Spark either takes columns from the names of subfolders or enters all subfolders, not both."""
+    """Spark either takes columns from the names of subfolders or enters all of them, not both."""
     if any_matches(spark, f"{path}/{{{','.join(columns)}}}=*"):
         return {"basePath": path}
     return {"recursiveFileLookup": "true"}

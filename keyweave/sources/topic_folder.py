@@ -21,9 +21,9 @@ DEFAULT_PARTITIONS = 16
 class TopicFolder:
     """Reads any Parquet file or folder tree of records, and appends to a folder per topic.
 
-    ``partition_counts`` is for topics that are not to be written with ``DEFAULT_PARTITIONS``. Keep a
-    topic's count the same for as long as it lives, or its keys move between partitions. A topic takes
-    one writer at a time.
+    ``partition_counts`` is for topics that are not to be written with ``DEFAULT_PARTITIONS``. Keep
+    a topic's count the same for as long as it lives, or its keys move between partitions. A topic
+    takes one writer at a time.
     """
 
     def __init__(
@@ -35,7 +35,7 @@ class TopicFolder:
         self._ends: dict[str, KeyedTable] = {}
 
     def read(self, *topics: str, headers: str | None = None) -> DataFrame:
-        """The stored rows of ``topics``, or of all topics. ``headers`` is their schema, if wanted."""
+        """The stored rows of ``topics``, or of all. To get ``headers`` too, give their schema."""
         schema = f"{RECORDS}, headers struct<{headers}>" if headers else RECORDS
         rows = read_table(self.spark, self.path, schema)
         return rows.where(in_topics(*topics)) if topics else rows

@@ -46,7 +46,7 @@ class TopicStore(Protocol):
         """The ``topic`` and ``partition_id`` of every partition of ``topics``."""
 
     def start_offsets(self, topics: Sequence[str], start: StartPolicy) -> DataFrame:
-        """The ``start_offset`` of each partition in which ``stream`` may deliver earlier records."""
+        """The ``start_offset`` of each partition where ``stream`` may deliver earlier records."""
 
     def stream(self, topics: Sequence[str], start: StartPolicy) -> DataFrame:
         """The records of ``topics``, from ``start`` at the latest."""

@@ -15,6 +15,7 @@ from keyweave.operators.bitmaps import WORDS_SCHEMA, not_packed, pack
 from keyweave.operators.ordering import with_clock
 from keyweave.operators.records import (
     PARTITION,
+    PAYLOAD,
     RECORD_COLUMNS,
     RECORD_ID,
     record_rules,
@@ -31,9 +32,6 @@ from keyweave.sources.topics import StartPolicy, TopicStore
 from keyweave.streaming.progress import saved_offsets
 from keyweave.streaming.runner import EVERY_MINUTE, JobFolder, Schedule, start_batches
 
-# The headers of a published result: the input record that caused it.
-TRIGGER_HEADERS = "topic string, partition_id bigint, log_offset bigint"
-
 
 @dataclass(frozen=True)
 class Consumer:
@@ -73,7 +71,7 @@ def consume(
         if consumer.strict:
             unread = enforce(unread, record_rules(child_topics), RECORD_ID, strict=True)
         is_good = F.col("reason").isNull()
-        bytes_if_bad = {name: F.when(~is_good, F.col(name)) for name in ("key_bytes", "value_bytes")}
+        bytes_if_bad = {name: F.when(~is_good, unread[name]) for name in PAYLOAD}
         decoded = with_decoded(with_reason(unread, child_topics)).withColumns(bytes_if_bad)
         with cached(decoded) as records:
             run_together(
@@ -95,8 +93,9 @@ class _ReadPosition:
     """What a job has read of each partition.
 
     Brokers deliver a partition in offset order, but files may not. So besides the next offset, the
-    job notes every offset it has read in a bitmap. That is consulted only for records below the next
-    offset, to tell a repeat, which is dropped, from a straggler, which is simply processed late.
+    job notes every offset it has read in a bitmap. That is consulted only for records below the
+    next offset, to tell a repeat, which is dropped, from a straggler, which is simply processed
+    late.
     """
 
     def __init__(self, spark: SparkSession, folder: JobFolder):

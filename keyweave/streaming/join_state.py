@@ -16,12 +16,12 @@ from keyweave.streaming.runner import JobFolder
 from keyweave.streaming.state import IS_NEW, with_state
 
 ENTRY_SCHEMA = "side string, record_key string, fk string, record_value int"
+RESULT_SCHEMA = "record_key string, fk string, left_value int, right_value int"
 
 
 def stored_view(spark: SparkSession, folder: JobFolder) -> KeyedTable:
     """The latest join result of every child key."""
-    schema = "record_key string, fk string, left_value int, right_value int"
-    return KeyedTable(spark, folder.result("view"), schema, ["record_key", "fk"])
+    return KeyedTable(spark, folder.result("view"), RESULT_SCHEMA, ["record_key", "fk"])
 
 
 def partners_of(log: DataFrame) -> DataFrame:

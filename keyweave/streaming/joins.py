@@ -15,7 +15,7 @@ from keyweave.operators.lookups import FOUND, REQUEST, answer_in_order, with_req
 from keyweave.session import cached, run_together
 from keyweave.sources.keyed_table import KeyedTable
 from keyweave.sources.outputs import BatchLog
-from keyweave.streaming.join_state import JoinState
+from keyweave.streaming.join_state import RESULT_SCHEMA, JoinState
 from keyweave.streaming.runner import EVERY_MINUTE, JobFolder, Schedule, start_batches
 from keyweave.streaming.state import IS_NEW, after_stored, with_state
 from keyweave.streaming.sums import SumState
@@ -25,11 +25,13 @@ _LOG_COLUMNS = ["seq", *ENTRY_KEY, "record_value"]
 
 def emitted_changelog(spark: SparkSession, folder: JobFolder) -> BatchLog:
     """The output of ``start_join`` and ``start_sum_then_join``."""
-    schema = "seq bigint, side string, record_key string, fk string, left_value int, right_value int"
+    schema = f"seq bigint, side string, {RESULT_SCHEMA}"
     return BatchLog(spark, folder.result("changelog"), schema)
 
 
-def start_join(log: DataFrame, folder: JobFolder, schedule: Schedule = EVERY_MINUTE) -> StreamingQuery:
+def start_join(
+    log: DataFrame, folder: JobFolder, schedule: Schedule = EVERY_MINUTE
+) -> StreamingQuery:
     """Append every emission of the join to ``emitted_changelog``."""
     join = _ChangelogWriter(log.sparkSession, folder)
     return start_batches(log.select(_LOG_COLUMNS), folder, join.apply, schedule)
@@ -38,7 +40,7 @@ def start_join(log: DataFrame, folder: JobFolder, schedule: Schedule = EVERY_MIN
 def start_sum_then_join(
     log: DataFrame, folder: JobFolder, schedule: Schedule = EVERY_MINUTE
 ) -> StreamingQuery:
-    """Like ``start_join``, but children's values are increments and their 32-bit totals are joined."""
+    """Like ``start_join``, but children send increments and their 32-bit totals are joined."""
     spark = log.sparkSession
     sums, join = SumState(spark, folder), _ChangelogWriter(spark, folder)
 
@@ -92,7 +94,7 @@ def given_answers(spark: SparkSession, folder: JobFolder) -> BatchLog:
 def start_lookup_service(
     log: DataFrame, requests: DataFrame, folder: JobFolder, schedule: Schedule = EVERY_MINUTE
 ) -> StreamingQuery:
-    """Answer a stream of requests from the join's state at each one's ``seq``. Misses get no row."""
+    """Answer streaming requests from the join's state at each one's ``seq``. Misses get no row."""
     spark = log.sparkSession
     state, output = JoinState(spark, folder), given_answers(spark, folder)
     is_request = F.col("side") == REQUEST
@@ -111,7 +113,8 @@ def start_lookup_service(
                 lambda: state.save(batch.where(~is_request), batch_id),
             )
 
-    return start_batches(with_requests(log.select(_LOG_COLUMNS), requests), folder, handle, schedule)
+    everything = with_requests(log.select(_LOG_COLUMNS), requests)
+    return start_batches(everything, folder, handle, schedule)
 
 
 class _ChangelogWriter:
@@ -139,7 +142,7 @@ def _updated_totals(stored: DataFrame, latest: DataFrame, replaced: DataFrame) -
     changes = latest.join(old_values, list(ENTRY_KEY), "left").select(
         "fk",
         (is_left() & old_value.isNull()).cast("bigint").alias("child_count"),
-        F.when(is_left(), value.cast("bigint") - F.coalesce(old_value, F.lit(0))).alias("left_total"),
+        F.when(is_left(), value.cast("bigint") - F.zeroifnull(old_value)).alias("left_total"),
         F.when(is_right(), value).alias("right_value"),
     )
     newest_with_value = F.when(F.col("right_value").isNotNull(), F.col(IS_NEW))

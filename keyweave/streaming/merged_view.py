@@ -33,7 +33,7 @@ class MergedView:
         return self._view.read()
 
     def merge(self, log: DataFrame, load_no: int) -> None:
-        """Merge a log as load ``load_no``. Numbers must rise; repeating the last changes nothing."""
+        """Merge a log as load ``load_no``. Numbers must rise; repeating one changes nothing."""
         with cached(self._affected_entries(log, load_no)) as entries:
             run_together(
                 log.sparkSession,

@@ -14,7 +14,9 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 
 def reported_keys(spark: SparkSession, folder: JobFolder) -> BatchLog:
     """The output of ``start_new_keys``."""
-    schema = "record_key string, fk string, first_seq bigint, first_record_value int, first_ts timestamp"
+    schema = (
+        "record_key string, fk string, first_seq bigint, first_record_value int, first_ts timestamp"
+    )
     return BatchLog(spark, folder.result("new-keys"), schema)
 
 

@@ -34,7 +34,7 @@ class JobFolder:
         return f"{self.path}/{name}"
 
     def check(self, spark: SparkSession) -> None:
-        """Refuse results without a checkpoint: new batches would be taken for repeats of old ones."""
+        """Refuse results without a checkpoint: new batches would pass for repeats of old ones."""
         names = list_names(spark, self.path)
         if names and "checkpoint" not in names:
             raise ValueError(f"{self.path} is not empty but has no checkpoint; use a new folder")
@@ -65,7 +65,7 @@ def start_batches(
     schedule: Schedule,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Call ``handle`` with every micro-batch and its id. After a crash, the last one comes again."""
+    """Call ``handle`` with every micro-batch and its id. After a crash, the last comes again."""
     spark = stream.sparkSession
     folder.check(spark)
     # The stream copies the session as it starts. With this, small batches are cached in few pieces.

@@ -11,7 +11,7 @@ from keyweave.functions.wire import wrap_int32
 from keyweave.operators.logs import SEQ_ORDER
 from keyweave.operators.sums import running_totals
 from keyweave.session import cached, run_together
-from keyweave.sources.keyed_table import KeyedTable
+from keyweave.sources.keyed_table import SEED_VERSION, KeyedTable
 from keyweave.sources.outputs import BatchLog
 from keyweave.streaming.runner import EVERY_MINUTE, JobFolder, Schedule, start_batches
 from keyweave.streaming.state import IS_NEW, with_state
@@ -28,6 +28,10 @@ class SumState:
         self.table = KeyedTable(spark, folder.state("totals"), schema, ["record_key"])
         self._order = order
 
+    def seed(self, history: DataFrame) -> None:
+        """Before the first start, take the totals of some increments as the state."""
+        self.save(history, SEED_VERSION)
+
     def with_openings(self, batch: DataFrame, batch_id: int) -> AbstractContextManager[DataFrame]:
         """A batch of increments, after the stored totals of its keys."""
         return with_state(batch, batch_id, self.table, wanted=batch.select("record_key"))

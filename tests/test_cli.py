@@ -3,7 +3,7 @@
 import pytest
 
 from keyweave.cli import main
-from keyweave.plans import failover_sql, jobs_sql, sums_sql
+from keyweave.plans import failover_sql, jobs_sql, sums_sql, topics_sql
 from keyweave.streaming.join_state import stored_view
 from tests.support import assert_matches_sql, bag, sql_rows, updates_of
 
@@ -33,7 +33,7 @@ def test_publish_join_look_up_and_sum(spark, tmp_path, capsys):
     assert bag(totals, "key_bytes", "value_bytes") == {(b"depot-0", b"\0\0\0\x0f"): 1}
 
 
-def test_archive_then_backfill_and_screen(spark, tmp_path, awkward_fleet, capsys):
+def test_archive_then_backfill_screen_and_compact(spark, tmp_path, awkward_fleet, capsys):
     archive = tmp_path / "archive"
     run(
         f"archive --source {awkward_fleet}/topic_records.parquet --topics fleet.units fleet.depots"
@@ -46,6 +46,10 @@ def test_archive_then_backfill_and_screen(spark, tmp_path, awkward_fleet, capsys
     run(f"screen --records {archive} --left fleet.units --output {tmp_path}/screened")
     assert "no_fk" in capsys.readouterr().out
 
+    run(f"compact --records {archive} --topics fleet.units fleet.depots --output {tmp_path}/small")
+    compacted = spark.read.parquet(f"{tmp_path}/small")
+    assert_matches_sql(compacted, topics_sql.COMPACT_TOPICS, awkward_fleet)
+
 
 def test_failover_then_resume(spark, tmp_path, folder, awkward_fleet, capsys):
     group = "--cluster north --group join-service"
@@ -55,7 +59,7 @@ def test_failover_then_resume(spark, tmp_path, folder, awkward_fleet, capsys):
 
     for _ in range(2):
         run(
-            f"resume {group} {checkpoints} --records {awkward_fleet}/topic_records.parquet"
+            f"resume-join {group} {checkpoints} --records {awkward_fleet}/topic_records.parquet"
             f" --source {awkward_fleet}/mirror_records.parquet --folder {folder.path}"
             " --left fleet.units --right fleet.depots --catch-up"
         )

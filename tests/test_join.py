@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from keyweave.operators import join
 from keyweave.operators.join import ForeignKeyJoin, latest_results
-from keyweave.operators.logs import connect
+from keyweave.operators.logs import LogTimelines, connect, parents_first
 from keyweave.operators.lookups import answer_in_order, with_requests
 from keyweave.operators.views import view_history
 from keyweave.session import SLICE_ROWS, setting
@@ -87,9 +87,8 @@ def test_strict_mode_names_the_bad_update(spark, event, reason):
 def test_hot_parents_and_hot_children_give_the_sequential_result(spark, monkeypatch):
     monkeypatch.setattr(join, "_PAGES_PER_STRIDE", 2)
     events = model.random_events(seed=3, steps=300)
-    plan = ForeignKeyJoin(log_of(spark, events))
-    assert plan.per_parent.is_sliced is not None and plan.per_child.is_sliced is not None
-    assert bag(plan.changelog(), *EMISSION) == Counter(model.changelog(events))
+    assert LogTimelines(log_of(spark, events), parents_first()).per_child.is_sliced is not None
+    assert emissions(spark, events, EMISSION) == Counter(model.changelog(events))
 
 
 @settings(max_examples=6, deadline=None, derandomize=True, database=None)

@@ -52,7 +52,8 @@ def test_the_forecast_beats_repeating_last_week(spark, data_root):
     counts = Counter(hours)
     forecast = sizing.topic_traffic_forecast(spark, folder)
     rows = bag(forecast)
-    assert {row[:3] for row in rows} == {(t, h, counts[t, h]) for t, _ in counts for h in range(168)}
+    actual_counts = {(t, hour, counts[t, hour]) for t, _ in counts for hour in range(168)}
+    assert {row[:3] for row in rows} == actual_counts
     error = sum((expected - actual) ** 2 for _, _, actual, expected in rows)
     naive_error = sum((counts[topic, hour - 168] - actual) ** 2 for topic, hour, actual, _ in rows)
     assert error < 0.7 * naive_error

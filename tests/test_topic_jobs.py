@@ -14,14 +14,18 @@ from keyweave.jobs.backfill import backfill_join, backfill_quarantine
 from keyweave.jobs.join import start_join_job
 from keyweave.jobs.lookup import answer_requests, look_up_key
 from keyweave.jobs.running_sum import start_sum_job
+from keyweave.operators.ordering import with_clock
+from keyweave.operators.records import RECORD_ID
+from keyweave.plans import jobs_sql
+from keyweave.plans.fleet import DEPOTS, METERS, MIDPOINT, UNITS, Fleet, published_once
 from keyweave.sources.outputs import BatchLog
-from keyweave.sources.tables import RECORDS
+from keyweave.sources.tables import RECORD_IDS, RECORDS
 from keyweave.sources.topic_folder import TopicFolder
 from keyweave.sources.topics import StartPolicy, Topic
-from keyweave.streaming.consumer import TRIGGER_HEADERS, Consumer, quarantine
+from keyweave.streaming.consumer import Consumer, quarantine
 from keyweave.streaming.progress import saved_offsets
 from keyweave.streaming.runner import CATCH_UP, JobFolder, Schedule
-from tests.support import INT_MAX, INT_MIN, at, bag, forget_last_commit, record, table
+from tests.support import INT_MAX, INT_MIN, at, bag, forget_last_commit, record, sql_rows, table
 
 
 @pytest.fixture
@@ -42,7 +46,7 @@ def output(spark, tmp_path):
 
 def published(output, decode):
     """``(trigger offset, value)`` in the order of the output topic."""
-    records = output.store.read(output.name, headers=TRIGGER_HEADERS)
+    records = output.store.read(output.name, headers=RECORD_IDS)
     cause = F.col("headers.log_offset").alias("cause")
     rows = bag(records, "log_offset", cause, decode(F.col("value_bytes")))
     return [row[1:] for row in sorted(rows.elements())]
@@ -79,6 +83,29 @@ def test_the_join_job_resumes_and_serves_lookups(spark, tmp_path, deliver, consu
     assert set(bag(spark.read.parquet(str(tmp_path / "lookups/unanswered")), "seq")) == {(2,), (3,)}
 
 
+def test_cutting_ordered_input_into_runs_changes_nothing(spark, tmp_path, awkward_fleet):
+    records = with_clock(Fleet(spark, awkward_fleet).primary.read().distinct())
+    early = F.col("effective_ts") < MIDPOINT
+    sink = TopicFolder(spark, str(tmp_path / "out"))
+    inbox = BatchLog(spark, str(tmp_path / "in"), RECORDS)
+
+    def reader(name):
+        source, folder = TopicFolder(spark, str(tmp_path / "in")), JobFolder(str(tmp_path / name))
+        return Consumer(source, name, folder, schedule=CATCH_UP)
+
+    for number, in_run in enumerate([early, ~early]):
+        inbox.append(records.where(in_run), number)
+        start_join_job(reader("join"), UNITS, DEPOTS, Topic(sink, "results")).awaitTermination()
+        start_sum_job(reader("sum"), [METERS], Topic(sink, "totals")).awaitTermination()
+
+    value = F.col("value_bytes")
+    results = bag(published_once(sink, "results"), *RECORD_ID, "record_key", decode_text(value))
+    assert results == Counter(sql_rows(awkward_fleet, jobs_sql.FK_JOIN_JOB))
+    columns = ("partition_id", "log_offset", "record_key", decode_int32(value), value)
+    totals = bag(published_once(sink, "totals"), *columns)
+    assert totals == Counter(sql_rows(awkward_fleet, jobs_sql.RUNNING_SUM_JOB))
+
+
 def test_a_repeated_batch_is_published_again_but_counted_once(deliver, consumer, output):
     deliver(record("t", 0, "k", INT_MAX))
     run_sum(consumer, output)
