@@ -1,4 +1,4 @@
-"""The parts of a child key, which has the form ``ID:FK``."""
+"""Expressions on keys. A child key has the form ``ID:FK``."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,3 +33,8 @@ def foreign_key(key: Column) -> Column:
 def child_id(key: Column | str) -> Column:
     """The first field of a child key, which names the child whatever its parent is."""
     return F.substring_index(key, SEPARATOR, 1)
+
+
+def is_drawn(key: Column | str, fraction: float) -> Column:
+    """True for about ``fraction`` of all keys, chosen by a hash of their text."""
+    return F.shiftrightunsigned(F.xxhash64(key), 32) < fraction * 2**32

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from keyweave.files import exists, no_rows
+from keyweave.files import any_matches, exists, no_rows
 from keyweave.functions.times import utc_date
 from keyweave.operators.bitmaps import probably_matching
 from keyweave.operators.records import RECORD_ID
 from keyweave.session import cached
-from keyweave.sources.tables import RECORDS, read_table
+from keyweave.sources.tables import RECORD_IDS, RECORDS, read_table
 from keyweave.streaming.runner import EVERY_MINUTE, JobFolder, Schedule, start_batches
 
 _FOLDERS = ("topic", "record_date")
@@ -41,12 +41,22 @@ def archive_records(records: DataFrame, path: str) -> None:
         _append(dated, path)
         return
     with cached(dated) as batch:
-        days = batch.agg(F.collect_set("record_date")).first()[0]
-        same_days = read_archive(spark, path).where(F.col("record_date").isin(days))
-        archived = probably_matching(same_days.select(*RECORD_ID), batch.select(*RECORD_ID))
+        archived = probably_matching(_ids_on_same_days(batch, path), batch.select(*RECORD_ID))
         _append(batch.join(archived, list(RECORD_ID), "left_anti"), path)
 
 
+def _ids_on_same_days(batch: DataFrame, path: str) -> DataFrame:
+    """The archived records of the batch's days, found without listing the rest of the archive."""
+    spark = batch.sparkSession
+    days = batch.agg(F.collect_set(F.col("record_date").cast("string"))).first()[0]
+    folders = f"{path}/topic=*/record_date={{{','.join(days)}}}"
+    if not any_matches(spark, folders):
+        return no_rows(spark, RECORD_IDS)
+    reader = spark.read.schema(RECORD_IDS).option("basePath", path)
+    return reader.parquet(folders).select(*RECORD_ID)
+
+
 def _append(rows: DataFrame, path: str) -> None:
     # Rebalancing gives each folder few files, yet splits a large one over several tasks.
-    rows.hint("rebalance", *_FOLDERS).write.mode("append").partitionBy(*_FOLDERS).parquet(path)
+    arranged = rows.hint("rebalance", *_FOLDERS).sortWithinPartitions(*_FOLDERS, *RECORD_ID)
+    arranged.write.mode("append").partitionBy(*_FOLDERS).parquet(path)

@@ -1,54 +1,64 @@
-"""Sets of integers as tables of 64-bit words, and a key filter of fixed size built on them."""
+"""Sets of integers as tables of 64-bit words, and a key filter of bounded size built on them."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORDS_SCHEMA = "word_no bigint, word bigint"
+WORDS_SCHEMA = "word_start bigint, word bigint"
 
 # A key filter has 2**28 slots and so at most 2**22 words (64 MB), however many keys go into it.
 _FILTER_SLOT_BITS = 28
 
+_FOUND = "_found"
+
+
+def word_start(number: Column) -> Column:
+    """The lowest number that shares a word with ``number``."""
+    return number.bitwiseAND(~63)
+
+
+def bit_of(number: Column) -> Column:
+    """A word that holds only ``number``."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), number.bitwiseAND(63).cast("int"))
+
 
 def pack(rows: DataFrame, number: Column, keys: Sequence[str] = ()) -> DataFrame:
-    """The values that ``number`` takes under each key, as ``word_no`` and ``word``."""
-    return rows.groupBy(*keys, _word_no(number).alias("word_no")).agg(
-        F.bit_or(_bit(number)).alias("word")
-    )
+    """The values that ``number`` takes under each key, as ``word_start`` and ``word``."""
+    words = rows.groupBy(*keys, word_start(number).alias("word_start"))
+    return words.agg(F.bit_or(bit_of(number)).alias("word"))
 
 
 def not_packed(rows: DataFrame, number: Column, words: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose ``number`` is in none of the ``words``, which may come from many packs."""
-    nearby = probably_matching(words, rows.select(*keys, _word_no(number).alias("word_no")))
-    merged = nearby.groupBy(*keys, "word_no").agg(F.bit_or("word").alias("word"))
-    return _mark(rows, number, merged, keys).where(~F.col("_packed")).select(rows.columns)
+    nearby = probably_matching(words, rows.select(*keys, word_start(number).alias("word_start")))
+    merged = nearby.groupBy(*keys, "word_start").agg(F.bit_or("word").alias("word"))
+    return _flag(rows, number, merged, keys, _FOUND).where(~F.col(_FOUND)).drop(_FOUND)
 
 
-def probably_matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Every row that equals a row of ``wanted`` in the latter's columns, and perhaps a few others.
+def flag_probable_matches(rows: DataFrame, wanted: DataFrame, name: str) -> DataFrame:
+    """Flag every row that equals a row of ``wanted`` in the latter's columns, and a few others.
 
-    This is a Bloom filter with one hash function. It thins out ``rows`` during their scan, without
-    a shuffle. More wanted keys let more strangers through, but the broadcast keeps its bound. Keys
-    are compared by hash, so their types must be the same on both sides.
+    This is a Bloom filter with one hash function, so ``rows`` are not shuffled. More wanted keys
+    flag more strangers, but the broadcast keeps its bound. Keys are compared by hash, so their
+    types must be the same on both sides.
     """
     slot = F.shiftrightunsigned(F.xxhash64(*wanted.columns), 64 - _FILTER_SLOT_BITS)
-    words = F.broadcast(pack(wanted, slot))
-    return _mark(rows, slot, words, keys=()).where("_packed").select(rows.columns)
+    return _flag(rows, slot, F.broadcast(pack(wanted, slot)), (), name)
 
 
-def _mark(rows: DataFrame, number: Column, words: DataFrame, keys: Sequence[str]) -> DataFrame:
-    renamed = words.withColumnsRenamed({"word_no": "_word_no", "word": "_word"})
-    return (
-        rows.withColumn("_word_no", _word_no(number))
-        .join(renamed, [*keys, "_word_no"], "left")
-        .withColumn("_packed", F.coalesce("_word", F.lit(0)).bitwiseAND(_bit(number)) != 0)
-    )
-
-
-def _word_no(number: Column) -> Column:
-    return F.shiftright(number, 6)
+def probably_matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that ``flag_probable_matches`` flags."""
+    return flag_probable_matches(rows, wanted, _FOUND).where(_FOUND).drop(_FOUND)
 
 
-def _bit(number: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), number.bitwiseAND(63).cast("int"))
+def _flag(
+    rows: DataFrame, number: Column, words: DataFrame, keys: Sequence[str], name: str
+) -> DataFrame:
+    renamed = words.withColumnsRenamed({"word_start": "_word_start", "word": "_word"})
+    is_set = F.coalesce("_word", F.lit(0)).bitwiseAND(bit_of(number)) != 0
+    return (
+        rows.withColumn("_word_start", word_start(number))
+        .join(renamed, [*keys, "_word_start"], "left")
+        .select(*rows.columns, is_set.alias(name))
+    )

@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyweave.functions.keys import is_drawn
 from keyweave.functions.times import utc_date
 
 # A theta sketch with 2**14 entries has a standard error of 0.8%.
 _THETA_LOG_ENTRIES = 14
 # A percentile's rank is off by at most one part in this many.
-_PERCENTILE_ACCURACY = 10_000
+_PERCENTILE_ACCURACY = 2_000
 # A frequent-items sketch of this size miscounts a key by less than 0.05% of all rows.
 _TRACKED_KEYS = 6_000
 # The sketches of the input tasks are merged by this many tasks before the final merge.
@@ -25,12 +26,14 @@ def distinct_keys_by_day(records: DataFrame) -> DataFrame:
     """
     # The sketch would skip the empty key, so it is given each key's hash instead.
     sketch = F.theta_sketch_agg(F.xxhash64("key_bytes"), _THETA_LOG_ENTRIES)
-    days_so_far = Window.partitionBy("topic").orderBy("record_date")
-    all_days = F.theta_union_agg("sketch", _THETA_LOG_ENTRIES).over(days_so_far)
+    merged = F.theta_union_agg("sketch", _THETA_LOG_ENTRIES)
+    all_days = merged.over(Window.partitionBy("topic").orderBy("record_date"))
     return (
-        records.where(F.col("key_bytes").isNotNull())
-        .groupBy("topic", utc_date("record_ts").alias("record_date"))
+        _with_merge_task(records.where(F.col("key_bytes").isNotNull()))
+        .groupBy("topic", utc_date("record_ts").alias("record_date"), "merge_task")
         .agg(sketch.alias("sketch"))
+        .groupBy("topic", "record_date")
+        .agg(merged.alias("sketch"))
         .select(
             "topic",
             "record_date",
@@ -46,7 +49,7 @@ def frequent_keys(keys: DataFrame, share: float) -> DataFrame:
         raise ValueError(f"share must lie above 1/{_TRACKED_KEYS} and at most at 1, not {share}")
     size = F.lit(_TRACKED_KEYS)
     sketches = (
-        keys.withColumn("merge_task", F.spark_partition_id() % _MERGE_TASKS)
+        _with_merge_task(keys)
         .groupBy("source", "merge_task")
         .agg(
             F.call_function("approx_top_k_accumulate", F.col("hot_key"), size).alias("sketch"),
@@ -89,5 +92,8 @@ def sample_families(log: DataFrame, fraction: float) -> DataFrame:
 
     A parent stays together with its children, so joining the sample gives true results.
     """
-    draw = F.shiftrightunsigned(F.xxhash64("fk"), 32) / 2**32
-    return log.where(draw < fraction)
+    return log.where(is_drawn("fk", fraction))
+
+
+def _with_merge_task(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("merge_task", F.spark_partition_id() % _MERGE_TASKS)

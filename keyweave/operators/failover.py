@@ -8,14 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyweave.files import materialize
-from keyweave.operators.offsets import GROUP_PARTITION, backlog_at
-from keyweave.operators.records import (
-    PARTITION,
-    RECORD_COLUMNS,
-    RECORD_ID,
-    decode_records,
-    in_topics,
-)
+from keyweave.operators.offsets import GROUP_PARTITION, with_backlog
+from keyweave.operators.records import PARTITION, RECORD_COLUMNS, decode_records, in_topics
 from keyweave.operators.skew import broadcast_if_small, find_hot_keys, join_many_to_one
 from keyweave.operators.upserts import latest_by_key
 
@@ -123,7 +117,7 @@ def reread_costs(standby: DataFrame, translated: DataFrame) -> DataFrame:
 
     from_start, from_own_offset = backlog(0), backlog(1)
     return (
-        marks.join(backlog_at(standby, marks), list(RECORD_ID))
+        with_backlog(marks, standby)
         .groupBy(*GROUP_TOPIC, "partition_count", "start_offset")
         .agg(
             (from_start - from_own_offset).alias("reread_records"),

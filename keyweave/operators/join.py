@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyweave.functions.keys import is_drawn
 from keyweave.functions.times import floor_div
 from keyweave.operators.logs import (
     ENTRY_KEY,
@@ -25,12 +26,21 @@ from keyweave.operators.logs import (
     is_right,
     parents_first,
 )
-from keyweave.operators.skew import LANE, HotKeys, find_hot_keys, join_many_to_one
+from keyweave.operators.skew import (
+    LANE,
+    HotKeys,
+    find_hot_keys,
+    join_many_to_one,
+    sample_fraction,
+    weigh_keys,
+)
 from keyweave.operators.timeline import following, last_known, running_count, total_count
-from keyweave.session import slice_rows
+from keyweave.session import shuffle_partitions, slice_rows
 
 _PAGES_PER_SLICE = 50
 _PAGES_PER_STRIDE = 4096
+# Unpacking about this many emissions costs as much as shuffling and sorting one input row.
+_EMISSIONS_PER_ROW = 4
 
 
 class ForeignKeyJoin:
@@ -42,8 +52,8 @@ class ForeignKeyJoin:
     def __init__(self, log: DataFrame, order: Sequence[str] = SEQ_ORDER):
         self._log = log
         self._details = _details(log)
-        self._timelines = LogTimelines(log, parents_first(order))
-        self._hot = self._timelines.hot
+        self._hot = busy_parents(log)
+        self._timelines = LogTimelines(log, parents_first(order), self._hot)
         self._page_size = max(2, slice_rows(log.sparkSession) // _PAGES_PER_SLICE)
 
     def changelog(self) -> DataFrame:
@@ -74,9 +84,11 @@ class ForeignKeyJoin:
         """
         spans, pages, on = self._child_spans(), self._parent_pages(), ["fk", "page_no"]
         if self._hot:
-            spans = spans.withColumn(LANE, self._hot.lane("record_key"))
-            pages = self._copy_to_lanes(pages)
             on.append(LANE)
+            # Left to itself, Spark would size these tasks by their input, which may well be tiny.
+            tasks = shuffle_partitions(self._log.sparkSession)
+            spans = spans.withColumn(LANE, self._hot.lane("record_key")).repartition(tasks, *on)
+            pages = self._copy_to_lanes(pages).repartition(tasks, *on)
 
         page_start = F.col("page_no") * self._page_size
         skip = F.greatest(F.col("span_start") - page_start, F.lit(0))
@@ -147,6 +159,26 @@ def hot_parents(log: DataFrame) -> HotKeys:
     return find_hot_keys(log.where(is_left()), ["fk"])
 
 
+def busy_parents(log: DataFrame) -> HotKeys:
+    """The foreign keys with too many rows, or too large a fan-out, for one task.
+
+    A few thousand children and as many parent records are little input, yet emit millions of rows.
+    So besides a sample of rows, this counts a sample of whole child keys and all parent records.
+    """
+    fraction = sample_fraction(log.sparkSession)
+    drawn_child = F.when(is_left() & is_drawn("record_key", fraction), F.xxhash64("record_key"))
+    sample = (
+        log.withColumns({"drawn_row": F.rand(seed=0) < fraction, "child": drawn_child})
+        .where(F.col("drawn_row") | F.col("child").isNotNull() | is_right())
+        .groupBy("fk", "child")
+        .agg(F.count_if("drawn_row").alias("drawn_rows"), F.count_if(is_right()).alias("parents"))
+    )
+    row_count = F.sum("drawn_rows") / fraction
+    fan_out = F.count("child") / fraction * F.sum("parents")
+    work = F.greatest(row_count, fan_out / _EMISSIONS_PER_ROW)
+    return weigh_keys(sample, ["fk"], row_count, work)
+
+
 def join_entries(entries: DataFrame, hot: HotKeys, how: str = "inner") -> DataFrame:
     """Join a log that has one row per key: each child with its parent."""
     details = _details(entries)

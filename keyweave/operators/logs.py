@@ -15,7 +15,7 @@ from keyweave.functions.keys import has_foreign_key, second_field
 from keyweave.operators.ordering import with_clock
 from keyweave.operators.records import decode_records, in_topics
 from keyweave.operators.rules import enforce
-from keyweave.operators.skew import find_hot_keys
+from keyweave.operators.skew import HotKeys
 from keyweave.operators.timeline import Order, Timeline
 from keyweave.operators.upserts import latest_by_key
 
@@ -93,30 +93,27 @@ def parents_first(order: Sequence[str] = SEQ_ORDER) -> Order:
 
 
 class LogTimelines:
-    """The two ways to walk through a log in order: per foreign key and per child key.
+    """The two ways to walk through a log in order, given its hot foreign keys."""
 
-    Creating one samples the log for hot keys, so the log should be stored or cached.
-    """
-
-    def __init__(self, log: DataFrame, order: Order):
+    def __init__(self, log: DataFrame, order: Order, hot: HotKeys):
         self._log = log
         self._order = order
-        self.hot = find_hot_keys(log, ["fk"])
+        self._hot = hot
 
     @cached_property
     def rows(self) -> DataFrame:
         """The log, placed so that, without hot keys, all scans of it share one shuffle."""
-        return self._log if self.hot else self._log.repartition("fk")
+        return self._log if self._hot else self._log.repartition("fk")
 
     @cached_property
     def per_parent(self) -> Timeline:
         """The timeline per foreign key."""
-        return Timeline.splitting(self.hot, self._log, self._order)
+        return Timeline.splitting(self._hot, self._log, self._order)
 
     @cached_property
     def per_child(self) -> Timeline:
         """The timeline per child key. A child can only be hot if its parent is."""
         keys = ("fk", "record_key")
-        if not self.hot:
+        if not self._hot:
             return Timeline(keys, self._order)
         return Timeline.per_key(self._log.where(is_left()), keys, self._order)

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyweave.files import materialize
+from keyweave.operators.bitmaps import bit_of, flag_probable_matches, word_start
 from keyweave.operators.records import PARTITION, RECORD_ID
 from keyweave.operators.skew import broadcast_if_small
-from keyweave.operators.timeline import Timeline, previous, running_count, running_min
+from keyweave.operators.timeline import Timeline, previous, running_min, running_sum
 from keyweave.operators.upserts import latest_by_key
 
 GROUP_PARTITION = ("group_id", *PARTITION)
@@ -69,27 +70,34 @@ def records_before(records: DataFrame, committed: DataFrame) -> DataFrame:
     )
 
 
-def backlog_at(records: DataFrame, marks: DataFrame) -> DataFrame:
-    """For each distinct marked offset, the number and oldest timestamp of the records from it on.
+def with_backlog(marks: DataFrame, records: DataFrame) -> DataFrame:
+    """Add to each marked ``log_offset`` the number and oldest stamp of the records from it on.
 
     Joining marks to records would pair every consumer with every record. Instead both go into one
-    list per partition, which is summed once from its end. Marks need not hit a record.
+    list per partition, which is summed once from its end. Away from the marks, 64 offsets share an
+    entry with one bit per record, which also makes repeated rows count once.
     """
-    offsets = (
-        records.select(*RECORD_ID, "record_ts", F.lit(False).alias("is_marked"))
-        .unionByName(
-            marks.select(*RECORD_ID, F.lit(True).alias("is_marked")), allowMissingColumns=True
-        )
+    offset = F.col("log_offset")
+    marked_words = marks.select(*PARTITION, word_start(offset).alias("word_start"))
+    in_words = records.withColumn("word_start", word_start(offset))
+    entry = F.when(F.col("near_mark"), offset).otherwise(F.col("word_start"))
+    entries = (
+        flag_probable_matches(in_words, marked_words, "near_mark")
+        .select(*PARTITION, entry.alias("log_offset"), bit_of(offset).alias("bit"), "record_ts")
+        .unionByName(marks.select(*RECORD_ID), allowMissingColumns=True)
         .groupBy(*RECORD_ID)
-        .agg(F.min("record_ts").alias("record_ts"), F.max("is_marked").alias("is_marked"))
+        .agg(
+            F.zeroifnull(F.bit_count(F.bit_or("bit"))).alias("records"),
+            F.min("record_ts").alias("oldest_ts"),
+        )
     )
-    from_the_end = Timeline.in_blocks(records.sparkSession, PARTITION, F.bitwise_not("log_offset"))
+    from_the_end = Timeline.in_blocks(records.sparkSession, PARTITION, F.bitwise_not(offset))
     summed = from_the_end.scan(
-        offsets,
-        unread_records=running_count(F.col("record_ts").isNotNull()),
-        oldest_unread_ts=running_min(F.col("record_ts")),
+        entries,
+        unread_records=running_sum(F.col("records")),
+        oldest_unread_ts=running_min(F.col("oldest_ts")),
     )
-    return summed.where("is_marked").drop("record_ts", "is_marked")
+    return marks.join(summed.drop("records", "oldest_ts"), list(RECORD_ID))
 
 
 def lag_behind(committed: DataFrame, records: DataFrame) -> DataFrame:
@@ -97,7 +105,7 @@ def lag_behind(committed: DataFrame, records: DataFrame) -> DataFrame:
     positions = committed.withColumn("log_offset", F.col("committed_offset"))
     gap = F.col("end_offset") - F.col("committed_offset")
     return (
-        positions.join(backlog_at(records, positions), list(RECORD_ID))
+        with_backlog(positions, records)
         .join(broadcast_if_small(partition_bounds(records)), list(PARTITION), "left")
         .select(
             *GROUP_PARTITION,
@@ -120,7 +128,7 @@ def rewinds(commits: DataFrame, records: DataFrame) -> DataFrame:
 
     ends = backwards.withColumn("log_offset", F.explode(F.array(offset, "previous_offset")))
     return (
-        ends.join(backlog_at(records, ends), list(RECORD_ID))
+        with_backlog(ends, records)
         .groupBy("seq", *GROUP_PARTITION, "previous_offset", "committed_offset")
         .agg((F.max("unread_records") - F.min("unread_records")).alias("reread_records"))
     )

@@ -32,4 +32,4 @@ def number_arrivals(records: DataFrame) -> DataFrame:
     """Each record's id and clock, with ``seq`` counting from 1 in arrival order."""
     clocked = with_clock(records.select(*RECORD_ID, "record_ts").distinct())
     arrivals = materialize(clocked.drop("record_ts"), "arrivals")
-    return Timeline.overall(arrivals, ARRIVAL_ORDER).scan(arrivals, seq=running_count())
+    return Timeline.few_keys(arrivals, [], ARRIVAL_ORDER).scan(arrivals, seq=running_count())

@@ -7,14 +7,15 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyweave.session import slice_rows
+from keyweave.session import shuffle_partitions, slice_rows
 
-# Hot keys are split at most this many ways. A key needs at least the matching share of all rows to
-# count as hot, so this also bounds their number.
+# The most ways that hot keys are split, and the most keys that can be hot at once.
 MAX_WAYS = 4096
+# Pieces go to tasks by hash, which evens out only if there are many more pieces than tasks.
+MIN_WAYS = 64
 
 BROADCAST_MAX_ROWS = 100_000
 BROADCAST_MAX_BYTES = 32 * 1024 * 1024
@@ -47,9 +48,14 @@ class HotKeys:
         return F.when(self.is_hot, salt).otherwise(0)
 
 
-def ways_to_split(row_count: int, rows_per_slice: int) -> int:
-    """The power of two, from 2 to ``MAX_WAYS``, that brings ``row_count`` down to a slice."""
-    return min(MAX_WAYS, 2 ** math.ceil(math.log2(max(2, row_count / rows_per_slice))))
+def ways_to_split(row_count: float, rows_per_slice: int) -> int:
+    """The power of two, within bounds, that brings ``row_count`` down to a slice."""
+    return min(MAX_WAYS, 2 ** math.ceil(math.log2(max(MIN_WAYS, row_count / rows_per_slice))))
+
+
+def sample_fraction(spark: SparkSession) -> float:
+    """The share of rows to look at so that a key as large as a slice cannot be missed."""
+    return min(1.0, _SAMPLES_PER_SLICE / slice_rows(spark))
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
@@ -57,23 +63,40 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
 
     This runs a small job at once, so ``rows`` should be cheap to compute again.
     """
-    limit = slice_rows(rows.sparkSession)
-    fraction = min(1.0, _SAMPLES_PER_SLICE / limit)
-    largest = (
-        rows.select(*keys)
-        .sample(fraction, seed=0)
-        .select(F.xxhash64(*keys).alias("key_hash"))
+    fraction = sample_fraction(rows.sparkSession)
+    sample = rows.select(*keys).sample(fraction, seed=0)
+    row_count = F.count("*") / fraction
+    return weigh_keys(sample, keys, row_count, work=row_count)
+
+
+def weigh_keys(sample: DataFrame, keys: Sequence[str], row_count: Column, work: Column) -> HotKeys:
+    """The hot keys, given aggregates that estimate a key's rows and its work, also in rows.
+
+    A key is hot if its work outweighs both a slice and an average shuffle partition. Splitting a
+    lighter one would not shorten the stage.
+    """
+    spark = sample.sparkSession
+    limit = slice_rows(spark)
+    is_total = F.col("key_hash").isNull()
+    heaviest = (
+        sample.withColumn("key_hash", F.xxhash64(*keys))
         .rollup("key_hash")
-        .agg((F.count("*") / fraction).alias("size"))
-        .where(F.col("size") >= limit)
-        .orderBy(F.desc("size"), "key_hash")
+        .agg(row_count.alias("rows"), work.alias("work"))
+        .where(F.col("work") >= limit)
+        .orderBy(is_total.desc(), F.desc("work"))
         .take(MAX_WAYS + 1)
     )
-    sizes = {row.key_hash: row.size for row in largest}
-    all_rows = sizes.pop(None, 0)
-    hot = {key_hash: size for key_hash, size in sizes.items() if size >= all_rows / MAX_WAYS}
-    hot_rows = int(sum(hot.values()))
-    return HotKeys(tuple(keys), tuple(hot), hot_rows, ways_to_split(hot_rows, limit))
+    if not heaviest:
+        return HotKeys(tuple(keys))
+    total, *candidates = heaviest
+    fair_share = total.rows / min(MAX_WAYS, shuffle_partitions(spark))
+    hot = [key for key in candidates if key.work >= fair_share]
+    return HotKeys(
+        tuple(keys),
+        hashes=tuple(key.key_hash for key in hot),
+        estimated_rows=int(sum(key.rows for key in hot)),
+        ways=ways_to_split(sum(key.work for key in hot), limit),
+    )
 
 
 def join_many_to_one(

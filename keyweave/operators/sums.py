@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyweave.functions.wire import wrap_int32
+from keyweave.operators.join import hot_parents
 from keyweave.operators.logs import SEQ_ORDER, LogTimelines
 from keyweave.operators.timeline import Timeline, previous, running_count, running_sum
 
@@ -43,7 +44,7 @@ def running_parent_totals(children: DataFrame, order: Sequence[str] = SEQ_ORDER)
 
     An upsert moves the total by the difference to the value it replaces.
     """
-    timelines = LogTimelines(children, order)
+    timelines = LogTimelines(children, order, hot_parents(children))
     value, replaced = F.col("record_value").cast("bigint"), F.col("replaced_value")
     versions = timelines.per_child.scan(timelines.rows, replaced_value=previous(value))
     return timelines.per_parent.scan(

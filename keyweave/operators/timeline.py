@@ -144,11 +144,13 @@ class Timeline:
         return cls(hot.keys, order, hot.is_hot, slice_no)
 
     @classmethod
-    def overall(cls, rows: DataFrame, order: Order) -> Timeline:
-        """One timeline through all rows, sliced at quantiles of their order."""
-        row_count = rows.count()
-        ways = ways_to_split(row_count, slice_rows(rows.sparkSession))
-        return cls((), order, F.lit(True), _quantile_no(rows, order, row_count, ways))
+    def few_keys(cls, rows: DataFrame, keys: Sequence[str], order: Order) -> Timeline:
+        """Slice every key at quantiles of the order. With no keys, all rows form one timeline."""
+        row_count, limit = rows.count(), slice_rows(rows.sparkSession)
+        if keys and row_count <= limit:
+            return cls(keys, order)
+        slice_no = _quantile_no(rows, order, row_count, ways_to_split(row_count, limit))
+        return cls(keys, order, F.lit(True), slice_no)
 
     @classmethod
     def in_blocks(cls, spark: SparkSession, keys: Sequence[str], counter: Column) -> Timeline:

@@ -19,6 +19,11 @@ def slice_rows(spark: SparkSession) -> int:
     return rows
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many ways a shuffle divides its rows."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
     """Change a session setting for the length of a ``with`` block."""

@@ -19,6 +19,8 @@ _RESET_OFFSETS = {EARLIEST: -2, LATEST: -1}
 class Brokers:
     """A broker cluster, reached through Spark's connector."""
 
+    cheap_to_reread = False
+
     spark: SparkSession
     servers: str
     partition_counts: Mapping[str, int] = field(default_factory=dict)

@@ -26,6 +26,8 @@ class TopicFolder:
     takes one writer at a time.
     """
 
+    cheap_to_reread = True
+
     def __init__(
         self, spark: SparkSession, path: str, partition_counts: Mapping[str, int] | None = None
     ):
@@ -66,7 +68,7 @@ class TopicFolder:
         partition = F.pmod(spread, self._partition_counts.get(topic, DEFAULT_PARTITIONS))
         offset = F.coalesce("end_offset", F.lit(0)) + F.col("number") - 1
         with cached(messages.withColumn("partition_id", partition)) as placed:
-            per_partition = Timeline.per_key(placed, ["partition_id"], ["position"])
+            per_partition = Timeline.few_keys(placed, ["partition_id"], ["position"])
             records = (
                 per_partition.scan(placed, number=running_count())
                 .join(broadcast_if_small(ends), "partition_id", "left")

@@ -41,6 +41,8 @@ class TopicStore(Protocol):
     """A set of topics that can be read as a stream of records and appended to."""
 
     spark: SparkSession
+    cheap_to_reread: bool
+    """Whether scanning a micro-batch again costs less than caching it."""
 
     def list_partitions(self, topics: Sequence[str]) -> DataFrame:
         """The ``topic`` and ``partition_id`` of every partition of ``topics``."""

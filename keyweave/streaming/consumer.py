@@ -5,6 +5,7 @@ running across micro-batches, sets bad records aside and saves the group's progr
 """
 
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,19 +68,16 @@ def consume(
     rejects, offsets = quarantine(spark, folder), saved_offsets(spark, folder)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        unread = position.unread(batch, batch_id)
-        if consumer.strict:
-            unread = enforce(unread, record_rules(child_topics), RECORD_ID, strict=True)
-        is_good = F.col("reason").isNull()
-        bytes_if_bad = {name: F.when(~is_good, unread[name]) for name in PAYLOAD}
-        decoded = with_decoded(with_reason(unread, child_topics)).withColumns(bytes_if_bad)
-        with cached(decoded) as records:
-            run_together(
-                spark,
-                lambda: process(records.where(is_good).drop("reason", *bytes_if_bad), batch_id),
-                lambda: rejects.append(records.where(~is_good), batch_id),
-                lambda: position.advance(records, batch_id),
-            )
+        with nullcontext() if consumer.source.cheap_to_reread else cached(batch):
+            unread = position.unread(batch, batch_id)
+            with cached(_inspected(unread, child_topics, consumer.strict)) as records:
+                is_good = F.col("reason").isNull()
+                run_together(
+                    spark,
+                    lambda: process(records.where(is_good).drop("reason", *PAYLOAD), batch_id),
+                    lambda: rejects.append(records.where(~is_good), batch_id),
+                    lambda: position.advance(records, batch_id),
+                )
         offsets.upsert(position.as_commits(consumer.group), batch_id)
 
     stream = consumer.source.stream(topics, consumer.start)
@@ -89,6 +87,14 @@ def consume(
     return start_batches(stream, folder, handle, consumer.schedule)
 
 
+def _inspected(records: DataFrame, child_topics: Sequence[str], strict: bool) -> DataFrame:
+    """Good records with their key and value, and bad ones with their bytes and a ``reason``."""
+    if strict:
+        records = enforce(records, record_rules(child_topics), RECORD_ID, strict=True)
+    bytes_if_bad = {name: F.when(F.col("reason").isNotNull(), F.col(name)) for name in PAYLOAD}
+    return with_decoded(with_reason(records, child_topics)).withColumns(bytes_if_bad)
+
+
 class _ReadPosition:
     """What a job has read of each partition.
 

@@ -7,7 +7,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from keyweave.operators import join
-from keyweave.operators.join import ForeignKeyJoin, latest_results
+from keyweave.operators.join import ForeignKeyJoin, busy_parents, latest_results
 from keyweave.operators.logs import LogTimelines, connect, parents_first
 from keyweave.operators.lookups import answer_in_order, with_requests
 from keyweave.operators.views import view_history
@@ -87,7 +87,8 @@ def test_strict_mode_names_the_bad_update(spark, event, reason):
 def test_hot_parents_and_hot_children_give_the_sequential_result(spark, monkeypatch):
     monkeypatch.setattr(join, "_PAGES_PER_STRIDE", 2)
     events = model.random_events(seed=3, steps=300)
-    assert LogTimelines(log_of(spark, events), parents_first()).per_child.is_sliced is not None
+    log = log_of(spark, events)
+    assert LogTimelines(log, parents_first(), busy_parents(log)).per_child.is_sliced is not None
     assert emissions(spark, events, EMISSION) == Counter(model.changelog(events))
 
 
@@ -120,6 +121,18 @@ def test_a_parent_that_is_busy_on_both_sides_costs_only_its_output(spark):
     assert bag(changelog, "side", lead) == {("L", 1): size - 1, ("R", 0): size}
 
 
+def test_a_small_family_with_a_huge_fan_out_is_spread_over_tasks(spark):
+    def updates(start, stop, key):
+        rows = spark.range(start, stop)
+        return rows.selectExpr("id AS seq", f"{key} AS record_key", "1 AS record_value")
+
+    children = updates(0, 200_000, "concat(id, ':', if(id < 8000, 'hub', string(id)))")
+    pairs = ForeignKeyJoin(connect(children, updates(200_000, 200_500, "'hub'"))).fanned_out()
+    per_task = pairs.groupBy(F.spark_partition_id()).count().toArrow()["count"].to_pylist()
+    assert sum(per_task) == 8_000 * 500
+    assert max(per_task) < sum(per_task) / 4
+
+
 def test_requests_say_why_they_missed(spark):
     asked = [(0, "Q", "a:x", 0), (2, "Q", "a:x", 0), (3, "Q", "a:x", 0), (11, "Q", None, 0)]
     answers = answer_in_order(with_requests(log_of(spark, STORY), updates_of(spark, asked, "Q")))

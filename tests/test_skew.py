@@ -54,14 +54,17 @@ def test_no_slice_of_a_hot_key_is_large(spark, order):
 
 
 @pytest.mark.usefixtures("tiny_slices")
-@pytest.mark.parametrize("slicing", ["quantiles", "with nulls", "blocks", "overall", "elsewhere"])
+@pytest.mark.parametrize(
+    "slicing", ["quantiles", "with nulls", "blocks", "overall", "all keys", "elsewhere"]
+)
 def test_sliced_scans_equal_plain_windows(spark, slicing):
     rows = skewed(spark, 900)
     plan = {
         "quantiles": lambda: Timeline.per_key(rows, ["key"], ["id"]),
         "with nulls": lambda: Timeline.per_key(rows, ["key"], [F.expr("nullif(id % 2, 0)"), "id"]),
         "blocks": lambda: Timeline.in_blocks(spark, ["key"], 450 - F.col("id")),
-        "overall": lambda: Timeline.overall(rows, ["key", "id"]),
+        "overall": lambda: Timeline.few_keys(rows, [], ["key", "id"]),
+        "all keys": lambda: Timeline.few_keys(rows, ["key"], ["id"]),
         "elsewhere": lambda: Timeline.per_key(skewed(spark, 200), ["key"], ["id"]),
     }[slicing]()
     assert plan.is_sliced is not None
