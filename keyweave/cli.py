@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Sequence
 
@@ -19,6 +20,7 @@ from keyweave.jobs.screening import screen_records
 from keyweave.operators.offsets import EARLIEST, LATEST, commits_in_force
 from keyweave.operators.records import compact_records, in_topics
 from keyweave.plans.catalog import named_queries
+from keyweave.session import session_builder
 from keyweave.sources.brokers import Brokers
 from keyweave.sources.tables import CHECKPOINTS, COMMITS, RECORDS, REQUESTS, UPDATES, read_table
 from keyweave.sources.topic_folder import DEFAULT_PARTITIONS, TopicFolder
@@ -39,7 +41,9 @@ _SHOWN_ROWS = 100
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     args = build_parser().parse_args(argv)
-    spark = SparkSession.builder.appName(f"keyweave {args.command}").getOrCreate()
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("keyweave").setLevel(logging.INFO)
+    spark = session_builder().appName(f"keyweave {args.command}").getOrCreate()
     return args.run(spark, args) or 0
 
 

@@ -11,13 +11,10 @@ CLOSING = ")"
 _AFTER_KEY = rf"(?s)\A,(-?\d+)\Q{MIDDLE}\E(.*),(-?\d+)\Q{CLOSING}\E\z"
 
 
-def render_result(
-    key: str = "record_key", fk: str = "fk", left: str = "left_value", right: str = "right_value"
-) -> Column:
-    """The result text of a joined row, from the named columns."""
-    return F.concat(
-        F.lit(OPENING), _pair(key, left), F.lit(MIDDLE), _pair(fk, right), F.lit(CLOSING)
-    )
+def render_result() -> Column:
+    """The text of a row with ``record_key``, ``left_value``, ``fk`` and ``right_value``."""
+    child, parent = _pair("record_key", "left_value"), _pair("fk", "right_value")
+    return F.concat(F.lit(OPENING), child, F.lit(MIDDLE), parent, F.lit(CLOSING))
 
 
 def parse_result(key: Column, text: Column) -> dict[str, Column]:

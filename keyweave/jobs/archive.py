@@ -14,6 +14,10 @@ from keyweave.streaming.runner import EVERY_MINUTE, JobFolder, Schedule, start_b
 
 _FOLDERS = ("topic", "record_date")
 
+# By default, the finished tasks of a crashed write stay hidden and are published by the next write,
+# on top of its own copy of the same records. With this, each task publishes its files itself.
+_COMMIT_PER_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """The archived records, with the UTC ``record_date`` of each."""
@@ -59,4 +63,4 @@ def _ids_on_same_days(batch: DataFrame, path: str) -> DataFrame:
 def _append(rows: DataFrame, path: str) -> None:
     # Rebalancing gives each folder few files, yet splits a large one over several tasks.
     arranged = rows.hint("rebalance", *_FOLDERS).sortWithinPartitions(*_FOLDERS, *RECORD_ID)
-    arranged.write.mode("append").partitionBy(*_FOLDERS).parquet(path)
+    arranged.write.mode("append").options(**_COMMIT_PER_TASK).partitionBy(*_FOLDERS).parquet(path)

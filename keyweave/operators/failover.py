@@ -117,7 +117,7 @@ def reread_costs(standby: DataFrame, translated: DataFrame) -> DataFrame:
 
     from_start, from_own_offset = backlog(0), backlog(1)
     return (
-        with_backlog(marks, standby)
+        with_backlog(marks, standby, spread_by="group_id")
         .groupBy(*GROUP_TOPIC, "partition_count", "start_offset")
         .agg(
             (from_start - from_own_offset).alias("reread_records"),

@@ -29,6 +29,7 @@ from keyweave.operators.logs import (
 from keyweave.operators.skew import (
     LANE,
     HotKeys,
+    broadcast_if_small,
     find_hot_keys,
     join_many_to_one,
     sample_fraction,
@@ -37,6 +38,7 @@ from keyweave.operators.skew import (
 from keyweave.operators.timeline import following, last_known, running_count, total_count
 from keyweave.session import shuffle_partitions, slice_rows
 
+# A page of parent records is this many times smaller than a slice: 1,000 records by default.
 _PAGES_PER_SLICE = 50
 _PAGES_PER_STRIDE = 4096
 # Unpacking about this many emissions costs as much as shuffling and sorting one input row.
@@ -46,7 +48,8 @@ _EMISSIONS_PER_ROW = 4
 class ForeignKeyJoin:
     """Everything the join emits while it works through ``log`` in ``order``.
 
-    Creating one samples the log for hot keys, so the log should be stored or cached.
+    Creating one samples the log for hot keys, so the log should be stored or cached. A null in any
+    column of a parent record reads as "unchanged", so parents should have none.
     """
 
     def __init__(self, log: DataFrame, order: Sequence[str] = SEQ_ORDER):
@@ -141,7 +144,7 @@ class ForeignKeyJoin:
             .agg(F.min(self._timelines.per_parent.slice_no).alias("lane_opens"))
         )
         needed = (F.col("fk") == F.col("lane_fk")) & (F.col("lane_opens") <= F.col("page_closes"))
-        return pages.join(lanes, needed, "left").fillna({LANE: 0})
+        return pages.join(broadcast_if_small(lanes), needed, "left").fillna({LANE: 0})
 
     def _emissions(self, pairs: DataFrame, side: str, prefix: str) -> DataFrame:
         trigger = (
@@ -179,12 +182,12 @@ def busy_parents(log: DataFrame) -> HotKeys:
     return weigh_keys(sample, ["fk"], row_count, work)
 
 
-def join_entries(entries: DataFrame, hot: HotKeys, how: str = "inner") -> DataFrame:
+def join_entries(entries: DataFrame, hot: HotKeys) -> DataFrame:
     """Join a log that has one row per key: each child with its parent."""
     details = _details(entries)
     children = entries.where(is_left()).select("record_key", "fk", *_as_side("left", details))
     parents = entries.where(is_right()).select("fk", *_as_side("right", details))
-    return join_many_to_one(children, parents, hot, "record_key", how)
+    return join_many_to_one(children, parents, hot, spread_by="record_key")
 
 
 def latest_results(log: DataFrame, order: Sequence[str] = SEQ_ORDER) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from keyweave.files import materialize
 from keyweave.operators.bitmaps import bit_of, flag_probable_matches, word_start
 from keyweave.operators.records import PARTITION, RECORD_ID
-from keyweave.operators.skew import broadcast_if_small
+from keyweave.operators.skew import broadcast_if_small, find_hot_keys, join_many_to_one
 from keyweave.operators.timeline import Timeline, previous, running_min, running_sum
 from keyweave.operators.upserts import latest_by_key
 
@@ -70,12 +70,14 @@ def records_before(records: DataFrame, committed: DataFrame) -> DataFrame:
     )
 
 
-def with_backlog(marks: DataFrame, records: DataFrame) -> DataFrame:
+def with_backlog(marks: DataFrame, records: DataFrame, spread_by: str) -> DataFrame:
     """Add to each marked ``log_offset`` the number and oldest stamp of the records from it on.
 
     Joining marks to records would pair every consumer with every record. Instead both go into one
     list per partition, which is summed once from its end. Away from the marks, 64 offsets share an
     entry with one bit per record, which also makes repeated rows count once.
+
+    ``spread_by`` is a column that tells marks on the same offset apart.
     """
     offset = F.col("log_offset")
     marked_words = marks.select(*PARTITION, word_start(offset).alias("word_start"))
@@ -97,15 +99,17 @@ def with_backlog(marks: DataFrame, records: DataFrame) -> DataFrame:
         unread_records=running_sum(F.col("records")),
         oldest_unread_ts=running_min(F.col("oldest_ts")),
     )
-    return marks.join(summed.drop("records", "oldest_ts"), list(RECORD_ID))
+    crowded = find_hot_keys(marks, RECORD_ID)
+    return join_many_to_one(marks, summed.drop("records", "oldest_ts"), crowded, spread_by)
 
 
 def lag_behind(committed: DataFrame, records: DataFrame) -> DataFrame:
     """How far each committed offset trails its partition, in offsets and in records."""
-    positions = committed.withColumn("log_offset", F.col("committed_offset"))
-    gap = F.col("end_offset") - F.col("committed_offset")
+    offset = F.col("committed_offset")
+    positions = materialize(committed, "commits").withColumn("log_offset", offset)
+    gap = F.col("end_offset") - offset
     return (
-        with_backlog(positions, records)
+        with_backlog(positions, records, spread_by="group_id")
         .join(broadcast_if_small(partition_bounds(records)), list(PARTITION), "left")
         .select(
             *GROUP_PARTITION,
@@ -128,7 +132,7 @@ def rewinds(commits: DataFrame, records: DataFrame) -> DataFrame:
 
     ends = backwards.withColumn("log_offset", F.explode(F.array(offset, "previous_offset")))
     return (
-        with_backlog(ends, records)
+        with_backlog(ends, records, spread_by="seq")
         .groupBy("seq", *GROUP_PARTITION, "previous_offset", "committed_offset")
         .agg((F.max("unread_records") - F.min("unread_records")).alias("reread_records"))
     )

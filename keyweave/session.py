@@ -11,6 +11,18 @@ SLICE_ROWS = "spark.keyweave.sliceRows"
 DEFAULT_SLICE_ROWS = 50_000
 
 
+def session_builder() -> SparkSession.Builder:
+    """A builder with the settings that suit these jobs. Results do not depend on them."""
+    return (
+        SparkSession.builder
+        # One micro-batch generates more classes than the default cache holds, so every batch would
+        # compile all of them again.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        # Every micro-batch builds its plans anew, and noting Python call sites slows that down.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    )
+
+
 def slice_rows(spark: SparkSession) -> int:
     """How many rows one key may hold before it is worth splitting over several tasks."""
     rows = int(spark.conf.get(SLICE_ROWS, str(DEFAULT_SLICE_ROWS)))

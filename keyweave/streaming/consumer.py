@@ -4,6 +4,7 @@ It starts at the group's offsets, passes each record on exactly once, keeps the
 running across micro-batches, sets bad records aside and saves the group's progress.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass
@@ -33,6 +34,8 @@ from keyweave.sources.topics import StartPolicy, TopicStore
 from keyweave.streaming.progress import saved_offsets
 from keyweave.streaming.runner import EVERY_MINUTE, JobFolder, Schedule, start_batches
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Consumer:
@@ -77,6 +80,7 @@ def consume(
                     lambda: process(records.where(is_good).drop("reason", *PAYLOAD), batch_id),
                     lambda: rejects.append(records.where(~is_good), batch_id),
                     lambda: position.advance(records, batch_id),
+                    lambda: _log_counts(records, consumer.group, batch_id),
                 )
         offsets.upsert(position.as_commits(consumer.group), batch_id)
 
@@ -95,13 +99,18 @@ def _inspected(records: DataFrame, child_topics: Sequence[str], strict: bool) ->
     return with_decoded(with_reason(records, child_topics)).withColumns(bytes_if_bad)
 
 
+def _log_counts(records: DataFrame, group: str, batch_id: int) -> None:
+    if _log.isEnabledFor(logging.INFO):
+        total, bad = records.agg(F.count("*"), F.count("reason")).first()
+        _log.info("%s, batch %d: %d records, %d of them quarantined", group, batch_id, total, bad)
+
+
 class _ReadPosition:
     """What a job has read of each partition.
 
     Brokers deliver a partition in offset order, but files may not. So besides the next offset, the
     job notes every offset it has read in a bitmap. That is consulted only for records below the
-    next offset, to tell a repeat, which is dropped, from a straggler, which is simply processed
-    late.
+    next offset, to tell a repeat, which is dropped, from a straggler, which is processed late.
     """
 
     def __init__(self, spark: SparkSession, folder: JobFolder):

@@ -3,9 +3,8 @@
 import os
 
 import pytest
-from pyspark.sql import SparkSession
 
-from keyweave.session import SLICE_ROWS, setting
+from keyweave.session import SLICE_ROWS, session_builder, setting
 from keyweave.streaming.runner import JobFolder
 from tests.awkward_fleet import write_awkward_fleet
 
@@ -13,12 +12,12 @@ from tests.awkward_fleet import write_awkward_fleet
 @pytest.fixture(scope="session")
 def spark():
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder()
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # Far from UTC, so that any dependence on the session's zone shows.
         .config("spark.sql.session.timeZone", "Pacific/Chatham")
         .getOrCreate()

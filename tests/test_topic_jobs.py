@@ -143,6 +143,13 @@ def test_partition_clocks_run_on_across_batches(deliver, consumer, output):
     assert run_sum(consumer, output) == [(50, 10), (1, 11)]
 
 
+def test_each_batch_is_logged_with_its_counts(caplog, deliver, consumer, output):
+    deliver(record("t", 0, "k", 1), record("t", 1, None, 1))
+    with caplog.at_level("INFO", "keyweave"):
+        run_sum(consumer, output)
+    assert "g, batch 0: 2 records, 1 of them quarantined" in caplog.messages
+
+
 def test_a_strict_job_stops_before_publishing(tmp_path, deliver, consumer, output):
     deliver(record("t", 0, "k", 1), record("t", 1, "k", b"12345"))
     with pytest.raises(StreamingQueryException, match="bad_length"):
@@ -209,6 +216,14 @@ def test_the_archive_holds_each_record_once(spark, tmp_path, deliver, consumer):
     assert Path(archive, "topic=t", "record_date=2025-01-01").is_dir()
 
 
+def test_files_left_by_a_crashed_write_do_not_double_the_archive(spark, tmp_path):
+    archive, records = str(tmp_path / "archive"), table(spark, [record("t", 1, "k", 1)], RECORDS)
+    finished_task = f"{archive}/_temporary/0/task_1_0001_m_000000"
+    records.drop("topic").write.parquet(f"{finished_task}/topic=t/record_date=2025-01-01")
+    archive_records(records, archive)
+    assert read_archive(spark, archive).count() == 1
+
+
 def test_an_archive_can_be_the_source_of_a_job(spark, consumer, output):
     rows = [record("t", 0, "k", 1), record("t", 30, "k", 2), record("u", 0, "k", 4)]
     archive_records(table(spark, rows, RECORDS), consumer.source.path)
