@@ -1,5 +1,6 @@
 """Session settings, and helpers for code that runs several Spark actions."""
 
+import threading
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -10,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 SLICE_ROWS = "spark.keyweave.sliceRows"
 DEFAULT_SLICE_ROWS = 50_000
 
+_COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_settings_lock = threading.Lock()
+
 
 def session_builder() -> SparkSession.Builder:
     """A builder with the settings that suit these jobs. Results do not depend on them."""
@@ -53,7 +57,9 @@ def setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute ``rows`` once for a ``with`` block. What an executor loses is computed again."""
-    rows = rows.persist()
+    # Without this setting, even a tiny result is cached in one piece per shuffle partition.
+    with _settings_lock, setting(rows.sparkSession, _COALESCE_CACHED, "true"):
+        rows.persist()
     try:
         rows.count()
         yield rows

@@ -20,6 +20,7 @@ class Brokers:
     """A broker cluster, reached through Spark's connector."""
 
     cheap_to_reread = False
+    delivers_in_order = True
 
     spark: SparkSession
     servers: str

@@ -2,16 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyweave.files import list_names, no_rows, write_once
+from keyweave.files import any_matches, list_names, no_rows, write_once
 from keyweave.sources.tables import column_names, read_table, stream_table
 
 
-def numbered_folders(spark: SparkSession, path: str, prefix: str) -> list[int]:
-    """The numbers that follow ``prefix`` in the names inside a folder, ascending."""
-    names = list_names(spark, path)
-    return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
-
-
 class BatchLog:
     """An append-only table with a folder per batch. Appending a batch again changes nothing."""
 
@@ -24,14 +18,10 @@ class BatchLog:
         """Add all of ``rows`` at once."""
         write_once(rows.select(column_names(self._schema)), f"{self._path}/batch_id={batch_id}")
 
-    def batch_ids(self) -> list[int]:
-        """The batches appended so far, ascending."""
-        return numbered_folders(self._spark, self._path, "batch_id=")
-
     def read(self) -> DataFrame:
         """All rows, each with its ``batch_id``."""
         schema = f"{self._schema}, batch_id bigint"
-        if not self.batch_ids():
+        if not any_matches(self._spark, f"{self._path}/batch_id=*"):
             return no_rows(self._spark, schema)
         return read_table(self._spark, self._path, schema)
 
@@ -77,7 +67,8 @@ class RunTable:
         return [f"{run}/{name}" for name, run in newest.items()]
 
     def _runs(self) -> list[int]:
-        return numbered_folders(self._spark, self._path, "run=")
+        names = list_names(self._spark, self._path)
+        return sorted(int(name.removeprefix("run=")) for name in names if name.startswith("run="))
 
     def _folder(self, run: int) -> str:
         return f"{self._path}/run={run}"

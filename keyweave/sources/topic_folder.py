@@ -27,6 +27,7 @@ class TopicFolder:
     """
 
     cheap_to_reread = True
+    delivers_in_order = False
 
     def __init__(
         self, spark: SparkSession, path: str, partition_counts: Mapping[str, int] | None = None

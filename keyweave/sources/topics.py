@@ -43,6 +43,8 @@ class TopicStore(Protocol):
     spark: SparkSession
     cheap_to_reread: bool
     """Whether scanning a micro-batch again costs less than caching it."""
+    delivers_in_order: bool
+    """Whether a micro-batch can only hold higher offsets than the batches before it."""
 
     def list_partitions(self, topics: Sequence[str]) -> DataFrame:
         """The ``topic`` and ``partition_id`` of every partition of ``topics``."""

@@ -13,25 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from keyweave.operators.bitmaps import WORDS_SCHEMA, not_packed, pack
-from keyweave.operators.ordering import with_clock
-from keyweave.operators.records import (
-    PARTITION,
-    PAYLOAD,
-    RECORD_COLUMNS,
-    RECORD_ID,
-    record_rules,
-    with_decoded,
-    with_reason,
-)
+from keyweave.operators.records import PAYLOAD, RECORD_ID, record_rules, with_decoded, with_reason
 from keyweave.operators.rules import enforce
-from keyweave.operators.skew import broadcast_if_small
 from keyweave.session import cached, run_together
-from keyweave.sources.keyed_table import SEED_VERSION, KeyedTable
 from keyweave.sources.outputs import BatchLog
 from keyweave.sources.tables import RECORDS
 from keyweave.sources.topics import StartPolicy, TopicStore
 from keyweave.streaming.progress import saved_offsets
+from keyweave.streaming.read_position import ReadPosition
 from keyweave.streaming.runner import EVERY_MINUTE, JobFolder, Schedule, start_batches
 
 _log = logging.getLogger(__name__)
@@ -67,7 +56,7 @@ def consume(
     saved last, so they never run ahead of what was published.
     """
     spark, folder = consumer.source.spark, consumer.folder
-    position = _ReadPosition(spark, folder)
+    position = ReadPosition(consumer.source, folder)
     rejects, offsets = quarantine(spark, folder), saved_offsets(spark, folder)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -103,61 +92,3 @@ def _log_counts(records: DataFrame, group: str, batch_id: int) -> None:
     if _log.isEnabledFor(logging.INFO):
         total, bad = records.agg(F.count("*"), F.count("reason")).first()
         _log.info("%s, batch %d: %d records, %d of them quarantined", group, batch_id, total, bad)
-
-
-class _ReadPosition:
-    """What a job has read of each partition.
-
-    Brokers deliver a partition in offset order, but files may not. So besides the next offset, the
-    job notes every offset it has read in a bitmap. That is consulted only for records below the
-    next offset, to tell a repeat, which is dropped, from a straggler, which is processed late.
-    """
-
-    def __init__(self, spark: SparkSession, folder: JobFolder):
-        partition = "topic string, partition_id bigint"
-        schema = f"{partition}, start_offset bigint, next_offset bigint, clock timestamp"
-        self._partitions = KeyedTable(spark, folder.state("partitions"), schema, PARTITION)
-        self._seen = BatchLog(spark, folder.state("offsets-read"), f"{partition}, {WORDS_SCHEMA}")
-
-    def has_begun(self) -> bool:
-        return self._partitions.last_version() is not None
-
-    def begin_at(self, starts: DataFrame) -> None:
-        unread = {"next_offset": F.col("start_offset"), "clock": F.lit(None).cast("timestamp")}
-        self._partitions.upsert(starts.withColumns(unread), SEED_VERSION)
-
-    def unread(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The batch's distinct records that no earlier batch had, with ``effective_ts``."""
-        known = broadcast_if_small(self._partitions.read(before=batch_id))
-        offset = F.col("log_offset")
-        records = batch.join(known, list(PARTITION), "left")
-        records = records.where(offset >= F.coalesce("start_offset", offset))
-
-        is_behind = offset < F.coalesce("next_offset", offset)
-        if batch_id > 0 and not records.where(is_behind).isEmpty():
-            seen = self._seen.read().where(F.col("batch_id") < batch_id)
-            stragglers = not_packed(records.where(is_behind).distinct(), offset, seen, PARTITION)
-            records = records.where(~is_behind).unionByName(stragglers)
-
-        clocked = with_clock(records.select(*RECORD_COLUMNS).distinct())
-        return clocked.join(known, list(PARTITION), "left").select(
-            *RECORD_COLUMNS, F.greatest("effective_ts", "clock").alias("effective_ts")
-        )
-
-    def advance(self, records: DataFrame, batch_id: int) -> None:
-        reached = records.select(
-            *PARTITION,
-            (F.col("log_offset") + 1).alias("next_offset"),
-            F.col("effective_ts").alias("clock"),
-        )
-        furthest = (
-            reached.unionByName(self._partitions.read(before=batch_id), allowMissingColumns=True)
-            .groupBy(*PARTITION)
-            .agg(*(F.max(name).alias(name) for name in ("start_offset", "next_offset", "clock")))
-        )
-        self._partitions.upsert(furthest, batch_id)
-        self._seen.append(pack(records, F.col("log_offset"), PARTITION), batch_id)
-
-    def as_commits(self, group: str) -> DataFrame:
-        commit = {"group_id": F.lit(group), "committed_offset": F.col("next_offset")}
-        return self._partitions.read().withColumns(commit)

@@ -7,12 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from keyweave.files import list_names
-from keyweave.session import cached, setting
+from keyweave.session import cached
 
 DEFAULT_INTERVAL_SECONDS = 60
 
-_COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
-
 
 @dataclass(frozen=True)
 class JobFolder:
@@ -66,17 +64,14 @@ def start_batches(
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Call ``handle`` with every micro-batch and its id. After a crash, the last comes again."""
-    spark = stream.sparkSession
-    folder.check(spark)
-    # The stream copies the session as it starts. With this, small batches are cached in few pieces.
-    with setting(spark, _COALESCE_CACHED, "true"):
-        return (
-            stream.writeStream.foreachBatch(handle)
-            .outputMode(output_mode)
-            .option("checkpointLocation", folder.checkpoint)
-            .trigger(**schedule.trigger())
-            .start()
-        )
+    folder.check(stream.sparkSession)
+    return (
+        stream.writeStream.foreachBatch(handle)
+        .outputMode(output_mode)
+        .option("checkpointLocation", folder.checkpoint)
+        .trigger(**schedule.trigger())
+        .start()
+    )
 
 
 def start_updates(

@@ -36,6 +36,13 @@ def test_upserts_replace_rows_by_key(open_table, rows):
     assert content(open_table().read(wanted=rows(c=0).select("key"))) == [("c", 2)]
 
 
+def test_a_lookup_by_key_reaches_the_parquet_scan(open_table, rows, capsys):
+    for version in (0, 1):
+        open_table().upsert(rows(a=version), version)
+    open_table().read().where("key = 'a'").explain("formatted")
+    assert "EqualTo(key,a)" in capsys.readouterr().out
+
+
 def test_a_repeated_version_changes_nothing_and_a_skipped_one_is_refused(open_table, rows):
     open_table().upsert(rows(a=1), 5)
     open_table().upsert(rows(a=2), 5)

@@ -1,5 +1,6 @@
 """The jobs on raw topics, from source to sink. The corrupt records are made up for the tests."""
 
+import itertools
 from collections import Counter
 from dataclasses import replace
 from pathlib import Path
@@ -30,8 +31,8 @@ from tests.support import INT_MAX, INT_MIN, at, bag, forget_last_commit, record,
 
 @pytest.fixture
 def deliver(spark, tmp_path):
-    inbox = BatchLog(spark, str(tmp_path / "in"), RECORDS)
-    return lambda *rows: inbox.append(table(spark, rows, RECORDS), len(inbox.batch_ids()))
+    inbox, numbers = BatchLog(spark, str(tmp_path / "in"), RECORDS), itertools.count()
+    return lambda *rows: inbox.append(table(spark, rows, RECORDS), next(numbers))
 
 
 @pytest.fixture
