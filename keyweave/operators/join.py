@@ -39,7 +39,7 @@ from keyweave.operators.timeline import following, last_known, running_count, to
 from keyweave.session import shuffle_partitions, slice_rows
 
 # A page of parent records is this many times smaller than a slice: 1,000 records by default.
-_PAGES_PER_SLICE = 50
+_PAGES_PER_SLICE = 20
 _PAGES_PER_STRIDE = 4096
 # Unpacking about this many emissions costs as much as shuffling and sorting one input row.
 _EMISSIONS_PER_ROW = 4

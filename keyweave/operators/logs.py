@@ -76,7 +76,7 @@ def connect_decoded(records: DataFrame, left_topic: str) -> DataFrame:
 
 def connect_records(records: DataFrame, left_topic: str) -> DataFrame:
     """The stored rows of a child and a parent topic as a log that can be put in arrival order."""
-    return connect_decoded(decode_records(with_clock(records.distinct()), [left_topic]), left_topic)
+    return connect_decoded(decode_records(with_clock(records), [left_topic]), left_topic)
 
 
 def current_entries(

@@ -11,25 +11,34 @@ from pyspark.sql import functions as F
 from keyweave.files import materialize
 from keyweave.functions.times import micros_between
 from keyweave.operators.records import PARTITION, RECORD_ID
-from keyweave.operators.timeline import Timeline, running_count, running_max
+from keyweave.operators.skew import find_hot_keys
+from keyweave.operators.timeline import Timeline, previous, running_count, running_max
 
 ARRIVAL_ORDER = ("effective_ts", *RECORD_ID)
 
 
-def with_clock(records: DataFrame) -> DataFrame:
-    """Add ``effective_ts``, the partition's clock, to records that are free of repeated rows."""
-    by_offset = Timeline.in_blocks(records.sparkSession, PARTITION, F.col("log_offset"))
-    return by_offset.scan(records, effective_ts=running_max(F.col("record_ts")))
+def with_clock(rows: DataFrame) -> DataFrame:
+    """Each record among the stored rows once, with ``effective_ts``, its partition's clock.
 
+    The clock needs the rows sorted by offset, which also brings a record's copies side by side. So
+    one shuffle does both jobs, unless a record has so many copies that they must be combined first.
+    """
+    if find_hot_keys(rows, RECORD_ID):
+        rows = rows.distinct()
+    offset = F.col("log_offset")
+    clocked = Timeline.in_blocks(rows.sparkSession, PARTITION, offset).scan(
+        rows, effective_ts=running_max(F.col("record_ts")), offset_before=previous(offset)
+    )
+    return clocked.where(~offset.eqNullSafe(F.col("offset_before"))).drop("offset_before")
 
-def with_lateness(records: DataFrame) -> DataFrame:
-    """Add the clock and ``lateness_us``, by which the record's own timestamp trails it."""
-    lateness = micros_between("record_ts", "effective_ts")
-    return with_clock(records).withColumn("lateness_us", lateness)
+
+def with_lateness(rows: DataFrame) -> DataFrame:
+    """Like ``with_clock``, plus ``lateness_us``, by which the record's own timestamp trails it."""
+    return with_clock(rows).withColumn("lateness_us", micros_between("record_ts", "effective_ts"))
 
 
 def number_arrivals(records: DataFrame) -> DataFrame:
     """Each record's id and clock, with ``seq`` counting from 1 in arrival order."""
-    clocked = with_clock(records.select(*RECORD_ID, "record_ts").distinct())
+    clocked = with_clock(records.select(*RECORD_ID, "record_ts"))
     arrivals = materialize(clocked.drop("record_ts"), "arrivals")
     return Timeline.few_keys(arrivals, [], ARRIVAL_ORDER).scan(arrivals, seq=running_count())

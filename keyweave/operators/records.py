@@ -1,4 +1,4 @@
-"""Raw topic records: telling good from bad, decoding and compacting.
+"""Raw topic records: telling good from bad, decoding, counting and compacting.
 
 A record is identified by its topic, partition and offset. Storage may hold it more than once, as
 identical rows; a record that its sender sent again has a new offset and is another record.
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from keyweave.functions.keys import has_foreign_key
 from keyweave.functions.wire import INT32_BYTES, decode_int32, decode_text
+from keyweave.operators.bitmaps import pack
 from keyweave.operators.rules import Rules, enforce, first_broken, meets
 from keyweave.operators.upserts import latest_by_key
 
@@ -55,7 +56,16 @@ def decode_records(
 ) -> DataFrame:
     """The good records with a key and value in place of their bytes; if ``strict``, all must be."""
     good = enforce(records, record_rules(child_topics), RECORD_ID, strict)
-    return with_decoded(good).drop("key_bytes", "value_bytes")
+    return with_decoded(good).drop(*PAYLOAD)
+
+
+def count_records(records: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The number of ``records`` per value of ``keys``, with repeated rows counted once.
+
+    Offsets lie close together, so a bitmap of them shuffles far less than ``distinct`` would.
+    """
+    words = pack(records, F.col("log_offset"), list(dict.fromkeys([*PARTITION, *keys])))
+    return words.groupBy(*keys).agg(F.sum(F.bit_count("word")).alias("records"))
 
 
 def compact_records(records: DataFrame) -> DataFrame:

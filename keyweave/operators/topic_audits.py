@@ -7,20 +7,19 @@ from pyspark.sql import functions as F
 
 from keyweave.functions.wire import decode_text
 from keyweave.operators.ordering import with_lateness
-from keyweave.operators.records import PARTITION, RECORD_ID, record_rules
+from keyweave.operators.records import PARTITION, RECORD_ID, count_records, record_rules
 from keyweave.operators.rules import meets
 from keyweave.operators.skew import broadcast_if_small
 
 
 def partition_report(records: DataFrame) -> DataFrame:
     """Per partition: repeated rows, holes between offsets and timestamps that run backwards."""
-    copies = records.groupBy(*RECORD_ID, "record_ts").agg(F.count("*").alias("copies"))
+    stored = records.groupBy(*PARTITION).agg(F.count("*").alias("row_count"))
     first, last, record_count = F.min("log_offset"), F.max("log_offset"), F.count("*")
-    return (
-        with_lateness(copies)
+    findings = (
+        with_lateness(records.select(*RECORD_ID, "record_ts"))
         .groupBy(*PARTITION)
         .agg(
-            F.sum("copies").alias("row_count"),
             record_count.alias("record_count"),
             first.alias("first_offset"),
             last.alias("last_offset"),
@@ -29,6 +28,7 @@ def partition_report(records: DataFrame) -> DataFrame:
             F.max("lateness_us").alias("max_lateness_us"),
         )
     )
+    return stored.join(findings, list(PARTITION))
 
 
 def strict_stops(records: DataFrame, child_topics: Sequence[str]) -> DataFrame:
@@ -36,16 +36,17 @@ def strict_stops(records: DataFrame, child_topics: Sequence[str]) -> DataFrame:
     checked = records.select(*RECORD_ID, (~meets(record_rules(child_topics))).alias("is_bad"))
     is_bad, offset, stop = F.col("is_bad"), F.col("log_offset"), F.col("stop_offset")
     stops = checked.where(is_bad).groupBy(*PARTITION).agg(F.min(offset).alias("stop_offset"))
-    return (
-        checked.distinct()
-        .join(broadcast_if_small(stops), list(PARTITION), "left")
-        .groupBy(*PARTITION, "stop_offset")
-        .agg(
-            F.count_if(is_bad).alias("bad_records"),
-            F.count_if(stop.isNull() | (offset < stop)).alias("readable_records"),
-            F.count_if(~is_bad & (offset > stop)).alias("blocked_records"),
-        )
+    fates = {
+        "bad_records": is_bad,
+        "readable_records": stop.isNull() | (offset < stop),
+        "blocked_records": ~is_bad & (offset > stop),
+    }
+    placed = checked.join(broadcast_if_small(stops), list(PARTITION), "left").withColumns(fates)
+    totals = (
+        F.sum(F.when(F.col(fate), F.col("records")).otherwise(0)).alias(fate) for fate in fates
     )
+    counts = count_records(placed, [*PARTITION, "stop_offset", *fates])
+    return counts.groupBy(*PARTITION, "stop_offset").agg(*totals)
 
 
 def split_keys(records: DataFrame) -> DataFrame:
@@ -99,12 +100,10 @@ def reconcile(primary: DataFrame, standby: DataFrame) -> DataFrame:
             F.max(F.when(copies > 0, F.col("last_offset"))).alias("last_copied"),
         )
     )
-    tails = (
-        primary.select(*RECORD_ID)
-        .join(totals, list(PARTITION))
-        .where(F.col("last_copied").isNull() | (F.col("log_offset") > F.col("last_copied")))
-        .groupBy(*PARTITION)
-        .agg(F.count_distinct("log_offset").alias("tail_records"))
+    in_tail = F.col("last_copied").isNull() | (F.col("log_offset") > F.col("last_copied"))
+    tails = count_records(primary.join(totals, list(PARTITION)).where(in_tail), PARTITION)
+    return (
+        totals.join(tails, list(PARTITION), "left")
+        .withColumn("tail_records", F.zeroifnull("records"))
+        .drop("last_copied", "records")
     )
-    report = totals.drop("last_copied").join(tails, list(PARTITION), "left")
-    return report.fillna({"tail_records": 0})

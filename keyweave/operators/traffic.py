@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from keyweave.files import materialize
 from keyweave.functions.times import MICROS_PER_HOUR, floor_div, micros_between
-from keyweave.operators.records import RECORD_ID
+from keyweave.operators.records import count_records
 
 HOURS_PER_WEEK = 168
 
@@ -25,8 +25,7 @@ def forecast_week(records: DataFrame, now: datetime) -> DataFrame:
     really arrived, for evaluation; it never affects ``forecast_records``.
     """
     hour_no = floor_div(micros_between(F.lit(now), "record_ts"), MICROS_PER_HOUR)
-    stamped = records.select(*RECORD_ID, hour_no.alias("hour_no")).distinct()
-    counts = stamped.groupBy("topic", "hour_no").agg(F.count("*").alias("records"))
+    counts = count_records(records.withColumn("hour_no", hour_no), ["topic", "hour_no"])
     hourly = materialize(counts, "hourly-traffic")
     past = hourly.where(F.col("hour_no") < 0)
     history = _recent_history(past)

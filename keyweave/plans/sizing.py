@@ -45,7 +45,7 @@ def approx_fan_out_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_lateness_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic, percentiles of how far late records trail their partition's clock."""
-    stamps = Fleet(spark, data_dir).primary.read().select(*RECORD_ID, "record_ts").distinct()
+    stamps = Fleet(spark, data_dir).primary.read().select(*RECORD_ID, "record_ts")
     late = with_lateness(stamps).where(F.col("lateness_us") > 0)
     return percentiles(late, ["topic"], "lateness_us", (50, 90, 99), count_name="late_records")
 

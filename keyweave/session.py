@@ -9,7 +9,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SLICE_ROWS = "spark.keyweave.sliceRows"
-DEFAULT_SLICE_ROWS = 50_000
+DEFAULT_SLICE_ROWS = 20_000
 
 _COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 _settings_lock = threading.Lock()

@@ -45,7 +45,7 @@ class ReadPosition:
         if batch_id > 0 and not self._in_order:
             records = self._without_repeats(records, batch_id)
 
-        clocked = with_clock(records.select(*RECORD_COLUMNS).distinct())
+        clocked = with_clock(records.select(*RECORD_COLUMNS))
         return clocked.join(known, list(PARTITION), "left").select(
             *RECORD_COLUMNS, F.greatest("effective_ts", "clock").alias("effective_ts")
         )

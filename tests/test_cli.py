@@ -4,6 +4,7 @@ import pytest
 
 from keyweave.cli import main
 from keyweave.plans import failover_sql, jobs_sql, sums_sql, topics_sql
+from keyweave.sources.topic_folder import TopicFolder
 from keyweave.streaming.join_state import stored_view
 from tests.support import assert_matches_sql, bag, sql_rows, updates_of
 
@@ -67,6 +68,18 @@ def test_failover_then_resume(spark, tmp_path, folder, awkward_fleet, capsys):
     assert_matches_sql(view, failover_sql.FAILOVER_JOIN_RESUME, awkward_fleet)
 
 
+def test_resuming_the_sum_twice_publishes_each_total_once(spark, tmp_path, folder, awkward_fleet):
+    for _ in range(2):
+        run(
+            "resume-sum --cluster north --group sum-service --topics fleet.meters --catch-up"
+            f" --checkpoints {awkward_fleet}/mirror_checkpoints.parquet --folder {folder.path}"
+            f" --records {awkward_fleet}/topic_records.parquet --sink {tmp_path}/out"
+            f" --source {awkward_fleet}/mirror_records.parquet --sink-topic totals"
+        )
+    published = TopicFolder(spark, f"{tmp_path}/out").read("totals")
+    assert published.count() == len(sql_rows(awkward_fleet, failover_sql.FAILOVER_SUM_RESUME))
+
+
 def test_a_named_query_is_written_out(spark, tmp_path, awkward_fleet):
     run(f"query running_sum --data {awkward_fleet} --output {tmp_path}/out")
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/out"), sums_sql.RUNNING_SUM, awkward_fleet)

@@ -1,10 +1,11 @@
+import re
 from collections import Counter
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 
 from keyweave.jobs.screening import screen_records
-from keyweave.operators.ordering import number_arrivals
+from keyweave.operators.ordering import number_arrivals, with_clock
 from keyweave.operators.records import compact_records, decode_records
 from keyweave.sources.tables import RECORDS
 from tests.support import at, bag, record, table
@@ -46,6 +47,19 @@ def test_arrival_order_keeps_offsets_in_order_when_time_runs_backwards(spark):
     )
 
 
+def test_a_record_with_very_many_copies_is_combined_before_the_shuffle(spark, capsys):
+    def stored(offset):
+        columns = "'t' AS topic", "0 AS partition_id", f"{offset} AS log_offset"
+        return spark.range(300_000).selectExpr(*columns, "timestamp_seconds(0) AS record_ts")
+
+    for offset, records, combined in [("id", 300_000, False), ("least(id, 9)", 10, True)]:
+        clocked = with_clock(stored(offset))
+        assert clocked.count() == records
+        clocked.explain()
+        plan = capsys.readouterr().out
+        assert bool(re.search(r"HashAggregate\(keys=\[[^]]*log_offset", plan)) == combined
+
+
 def test_compaction_keeps_the_last_usable_record_and_is_stable(spark):
     kept = [record("t", 2, "k", 2, hours=0), record("t", 1, "k", 9, partition=1)]
     rows = [record("t", 1, "k", 1), record("t", 3, "k", None), *kept]

@@ -85,7 +85,7 @@ def test_the_join_job_resumes_and_serves_lookups(spark, tmp_path, deliver, consu
 
 
 def test_cutting_ordered_input_into_runs_changes_nothing(spark, tmp_path, awkward_fleet):
-    records = with_clock(Fleet(spark, awkward_fleet).primary.read().distinct())
+    records = with_clock(Fleet(spark, awkward_fleet).primary.read())
     early = F.col("effective_ts") < MIDPOINT
     sink = TopicFolder(spark, str(tmp_path / "out"))
     inbox = BatchLog(spark, str(tmp_path / "in"), RECORDS)
