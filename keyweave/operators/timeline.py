@@ -23,6 +23,7 @@ Order = Sequence[Column | str]
 _SLICE = "_slice"
 _UNSLICED = -1
 _SAMPLES_PER_CUT = 32
+# Cuts need their microseconds, or they could not divide rows that share a timestamp.
 _EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 

@@ -7,6 +7,7 @@ import pytest
 from keyweave.session import SLICE_ROWS, session_builder, setting
 from keyweave.streaming.runner import JobFolder
 from tests.awkward_fleet import write_awkward_fleet
+from tests.support import TINY_SLICE_ROWS
 
 
 @pytest.fixture(scope="session")
@@ -41,7 +42,7 @@ def awkward_fleet(tmp_path_factory):
 @pytest.fixture
 def tiny_slices(spark):
     """Make a key with a dozen rows count as hot."""
-    with setting(spark, SLICE_ROWS, 12):
+    with setting(spark, SLICE_ROWS, TINY_SLICE_ROWS):
         yield
 
 

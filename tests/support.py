@@ -17,6 +17,7 @@ from keyweave.sources.tables import UPDATES
 EPOCH = datetime(2025, 1, 1, tzinfo=UTC)
 INT_MAX = 2**31 - 1
 INT_MIN = -(2**31)
+TINY_SLICE_ROWS = 12
 
 
 def at(hours: float) -> datetime:

@@ -2,12 +2,15 @@
 
 import importlib
 import re
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
 from keyweave.plans import sizing
 from keyweave.plans.catalog import named_queries
-from tests.support import assert_matches_sql
+from keyweave.session import SLICE_ROWS
+from tests.support import TINY_SLICE_ROWS, assert_matches_sql
 
 QUERIES = named_queries()
 
@@ -21,23 +24,39 @@ EXACT = [
 UNSCALABLE_OPERATORS = re.compile("CartesianProduct|NestedLoopJoin|EvalPython")
 
 
-def statement_of(name):
-    return getattr(importlib.import_module(f"{QUERIES[name].__module__}_sql"), name.upper())
+def check(spark, folder, name):
+    query = QUERIES[name]
+    statement = getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper())
+    result = query(spark, folder)
+    assert_matches_sql(result, statement, folder)
+    assert not UNSCALABLE_OPERATORS.search(result._jdf.queryExecution().simpleString())
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_on_the_sample_tables(spark, data_root, name):
-    folder = f"{data_root}/sf0.001"
-    assert_matches_sql(QUERIES[name](spark, folder), statement_of(name), folder)
+@pytest.fixture(scope="module")
+def checks(request, spark, data_root, awkward_fleet):
+    """The selected checks, run side by side because a small query leaves most cores idle."""
+    with_hot_keys = spark.newSession()
+    with_hot_keys.conf.set(SLICE_ROWS, TINY_SLICE_ROWS)
+    setups = {"sample": (spark, f"{data_root}/sf0.001"), "awkward": (with_hot_keys, awkward_fleet)}
+    selected = [
+        (item.callspec.params["tables"], item.callspec.params["name"])
+        for item in request.session.items
+        if "checks" in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(max_workers=3)
+    yield {(tables, name): pool.submit(check, *setups[tables], name) for tables, name in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.usefixtures("tiny_slices")
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
 @pytest.mark.parametrize("name", EXACT)
-def test_on_awkward_tables_with_hot_keys(spark, awkward_fleet, capsys, name):
-    result = QUERIES[name](spark, awkward_fleet)
-    assert_matches_sql(result, statement_of(name), awkward_fleet)
-    result.explain()
-    assert not UNSCALABLE_OPERATORS.search(capsys.readouterr().out)
+def test_the_query_matches_its_sql(checks, tables, name):
+    checks[tables, name].result()
+
+
+def test_every_query_is_documented():
+    page = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name in QUERIES if f"| `{name}` |" not in page] == []
 
 
 def test_scans_read_only_the_topics_and_columns_needed(spark, data_root, capsys):

@@ -8,6 +8,7 @@ from keyweave.jobs.screening import screen_records
 from keyweave.operators.ordering import number_arrivals, with_clock
 from keyweave.operators.records import compact_records, decode_records
 from keyweave.sources.tables import RECORDS
+from keyweave.sources.topic_folder import TopicFolder
 from tests.support import at, bag, record, table
 
 # Made up for the test, and partly corrupt on purpose.
@@ -34,6 +35,12 @@ def test_strict_decoding_names_the_bad_record(spark):
         decode_records(table(spark, [record("t", 9, "k", b"")], RECORDS), strict=True).count()
 
 
+def test_strict_decoding_ignores_topics_that_are_not_read(spark, tmp_path):
+    table(spark, [*GOOD, record("notes", 0, "k", b"text!")], RECORDS).write.parquet(f"{tmp_path}/t")
+    records = TopicFolder(spark, f"{tmp_path}/t").read("kids", "other").distinct()
+    assert decode_records(records, strict=True).count() == len(GOOD)
+
+
 def test_arrival_order_keeps_offsets_in_order_when_time_runs_backwards(spark):
     rows = [
         record("b", 1, "k", 0, hours=5),
