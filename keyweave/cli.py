@@ -206,10 +206,7 @@ def _start_policy(spark: SparkSession, args: Arguments, default_reset: str) -> S
     if args.commit_log:
         committed = commits_in_force(read_table(spark, args.commit_log, COMMITS))
     elif args.after_job:
-        offsets = saved_offsets(spark, args.after_job)
-        if offsets.last_version() is None:
-            raise SystemExit(f"{args.after_job.path} holds no saved offsets")
-        committed = offsets.read()
+        committed = saved_offsets(spark, args.after_job).required().read()
     else:
         return StartPolicy(reset)
     return StartPolicy(reset, committed.where(F.col("group_id") == args.group))

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from keyweave.functions.results import render_result
 from keyweave.operators.lookups import look_up
 from keyweave.session import cached, run_together
-from keyweave.sources.keyed_table import KeyedTable
 from keyweave.sources.outputs import RunTable
 from keyweave.streaming.join_state import stored_view
 from keyweave.streaming.runner import JobFolder
@@ -14,7 +13,7 @@ from keyweave.streaming.runner import JobFolder
 
 def look_up_key(spark: SparkSession, folder: JobFolder, key: str) -> str | None:
     """The result text of one key as of the last completed batch, or None if it has none."""
-    matches = _open_view(spark, folder).read().where(F.col("record_key") == key)
+    matches = stored_view(spark, folder).required().read().where(F.col("record_key") == key)
     row = matches.select(render_result()).first()
     return row[0] if row else None
 
@@ -29,7 +28,7 @@ def answer_requests(requests: DataFrame, folder: JobFolder, output: str) -> Data
     answered = RunTable(spark, f"{output}/answered", f"{request}, result string")
     unanswered = RunTable(spark, f"{output}/unanswered", request)
 
-    view = _open_view(spark, folder).read(wanted=requests.select("record_key"))
+    view = stored_view(spark, folder).required().read(wanted=requests.select("record_key"))
     outcomes = look_up(view, requests.select("seq", "record_key"))
     found = F.col("result").isNotNull()
     with cached(outcomes.select("seq", "record_key", render_result().alias("result"))) as rows:
@@ -39,10 +38,3 @@ def answer_requests(requests: DataFrame, folder: JobFolder, output: str) -> Data
             lambda: unanswered.replace(rows.where(~found)),
         )
     return answered.read()
-
-
-def _open_view(spark: SparkSession, folder: JobFolder) -> KeyedTable:
-    view = stored_view(spark, folder)
-    if view.last_version() is None:
-        raise FileNotFoundError(f"{folder.path} holds no join view")
-    return view

@@ -79,6 +79,12 @@ class KeyedTable:
         """The newest version, or None if nothing has been stored."""
         return max((span.last for span in self._live_spans()), default=None)
 
+    def required(self) -> KeyedTable:
+        """The table itself, for readers to whom a mistyped path should not look like no rows."""
+        if self.last_version() is None:
+            raise FileNotFoundError(f"nothing has been stored at {self._path}")
+        return self
+
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Store ``rows``, which have distinct keys, as ``version``, unless that exists already."""
         spans = self._live_spans()

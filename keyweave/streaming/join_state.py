@@ -66,7 +66,7 @@ class JoinState:
 
     def export(self, path: str) -> DataFrame:
         """Write the state of a stopped job as a folder per side, with each parent's entry count."""
-        entries = self.table.read()
+        entries = self.table.required().read()
         counts = entries.groupBy("fk").agg(F.count("*").alias("fk_entries"))
         counted = join_many_to_one(entries, counts, find_hot_keys(entries, ["fk"]), "record_key")
         schema = f"{ENTRY_SCHEMA}, fk_entries bigint"

@@ -86,9 +86,20 @@ def test_a_named_query_is_written_out(spark, tmp_path, awkward_fleet):
 
 
 @pytest.mark.usefixtures("spark")
-def test_incomplete_commands_are_refused(tmp_path):
-    command = f"sum --source {tmp_path} --topics t --group g --folder {tmp_path}"
+def test_a_sum_without_a_sink_is_refused(tmp_path):
     with pytest.raises(SystemExit, match="--sink and --sink-topic"):
-        run(command)
-    with pytest.raises(SystemExit, match="no saved offsets"):
-        run(f"{command} --after-job {tmp_path}/mistyped")
+        run(f"sum --source {tmp_path} --topics t --group g --folder {tmp_path}")
+
+
+@pytest.mark.usefixtures("spark")
+@pytest.mark.parametrize(
+    "command",
+    [
+        "sum --source {0} --topics t --group g --folder {0}/job --after-job {0}/mistyped",
+        "lookup --folder {0}/mistyped --key k",
+        "export-state --folder {0}/mistyped --output {0}/out",
+    ],
+)
+def test_a_mistyped_job_folder_is_not_taken_for_an_empty_one(tmp_path, command):
+    with pytest.raises(FileNotFoundError, match="mistyped"):
+        run(command.format(tmp_path))

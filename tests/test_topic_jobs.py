@@ -17,6 +17,7 @@ from keyweave.jobs.lookup import answer_requests, look_up_key
 from keyweave.jobs.running_sum import start_sum_job
 from keyweave.operators.ordering import with_clock
 from keyweave.operators.records import RECORD_ID
+from keyweave.operators.views import parse_published_results, view_of_published
 from keyweave.plans import jobs_sql
 from keyweave.plans.fleet import DEPOTS, METERS, MIDPOINT, UNITS, Fleet, published_once
 from keyweave.sources.outputs import BatchLog
@@ -24,6 +25,7 @@ from keyweave.sources.tables import RECORD_IDS, RECORDS
 from keyweave.sources.topic_folder import TopicFolder
 from keyweave.sources.topics import StartPolicy, Topic
 from keyweave.streaming.consumer import Consumer, quarantine
+from keyweave.streaming.join_state import stored_view
 from keyweave.streaming.progress import saved_offsets
 from keyweave.streaming.runner import CATCH_UP, JobFolder, Schedule
 from tests.support import INT_MAX, INT_MIN, at, bag, forget_last_commit, record, sql_rows, table
@@ -117,6 +119,20 @@ def test_a_repeated_batch_is_published_again_but_counted_once(deliver, consumer,
     assert run_sum(consumer, output) == [(0, INT_MAX), (1, INT_MIN), (1, INT_MIN), (2, INT_MIN + 1)]
 
 
+def test_consumers_can_undo_the_joins_redeliveries(spark, deliver, consumer, output):
+    deliver(record("p", 0, "x", 5), record("c", 1, "a:x", 1), record("c", 2, "a:x", 2))
+    start_join_job(consumer, "c", "p", output).awaitTermination()
+    forget_last_commit(consumer.folder)
+    deliver(record("p", 3, "x", 6))
+    start_join_job(consumer, "c", "p", output).awaitTermination()
+
+    records = output.store.read(output.name, headers=RECORD_IDS)
+    parsed = bag(parse_published_results(records), "log_offset", "left_value", "deliveries")
+    assert parsed == Counter([(1, 1, 2), (2, 2, 2), (3, 2, 1)])
+    view = bag(stored_view(spark, consumer.folder).read())
+    assert bag(view_of_published(records)) == view == {("a:x", "x", 2, 6): 1}
+
+
 def test_a_failing_sink_loses_and_commits_nothing(spark, monkeypatch, deliver, consumer, output):
     def refuse(*_):
         raise OSError("sink is down")
