@@ -29,6 +29,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)

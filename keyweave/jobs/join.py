@@ -48,7 +48,8 @@ def start_join_job(
 def seed_join_job(history: DataFrame, left_topic: str, folder: JobFolder) -> None:
     """Give a new job the state and view that reading the ``history`` records would leave.
 
-    Nothing is published. Seeding a folder a second time changes nothing.
+    ``history`` holds records of the child and the parent topic only. Nothing is published, and
+    seeding a folder a second time changes nothing.
     """
     spark = history.sparkSession
     folder.check(spark)

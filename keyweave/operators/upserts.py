@@ -15,8 +15,8 @@ def latest_by_key(
 ) -> DataFrame:
     """The last row of each key, plus any named ``aggregates`` over all of the key's rows.
 
-    An aggregate that has the name of a column takes that column's place.
-    ``order`` must tell a key's rows apart. If it is a single column, that must not be null.
+    An aggregate that has the name of a column takes that column's place. ``order`` must tell a
+    key's rows apart. If it is a single column, that must not be null.
     """
     return _pick(F.max_by, rows, keys, order, aggregates)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from keyweave.functions.wire import encode_text
 from keyweave.operators.offsets import EARLIEST, LATEST
-from keyweave.sources.topics import StartPolicy
+from keyweave.sources.topics import StartPolicy, routing_hash
 
 # How the connector's offset lists spell the two ends of a partition.
 _RESET_OFFSETS = {EARLIEST: -2, LATEST: -1}
@@ -62,7 +62,7 @@ class Brokers:
             )
             for name in messages.schema["headers"].dataType.names
         )
-        in_order = messages.repartition("key_bytes").sortWithinPartitions("position")
+        in_order = messages.repartition(routing_hash()).sortWithinPartitions("position")
         rows = in_order.select(
             F.col("key_bytes").alias("key"),
             F.col("value_bytes").alias("value"),

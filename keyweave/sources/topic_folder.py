@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyweave.files import exists, write_once
+from keyweave.files import exists, make_folder, write_once
 from keyweave.operators.offsets import EARLIEST, partition_bounds
 from keyweave.operators.records import PARTITION, RECORD_COLUMNS, in_topics
 from keyweave.operators.skew import broadcast_if_small
@@ -13,7 +13,7 @@ from keyweave.operators.timeline import Timeline, running_count
 from keyweave.session import cached
 from keyweave.sources.keyed_table import KeyedTable
 from keyweave.sources.tables import RECORDS, read_table, stream_table
-from keyweave.sources.topics import StartPolicy
+from keyweave.sources.topics import StartPolicy, routing_hash
 
 DEFAULT_PARTITIONS = 16
 
@@ -62,14 +62,18 @@ class TopicFolder:
         return stream_table(self.spark, self.path, RECORDS).where(in_topics(*topics))
 
     def append(self, topic: str, messages: DataFrame) -> None:
-        """Add the messages as one segment, continuing the offsets of every partition."""
+        """Add the messages, if any, as one segment, continuing the offsets of every partition."""
         segment, ends = self._find_end(topic)
-        key = F.col("key_bytes")
-        spread = F.when(key.isNull(), F.xxhash64("position")).otherwise(F.xxhash64(key))
-        partition = F.pmod(spread, self._partition_counts.get(topic, DEFAULT_PARTITIONS))
+        partition = F.pmod(routing_hash(), self._partition_counts.get(topic, DEFAULT_PARTITIONS))
         offset = F.coalesce("end_offset", F.lit(0)) + F.col("number") - 1
         with cached(messages.withColumn("partition_id", partition)) as placed:
-            per_partition = Timeline.few_keys(placed, ["partition_id"], ["position"])
+            if placed.isEmpty():
+                # An empty segment would wake the jobs that read this store, perhaps even this one.
+                make_folder(self.spark, f"{self.path}/{topic}")
+                return
+            # A whole fan-out shares one position. The key's hash lets it be sliced all the same.
+            order = ["position", routing_hash()]
+            per_partition = Timeline.few_keys(placed, ["partition_id"], order)
             records = (
                 per_partition.scan(placed, number=running_count())
                 .join(broadcast_if_small(ends), "partition_id", "left")

@@ -85,3 +85,9 @@ def as_messages(
         F.struct(*headers).alias("headers"),
         F.struct(*order).alias("position"),
     )
+
+
+def routing_hash() -> Column:
+    """A number that keeps the messages of a key together and spreads those that have none."""
+    key = F.col("key_bytes")
+    return F.when(key.isNull(), F.xxhash64("position")).otherwise(F.xxhash64(key))

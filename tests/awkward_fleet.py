@@ -140,4 +140,4 @@ class _Draw(random.Random):
         cluster = self.choice(["north", "north", "north", "west"])
         topic, partition, offset = self.position()
         place = (cluster, self.choice(GROUPS), f"{cluster}.{topic}", partition)
-        return seq, *place, offset, self.randrange(25), self.stamp(self.random())
+        return seq, *place, offset, self.randrange(15), self.stamp(self.random())

@@ -10,7 +10,7 @@ import pytest
 from keyweave.plans import sizing
 from keyweave.plans.catalog import named_queries
 from keyweave.session import SLICE_ROWS
-from tests.support import TINY_SLICE_ROWS, assert_matches_sql
+from tests.support import TINY_SLICE_ROWS, assert_matches_sql, sql_rows
 
 QUERIES = named_queries()
 
@@ -27,6 +27,7 @@ UNSCALABLE_OPERATORS = re.compile("CartesianProduct|NestedLoopJoin|EvalPython")
 def check(spark, folder, name):
     query = QUERIES[name]
     statement = getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper())
+    assert sql_rows(folder, f"SELECT 1 FROM ({statement})"), "these tables do not exercise it"
     result = query(spark, folder)
     assert_matches_sql(result, statement, folder)
     assert not UNSCALABLE_OPERATORS.search(result._jdf.queryExecution().simpleString())

@@ -227,6 +227,7 @@ def test_the_archive_holds_each_record_once(spark, tmp_path, deliver, consumer):
     deliver(old, resent, late)
     run()
     forget_last_commit(consumer.folder)
+    deliver(record("t.retry", 1, "k", 1))
     run()
     expected = Counter((*row, row[3].date()) for row in (old, resent, late, undecodable))
     assert bag(read_archive(spark, archive)) == expected

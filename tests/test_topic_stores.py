@@ -2,13 +2,15 @@ import json
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from keyweave.jobs.publish import SEQ_HEADER, publish_updates
 from keyweave.plans.fleet import Fleet
 from keyweave.plans.jobs import REPLAY_TOPICS, publish_inputs_job
+from keyweave.session import setting
 from keyweave.sources.brokers import Brokers
 from keyweave.sources.topic_folder import TopicFolder
-from keyweave.sources.topics import StartPolicy, Topic
+from keyweave.sources.topics import StartPolicy, Topic, as_messages
 from tests.support import at, bag, record, table, updates_of
 
 PUBLISHED = ("topic", "seq", "partition_id", "log_offset", "key_bytes", "value_bytes")
@@ -58,6 +60,23 @@ def test_later_appends_continue_the_offsets(spark, tmp_path):
     assert_well_formed(published)
 
 
+def test_one_huge_fan_out_is_numbered_by_many_tasks(spark, tmp_path):
+    """All emissions of one parent record tie in order, and here they share a partition too."""
+    columns = "string(id) AS record_key", "timestamp_seconds(0) AS record_ts", "7 AS seq"
+    messages = as_messages(spark.range(100_000).selectExpr(*columns), F.lit(b""), ["seq"], ["seq"])
+    store = TopicFolder(spark, str(tmp_path), {"t": 1})
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        store.append("t", messages)
+    assert set(bag(store.read(), "log_offset")) == {(offset,) for offset in range(100_000)}
+    assert max(bag(store.read(), F.input_file_name()).values()) < 100_000 / 3
+
+
+def test_publishing_nothing_writes_nothing(spark, tmp_path):
+    """A job that publishes to the folder it reads from would otherwise wake itself for ever."""
+    publish_updates(updates_of(spark, [], "L"), Topic(TopicFolder(spark, str(tmp_path)), "t"))
+    assert not list(tmp_path.rglob("*.parquet"))
+
+
 def test_an_unknown_reset_policy_is_refused():
     with pytest.raises(ValueError, match="earliest"):
         StartPolicy("newest")
