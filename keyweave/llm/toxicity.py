@@ -36,8 +36,8 @@ _STEM_LENGTHS = (3, 4, 5, 6, 7)
 _STEM_MARK = "*"
 # A term is kept if, this many standard errors below its estimate, it still multiplies the odds of
 # the label by that factor.
-_TERM_CONFIDENCE = 2.5
-_TERM_MIN_ODDS_FACTOR = 5.0
+_TERM_CONFIDENCE = 3.0
+_TERM_MIN_ODDS_FACTOR = 3.0
 # Added to every distance, so that an identical example does not silence all others.
 _NEAR = 0.05
 
@@ -173,35 +173,38 @@ def _forms(words: Words) -> Iterator[pa.Array]:
 
 
 def _count_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many texts, and how many toxic ones, each word and stem occurs."""
+    """For each word and stem: in how many texts it occurs, and its weight in all and in toxic ones."""
     for rows in text_slices(batches):
         words = split_words(rows["text"], letters)
-        owners, codes = np.divmod(distinct(words.owners() << 32 | words.codes), 1 << 32)
-        is_toxic = rows["label"].to_numpy() == 1
+        owners, labels = words.owners(), rows["label"].to_numpy()
         for forms in _forms(words):
             encoded = forms.dictionary_encode(null_encoding="encode")
-            cells = distinct(owners << 32 | encoded.indices.to_numpy()[codes])
-            texts, terms = np.divmod(cells, 1 << 32)
-            size = len(encoded.dictionary)
-            yield pa.record_batch(
-                {
-                    "term": encoded.dictionary,
-                    "n_texts": np.bincount(terms, minlength=size),
-                    "n_toxic": np.bincount(terms[is_toxic[texts]], minlength=size),
-                }
-            ).drop_null()
+            cells = owners << 32 | encoded.indices.to_numpy()[words.codes]
+            cells, counts = np.unique(cells, return_counts=True)
+            (texts, terms), weights = np.divmod(cells, 1 << 32), 1 + np.log(counts)
+            columns = {
+                "term": encoded.dictionary,
+                "n_texts": np.bincount(terms),
+                "weight": pa.array(np.bincount(terms, weights), pa.float64()),
+                "toxic": pa.array(np.bincount(terms, weights * labels[texts]), pa.float64()),
+            }
+            yield pa.record_batch(columns).drop_null()
 
 
 def _telling_terms(sample: DataFrame, max_terms: int) -> pa.Array:
-    """The terms whose texts are surely toxic more often than others, by Wilson's lower bound."""
+    """The terms that surely lie in toxic texts more than others do, by Wilson's lower bound.
+
+    Repeats within a text add to a term's share, but only different texts add to the certainty.
+    """
     n_toxic, n_clean = sample.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
     odds = _TERM_MIN_ODDS_FACTOR * (n_toxic + 1) / (n_clean + 1)
-    z, n, toxic = _TERM_CONFIDENCE, F.sum("n_texts"), F.sum("n_toxic")
-    margin = z * F.sqrt(toxic * (n - toxic) / n + z**2 / 4)
+    share = F.least(F.round(F.sum("toxic") / F.sum("weight"), 9), F.lit(1.0))
+    doubt = _TERM_CONFIDENCE**2 / F.sum("n_texts")
+    margin = F.sqrt(doubt * share * (1 - share) + doubt**2 / 4)
     chosen = (
-        sample.mapInArrow(_count_forms, "term string, n_texts long, n_toxic long")
+        sample.mapInArrow(_count_forms, "term string, n_texts long, weight double, toxic double")
         .groupBy("term")
-        .agg(((toxic + z**2 / 2 - margin) / (n + z**2)).alias("least_share"))
+        .agg(((share + doubt / 2 - margin) / (1 + doubt)).alias("least_share"))
         .where(F.col("least_share") >= odds / (1 + odds))
         .orderBy(F.desc("least_share"), "term")
         .limit(max_terms)
