@@ -1,6 +1,9 @@
 """Predicting which child keys will go quiet, as candidates for leaving the active state."""
 
+import logging
+from collections import Counter
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -10,10 +13,10 @@ from pyspark.sql import functions as F
 from keyweave.files import materialize
 from keyweave.functions.times import MICROS_PER_DAY, micros_between
 
-# Silence beyond this many days says nothing new about a key.
-_MAX_SILENT_DAYS = 60
+_log = logging.getLogger(__name__)
+
 # For training, features are snapped to a grid with this many points per unit.
-_GRID = 4
+_GRID = 8
 _REGULARIZATION = 1e-3
 
 
@@ -21,10 +24,11 @@ def score_idle_keys(updates: DataFrame, now: datetime, horizon: timedelta) -> Da
     """For each key seen before ``now``, the chance that it gets no update within ``horizon``.
 
     A logistic regression learns from the same question asked one horizon earlier, so nothing
-    stamped ``now`` or later affects ``idle_score``. ``idle`` is what really happened, for
-    evaluation.
+    stamped ``now`` or later affects ``idle_score``. If all keys had the same outcome then, earlier
+    dates are added until both occur. If they never do, all keys get the smoothed rate of idleness
+    and a warning is logged. ``idle`` is what really happened, for evaluation.
     """
-    chance = _learn(_activity(updates, now - horizon, horizon), horizon)
+    chance = _learn(updates, now, horizon)
     return _activity(updates, now, horizon).select("record_key", "idle", chance.alias("idle_score"))
 
 
@@ -47,25 +51,37 @@ def _activity(updates: DataFrame, now: datetime, horizon: timedelta) -> DataFram
 
 
 def _features() -> list[Column]:
-    silent_days = F.least("silent_days", F.lit(_MAX_SILENT_DAYS))
-    return [silent_days, F.log1p("updates"), F.log1p("recent_updates")]
+    return [F.log1p(name) for name in ("silent_days", "updates", "recent_updates")]
 
 
-def _learn(examples: DataFrame, horizon: timedelta) -> Column:
-    """The fitted chance of idleness, as an expression over the columns of ``_activity``.
-
-    The examples are first counted per grid cell. The grid is finite, so the model trains on a small
-    table of exact counts whatever the number of keys, and every run finds the same coefficients.
-    """
-    cell = F.array(*(F.rint(feature * _GRID) / _GRID for feature in _features()))
-    label = F.col("idle").cast("double")
-    counts = examples.groupBy(cell.alias("cell"), label.alias("label")).count()
-    cells = materialize(counts.repartition(1).sortWithinPartitions("cell", "label"), "idle-cells")
-    if cells.select("label").distinct().count() < 2:
-        # There is no contrast to learn from, so longer silence simply counts for more.
-        return F.col("silent_days") / (F.col("silent_days") + horizon / timedelta(days=1))
+def _learn(updates: DataFrame, now: datetime, horizon: timedelta) -> Column:
+    """The fitted chance of idleness, as an expression over the columns of ``_activity``."""
+    tables, outcomes, distance = [], Counter(), horizon
+    while len(outcomes) < 2 and distance < now - datetime.min.replace(tzinfo=now.tzinfo) - horizon:
+        tables.append(_count_per_cell(_activity(updates, now - distance, horizon)))
+        found = tables[-1].groupBy("label").sum("count").collect()
+        if not found:
+            break
+        outcomes.update(dict(found))
+        distance *= 2
+    if len(outcomes) < 2:
+        rate = (outcomes[1] + 1) / (outcomes.total() + 2)
+        _log.warning("the history has not both idle and active keys; all score %.3f", rate)
+        return F.lit(rate)
 
+    cells = reduce(DataFrame.union, tables).coalesce(1)
     regression = LogisticRegression(weightCol="count", regParam=_REGULARIZATION)
     model = regression.fit(cells.withColumn("features", array_to_vector("cell")))
     terms = (float(weight) * feature for weight, feature in zip(model.coefficients, _features()))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+
+
+def _count_per_cell(examples: DataFrame) -> DataFrame:
+    """All examples, counted by grid cell and label.
+
+    The features are logarithms, so the grid has few cells whatever the number of keys, and every
+    run finds the same coefficients on it.
+    """
+    cell = F.array(*(F.rint(feature * _GRID) / _GRID for feature in _features()))
+    counts = examples.groupBy(cell.alias("cell"), F.col("idle").cast("double").alias("label")).count()
+    return materialize(counts.repartition(1).sortWithinPartitions("cell", "label"), "idle-cells")

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyweave.files import materialize
@@ -11,30 +11,32 @@ from keyweave.operators.records import count_records
 
 HOURS_PER_WEEK = 168
 
-_HISTORY_WEEKS = 8
-# A topic's history begins on the day by which it has had this share of its records. A few strays
-# with old timestamps would otherwise add weeks of apparent silence.
-_LEAD_IN_SHARE = 0.005
+# All history counts, but a day weighs half as much as one this many days later.
+_HALF_LIFE_DAYS = 28
+# Days gain their full weight as a topic reaches this share of its records. A few strays with old
+# timestamps would otherwise add weeks of apparent silence.
+_RAMP_SHARE = 0.02
 
 
 def forecast_week(records: DataFrame, now: datetime) -> DataFrame:
     """For each topic seen before ``now`` and each of the next 168 hours, the records expected.
 
-    The model is a Poisson regression on weekday and hour of day. Its best fit has a closed form:
-    the mean volume of that weekday times that hour's share of the day. ``actual_records`` is what
-    really arrived, for evaluation; it never affects ``forecast_records``.
+    The model is a Poisson regression on weekday and hour of day, over all history with recent days
+    weighing more. Its best fit has a closed form: the weighted mean volume of that weekday times
+    that hour's share of the day. ``actual_records`` is what really arrived, for evaluation; it
+    never affects ``forecast_records``.
     """
     hour_no = floor_div(micros_between(F.lit(now), "record_ts"), MICROS_PER_HOUR)
     counts = count_records(records.withColumn("hour_no", hour_no), ["topic", "hour_no"])
     hourly = materialize(counts, "hourly-traffic")
-    past = hourly.where(F.col("hour_no") < 0)
-    history = _recent_history(past)
+    past = _with_calendar(hourly.where(F.col("hour_no") < 0))
+    days = _weighted_days(past)
 
     week = F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_WEEK - 1))).alias("hour_no")
     return (
         _with_calendar(past.select("topic").distinct().select("topic", week))
-        .join(_weekday_volumes(history), ["topic", "weekday"], "left")
-        .join(_hour_shares(history), ["topic", "hour_of_day"], "left")
+        .join(_weekday_volumes(days), ["topic", "weekday"], "left")
+        .join(_hour_shares(past, days), ["topic", "hour_of_day"], "left")
         .join(hourly, ["topic", "hour_no"], "left")
         .select(
             "topic",
@@ -57,30 +59,41 @@ def _with_calendar(hours: DataFrame) -> DataFrame:
     )
 
 
-def _recent_history(past: DataFrame) -> DataFrame:
+def _weighted_days(past: DataFrame) -> DataFrame:
+    """Every day since a topic's first record, silent ones too, with ``records`` and ``weight``."""
+    daily = past.groupBy("topic", "day_no").agg(F.sum("records").alias("records"))
+    all_days = F.explode(F.sequence(F.min("day_no"), F.lit(-1))).alias("day_no")
     topic = Window.partitionBy("topic")
     share_so_far = F.sum("records").over(topic.orderBy("day_no")) / F.sum("records").over(topic)
-    recent = _with_calendar(past.where(F.col("hour_no") >= -_HISTORY_WEEKS * HOURS_PER_WEEK))
-    return recent.withColumn("begun", share_so_far >= _LEAD_IN_SHARE).where("begun")
+    ramp = F.least(share_so_far / _RAMP_SHARE, F.lit(1.0)) ** 3
+    weight = ramp * F.pow(2.0, F.col("day_no") / _HALF_LIFE_DAYS)
+    return (
+        daily.groupBy("topic")
+        .agg(all_days)
+        .join(daily, ["topic", "day_no"], "left")
+        .fillna({"records": 0})
+        # Whole numbers add up to the same in any order, and rounding up leaves no day at zero.
+        .withColumn("weight", F.ceil(weight * 2**30).cast("decimal(10, 0)"))
+    )
 
 
-def _weekday_volumes(history: DataFrame) -> DataFrame:
+def _weekday_volumes(days: DataFrame) -> DataFrame:
     """Mean records per day for each weekday; the mean of all days for a weekday not yet seen."""
-    per_weekday = (F.sum(F.when(F.col("weekday") == day, F.col("records"))) for day in range(7))
-    topics = history.groupBy("topic").agg(
-        (-F.min("day_no")).alias("days"),
-        F.sum("records").alias("all_records"),
-        F.array(*per_weekday).alias("per_weekday"),
-    )
-    occurrences = floor_div(F.col("days") + F.col("weekday"), 7)
-    own_mean = F.try_divide(F.coalesce("records", F.lit(0)), occurrences)
-    volume = F.coalesce(own_mean, F.col("all_records") / F.col("days"))
-    return topics.select("*", F.posexplode("per_weekday").alias("weekday", "records")).select(
-        "topic", "weekday", volume.alias("volume")
-    )
 
+    def mean(weight: Column) -> Column:
+        return F.sum(weight * F.col("records")).cast("double") / F.sum(weight).cast("double")
 
-def _hour_shares(history: DataFrame) -> DataFrame:
-    share = F.col("records") / F.sum("records").over(Window.partitionBy("topic"))
-    per_hour = history.groupBy("topic", "hour_of_day").agg(F.sum("records").alias("records"))
-    return per_hour.select("topic", "hour_of_day", share.alias("share"))
+    weight, weekday = F.col("weight"), F.pmod("day_no", F.lit(7))
+    volumes = (F.coalesce(mean(F.when(weekday == day, weight)), mean(weight)) for day in range(7))
+    topics = days.groupBy("topic").agg(F.array(*volumes).alias("volumes"))
+    return topics.select("topic", F.posexplode("volumes").alias("weekday", "volume"))
+
+
+def _hour_shares(past: DataFrame, days: DataFrame) -> DataFrame:
+    per_hour = (
+        past.join(days.drop("records"), ["topic", "day_no"])
+        .groupBy("topic", "hour_of_day")
+        .agg(F.sum(F.col("weight") * F.col("records")).alias("mass"))
+    )
+    whole_day = F.sum("mass").over(Window.partitionBy("topic")).cast("double")
+    return per_hour.select("topic", "hour_of_day", (F.col("mass") / whole_day).alias("share"))

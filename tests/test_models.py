@@ -40,10 +40,25 @@ def test_idle_scores_rank_keys_at_least_as_well_as_silence_alone(spark, data_roo
     assert bag(score_idle_keys(past, LAST_WEEK, WEEK).drop("idle")) == bag(scored.drop("idle"))
 
 
-def test_without_training_data_longer_silence_scores_higher(spark):
-    updates = updates_of(spark, [(-90, "L", "old", 1), (-1, "L", "new", 1)], "L")
-    scores = dict(bag(score_idle_keys(updates, at(0), WEEK), "record_key", "idle_score").keys())
-    assert 0 <= scores["new"] < scores["old"] <= 1
+def idle_scores(spark, days_ago: dict[str, list[int]]) -> dict[str, float]:
+    events = [(-24 * day, "L", key, 1) for key, days in days_ago.items() for day in days]
+    scored = score_idle_keys(updates_of(spark, events, "L"), at(0), WEEK)
+    return dict(bag(scored, "record_key", "idle_score").keys())
+
+
+def test_very_long_silences_still_differ(spark):
+    scores = idle_scores(spark, {"active": [8, 2], "70 days": [70], "200 days": [200]})
+    assert 0 <= scores["active"] < scores["70 days"] < scores["200 days"] < 1
+
+
+def test_an_earlier_week_teaches_if_the_last_had_one_outcome_only(spark, caplog):
+    scores = idle_scores(spark, {"recent": [15, 10], "old": [60]})
+    assert scores["recent"] != scores["old"] and not caplog.messages
+
+
+def test_without_both_outcomes_all_keys_get_the_smoothed_rate_and_a_warning(spark, caplog):
+    assert idle_scores(spark, {"old": [9], "new": [1]}) == {"old": 2 / 3, "new": 2 / 3}
+    assert "all score 0.667" in caplog.text
 
 
 def test_the_forecast_beats_repeating_last_week(spark, data_root):
@@ -63,14 +78,24 @@ def test_the_forecast_beats_repeating_last_week(spark, data_root):
     assert bag(blind.drop("actual_records")) == bag(forecast.drop("actual_records"))
 
 
-def test_a_perfect_rhythm_is_forecast_exactly_despite_a_stray_stamp(spark):
+def test_a_perfect_rhythm_is_forecast_despite_a_stray_stamp(spark):
     def volume(hour):
         return (1 + hour // 24 % 7) * (hour % 24 // 12 + 1)
 
     hours = [hour for hour in range(-10 * 24, 0) for _ in range(volume(hour))] + [-50 * 24]
     rows = [record("t", offset, "k", 1, hours=hour) for offset, hour in enumerate(hours)]
-    rows += [record("long gone", 0, "k", 1, hours=-9000), record("not yet", 0, "k", 1, hours=0)]
+    rows += [record("not yet", 0, "k", 1, hours=0)]
     forecast = bag(forecast_week(table(spark, rows, RECORDS), at(0)).drop("actual_records"))
     expected = {("t", hour): volume(hour) for hour in range(168)}
-    expected |= {("long gone", hour): 0 for hour in range(168)}
-    assert {(topic, hour): count for topic, hour, count in forecast} == pytest.approx(expected)
+    found = {(topic, hour): count for topic, hour, count in forecast}
+    assert found == pytest.approx(expected, rel=1e-3)
+
+
+@pytest.mark.parametrize("weeks_old", [9, 3000])
+def test_records_of_any_age_move_the_forecast(spark, weeks_old):
+    def forecast(*hours_ago):
+        rows = [record("t", offset, "k", 1, hours=-ago) for offset, ago in enumerate(hours_ago)]
+        return forecast_week(table(spark, rows, RECORDS), at(0)).where("hour_no = 5").first()[-1]
+
+    old = weeks_old * 168 - 5
+    assert forecast(168) == 0 and forecast(168, old) > 0 and forecast(old) > 0
