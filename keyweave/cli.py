@@ -13,10 +13,12 @@ from keyweave.jobs.archive import start_archive
 from keyweave.jobs.backfill import backfill_join
 from keyweave.jobs.failover import Takeover, plan_failover
 from keyweave.jobs.join import start_join_job
-from keyweave.jobs.lookup import answer_requests, look_up_key
+from keyweave.jobs.lookup import answer_requests, look_up_entries, look_up_entry, look_up_key
+from keyweave.jobs.mirror import Mirror
 from keyweave.jobs.publish import publish_updates
 from keyweave.jobs.running_sum import start_sum_job
 from keyweave.jobs.screening import screen_records
+from keyweave.operators.logs import LEFT, RIGHT
 from keyweave.operators.offsets import EARLIEST, LATEST, commits_in_force
 from keyweave.operators.records import compact_records, in_topics
 from keyweave.plans.catalog import named_queries
@@ -24,11 +26,16 @@ from keyweave.session import session_builder
 from keyweave.sources.brokers import Brokers
 from keyweave.sources.tables import CHECKPOINTS, COMMITS, RECORDS, REQUESTS, UPDATES, read_table
 from keyweave.sources.topic_folder import DEFAULT_PARTITIONS, TopicFolder
-from keyweave.sources.topics import StartPolicy, Topic, TopicStore
+from keyweave.sources.topics import RoutedTopics, StartPolicy, Topic, TopicStore
 from keyweave.streaming.consumer import Consumer
 from keyweave.streaming.join_state import JoinState
 from keyweave.streaming.progress import saved_offsets
-from keyweave.streaming.runner import CATCH_UP, DEFAULT_INTERVAL_SECONDS, JobFolder, Schedule
+from keyweave.streaming.runner import (
+    DEFAULT_BATCH_RECORDS,
+    DEFAULT_INTERVAL_SECONDS,
+    JobFolder,
+    Schedule,
+)
 
 Arguments = argparse.Namespace
 Parser = argparse.ArgumentParser
@@ -55,6 +62,8 @@ def build_parser() -> Parser:
         ("join", _join, (_join_topics, _consuming, _starting, _publishing, _brokers)),
         ("sum", _sum, (_topic_list, _consuming, _starting, _publishing, _brokers)),
         ("lookup", _lookup, (_lookup_options,)),
+        ("lookup-entry", _lookup_entry, (_lookup_options, _side)),
+        ("mirror", _mirror, (_records, _topic_list, _checkpoint_log, _mirror_options)),
         ("failover", _failover, (_checkpoint_log, _group, _output)),
         ("resume-join", _resume_join, (_join_topics, _taking_over, _publishing, _brokers)),
         ("resume-sum", _resume_sum, (_topic_list, _taking_over, _publishing, _brokers)),
@@ -74,7 +83,7 @@ def build_parser() -> Parser:
 
 
 def _join(spark: SparkSession, args: Arguments) -> None:
-    """Join a topic of children to a topic of parents, publishing results and keeping a view."""
+    """Join topics of children to topics of parents, publishing results and keeping a view."""
     consumer = _consumer(spark, args, _start_policy(spark, args, default_reset=LATEST))
     start_join_job(consumer, args.left, args.right, _output_topic(spark, args)).awaitTermination()
 
@@ -88,18 +97,26 @@ def _sum(spark: SparkSession, args: Arguments) -> None:
 def _lookup(spark: SparkSession, args: Arguments) -> int:
     """Print the latest join result of one key, or answer a table of requests."""
     if args.key is not None:
-        result = look_up_key(spark, args.folder, args.key)
-        if result is None:
-            print(f"no result for {args.key!r}", file=sys.stderr)
-            return 1
-        print(result)
-    elif args.output:
-        answer_requests(read_table(spark, args.requests, REQUESTS), args.folder, args.output)
-    else:
-        raise SystemExit("--requests needs --output")
+        return _print_found(args.key, look_up_key(spark, args.folder, args.key))
+    answer_requests(_requests(spark, args), args.folder, args.output)
+    return 0
+
+
+def _lookup_entry(spark: SparkSession, args: Arguments) -> int:
+    """Print one value of the join's left or right state, or find those of a table of requests."""
+    if args.key is not None:
+        return _print_found(args.key, look_up_entry(spark, args.folder, args.side, args.key))
+    look_up_entries(_requests(spark, args), args.folder).write.parquet(args.output)
     return 0
 
 
+def _mirror(spark: SparkSession, args: Arguments) -> None:
+    """Copy the new records of some topics to a standby, and translate the new commits."""
+    records = read_table(spark, args.records, RECORDS)
+    commits = read_table(spark, args.commit_log, COMMITS)
+    Mirror(spark, args.cluster, args.standby, args.checkpoints).run(records, commits, args.topics)
+
+
 def _failover(spark: SparkSession, args: Arguments) -> None:
     """Translate a group's offsets to the standby cluster and say where to restart each topic."""
     checkpoints = read_table(spark, args.checkpoints, CHECKPOINTS)
@@ -125,7 +142,7 @@ def _publish(spark: SparkSession, args: Arguments) -> None:
 
 
 def _backfill(spark: SparkSession, args: Arguments) -> None:
-    """Write the join's changelog for all stored records in one batch, and show control totals."""
+    """Write the join's changelog for all stored records in one batch, with control totals."""
     records = read_table(spark, args.records, RECORDS)
     totals = backfill_join(records, args.left, args.right, args.output)
     _show(totals.orderBy("record_date", "topic"))
@@ -133,8 +150,8 @@ def _backfill(spark: SparkSession, args: Arguments) -> None:
 
 def _archive(spark: SparkSession, args: Arguments) -> None:
     """Land every record of some topics exactly once, in folders by topic and day."""
-    records = _store(spark, args.source, args).stream(args.topics, StartPolicy())
-    start_archive(records, args.output, args.folder, _schedule(args)).awaitTermination()
+    records = _source(spark, args).stream(args.topics, StartPolicy())
+    start_archive(records, args.output, args.folder, Schedule(_interval(args))).awaitTermination()
 
 
 def _screen(spark: SparkSession, args: Arguments) -> None:
@@ -163,7 +180,22 @@ def _query(spark: SparkSession, args: Arguments) -> None:
         _show(result)
 
 
+def _requests(spark: SparkSession, args: Arguments) -> DataFrame:
+    if not args.output:
+        raise SystemExit("--requests needs --output")
+    return read_table(spark, args.requests, REQUESTS)
+
+
+def _print_found(key: str, found: str | int | None) -> int:
+    if found is None:
+        print(f"no result for {key!r}", file=sys.stderr)
+        return 1
+    print(found)
+    return 0
+
+
 def _show(rows: DataFrame) -> None:
+    """A preview on the terminal. Whole results go to the output folders."""
     rows.show(_SHOWN_ROWS, truncate=False)
 
 
@@ -183,13 +215,18 @@ def _output_topic(spark: SparkSession, args: Arguments, needed: bool = False) ->
     return None
 
 
-def _schedule(args: Arguments) -> Schedule:
-    return CATCH_UP if args.catch_up else Schedule(args.interval)
+def _source(spark: SparkSession, args: Arguments) -> TopicStore:
+    others = {prefix: _store(spark, location, args) for prefix, location in args.source_for}
+    return RoutedTopics(_store(spark, args.source, args), others)
+
+
+def _interval(args: Arguments) -> int | None:
+    return None if args.catch_up else args.interval
 
 
 def _consumer(spark: SparkSession, args: Arguments, start: StartPolicy) -> Consumer:
-    source = _store(spark, args.source, args)
-    return Consumer(source, args.group, args.folder, start, _schedule(args), args.strict)
+    schedule = Schedule(_interval(args), args.batch_records)
+    return Consumer(_source(spark, args), args.group, args.folder, start, schedule, args.strict)
 
 
 def _takeover(spark: SparkSession, args: Arguments) -> Takeover:
@@ -220,8 +257,8 @@ def _pair(text: str) -> tuple[str, str]:
 
 
 def _join_topics(parser: Parser) -> None:
-    parser.add_argument("--left", required=True, help="topic of children, with keys ID:FK")
-    parser.add_argument("--right", required=True, help="topic of parents, with keys FK")
+    parser.add_argument("--left", required=True, nargs="+", help="topics of children, with keys ID:FK")
+    parser.add_argument("--right", required=True, nargs="+", help="topics of parents, with keys FK")
 
 
 def _topic_list(parser: Parser) -> None:
@@ -248,6 +285,7 @@ def _output(parser: Parser) -> None:
 
 def _streaming(parser: Parser) -> None:
     parser.add_argument("--source", required=True, help=_STORE_HELP)
+    _pairs(parser, "--source-for", "PREFIX=SOURCE", "another source for topics with this prefix")
     _job_folder(parser)
     pace = parser.add_mutually_exclusive_group()
     pace.add_argument(
@@ -263,6 +301,12 @@ def _consuming(parser: Parser) -> None:
     _streaming(parser)
     _group(parser)
     parser.add_argument("--strict", action="store_true", help="fail on a bad record")
+    parser.add_argument(
+        "--batch-records",
+        type=int,
+        default=DEFAULT_BATCH_RECORDS,
+        help="the most records between two checkpoints (default: %(default)s)",
+    )
 
 
 def _starting(parser: Parser) -> None:
@@ -283,21 +327,18 @@ def _publishing(parser: Parser) -> None:
 
 
 def _brokers(parser: Parser) -> None:
-    repeated_pair = {"type": _pair, "action": "append", "default": []}
-    parser.add_argument(
-        "--partitions",
-        metavar="TOPIC=COUNT",
-        help=f"partitions of a topic (default in a folder: {DEFAULT_PARTITIONS})",
-        **repeated_pair,
-    )
-    parser.add_argument(
-        "--broker-option", metavar="NAME=VALUE", help="option of the connector", **repeated_pair
-    )
+    partitions = f"partitions of a topic (default for a new one in a folder: {DEFAULT_PARTITIONS})"
+    _pairs(parser, "--partitions", "TOPIC=COUNT", partitions)
+    _pairs(parser, "--broker-option", "NAME=VALUE", "option of the connector")
+
+
+def _pairs(parser: Parser, option: str, form: str, meaning: str) -> None:
+    parser.add_argument(option, type=_pair, action="append", default=[], metavar=form, help=meaning)
 
 
 def _checkpoint_log(parser: Parser) -> None:
     parser.add_argument("--checkpoints", required=True, help="table of the copier's checkpoints")
-    parser.add_argument("--cluster", required=True, help="name of the cluster that failed")
+    parser.add_argument("--cluster", required=True, help="name of the cluster that is copied")
 
 
 def _taking_over(parser: Parser) -> None:
@@ -317,9 +358,20 @@ def _screen_options(parser: Parser) -> None:
 def _lookup_options(parser: Parser) -> None:
     _job_folder(parser)
     wanted = parser.add_mutually_exclusive_group(required=True)
-    wanted.add_argument("--key", help="one child key")
+    wanted.add_argument("--key", help="one key")
     wanted.add_argument("--requests", help="table of requests")
-    parser.add_argument("--output", help="folder for answered and unanswered requests")
+    parser.add_argument("--output", help="folder for the answers to the requests")
+
+
+def _side(parser: Parser) -> None:
+    parser.add_argument(
+        "--side", choices=(LEFT, RIGHT), default=LEFT, help="whether --key is a child or a parent"
+    )
+
+
+def _mirror_options(parser: Parser) -> None:
+    parser.add_argument("--commit-log", required=True, help="table of all groups' commits")
+    parser.add_argument("--standby", required=True, help="folder of topics to copy to")
 
 
 def _query_options(parser: Parser) -> None:

@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,7 +54,9 @@ class NewFolder:
         file_system.delete(location, True)
 
 
-def write_once(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> NewFolder | None:
+def write_once(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options: str | int
+) -> NewFolder | None:
     """Write a Parquet folder that appears whole or not at all; do nothing if it is there already.
 
     The files are written under a hidden name and the folder is then renamed, so readers never see
@@ -65,7 +68,7 @@ def write_once(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
         return None
     file_system, location = _locate(spark, path)
     staging = f"{location.getParent()}/_writing-{uuid.uuid4().hex}"
-    rows.write.partitionBy(*partition_by).parquet(staging)
+    rows.write.options(**options).partitionBy(*partition_by).parquet(staging)
     if exists(spark, path) or not file_system.rename(_locate(spark, staging)[1], location):
         raise OSError(f"could not complete {path}; is another job writing to it?")
     return NewFolder(spark, path)
@@ -91,6 +94,19 @@ def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -
     return write_and_read(rows, f"{scratch_folder(rows.sparkSession, label)}/table", partition_by)
 
 
+@contextmanager
+def spilled(rows: DataFrame, parent: str) -> Iterator[DataFrame]:
+    """Compute ``rows`` once into a hidden table under ``parent``, for a ``with`` block.
+
+    Unlike a cache, this takes no memory, and each reader scans only the columns that it needs.
+    """
+    path = f"{parent}/_writing-{uuid.uuid4().hex}"
+    try:
+        yield write_and_read(rows, f"{path}/table")
+    finally:
+        NewFolder(rows.sparkSession, path).remove()
+
+
 def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
@@ -98,7 +114,10 @@ def _scratch_root(spark: SparkSession) -> str:
         return shared.rstrip("/")
     if context.master.split("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="keyweave-"))
+    root = tempfile.mkdtemp(prefix="keyweave-")
+    file_system, location = _locate(spark, root)
+    file_system.deleteOnExit(location)
+    context.setCheckpointDir(root)
     return context.getCheckpointDir()
 
 

@@ -1,4 +1,4 @@
-"""The backfill job: the retained records of two topics through the join, as one batch."""
+"""The backfill job: the retained records of some topics through the join, as one batch."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from keyweave.files import materialize
 from keyweave.functions.times import utc_date
 from keyweave.operators.join import ForeignKeyJoin
-from keyweave.operators.logs import connect_records
+from keyweave.operators.logs import both_sides, connect_records
 from keyweave.operators.ordering import ARRIVAL_ORDER
-from keyweave.operators.records import in_topics, with_reason
+from keyweave.operators.records import Topics, in_topics, topic_list, with_reason
 from keyweave.session import run_together
 from keyweave.sources.outputs import RunTable
 from keyweave.sources.tables import RECORDS
@@ -29,28 +29,37 @@ def backfill_quarantine(spark: SparkSession, output: str) -> RunTable:
     return RunTable(spark, f"{output}/quarantine", f"{RECORDS}, reason string")
 
 
-def backfill_join(records: DataFrame, left_topic: str, right_topic: str, output: str) -> DataFrame:
-    """Write the changelog and the quarantine, and return control totals per trigger topic and day.
+def backfill_totals(spark: SparkSession, output: str) -> RunTable:
+    """Control totals of the whole written changelog, per trigger topic and day."""
+    schema = (
+        "topic string, record_date date, emission_count bigint, key_count bigint, left_sum bigint,"
+        " right_sum bigint"
+    )
+    return RunTable(spark, f"{output}/totals", schema)
+
+
+def backfill_join(records: DataFrame, left: Topics, right: Topics, output: str) -> DataFrame:
+    """Write the changelog, the quarantine and the control totals, and return the latter.
 
     A rerun replaces the days it has emissions for and keeps the others, such as days whose records
     are no longer retained.
     """
     spark = records.sparkSession
-    records = records.where(in_topics(left_topic, right_topic))
+    records = records.where(in_topics(*both_sides(left, right)))
     changelog = backfilled_changelog(spark, output)
 
     def write_changelog() -> None:
-        log = materialize(connect_records(records, left_topic), "join-input")
+        log = materialize(connect_records(records, left), "join-input")
         emissions = ForeignKeyJoin(log, ARRIVAL_ORDER).changelog()
         dated = emissions.withColumn("record_date", utc_date("record_ts"))
         changelog.replace(dated.hint("rebalance", "record_date"))
 
     def write_quarantine() -> None:
-        rejects = with_reason(records, [left_topic]).where(F.col("reason").isNotNull())
+        rejects = with_reason(records, topic_list(left)).where(F.col("reason").isNotNull())
         backfill_quarantine(spark, output).replace(rejects.distinct())
 
     run_together(spark, write_changelog, write_quarantine)
-    return (
+    totals = (
         changelog.read()
         .groupBy("topic", "record_date")
         .agg(
@@ -60,3 +69,4 @@ def backfill_join(records: DataFrame, left_topic: str, right_topic: str, output:
             F.sum("right_value").alias("right_sum"),
         )
     )
+    return backfill_totals(spark, output).replace(totals)

@@ -16,8 +16,9 @@ from keyweave.operators.failover import (
     translate_offsets,
     upstream_commits,
 )
+from keyweave.operators.logs import both_sides
 from keyweave.operators.offsets import EARLIEST, LATEST, records_before
-from keyweave.operators.records import decode_records, in_topics
+from keyweave.operators.records import Topics, decode_records, in_topics, topic_list
 from keyweave.sources.outputs import RunTable
 from keyweave.sources.topics import StartPolicy, Topic
 from keyweave.streaming.consumer import Consumer
@@ -61,11 +62,14 @@ class Takeover:
     records: DataFrame
     """The failed cluster's records, such as its archive."""
 
-    def start_join(self, left: str, right: str, output: Topic | None = None) -> StreamingQuery:
+    def start_join(
+        self, left: Topics, right: Topics, output: Topic | None = None
+    ) -> StreamingQuery:
         """Continue the join job. Of a topic without a position, it reads only future records."""
-        seed_join_job(self._history([left, right]), left, self.consumer.folder)
-        copies = self._copies([left, right])
-        return start_join_job(self._positioned(copies, LATEST), *copies, output)
+        topics = both_sides(left, right)
+        seed_join_job(self._history(topics), left, self.consumer.folder)
+        consumer = self._positioned(self._copies(topics), LATEST)
+        return start_join_job(consumer, self._copies(left), self._copies(right), output)
 
     def start_sum(self, topics: Sequence[str], output: Topic) -> StreamingQuery:
         """Continue the sum job. Of a topic without a position, it reads the whole copy."""
@@ -79,8 +83,8 @@ class Takeover:
         own = self.checkpoints.where(of_group(self.cluster, self.consumer.group))
         return translate_offsets(own)
 
-    def _copies(self, topics: Sequence[str]) -> list[str]:
-        return [mirrored_name(self.cluster, topic) for topic in topics]
+    def _copies(self, topics: Topics) -> list[str]:
+        return [mirrored_name(self.cluster, topic) for topic in topic_list(topics)]
 
     def _history(self, topics: Sequence[str]) -> DataFrame:
         committed = upstream_commits(self._translated(), self.cluster)

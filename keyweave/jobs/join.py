@@ -1,4 +1,4 @@
-"""The join job: two raw topics in; a topic of results and a view for lookups out."""
+"""The join job: raw topics of children and parents in; a topic of results and a view out."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -6,56 +6,54 @@ from pyspark.sql.streaming import StreamingQuery
 from keyweave.functions.results import render_result
 from keyweave.functions.wire import encode_text
 from keyweave.operators.join import hot_parents, join_entries
-from keyweave.operators.logs import connect_decoded, connect_records
+from keyweave.operators.logs import both_sides, connect_decoded, connect_records
 from keyweave.operators.ordering import ARRIVAL_ORDER
-from keyweave.operators.records import RECORD_ID
+from keyweave.operators.records import RECORD_ID, Topics, topic_list
 from keyweave.session import run_together
 from keyweave.sources.keyed_table import SEED_VERSION
-from keyweave.sources.topics import Topic, as_messages
+from keyweave.sources.topics import Messages, Topic
 from keyweave.streaming.consumer import Consumer, consume
 from keyweave.streaming.join_state import JoinState, stored_view
 from keyweave.streaming.runner import JobFolder
 
 
 def start_join_job(
-    consumer: Consumer, left_topic: str, right_topic: str, output: Topic | None = None
+    consumer: Consumer, left: Topics, right: Topics, output: Topic | None = None
 ) -> StreamingQuery:
-    """Join a topic of children to a topic of parents, keeping ``stored_view`` up to date.
+    """Join topics of children to topics of parents, keeping ``stored_view`` up to date.
 
-    With an ``output`` topic, every emission is published there as UTF-8 key and result text, at
-    least once. Without one, the emissions are never built.
+    A key has one value across all topics of its side. With an ``output`` topic, every emission is
+    published there as UTF-8 key and result text, at least once. Without one, none is ever built.
     """
-    if left_topic == right_topic:
-        raise ValueError("children and parents must come from different topics")
-    spark = consumer.source.spark
+    spark, topics = consumer.source.spark, both_sides(left, right)
     state = JoinState(spark, consumer.folder, ARRIVAL_ORDER)
     view = stored_view(spark, consumer.folder)
 
     def publish(rows: DataFrame) -> None:
         if output is not None:
             text = encode_text(render_result())
-            output.append(as_messages(state.emissions(rows), text, ARRIVAL_ORDER, RECORD_ID))
+            output.append(Messages(state.emissions(rows), text, ARRIVAL_ORDER, RECORD_ID))
 
     def process(records: DataFrame, batch_id: int) -> None:
-        with state.with_partners(connect_decoded(records, left_topic), batch_id) as rows:
+        with state.with_partners(connect_decoded(records, left), batch_id) as rows:
             run_together(
                 spark, lambda: publish(rows), lambda: state.save_with_view(rows, view, batch_id)
             )
 
-    return consume(consumer, [left_topic, right_topic], process, child_topics=[left_topic])
+    return consume(consumer, topics, process, child_topics=topic_list(left))
 
 
-def seed_join_job(history: DataFrame, left_topic: str, folder: JobFolder) -> None:
+def seed_join_job(history: DataFrame, left: Topics, folder: JobFolder) -> None:
     """Give a new job the state and view that reading the ``history`` records would leave.
 
-    ``history`` holds records of the child and the parent topic only. Nothing is published, and
+    ``history`` holds records of the child and the parent topics only. Nothing is published, and
     seeding a folder a second time changes nothing.
     """
     spark = history.sparkSession
     folder.check(spark)
     state = JoinState(spark, folder, ARRIVAL_ORDER)
-    state.seed(connect_records(history, left_topic))
+    state.seed(connect_records(history, left))
     view = stored_view(spark, folder)
     if view.last_version() is None:
-        entries = state.table.read()
+        entries = state.table.read(ranked=True)
         view.upsert(join_entries(entries, hot_parents(entries)), SEED_VERSION)

@@ -1,21 +1,47 @@
-"""The lookup job: the latest join result of one key, or of a table of keys, from a job's view."""
+"""The lookup jobs: results from a join's view and entries from its state, for one key or many."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyweave.functions.keys import second_field
 from keyweave.functions.results import render_result
-from keyweave.operators.lookups import look_up
+from keyweave.operators.logs import ENTRY_KEY, LEFT, RIGHT
+from keyweave.operators.lookups import entries_asked_for, look_up
+from keyweave.operators.skew import find_hot_keys, join_many_to_one
 from keyweave.session import cached, run_together
 from keyweave.sources.outputs import RunTable
-from keyweave.streaming.join_state import stored_view
+from keyweave.streaming.join_state import JoinState, stored_view
 from keyweave.streaming.runner import JobFolder
 
 
 def look_up_key(spark: SparkSession, folder: JobFolder, key: str) -> str | None:
     """The result text of one key as of the last completed batch, or None if it has none."""
-    matches = stored_view(spark, folder).required().read().where(F.col("record_key") == key)
-    row = matches.select(render_result()).first()
-    return row[0] if row else None
+    nearby = stored_view(spark, folder).required().read(wanted=_one_key(spark, key))
+    rows = nearby.where(F.col("record_key") == key).select(render_result()).collect()
+    return rows[0][0] if rows else None
+
+
+def look_up_entry(spark: SparkSession, folder: JobFolder, side: str, key: str) -> int | None:
+    """The value that a join's state holds for one child or parent, matched or not; else None."""
+    if side not in (LEFT, RIGHT):
+        raise ValueError(f"side must be {LEFT!r} or {RIGHT!r}, not {side!r}")
+    fk = second_field(F.col("record_key")) if side == LEFT else F.col("record_key")
+    wanted = _one_key(spark, key).select(F.lit(side).alias("side"), fk.alias("fk"))
+    nearby = JoinState(spark, folder).table.required().read(wanted=wanted)
+    rows = nearby.where(F.col("record_key") == key).collect()
+    return rows[0].record_value if rows else None
+
+
+def look_up_entries(requests: DataFrame, folder: JobFolder) -> DataFrame:
+    """For each request, those of its child and parent entries that a join's state holds.
+
+    Returns ``seq``, ``side``, ``state_key`` and ``record_value``, as of the last completed batch.
+    """
+    asked = entries_asked_for(requests)
+    state = JoinState(requests.sparkSession, folder).table.required()
+    entries = state.read(wanted=asked.select(*ENTRY_KEY))
+    found = join_many_to_one(asked, entries, find_hot_keys(asked, ENTRY_KEY), spread_by="seq")
+    return found.select("seq", "side", F.col("record_key").alias("state_key"), "record_value")
 
 
 def answer_requests(requests: DataFrame, folder: JobFolder, output: str) -> DataFrame:
@@ -38,3 +64,7 @@ def answer_requests(requests: DataFrame, folder: JobFolder, output: str) -> Data
             lambda: unanswered.replace(rows.where(~found)),
         )
     return answered.read()
+
+
+def _one_key(spark: SparkSession, key: str) -> DataFrame:
+    return spark.range(1, numPartitions=1).select(F.lit(key).alias("record_key"))

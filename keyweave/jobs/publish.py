@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from keyweave.functions.wire import encode_int32
 from keyweave.operators.logs import SEQ_ORDER
-from keyweave.sources.topics import Topic, as_messages
+from keyweave.sources.topics import Messages, Topic
 
 SEQ_HEADER = "seq bigint"
 
@@ -13,4 +13,4 @@ SEQ_HEADER = "seq bigint"
 def publish_updates(updates: DataFrame, topic: Topic) -> None:
     """Append every row in the wire format, in ``seq`` order, unchecked: null stays null."""
     value = encode_int32(F.col("record_value"))
-    topic.append(as_messages(updates, value, order=SEQ_ORDER, headers=SEQ_ORDER))
+    topic.append(Messages(updates, value, order=SEQ_ORDER, headers=SEQ_ORDER))

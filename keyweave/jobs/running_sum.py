@@ -10,7 +10,7 @@ from keyweave.functions.wire import encode_int32
 from keyweave.operators.ordering import ARRIVAL_ORDER
 from keyweave.operators.records import RECORD_ID
 from keyweave.session import run_together
-from keyweave.sources.topics import Topic, as_messages
+from keyweave.sources.topics import Messages, Topic
 from keyweave.streaming.consumer import Consumer, consume
 from keyweave.streaming.sums import SumState
 
@@ -26,7 +26,7 @@ def start_sum_job(consumer: Consumer, topics: Sequence[str], output: Topic) -> S
 
     def publish(rows: DataFrame) -> None:
         total = encode_int32(F.col("total"))
-        output.append(as_messages(state.emissions(rows), total, ARRIVAL_ORDER, RECORD_ID))
+        output.append(Messages(state.emissions(rows), total, ARRIVAL_ORDER, RECORD_ID))
 
     def process(records: DataFrame, batch_id: int) -> None:
         with state.with_openings(records, batch_id) as rows:

@@ -31,8 +31,7 @@ def pack(rows: DataFrame, number: Column, keys: Sequence[str] = ()) -> DataFrame
 
 def not_packed(rows: DataFrame, number: Column, words: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose ``number`` is in none of the ``words``, which may come from many packs."""
-    nearby = probably_matching(words, rows.select(*keys, word_start(number).alias("word_start")))
-    merged = nearby.groupBy(*keys, "word_start").agg(F.bit_or("word").alias("word"))
+    merged = words.groupBy(*keys, "word_start").agg(F.bit_or("word").alias("word"))
     return _flag(rows, number, merged, keys, _FOUND).where(~F.col(_FOUND)).drop(_FOUND)
 
 

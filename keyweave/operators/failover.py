@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyweave.files import materialize
-from keyweave.operators.offsets import GROUP_PARTITION, with_backlog
+from keyweave.operators.offsets import GROUP_PARTITION, maybe_between, with_backlog
 from keyweave.operators.records import PARTITION, RECORD_COLUMNS, decode_records, in_topics
 from keyweave.operators.skew import broadcast_if_small, find_hot_keys, join_many_to_one
+from keyweave.operators.timeline import Timeline, running_count
 from keyweave.operators.upserts import latest_by_key
 
 GROUP_TOPIC = ("source_cluster", "group_id", "topic")
@@ -74,7 +75,8 @@ def replay_on_standby(standby: DataFrame, translated: DataFrame) -> DataFrame:
     starts = broadcast_if_small(failover_positions(own).select("topic", "start_offset"))
     offset = F.col("log_offset")
     return (
-        standby.join(starts, "topic")
+        standby.where(maybe_between(starts, start="start_offset"))
+        .join(starts, "topic")
         .where(offset >= F.col("start_offset"))
         .join(own, list(PARTITION), "left")
         .select(*RECORD_COLUMNS, (offset < F.col("downstream_offset")).alias("reread"))
@@ -87,20 +89,36 @@ def lost_records(
 ) -> DataFrame:
     """The records of ``primary`` that one group never sees if it fails over.
 
-    They lie beyond the group's checkpoint, and nothing with the same timestamp, key and value is
-    among what it reads from that partition of the standby.
+    They lie beyond the group's checkpoint, and have no copy among what it reads from that partition
+    of the standby. A copy is known by its timestamp, key and value. Resent records share those, so
+    they are counted: each copy stands for one record, the earliest first, and the surplus is lost.
     """
     content = F.struct(*PARTITION, "record_ts", "key_bytes", "value_bytes").alias("content")
+    offset = F.col("log_offset")
     stops = broadcast_if_small(upstream_commits(translated, cluster))
-    unread = (
-        primary.join(stops, list(PARTITION), "left")
-        .where(F.col("log_offset") >= F.coalesce("committed_offset", "log_offset"))
-        .select(content, "log_offset")
+    starts = broadcast_if_small(failover_positions(translated).select("topic", "start_offset"))
+    sent = primary.join(stops, list(PARTITION), "left").select(
+        content, offset, (offset >= F.coalesce("committed_offset", offset)).alias("unread")
+    )
+    copies = (
+        with_source_names(standby.join(starts, "topic"), cluster)
+        .select(content, offset, (offset >= F.col("start_offset")).alias("replayed"))
+        .distinct()
+        .groupBy("content")
+        .agg(F.count("*").alias("copies"), F.count_if("replayed").alias("replayed_copies"))
+    )
+    hot = find_hot_keys(sent, ["content"])
+    numbered = Timeline.splitting(hot, sent, [offset]).scan(
+        sent.distinct(), number=running_count(), unread_number=running_count(F.col("unread"))
+    )
+    is_uncopied = F.col("number") > F.zeroifnull("copies")
+    is_skipped = F.col("unread_number") > F.zeroifnull("replayed_copies")
+    return (
+        join_many_to_one(numbered.where("unread"), copies, hot, "log_offset", "left")
+        .where(is_uncopied | is_skipped)
+        .select("content.*", offset)
+        .select(*RECORD_COLUMNS)
     )
-    replayed = with_source_names(replay_on_standby(standby, translated), cluster).select(content)
-    hot = find_hot_keys(unread, ["content"])
-    lost = join_many_to_one(unread.distinct(), replayed.distinct(), hot, "log_offset", "left_anti")
-    return lost.select("content.*", "log_offset").select(*RECORD_COLUMNS)
 
 
 def reread_costs(standby: DataFrame, translated: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ instance ``left_seq`` and ``right_seq``, or ``left_value`` and ``right_value`` f
 """
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ from keyweave.operators.logs import (
 )
 from keyweave.operators.skew import (
     LANE,
+    MIN_WAYS,
     HotKeys,
     broadcast_if_small,
     find_hot_keys,
@@ -36,7 +38,7 @@ from keyweave.operators.skew import (
     weigh_keys,
 )
 from keyweave.operators.timeline import following, last_known, running_count, total_count
-from keyweave.session import shuffle_partitions, slice_rows
+from keyweave.session import cached, shuffle_partitions, slice_rows
 
 # A page of parent records is this many times smaller than a slice: 1,000 records by default.
 _PAGES_PER_SLICE = 20
@@ -55,8 +57,12 @@ class ForeignKeyJoin:
     def __init__(self, log: DataFrame, order: Sequence[str] = SEQ_ORDER):
         self._log = log
         self._details = _details(log)
-        self._hot = busy_parents(log)
-        self._timelines = LogTimelines(log, parents_first(order), self._hot)
+        with cached(_census(log, order), eager=False) as census:
+            self._hot = _busy_parents(census)
+            sample = census.where(F.col("drawn_row").isNotNull()).select(
+                "fk", F.inline(F.array_repeat("drawn_row", F.col("rows").cast("int")))
+            )
+            self._timelines = LogTimelines(log, parents_first(order), self._hot, sample)
         self._page_size = max(2, slice_rows(log.sparkSession) // _PAGES_PER_SLICE)
 
     def changelog(self) -> DataFrame:
@@ -67,15 +73,9 @@ class ForeignKeyJoin:
 
     def enriched(self) -> DataFrame:
         """Each child record with the latest earlier record of its parent, if there is one."""
-        parent = {
-            _sided("right", name): last_known(F.when(is_right(), F.col(name)))
-            for name in self._details
-        }
-        return (
-            self._timelines.per_parent.scan(self._timelines.rows, **parent)
-            .where(is_left() & F.col("right_value").isNotNull())
-            .select("record_key", "fk", *_as_side("left", self._details), *parent)
-        )
+        parent = (_sided("right", name) for name in self._details)
+        matched = self._children.where(F.col("right_value").isNotNull())
+        return matched.select("record_key", "fk", *_as_side("left", self._details), *parent)
 
     def fanned_out(self) -> DataFrame:
         """Each parent record with the latest earlier record of every child under it.
@@ -103,16 +103,21 @@ class ForeignKeyJoin:
             .drop("parent_no")
         )
 
+    @cached_property
+    def _children(self) -> DataFrame:
+        """Child records with their parent's latest record, and how many it has so far and in all."""
+        latest = {
+            _sided("right", name): last_known(F.when(is_right(), F.col(name)))
+            for name in self._details
+        }
+        counts = {"span_start": running_count(is_right()), "all_parents": total_count(is_right())}
+        timeline, rows = self._timelines.per_parent, self._timelines.rows
+        return timeline.scan(rows, reused=True, **latest, **counts).where(is_left())
+
     def _child_spans(self) -> DataFrame:
         """Child records, once for each page of the parent records that find them current."""
-        counted = self._timelines.per_parent.scan(
-            self._timelines.rows,
-            span_start=running_count(is_right()),
-            all_parents=total_count(is_right()),
-        )
-        children = counted.where(is_left())
         spans = (
-            self._timelines.per_child.scan(children, replaced=following(F.col("span_start")))
+            self._timelines.per_child.scan(self._children, replaced=following(F.col("span_start")))
             .withColumn("span_end", F.coalesce("replaced", "all_parents"))
             .where(F.col("span_start") < F.col("span_end"))
         )
@@ -144,7 +149,13 @@ class ForeignKeyJoin:
             .agg(F.min(self._timelines.per_parent.slice_no).alias("lane_opens"))
         )
         needed = (F.col("fk") == F.col("lane_fk")) & (F.col("lane_opens") <= F.col("page_closes"))
-        return pages.join(broadcast_if_small(lanes), needed, "left").fillna({LANE: 0})
+        small_lanes = broadcast_if_small(lanes)
+        if small_lanes is not lanes:
+            return pages.join(small_lanes, needed, "left").fillna({LANE: 0})
+        # A shuffle by parent alone would leave all copying for a hot one to a single task.
+        salted = lanes.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(MIN_WAYS - 1))))
+        needed &= F.col("salt") == F.col("page_no") % MIN_WAYS
+        return pages.join(salted, needed, "left").fillna({LANE: 0})
 
     def _emissions(self, pairs: DataFrame, side: str, prefix: str) -> DataFrame:
         trigger = (
@@ -163,23 +174,35 @@ def hot_parents(log: DataFrame) -> HotKeys:
 
 
 def busy_parents(log: DataFrame) -> HotKeys:
-    """The foreign keys with too many rows, or too large a fan-out, for one task.
+    """The foreign keys with too many rows, or too large a fan-out, for one task."""
+    return _busy_parents(_census(log, order=()))
+
+
+def _census(log: DataFrame, order: Sequence[str]) -> DataFrame:
+    """All that planning needs to know of a log, from one scan.
 
     A few thousand children and as many parent records are little input, yet emit millions of rows.
-    So besides a sample of rows, this counts a sample of whole child keys and all parent records.
+    So besides a sample of rows, this has a sample of whole child keys and counts of parent records.
     """
     fraction = sample_fraction(log.sparkSession)
-    drawn_child = F.when(is_left() & is_drawn("record_key", fraction), F.xxhash64("record_key"))
-    sample = (
-        log.withColumns({"drawn_row": F.rand(seed=0) < fraction, "child": drawn_child})
-        .where(F.col("drawn_row") | F.col("child").isNotNull() | is_right())
-        .groupBy("fk", "child")
-        .agg(F.count_if("drawn_row").alias("drawn_rows"), F.count_if(is_right()).alias("parents"))
+    drawn = {
+        "drawn_row": F.when(F.rand(seed=0) < fraction, F.struct("side", "record_key", *order)),
+        "child": F.when(is_left() & is_drawn("record_key", fraction), F.xxhash64("record_key")),
+    }
+    return (
+        log.withColumns(drawn)
+        .where(F.col("drawn_row").isNotNull() | F.col("child").isNotNull() | is_right())
+        .groupBy("fk", *drawn)
+        .agg(F.count("drawn_row").alias("rows"), F.count_if(is_right()).alias("parents"))
     )
-    row_count = F.sum("drawn_rows") / fraction
-    fan_out = F.count("child") / fraction * F.sum("parents")
+
+
+def _busy_parents(census: DataFrame) -> HotKeys:
+    fraction = sample_fraction(census.sparkSession)
+    row_count = F.sum("rows") / fraction
+    fan_out = F.count_distinct("child") / fraction * F.sum("parents")
     work = F.greatest(row_count, fan_out / _EMISSIONS_PER_ROW)
-    return weigh_keys(sample, ["fk"], row_count, work)
+    return weigh_keys(census, ["fk"], row_count, work)
 
 
 def join_entries(entries: DataFrame, hot: HotKeys) -> DataFrame:

@@ -6,16 +6,15 @@ whole key is the foreign key. A log has the columns ``side``, ``record_key``, ``
 """
 
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyweave.functions.keys import has_foreign_key, second_field
 from keyweave.operators.ordering import with_clock
-from keyweave.operators.records import decode_records, in_topics
+from keyweave.operators.records import Topics, decode_records, in_topics, topic_list
 from keyweave.operators.rules import enforce
-from keyweave.operators.skew import HotKeys
+from keyweave.operators.skew import HotKeys, hot_in_sample, sample_fraction
 from keyweave.operators.timeline import Order, Timeline
 from keyweave.operators.upserts import latest_by_key
 
@@ -63,9 +62,9 @@ def connect(left: DataFrame, right: DataFrame, strict: bool = False) -> DataFram
     return left_log(left, strict).unionByName(right_log(right, strict))
 
 
-def connect_decoded(records: DataFrame, left_topic: str) -> DataFrame:
-    """Good, decoded records as a log: children from ``left_topic``, parents from any other."""
-    from_left, key = in_topics(left_topic), F.col("record_key")
+def connect_decoded(records: DataFrame, left: Topics) -> DataFrame:
+    """Good, decoded records as a log: children from the ``left`` topics, parents from any other."""
+    from_left, key = in_topics(*topic_list(left)), F.col("record_key")
     return records.withColumns(
         {
             "side": F.when(from_left, LEFT).otherwise(RIGHT),
@@ -74,9 +73,17 @@ def connect_decoded(records: DataFrame, left_topic: str) -> DataFrame:
     )
 
 
-def connect_records(records: DataFrame, left_topic: str) -> DataFrame:
-    """The stored rows of a child and a parent topic as a log that can be put in arrival order."""
-    return connect_decoded(decode_records(with_clock(records), [left_topic]), left_topic)
+def connect_records(records: DataFrame, left: Topics) -> DataFrame:
+    """The stored rows of child and parent topics as a log that can be put in arrival order."""
+    return connect_decoded(decode_records(with_clock(records), topic_list(left)), left)
+
+
+def both_sides(left: Topics, right: Topics) -> list[str]:
+    """The topics of children and of parents as one list. No topic may be on both sides."""
+    children, parents = topic_list(left), topic_list(right)
+    if not children or not parents or set(children) & set(parents):
+        raise ValueError("children and parents must come from different topics, at least one each")
+    return children + parents
 
 
 def current_entries(
@@ -93,27 +100,17 @@ def parents_first(order: Sequence[str] = SEQ_ORDER) -> Order:
 
 
 class LogTimelines:
-    """The two ways to walk through a log in order, given its hot foreign keys."""
-
-    def __init__(self, log: DataFrame, order: Order, hot: HotKeys):
-        self._log = log
-        self._order = order
-        self._hot = hot
-
-    @cached_property
-    def rows(self) -> DataFrame:
-        """The log, placed so that, without hot keys, all scans of it share one shuffle."""
-        return self._log if self._hot else self._log.repartition("fk")
-
-    @cached_property
-    def per_parent(self) -> Timeline:
-        """The timeline per foreign key."""
-        return Timeline.splitting(self._hot, self._log, self._order)
-
-    @cached_property
-    def per_child(self) -> Timeline:
-        """The timeline per child key. A child can only be hot if its parent is."""
-        keys = ("fk", "record_key")
-        if not self._hot:
-            return Timeline(keys, self._order)
-        return Timeline.per_key(self._log.where(is_left()), keys, self._order)
+    """The two ways to walk through a log in order, given its hot foreign keys.
+
+    Both are planned on a ``sample`` of ``sample_fraction`` of its rows, which the caller may have.
+    """
+
+    def __init__(self, log: DataFrame, order: Order, hot: HotKeys, sample: DataFrame | None = None):
+        share, child_key = sample_fraction(log.sparkSession), ("fk", "record_key")
+        sample = log.sample(share, seed=0) if sample is None else sample
+        # Without hot keys, all scans of the log can share one shuffle.
+        self.rows = log if hot else log.repartition("fk")
+        self.per_parent = Timeline.splitting(hot, sample, order, share)
+        # A child can only be hot if its parent is.
+        children = hot_in_sample(sample.where(is_left()), child_key) if hot else HotKeys(child_key)
+        self.per_child = Timeline.splitting(children, sample, order, share)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyweave.functions.keys import foreign_key
-from keyweave.operators.logs import SEQ_ORDER, is_left, is_right
+from keyweave.operators.logs import LEFT, RIGHT, SEQ_ORDER, is_left, is_right
 from keyweave.operators.skew import find_hot_keys, join_many_to_one
 from keyweave.operators.timeline import Timeline, last_known
 
@@ -23,6 +23,20 @@ def look_up(view: DataFrame, requests: DataFrame) -> DataFrame:
     return join_many_to_one(requests, view, popular, spread_by="seq", how="left")
 
 
+def entries_asked_for(requests: DataFrame) -> DataFrame:
+    """For each request, its ``seq`` with the ``side``, ``fk`` and key of the entries it names.
+
+    A key that has a foreign key names a child and its parent. Any other key names a parent.
+    """
+    key = F.col("record_key")
+    fk = foreign_key(key)
+    sides = F.when(fk.isNull(), F.lit([RIGHT])).otherwise(F.lit([LEFT, RIGHT]))
+    named = requests.where(key.isNotNull()).select(
+        "seq", key, F.coalesce(fk, key).alias("fk"), F.explode(sides).alias("side")
+    )
+    return named.withColumn("record_key", F.when(is_left(), key).otherwise(F.col("fk")))
+
+
 def with_requests(log: DataFrame, requests: DataFrame) -> DataFrame:
     """Merge requests into a log as rows of a third side. Works on batches and on streams."""
     as_rows = requests.withColumns(

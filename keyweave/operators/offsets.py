@@ -1,6 +1,10 @@
 """Consumer groups' positions in partitions. A committed offset is the next one to read."""
 
+import math
 from datetime import datetime
+from functools import reduce
+from itertools import batched, groupby, islice
+from operator import and_, itemgetter, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +21,10 @@ GROUP_PARTITION = ("group_id", *PARTITION)
 EARLIEST = "earliest"
 LATEST = "latest"
 
+# Filters of literal offsets only let a scan skip ahead of an exact join, so they may be coarse.
+_MAX_LITERAL_BOUNDS = 64
+_MAX_LITERAL_PARTITIONS = 4096
+
 
 def commits_in_force(commits: DataFrame) -> DataFrame:
     """Each group's last commit per partition in a log. A null commit cancels earlier ones."""
@@ -60,11 +68,53 @@ def subscription_starts(groups: DataFrame, committed: DataFrame, records: DataFr
     )
 
 
+def maybe_from(starts: DataFrame, offset: str) -> Column:
+    """A filter of literals that passes every record not below its partition's ``offset``.
+
+    Spark pushes it into a scan, which it cannot do with a join. Partitions without an offset pass
+    whole, and if there are many, neighbours share the lowest of their offsets.
+    """
+    known = starts.select("topic", offset, "partition_id").dropna().take(_MAX_LITERAL_PARTITIONS)
+    per_bound = math.ceil(len(known) / _MAX_LITERAL_BOUNDS)
+    topics = (partitions for _, partitions in groupby(sorted(known), itemgetter(0)))
+    groups = (group for partitions in topics for group in batched(partitions, per_bound))
+    bounds = (
+        (F.col("topic") != group[0].topic)
+        | ~F.col("partition_id").isin([row.partition_id for row in group])
+        | (F.col("log_offset") >= group[0][offset])
+        for group in islice(groups, 2 * _MAX_LITERAL_BOUNDS)
+    )
+    return reduce(and_, bounds, F.lit(True))
+
+
+def maybe_between(positions: DataFrame, start: str | None = None, end: str | None = None) -> Column:
+    """A filter of literals for each listed topic, from its lowest ``start`` to its last ``end``."""
+    first = F.min(start) if start else F.lit(-(2**63))
+    last = F.max(end) - 1 if end else F.lit(2**63 - 1)
+    spans = positions.groupBy("topic").agg(first, last).take(_MAX_LITERAL_BOUNDS + 1)
+    if len(spans) > _MAX_LITERAL_BOUNDS:
+        return F.col("log_offset").between(*positions.agg(first, last).first())
+    bounds = ((F.col("topic") == t) & F.col("log_offset").between(*span) for t, *span in spans)
+    return reduce(or_, bounds, F.lit(False))
+
+
+def records_from(records: DataFrame, starts: DataFrame, offset: str) -> DataFrame:
+    """The records from their partition's ``offset`` on, and all of a partition that has none."""
+    limits = broadcast_if_small(starts.select(*PARTITION, offset))
+    return (
+        records.where(maybe_from(limits, offset))
+        .join(limits, list(PARTITION), "left")
+        .where(F.col("log_offset") >= F.coalesce(offset, "log_offset"))
+        .select(records.columns)
+    )
+
+
 def records_before(records: DataFrame, committed: DataFrame) -> DataFrame:
     """The records that a group with these offsets has read; none where it has no offset."""
     limits = broadcast_if_small(committed.select(*PARTITION, "committed_offset"))
     return (
-        records.join(limits, list(PARTITION))
+        records.where(maybe_between(limits, end="committed_offset"))
+        .join(limits, list(PARTITION))
         .where(F.col("log_offset") < F.col("committed_offset"))
         .select(records.columns)
     )

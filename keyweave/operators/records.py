@@ -20,6 +20,13 @@ RECORD_ID = (*PARTITION, "log_offset")
 PAYLOAD = ("key_bytes", "value_bytes")
 RECORD_COLUMNS = (*RECORD_ID, "record_ts", *PAYLOAD)
 
+Topics = str | Sequence[str]
+
+
+def topic_list(topics: Topics) -> list[str]:
+    """One name or several, as a list without repeats."""
+    return [topics] if isinstance(topics, str) else list(dict.fromkeys(topics))
+
 
 def in_topics(*topics: str) -> Column:
     """True on the rows of the topics with exactly these names."""

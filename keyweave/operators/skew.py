@@ -64,8 +64,12 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     This runs a small job at once, so ``rows`` should be cheap to compute again.
     """
     fraction = sample_fraction(rows.sparkSession)
-    sample = rows.select(*keys).sample(fraction, seed=0)
-    row_count = F.count("*") / fraction
+    return hot_in_sample(rows.select(*keys).sample(fraction, seed=0), keys)
+
+
+def hot_in_sample(sample: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """Like ``find_hot_keys``, given a sample of ``sample_fraction`` of the rows."""
+    row_count = F.count("*") / sample_fraction(sample.sparkSession)
     return weigh_keys(sample, keys, row_count, work=row_count)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from keyweave.functions.times import floor_div
-from keyweave.operators.skew import HotKeys, find_hot_keys, ways_to_split
+from keyweave.operators.skew import HotKeys, broadcast_if_small, find_hot_keys, ways_to_split
 from keyweave.session import slice_rows
 
 Order = Sequence[Column | str]
@@ -137,11 +137,11 @@ class Timeline:
         return cls.splitting(find_hot_keys(rows, keys), rows, order)
 
     @classmethod
-    def splitting(cls, hot: HotKeys, rows: DataFrame, order: Order) -> Timeline:
-        """Slice the given hot keys at quantiles of their rows' order."""
+    def splitting(cls, hot: HotKeys, rows: DataFrame, order: Order, share: float = 1) -> Timeline:
+        """Slice the given hot keys at quantiles of their order. ``rows`` may be a random share."""
         if not hot:
             return cls(hot.keys, order)
-        slice_no = _quantile_no(rows.where(hot.is_hot), order, hot.estimated_rows, hot.ways)
+        slice_no = _quantile_no(rows.where(hot.is_hot), order, hot.estimated_rows * share, hot.ways)
         return cls(hot.keys, order, hot.is_hot, slice_no)
 
     @classmethod
@@ -158,8 +158,11 @@ class Timeline:
         """Slice every key into equal ranges of a counter such as a log offset. Needs no sample."""
         return cls(keys, [counter], F.lit(True), floor_div(counter, slice_rows(spark)))
 
-    def scan(self, rows: DataFrame, **columns: Running) -> DataFrame:
-        """Add the named running values to ``rows``."""
+    def scan(self, rows: DataFrame, reused: bool = False, **columns: Running) -> DataFrame:
+        """Add the named running values to ``rows``.
+
+        If the result is ``reused``, the slices are summarized now and not again for each use.
+        """
         if self.is_sliced is None:
             whole_key = Window.partitionBy(*self.keys).orderBy(*self.order)
             return rows.withColumns({name: run.within(whole_key) for name, run in columns.items()})
@@ -169,12 +172,13 @@ class Timeline:
             run.combine(F.col(name), F.col(_carried(name))).alias(name)
             for name, run in columns.items()
         )
+        carry = self._carry(rows, columns)
         # Shuffling before any function is applied lets scans of the same rows share the shuffle.
         return (
             self._with_slice(rows)
             .repartition(*self.keys, _SLICE)
             .withColumns({name: run.within(one_slice) for name, run in columns.items()})
-            .join(self._carry(rows, columns), [*self.keys, _SLICE], "left")
+            .join(broadcast_if_small(carry) if reused else carry, [*self.keys, _SLICE], "left")
             .select(*rows.columns, *stitched)
         )
 
@@ -206,7 +210,7 @@ def _position_in(order: Order) -> Column:
     return F.struct(*(column.alias(f"by{index}") for index, column in enumerate(columns)))
 
 
-def _quantile_no(rows: DataFrame, order: Order, row_count: int, ways: int) -> Column:
+def _quantile_no(rows: DataFrame, order: Order, row_count: float, ways: int) -> Column:
     """Which of ``ways`` about equally large ranges of ``order`` a row falls into.
 
     The cuts come from a sample of about ``_SAMPLES_PER_CUT`` rows per range, whatever the size of

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from keyweave.files import scratch_folder
 from keyweave.functions.wire import decode_int32
 from keyweave.jobs.failover import Takeover, plan_failover
+from keyweave.jobs.mirror import Mirror
 from keyweave.operators.failover import (
     lost_records,
     of_group,
@@ -43,6 +44,15 @@ from keyweave.streaming.progress import saved_positions, start_failover_position
 from keyweave.streaming.runner import CATCH_UP
 
 
+def mirror_topics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the jobs' topics to an empty standby, and say where each commit would resume there."""
+    fleet = Fleet(spark, data_dir)
+    standby, checkpoint_log = scratch_folder(spark, "standby"), scratch_folder(spark, "checkpoints")
+    mirror = Mirror(spark, PRIMARY_CLUSTER, standby, checkpoint_log)
+    mirror.run(fleet.primary.read(), fleet.table("group_commits"), JOB_TOPICS)
+    return mirror.resume_points()
+
+
 def failover_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the join group's offsets on the standby, and where to restart each topic there."""
     checkpoints = Fleet(spark, data_dir).table("mirror_checkpoints")

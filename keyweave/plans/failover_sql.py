@@ -19,6 +19,21 @@ from keyweave.plans.fleet_sql import (
 _JOIN_OFFSETS = translated_for("join-service")
 _IN_COPIED_JOIN_TOPICS = "topic IN ('north.fleet.units', 'north.fleet.depots')"
 
+MIRROR_TOPICS_JOB = f"""
+    WITH copies AS (
+        SELECT *, row_number() OVER (PARTITION BY topic, partition_id ORDER BY log_offset) AS number
+        FROM {PRIMARY}),
+    translated AS (
+        SELECT c.*, coalesce(number, 0) AS downstream_offset
+        FROM (FROM group_commits WHERE {IN_JOB_TOPICS} AND committed_offset IS NOT NULL) c
+        ASOF LEFT JOIN copies r ON r.topic = c.topic AND r.partition_id = c.partition_id
+         AND c.committed_offset > r.log_offset)
+    SELECT seq, group_id, 'north.' || t.topic AS topic, t.partition_id,
+           committed_offset AS upstream_offset, downstream_offset, record_ts AS next_record_ts,
+           key_bytes AS next_key_bytes, value_bytes AS next_value_bytes
+    FROM translated t LEFT JOIN copies r
+      ON r.topic = t.topic AND r.partition_id = t.partition_id AND number = downstream_offset + 1"""
+
 FAILOVER_JOB = f"""
     SELECT topic, partition_id, downstream_offset AS translated_offset,
            min(downstream_offset) OVER (PARTITION BY topic) AS start_offset
@@ -47,15 +62,26 @@ FAILOVER_REPLAY = f"""
     WHERE log_offset >= (
         SELECT min(downstream_offset) FROM {_JOIN_OFFSETS} t WHERE t.topic = m.topic)"""
 
+_SAME_CONTENT = """
+    s.topic = 'north.' || p.topic AND s.partition_id = p.partition_id AND s.record_ts = p.record_ts
+    AND s.key_bytes IS NOT DISTINCT FROM p.key_bytes
+    AND s.value_bytes IS NOT DISTINCT FROM p.value_bytes"""
+
 FAILOVER_LOST_RECORDS = f"""
-    SELECT p.* FROM (FROM {PRIMARY} WHERE {IN_JOIN_TOPICS}) p
-    ANTI JOIN {_JOIN_OFFSETS} t
-      ON t.topic = 'north.' || p.topic AND t.partition_id = p.partition_id
-     AND p.log_offset < t.upstream_offset
-    ANTI JOIN ({FAILOVER_REPLAY}) s
-      ON s.topic = 'north.' || p.topic AND s.partition_id = p.partition_id
-     AND s.record_ts = p.record_ts AND s.key_bytes IS NOT DISTINCT FROM p.key_bytes
-     AND s.value_bytes IS NOT DISTINCT FROM p.value_bytes"""
+    WITH sent AS (
+        SELECT p.*, coalesce(p.log_offset >= t.upstream_offset, true) AS unread
+        FROM (FROM {PRIMARY} WHERE {IN_JOIN_TOPICS}) p
+        LEFT JOIN {_JOIN_OFFSETS} t
+          ON t.topic = 'north.' || p.topic AND t.partition_id = p.partition_id),
+    numbered AS (
+        SELECT *, count(*) OVER alike AS n, count(*) FILTER (unread) OVER alike AS n_unread
+        FROM sent
+        WINDOW alike AS (
+            PARTITION BY topic, partition_id, record_ts, key_bytes, value_bytes ORDER BY log_offset))
+    SELECT * EXCLUDE (unread, n, n_unread) FROM numbered p
+    WHERE unread AND (
+        n > (SELECT count(*) FROM {STANDBY} s WHERE {_SAME_CONTENT})
+        OR n_unread > (SELECT count(*) FROM ({FAILOVER_REPLAY}) s WHERE {_SAME_CONTENT}))"""
 
 FAILOVER_REREAD_COST = f"""
     SELECT source_cluster, group_id, topic, partition_count, start_offset,

@@ -18,6 +18,7 @@ from keyweave.sources.topic_folder import TopicFolder
 from keyweave.streaming.runner import JobFolder
 
 UNITS = "fleet.units"
+RETRIED_UNITS = "fleet.units.retry"
 DEPOTS = "fleet.depots"
 METERS = "fleet.meters"
 JOB_TOPICS = (UNITS, DEPOTS, METERS)

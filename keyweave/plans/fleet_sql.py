@@ -85,8 +85,8 @@ def topic_log(records: str, order: str = "effective_ts") -> str:
     """Like ``LOG``, for distinct raw records of units and depots on either cluster."""
     return f"""(
         SELECT *, row_number() OVER (ORDER BY {order}, topic, partition_id, log_offset) AS step
-        FROM (SELECT *, if(topic LIKE '%fleet.units', 'L', 'R') AS side,
-                     if(topic LIKE '%fleet.units', {FOREIGN_KEY}, record_key) AS fk
+        FROM (SELECT *, if(topic LIKE '%fleet.units%', 'L', 'R') AS side,
+                     if(topic LIKE '%fleet.units%', {FOREIGN_KEY}, record_key) AS fk
               FROM {decoded(clocked(records))})
         WHERE fk IS NOT NULL)"""
 

@@ -13,15 +13,21 @@ from keyweave.jobs.join import start_join_job
 from keyweave.jobs.lookup import answer_requests
 from keyweave.jobs.publish import SEQ_HEADER, publish_updates
 from keyweave.jobs.running_sum import start_sum_job
+from keyweave.operators.failover import mirrored_name
 from keyweave.operators.join import latest_results
 from keyweave.operators.offsets import EARLIEST, LATEST, commits_in_force
+from keyweave.operators.records import Topics
 from keyweave.operators.views import view_of_published
 from keyweave.plans.fleet import (
     DEPOTS,
     JOIN_GROUP,
     METERS,
     MIDPOINT,
+    PRIMARY_CLUSTER,
     RESULTS_TOPIC,
+    RETRIED_UNITS,
+    STANDBY_DEPOTS,
+    STANDBY_UNITS,
     SUM_GROUP,
     TOTALS_TOPIC,
     UNITS,
@@ -33,7 +39,7 @@ from keyweave.plans.fleet import (
 from keyweave.session import run_together
 from keyweave.sources.keyed_table import SEED_VERSION
 from keyweave.sources.topic_folder import TopicFolder
-from keyweave.sources.topics import StartPolicy, Topic
+from keyweave.sources.topics import RoutedTopics, StartPolicy, Topic, TopicStore
 from keyweave.streaming.consumer import Consumer
 from keyweave.streaming.join_state import stored_view
 from keyweave.streaming.runner import CATCH_UP
@@ -47,13 +53,20 @@ REPLAY_TOPICS = {
 
 def fk_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the join job over its whole topics, and return each published result with its trigger."""
-    published = published_once(_run_join_job(Fleet(spark, data_dir)), RESULTS_TOPIC)
-    return published.withColumn("result", decode_text(F.col("value_bytes"))).drop("value_bytes")
+    return _results_in(_run_join_job(Fleet(spark, data_dir).primary))
+
+
+def fk_join_topic_lists_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like ``fk_join_job``, with own, retried and mirrored records feeding one state."""
+    fleet = Fleet(spark, data_dir)
+    source = RoutedTopics(fleet.primary, {mirrored_name(PRIMARY_CLUSTER, ""): fleet.standby})
+    left, right = [UNITS, RETRIED_UNITS, STANDBY_UNITS], [DEPOTS, STANDBY_DEPOTS]
+    return _results_in(_run_join_job(source, left, right))
 
 
 def view_from_join_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the join job, and rebuild its view as a consumer would: from the output topic alone."""
-    return view_of_published(_run_join_job(Fleet(spark, data_dir)).read(RESULTS_TOPIC))
+    return view_of_published(_run_join_job(Fleet(spark, data_dir).primary).read(RESULTS_TOPIC))
 
 
 def fk_join_view_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,13 +124,18 @@ def publish_inputs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _run_join_job(fleet: Fleet) -> TopicFolder:
-    sink, folder = new_topic_folder(fleet.spark), new_job_folder(fleet.spark, "join")
-    consumer = Consumer(fleet.primary, JOIN_GROUP, folder, schedule=CATCH_UP)
-    start_join_job(consumer, UNITS, DEPOTS, Topic(sink, RESULTS_TOPIC)).awaitTermination()
+def _run_join_job(source: TopicStore, left: Topics = UNITS, right: Topics = DEPOTS) -> TopicFolder:
+    sink, folder = new_topic_folder(source.spark), new_job_folder(source.spark, "join")
+    consumer = Consumer(source, JOIN_GROUP, folder, schedule=CATCH_UP)
+    start_join_job(consumer, left, right, Topic(sink, RESULTS_TOPIC)).awaitTermination()
     return sink
 
 
+def _results_in(sink: TopicFolder) -> DataFrame:
+    published = published_once(sink, RESULTS_TOPIC)
+    return published.withColumn("result", decode_text(F.col("value_bytes"))).drop("value_bytes")
+
+
 def _run_sum_job(fleet: Fleet, start: StartPolicy) -> DataFrame:
     sink, folder = new_topic_folder(fleet.spark), new_job_folder(fleet.spark, "sum")
     consumer = Consumer(fleet.primary, SUM_GROUP, folder, start, CATCH_UP)

@@ -8,6 +8,7 @@ from keyweave.plans.fleet_sql import (
     PRIMARY_LOG,
     RECORD_DATE,
     RESULT,
+    STANDBY,
     changelog,
     clocked,
     committed,
@@ -36,6 +37,14 @@ FK_JOIN_JOB = f"""
     SELECT cause.topic, cause.partition_id, cause.log_offset, record_key, {RESULT} AS result
     FROM {changelog(PRIMARY_LOG)}"""
 
+_LISTED_TOPICS = f"""(
+    FROM {PRIMARY} WHERE topic IN ('fleet.units', 'fleet.units.retry', 'fleet.depots')
+    UNION ALL FROM {STANDBY} WHERE topic IN ('north.fleet.units', 'north.fleet.depots'))"""
+
+FK_JOIN_TOPIC_LISTS_JOB = f"""
+    SELECT cause.topic, cause.partition_id, cause.log_offset, record_key, {RESULT} AS result
+    FROM {changelog(topic_log(_LISTED_TOPICS))}"""
+
 FK_JOIN_VIEW_JOB = f"""
     SELECT record_key, fk, left_value, right_value, {RESULT} AS result FROM {view(PRIMARY_LOG)}"""
 

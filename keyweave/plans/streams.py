@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keyweave.files import scratch_folder
+from keyweave.jobs.lookup import look_up_entries
 from keyweave.operators.logs import connect, good_updates, left_log
 from keyweave.plans.fleet import LAST_WEEK, MIDPOINT, Fleet, new_job_folder, periodic_loads
 from keyweave.streaming import joins
@@ -83,6 +84,13 @@ def stream_join_state_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return JoinState(spark, folder).export(scratch_folder(spark, "state-export"))
 
 
+def state_entry_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the streaming join, then find each requested child and its parent in the saved state."""
+    fleet, folder = Fleet(spark, data_dir), new_job_folder(spark, "join")
+    joins.start_join(fleet.streaming_log(), folder, CATCH_UP).awaitTermination()
+    return look_up_entries(fleet.table("lookup_requests"), folder)
+
+
 def stream_lookup_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers to a stream of lookups while both inputs keep changing the join's state."""
     fleet, folder = Fleet(spark, data_dir), new_job_folder(spark, "lookup-service")

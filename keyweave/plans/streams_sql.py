@@ -74,3 +74,9 @@ _SUMMED_LOG = f"""(
 STREAM_SUM_THEN_JOIN = f"""
     SELECT cause.seq, cause.side, record_key, left_value AS left_total, right_value
     FROM {changelog(_SUMMED_LOG)}"""
+
+STATE_ENTRY_LOOKUP_JOB = f"""
+    SELECT asked.seq, side, record_key AS state_key, record_value
+    FROM (SELECT seq, 'L' AS side, record_key FROM lookup_requests
+          UNION ALL SELECT seq, 'R', coalesce({FOREIGN_KEY}, record_key) FROM lookup_requests) asked
+    JOIN {current(LOG)} USING (side, record_key)"""

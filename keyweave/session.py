@@ -55,13 +55,17 @@ def setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute ``rows`` once for a ``with`` block. What an executor loses is computed again."""
+def cached(rows: DataFrame, eager: bool = True) -> Iterator[DataFrame]:
+    """Compute ``rows`` once for a ``with`` block. What an executor loses is computed again.
+
+    Unless ``eager``, the first use computes them, which suits uses that come one after the other.
+    """
     # Without this setting, even a tiny result is cached in one piece per shuffle partition.
     with _settings_lock, setting(rows.sparkSession, _COALESCE_CACHED, "true"):
         rows.persist()
     try:
-        rows.count()
+        if eager:
+            rows.count()
         yield rows
     finally:
         rows.unpersist()

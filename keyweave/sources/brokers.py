@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from keyweave.functions.wire import encode_text
 from keyweave.operators.offsets import EARLIEST, LATEST
-from keyweave.sources.topics import StartPolicy, routing_hash
+from keyweave.sources.topics import Messages, StartPolicy
 
 # How the connector's offset lists spell the two ends of a partition.
 _RESET_OFFSETS = {EARLIEST: -2, LATEST: -1}
@@ -53,19 +53,16 @@ class Brokers:
             F.col("value").alias("value_bytes"),
         )
 
-    def append(self, topic: str, messages: DataFrame) -> None:
+    def append(self, topic: str, messages: Messages) -> None:
         """Send the messages. Brokers keep order per sender only, so each key has one sender."""
         headers = (
-            F.struct(
-                F.lit(name).alias("key"),
-                encode_text(F.col("headers")[name].cast("string")).alias("value"),
-            )
-            for name in messages.schema["headers"].dataType.names
+            F.struct(F.lit(name).alias("key"), encode_text(F.col(name).cast("string")).alias("value"))
+            for name in messages.headers
         )
-        in_order = messages.repartition(routing_hash()).sortWithinPartitions("position")
-        rows = in_order.select(
-            F.col("key_bytes").alias("key"),
-            F.col("value_bytes").alias("value"),
+        by_sender = messages.rows.repartition(messages.routing_hash)
+        rows = by_sender.sortWithinPartitions(*messages.order).select(
+            messages.key_bytes.alias("key"),
+            messages.value_bytes.alias("value"),
             F.array(*headers).alias("headers"),
         )
         self.save(rows, self._connection() | {"topic": topic})

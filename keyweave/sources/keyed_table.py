@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyweave.files import NewFolder, list_names, no_rows, write_once
-from keyweave.operators.bitmaps import probably_matching
 from keyweave.operators.upserts import latest_by_key
+from keyweave.sources import buckets
 from keyweave.sources.tables import column_names
 
 # The version of rows that are put in place before a stream's first micro-batch, which is number 0.
@@ -44,6 +44,10 @@ class KeyedTable:
 
     Streams use the batch id as the version. A repeated micro-batch then reads the table as it was
     before that batch and writes nothing new, so each batch takes effect exactly once.
+
+    A table that grows with the data is laid out by the key column ``bucket_by``, so that reads can
+    go straight to the keys they want. ``rank`` is the schema of further columns by which a key's
+    highest row wins, whichever came last. Rows without them rank equally, so the newest wins.
     """
 
     def __init__(
@@ -53,27 +57,29 @@ class KeyedTable:
         schema: str,
         keys: Sequence[str],
         partition_by: Sequence[str] = (),
+        bucket_by: str | None = None,
+        rank: str | None = None,
     ):
         self._spark = spark
         self._path = path
-        self._schema = schema
+        self._columns = column_names(schema)
+        self._rank = column_names(rank) if rank else []
+        self._schema = ", ".join(filter(None, [schema, rank, f"{_VERSION} bigint"]))
         self._keys = keys
         self._partition_by = partition_by
+        self._bucket_by = bucket_by
         self._written: dict[_Span, NewFolder] = {}
 
-    def read(self, before: int | None = None, wanted: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those that were current ``before`` a version.
+    def read(
+        self, before: int | None = None, wanted: DataFrame | None = None, ranked: bool = False
+    ) -> DataFrame:
+        """The current rows, or those that were current ``before`` a version; with ranks if asked.
 
-        ``wanted`` has some of the key columns and thins out the scan: the result has every row that
-        matches it, and perhaps a few that do not.
+        ``wanted`` has some of the key columns, among them those that the table is partitioned and
+        bucketed by. The result then has every row that matches it, and perhaps a few that do not.
         """
-        spans = self._live_spans(before)
-        rows = self._scan(spans)
-        if spans and wanted is not None:
-            rows = probably_matching(rows, wanted)
-        if len(spans) > 1:
-            rows = latest_by_key(rows, self._keys, [_VERSION])
-        return rows.select(column_names(self._schema))
+        rows = self._current(self._live_spans(before), wanted)
+        return rows.select(*self._columns, *(self._rank if ranked else []))
 
     def last_version(self) -> int | None:
         """The newest version, or None if nothing has been stored."""
@@ -109,25 +115,29 @@ class KeyedTable:
         while _worth_merging(spans):
             older, newest = spans[:-_FOLDERS_PER_MERGE], spans[-_FOLDERS_PER_MERGE:]
             merged = _Span(newest[0].first, newest[-1].last)
-            self._write(latest_by_key(self._scan(newest), self._keys, [_VERSION]), merged)
+            self._write(self._current(newest), merged)
             spans = [*older, merged]
 
     def _write(self, rows: DataFrame, span: _Span) -> None:
-        # Sorted files let Parquet's page index skip nearly everything in a lookup by key.
-        version = F.lit(span.last).cast("bigint").alias(_VERSION)
-        stamped = rows.select(*column_names(self._schema), version)
-        folder = write_once(
-            stamped.sortWithinPartitions(*self._keys), self._folder(span), self._partition_by
-        )
-        if folder:
+        rank = [name for name in self._rank if name in rows.columns]
+        rows = rows.select(*self._columns, *rank, F.lit(span.last).cast("bigint").alias(_VERSION))
+        folders = list(self._partition_by)
+        if self._bucket_by:
+            rows = buckets.arranged(rows, self._bucket_by, self._partition_by, self._keys)
+            folders.append(buckets.BUCKET)
+        if folder := write_once(rows, self._folder(span), folders, **buckets.WRITE_OPTIONS):
             self._written[span] = folder
 
-    def _scan(self, spans: list[_Span]) -> DataFrame:
-        schema = f"{self._schema}, {_VERSION} bigint"
+    def _current(self, spans: list[_Span], wanted: DataFrame | None = None) -> DataFrame:
+        """Each key's winning row in some folders."""
         if not spans:
-            return no_rows(self._spark, schema)
-        reader = self._spark.read.schema(schema).option("basePath", self._path)
-        return reader.parquet(*map(self._folder, spans)).select(column_names(schema))
+            return no_rows(self._spark, self._schema)
+        reader = self._spark.read.schema(f"{self._schema}, {buckets.LAYOUT_SCHEMA}")
+        rows = reader.option("basePath", self._path).parquet(*map(self._folder, spans))
+        if wanted is not None and self._bucket_by:
+            rows = buckets.matching(rows, wanted, self._bucket_by, self._partition_by)
+        rows = rows.select(*self._columns, *self._rank, _VERSION)
+        return latest_by_key(rows, self._keys, [*self._rank, _VERSION]) if len(spans) > 1 else rows
 
     def _live_spans(self, before: int | None = None) -> list[_Span]:
         """The folders that no merged folder has replaced, oldest first."""

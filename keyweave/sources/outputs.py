@@ -35,13 +35,16 @@ class RunTable:
 
     With ``partition_by``, a run supersedes only the partitions it has rows for. Readers switch to a
     run at once when it is complete. Superseded folders are left for the owner to archive or delete.
+
+    The runs lie in the subfolder ``_runs``, which Parquet readers skip. A plain read of ``path``
+    therefore fails instead of showing the rows of several runs at once.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None
     ):
         self._spark = spark
-        self._path = path
+        self._path = f"{path}/_runs"
         self._schema = schema
         self._partition_by = [partition_by] if partition_by else []
 

@@ -5,24 +5,25 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyweave.files import exists, make_folder, write_once
+from keyweave.files import exists, list_names, make_folder, spilled, write_once
 from keyweave.operators.offsets import EARLIEST, partition_bounds
-from keyweave.operators.records import PARTITION, RECORD_COLUMNS, in_topics
+from keyweave.operators.records import PARTITION, in_topics
 from keyweave.operators.skew import broadcast_if_small
 from keyweave.operators.timeline import Timeline, running_count
-from keyweave.session import cached
 from keyweave.sources.keyed_table import KeyedTable
 from keyweave.sources.tables import RECORDS, read_table, stream_table
-from keyweave.sources.topics import StartPolicy, routing_hash
+from keyweave.sources.topics import Messages, StartPolicy
 
 DEFAULT_PARTITIONS = 16
 
+_TARGET = "_target_partition"
+
 
 class TopicFolder:
     """Reads any Parquet file or folder tree of records, and appends to a folder per topic.
 
-    ``partition_counts`` is for topics that are not to be written with ``DEFAULT_PARTITIONS``. Keep
-    a topic's count the same for as long as it lives, or its keys move between partitions. A topic
+    ``partition_counts`` is for new topics that are not to have ``DEFAULT_PARTITIONS``. A topic
+    remembers its count and refuses another, which would move its keys between partitions. A topic
     takes one writer at a time.
     """
 
@@ -61,25 +62,38 @@ class TopicFolder:
         """All rows of ``topics``. Files cannot seek, so the consumer skips to its start offsets."""
         return stream_table(self.spark, self.path, RECORDS).where(in_topics(*topics))
 
-    def append(self, topic: str, messages: DataFrame) -> None:
+    def append(self, topic: str, messages: Messages) -> None:
         """Add the messages, if any, as one segment, continuing the offsets of every partition."""
+        partition = F.pmod(messages.routing_hash, self._partition_count(topic))
         segment, ends = self._find_end(topic)
-        partition = F.pmod(routing_hash(), self._partition_counts.get(topic, DEFAULT_PARTITIONS))
-        offset = F.coalesce("end_offset", F.lit(0)) + F.col("number") - 1
-        with cached(messages.withColumn("partition_id", partition)) as placed:
-            if placed.isEmpty():
+        with spilled(messages.rows.withColumn(_TARGET, partition), f"{self.path}/{topic}") as rows:
+            if rows.isEmpty():
                 # An empty segment would wake the jobs that read this store, perhaps even this one.
-                make_folder(self.spark, f"{self.path}/{topic}")
                 return
-            # A whole fan-out shares one position. The key's hash lets it be sliced all the same.
-            order = ["position", routing_hash()]
-            per_partition = Timeline.few_keys(placed, ["partition_id"], order)
-            records = (
-                per_partition.scan(placed, number=running_count())
-                .join(broadcast_if_small(ends), "partition_id", "left")
-                .withColumns({"topic": F.lit(topic), "log_offset": offset})
+            # A whole fan-out ties in the order. The key's hash lets it be sliced all the same.
+            per_target = Timeline.per_key(rows, [_TARGET], [*messages.order, messages.routing_hash])
+            numbered = per_target.scan(rows, _number=running_count())
+            ends = broadcast_if_small(ends.toDF(_TARGET, "_end"))
+            records = numbered.join(ends, _TARGET, "left").select(
+                F.lit(topic).alias("topic"),
+                F.col(_TARGET).alias("partition_id"),
+                (F.zeroifnull("_end") + F.col("_number") - 1).alias("log_offset"),
+                "record_ts",
+                messages.key_bytes.alias("key_bytes"),
+                messages.value_bytes.alias("value_bytes"),
+                F.struct(*messages.headers).alias("headers"),
             )
-            write_once(records.select(*RECORD_COLUMNS, "headers"), segment)
+            write_once(records, segment)
+
+    def _partition_count(self, topic: str) -> int:
+        """The number of a topic's partitions, which its first append stores as a folder name."""
+        folder, asked = f"{self.path}/{topic}/_partitions", self._partition_counts.get(topic)
+        if not list_names(self.spark, folder):
+            make_folder(self.spark, f"{folder}/{asked or DEFAULT_PARTITIONS}")
+        count = int(list_names(self.spark, folder)[0])
+        if asked not in (None, count):
+            raise ValueError(f"{topic} has {count} partitions and cannot be written with {asked}")
+        return count
 
     def _find_end(self, topic: str) -> tuple[str, DataFrame]:
         """The path of a topic's next segment, and the ``end_offset`` of each of its partitions.

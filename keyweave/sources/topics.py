@@ -1,8 +1,10 @@
 """What jobs need from a place that holds topics, be it a folder or a broker cluster."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
+from itertools import groupby
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,12 +39,37 @@ class StartPolicy:
         return self.committed.where(in_topics(*topics)).select(*PARTITION, start)
 
 
+@dataclass(frozen=True)
+class Messages:
+    """Rows with a ``record_key`` and a ``record_ts``, to be published in ``order``.
+
+    The ``headers`` columns travel with each record, so that consumers can tell a redelivery. The
+    value stays an expression, so that a store can render it after it has sorted the rows.
+    """
+
+    rows: DataFrame
+    value_bytes: Column
+    order: Sequence[str]
+    headers: Sequence[str]
+
+    @property
+    def key_bytes(self) -> Column:
+        """The key in the wire format."""
+        return encode_text(F.col("record_key"))
+
+    @property
+    def routing_hash(self) -> Column:
+        """A number that keeps the messages of a key together and spreads those that have none."""
+        key = F.col("record_key")
+        return F.when(key.isNull(), F.xxhash64(*self.order)).otherwise(F.xxhash64(key))
+
+
 class TopicStore(Protocol):
     """A set of topics that can be read as a stream of records and appended to."""
 
     spark: SparkSession
     cheap_to_reread: bool
-    """Whether scanning a micro-batch again costs less than caching it."""
+    """Whether scanning a micro-batch again costs less than storing it."""
     delivers_in_order: bool
     """Whether a micro-batch can only hold higher offsets than the batches before it."""
 
@@ -55,8 +82,8 @@ class TopicStore(Protocol):
     def stream(self, topics: Sequence[str], start: StartPolicy) -> DataFrame:
         """The records of ``topics``, from ``start`` at the latest."""
 
-    def append(self, topic: str, messages: DataFrame) -> None:
-        """Publish the result of ``as_messages`` at least once, keeping each key's order."""
+    def append(self, topic: str, messages: Messages) -> None:
+        """Publish the messages at least once, keeping each key's order."""
 
 
 @dataclass(frozen=True)
@@ -66,28 +93,56 @@ class Topic:
     store: TopicStore
     name: str
 
-    def append(self, messages: DataFrame) -> None:
-        """Publish the result of ``as_messages``."""
+    def append(self, messages: Messages) -> None:
+        """Publish the messages."""
         self.store.append(self.name, messages)
 
 
-def as_messages(
-    rows: DataFrame, value_bytes: Column, order: Sequence[str], headers: Sequence[str]
-) -> DataFrame:
-    """Rows with a ``record_key`` and a ``record_ts``, ready to be published in ``order``.
+@dataclass(frozen=True)
+class RoutedTopics:
+    """Several stores as one. A topic lies in the store of its longest prefix, else in ``default``."""
 
-    The ``headers`` columns travel with each record, so that consumers can tell a redelivery.
-    """
-    return rows.select(
-        "record_ts",
-        encode_text(F.col("record_key")).alias("key_bytes"),
-        value_bytes.alias("value_bytes"),
-        F.struct(*headers).alias("headers"),
-        F.struct(*order).alias("position"),
-    )
-
-
-def routing_hash() -> Column:
-    """A number that keeps the messages of a key together and spreads those that have none."""
-    key = F.col("key_bytes")
-    return F.when(key.isNull(), F.xxhash64("position")).otherwise(F.xxhash64(key))
+    default: TopicStore
+    by_prefix: Mapping[str, TopicStore]
+
+    @property
+    def spark(self) -> SparkSession:
+        """The session of the stores."""
+        return self.default.spark
+
+    @property
+    def cheap_to_reread(self) -> bool:
+        """Whether all stores are."""
+        return all(store.cheap_to_reread for store in (self.default, *self.by_prefix.values()))
+
+    @property
+    def delivers_in_order(self) -> bool:
+        """Whether all stores do."""
+        return all(store.delivers_in_order for store in (self.default, *self.by_prefix.values()))
+
+    def list_partitions(self, topics: Sequence[str]) -> DataFrame:
+        """The partitions of ``topics``, each from its store."""
+        return self._from_each(topics, lambda store, own: store.list_partitions(own))
+
+    def start_offsets(self, topics: Sequence[str], start: StartPolicy) -> DataFrame:
+        """The start offsets of ``topics``, each from its store."""
+        return self._from_each(topics, lambda store, own: store.start_offsets(own, start))
+
+    def stream(self, topics: Sequence[str], start: StartPolicy) -> DataFrame:
+        """The records of ``topics`` from all their stores, as one stream."""
+        return self._from_each(topics, lambda store, own: store.stream(own, start))
+
+    def append(self, topic: str, messages: Messages) -> None:
+        """Publish to the topic's store."""
+        self.by_prefix.get(self._prefix(topic), self.default).append(topic, messages)
+
+    def _prefix(self, topic: str) -> str:
+        return max(filter(topic.startswith, self.by_prefix), key=len, default="")
+
+    def _from_each(
+        self, topics: Sequence[str], ask: Callable[[TopicStore, list[str]], DataFrame]
+    ) -> DataFrame:
+        # A checkpoint knows its sources by position, so their order may not follow that of topics.
+        groups = groupby(sorted(topics, key=self._prefix), self._prefix)
+        parts = [ask(self.by_prefix.get(prefix, self.default), list(own)) for prefix, own in groups]
+        return reduce(DataFrame.unionByName, parts)

@@ -1,7 +1,7 @@
 """The front end shared by the jobs that consume raw topics.
 
-It starts at the group's offsets, passes each record on exactly once, keeps the partitions' clocks
-running across micro-batches, sets bad records aside and saves the group's progress.
+It starts at the group's offsets, passes each record on exactly once in batches of bounded size,
+keeps the partitions' clocks running, sets bad records aside and saves the group's progress.
 """
 
 import logging
@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from keyweave.files import spilled
 from keyweave.operators.records import PAYLOAD, RECORD_ID, record_rules, with_decoded, with_reason
 from keyweave.operators.rules import enforce
 from keyweave.session import cached, run_together
 from keyweave.sources.outputs import BatchLog
 from keyweave.sources.tables import RECORDS
 from keyweave.sources.topics import StartPolicy, TopicStore
+from keyweave.streaming.backlog import Backlog
 from keyweave.streaming.progress import saved_offsets
 from keyweave.streaming.read_position import ReadPosition
 from keyweave.streaming.runner import EVERY_MINUTE, JobFolder, Schedule, start_batches
@@ -50,7 +52,7 @@ def consume(
     process: Callable[[DataFrame, int], None],
     child_topics: Sequence[str] = (),
 ) -> StreamingQuery:
-    """Call ``process`` with the good records and the id of every micro-batch.
+    """Call ``process`` with the good records and the id of every batch.
 
     The records are decoded, cached and ready to be put in arrival order. The group's offsets are
     saved last, so they never run ahead of what was published.
@@ -58,26 +60,31 @@ def consume(
     spark, folder = consumer.source.spark, consumer.folder
     position = ReadPosition(consumer.source, folder)
     rejects, offsets = quarantine(spark, folder), saved_offsets(spark, folder)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        with nullcontext() if consumer.source.cheap_to_reread else cached(batch):
-            unread = position.unread(batch, batch_id)
-            with cached(_inspected(unread, child_topics, consumer.strict)) as records:
-                is_good = F.col("reason").isNull()
-                run_together(
-                    spark,
-                    lambda: process(records.where(is_good).drop("reason", *PAYLOAD), batch_id),
-                    lambda: rejects.append(records.where(~is_good), batch_id),
-                    lambda: position.advance(records, batch_id),
-                    lambda: _log_counts(records, consumer.group, batch_id),
-                )
+    backlog = Backlog(spark, folder, position, consumer.schedule.batch_records)
+
+    def apply(unread: DataFrame, batch_id: int) -> None:
+        with cached(_inspected(unread, child_topics, consumer.strict)) as records:
+            is_good = F.col("reason").isNull()
+            run_together(
+                spark,
+                lambda: process(records.where(is_good).drop("reason", *PAYLOAD), batch_id),
+                lambda: rejects.append(records.where(~is_good), batch_id),
+                lambda: position.advance(records, batch_id),
+                lambda: _log_counts(records, consumer.group, batch_id),
+            )
         offsets.upsert(position.as_commits(consumer.group), batch_id)
 
+    def handle(rows: DataFrame, delivery_id: int) -> None:
+        in_place = consumer.source.cheap_to_reread
+        with nullcontext(rows) if in_place else spilled(rows, folder.checkpoint) as delivery:
+            for unread, batch_id in backlog.batches(delivery, delivery_id, offsets.last_version()):
+                apply(unread, batch_id)
+
     stream = consumer.source.stream(topics, consumer.start)
     folder.check(spark)
     if not position.has_begun():
         position.begin_at(consumer.source.start_offsets(topics, consumer.start))
-    return start_batches(stream, folder, handle, consumer.schedule)
+    return start_batches(stream.where(position.maybe_unread()), folder, handle, consumer.schedule)
 
 
 def _inspected(records: DataFrame, child_topics: Sequence[str], strict: bool) -> DataFrame:

@@ -8,20 +8,28 @@ from pyspark.sql import functions as F
 
 from keyweave.operators.join import ForeignKeyJoin, hot_parents, join_entries
 from keyweave.operators.logs import ENTRY_KEY, LEFT, RIGHT, SEQ_ORDER, current_entries, is_left
+from keyweave.operators.ordering import ARRIVAL_ORDER
 from keyweave.operators.skew import find_hot_keys, join_many_to_one
 from keyweave.session import cached, run_together
 from keyweave.sources.keyed_table import SEED_VERSION, KeyedTable
 from keyweave.sources.outputs import RunTable
+from keyweave.sources.tables import RECORD_IDS
 from keyweave.streaming.runner import JobFolder
 from keyweave.streaming.state import IS_NEW, with_state
 
 ENTRY_SCHEMA = "side string, record_key string, fk string, record_value int"
 RESULT_SCHEMA = "record_key string, fk string, left_value int, right_value int"
 
+# A raw record's place in the order of arrival. Seeded history, from whatever cluster, comes first.
+_ARRIVAL = f"struct<is_live boolean, effective_ts timestamp, {RECORD_IDS}>"
+
 
 def stored_view(spark: SparkSession, folder: JobFolder) -> KeyedTable:
     """The latest join result of every child key."""
-    return KeyedTable(spark, folder.result("view"), RESULT_SCHEMA, ["record_key", "fk"])
+    # The row of a child's last record and its parent's last record outranks all its other rows.
+    rank = f"left_arrival {_ARRIVAL}, right_arrival {_ARRIVAL}"
+    path, keys = folder.result("view"), ["record_key", "fk"]
+    return KeyedTable(spark, path, RESULT_SCHEMA, keys, bucket_by="record_key", rank=rank)
 
 
 def partners_of(log: DataFrame) -> DataFrame:
@@ -30,34 +38,40 @@ def partners_of(log: DataFrame) -> DataFrame:
 
 
 class JoinState:
-    """The left and right table of one job, for logs that are in ``order`` within each batch."""
+    """The left and right table of one job, for logs that are in ``order`` within each batch.
+
+    In ``ARRIVAL_ORDER``, each entry remembers its place and the last one wins, so the state and the
+    view do not depend on how the input was cut into batches. Otherwise the later batch wins.
+    """
 
     def __init__(self, spark: SparkSession, folder: JobFolder, order: Sequence[str] = SEQ_ORDER):
-        self.table = KeyedTable(spark, folder.state("join"), ENTRY_SCHEMA, ENTRY_KEY, ["side"])
+        path, rank = folder.state("join"), f"arrival {_ARRIVAL}"
+        self.table = KeyedTable(spark, path, ENTRY_SCHEMA, ENTRY_KEY, ["side"], "fk", rank)
         self._spark = spark
         self._order = order
 
     def seed(self, history: DataFrame) -> None:
         """Before the first start, take the last value of each key in a log as the state."""
-        self.table.upsert(current_entries(history, self._order), SEED_VERSION)
+        entries = current_entries(history, self._order)
+        self.table.upsert(self._ranked(entries, is_live=False), SEED_VERSION)
 
     def with_partners(self, log: DataFrame, batch_id: int) -> AbstractContextManager[DataFrame]:
         """A batch, after the stored parents of its children and stored children of its parents."""
-        return with_state(log, batch_id, self.table, wanted=partners_of(log))
+        return with_state(self._ranked(log), batch_id, self.table, wanted=partners_of(log))
 
     def emissions(self, with_partners: DataFrame) -> DataFrame:
         """The changelog rows that the batch causes."""
-        changelog = ForeignKeyJoin(with_partners, (IS_NEW, *self._order)).changelog()
-        return changelog.where(IS_NEW).drop(IS_NEW)
+        join = ForeignKeyJoin(with_partners.drop("arrival"), (IS_NEW, *self._order))
+        return join.changelog().where(IS_NEW).drop(IS_NEW)
 
     def save(self, log: DataFrame, batch_id: int) -> None:
         """Upsert the last value of each key in the batch."""
-        self.table.upsert(current_entries(log, self._order), batch_id)
+        self.table.upsert(self._ranked(current_entries(log, self._order)), batch_id)
 
     def save_with_view(self, with_partners: DataFrame, view: KeyedTable, batch_id: int) -> None:
-        """Like ``save``, and also upsert the rows of ``view`` that the batch touches."""
-        latest = current_entries(with_partners, (IS_NEW, *self._order))
-        with cached(latest.select(*ENTRY_KEY, "record_value", IS_NEW)) as entries:
+        """Like ``save`` in arrival order; also upsert the rows of ``view`` that a batch touches."""
+        rows = with_partners.select(*ENTRY_KEY, "record_value", "arrival", IS_NEW)
+        with cached(current_entries(rows, ["arrival"])) as entries:
             run_together(
                 self._spark,
                 lambda: self.table.upsert(entries.where(IS_NEW), batch_id),
@@ -71,3 +85,8 @@ class JoinState:
         counted = join_many_to_one(entries, counts, find_hot_keys(entries, ["fk"]), "record_key")
         schema = f"{ENTRY_SCHEMA}, fk_entries bigint"
         return RunTable(self._spark, path, schema, partition_by="side").replace(counted)
+
+    def _ranked(self, log: DataFrame, is_live: bool = True) -> DataFrame:
+        if self._order != ARRIVAL_ORDER:
+            return log
+        return log.withColumn("arrival", F.struct(F.lit(is_live).alias("is_live"), *ARRIVAL_ORDER))

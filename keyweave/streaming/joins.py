@@ -11,7 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keyweave.functions.results import render_result
 from keyweave.operators.logs import ENTRY_KEY, current_entries, is_left, is_right
-from keyweave.operators.lookups import FOUND, REQUEST, answer_in_order, with_requests
+from keyweave.operators.lookups import (
+    FOUND,
+    REQUEST,
+    answer_in_order,
+    entries_asked_for,
+    with_requests,
+)
 from keyweave.session import cached, run_together
 from keyweave.sources.keyed_table import KeyedTable
 from keyweave.sources.outputs import BatchLog
@@ -75,7 +81,7 @@ def start_join_then_sum(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with cached(current_entries(batch)) as latest:
-            replaced = state.table.read(before=batch_id, wanted=latest.select("record_key"))
+            replaced = state.table.read(before=batch_id, wanted=latest.select(*ENTRY_KEY))
             stored = totals.read(before=batch_id, wanted=latest.select("fk"))
             run_together(
                 spark,
@@ -104,8 +110,7 @@ def start_lookup_service(
         output.append(found.withColumn("result", render_result()), batch_id)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        child_and_parent = F.explode(F.array("record_key", "fk")).alias("record_key")
-        asked_for = batch.where(is_request).select(child_and_parent)
+        asked_for = entries_asked_for(batch.where(is_request)).select(*ENTRY_KEY)
         with cached(batch), with_state(batch, batch_id, state.table, asked_for) as rows:
             run_together(
                 spark,
@@ -133,7 +138,7 @@ class _ChangelogWriter:
 
 def _parent_totals(spark: SparkSession, folder: JobFolder) -> KeyedTable:
     schema = "fk string, child_count bigint, left_total bigint, right_value int"
-    return KeyedTable(spark, folder.state("parent-totals"), schema, ["fk"])
+    return KeyedTable(spark, folder.state("parent-totals"), schema, ["fk"], bucket_by="fk")
 
 
 def _updated_totals(stored: DataFrame, latest: DataFrame, replaced: DataFrame) -> DataFrame:

@@ -25,8 +25,12 @@ class MergedView:
             "record_key string, fk string, left_seq bigint, left_value int, right_seq bigint,"
             " right_value int, inserted_load int, updated_load int"
         )
-        self._entries = KeyedTable(spark, folder.state("entries"), entries, ENTRY_KEY, ["side"])
-        self._view = KeyedTable(spark, folder.result("view"), view, ["record_key", "fk"])
+        self._entries = KeyedTable(
+            spark, folder.state("entries"), entries, ENTRY_KEY, ["side"], bucket_by="fk"
+        )
+        self._view = KeyedTable(
+            spark, folder.result("view"), view, ["record_key", "fk"], bucket_by="record_key"
+        )
 
     def read(self) -> DataFrame:
         """The view. ``inserted_load`` made the row; ``updated_load`` brought its newest record."""
@@ -43,7 +47,7 @@ class MergedView:
 
     def _affected_entries(self, log: DataFrame, load_no: int) -> DataFrame:
         """The entries of the log's own keys and of their join partners, as the load leaves them."""
-        own = self._entries.read(before=load_no, wanted=log.select("side", "record_key"))
+        own = self._entries.read(before=load_no, wanted=log.select(*ENTRY_KEY))
         partners = self._entries.read(before=load_no, wanted=partners_of(log))
         loaded = log.withColumns({"first_load": F.lit(load_no), "last_load": F.lit(load_no)})
 

@@ -63,7 +63,8 @@ def start_failover_positions(
         "source_cluster string, group_id string, topic string, partition_id bigint, seq bigint,"
         " upstream_offset bigint, downstream_offset bigint"
     )
-    translated = KeyedTable(spark, folder.state("translated"), schema, CHECKPOINT_KEY)
+    path = folder.state("translated")
+    translated = KeyedTable(spark, path, schema, CHECKPOINT_KEY, bucket_by="group_id")
     positions = saved_positions(spark, folder)
 
     def handle(batch: DataFrame, batch_id: int) -> None:

@@ -1,14 +1,15 @@
 """What a job has read of each partition."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyweave.operators.bitmaps import WORDS_SCHEMA, not_packed, pack
+from keyweave.operators.bitmaps import WORDS_SCHEMA, not_packed, pack, word_start
+from keyweave.operators.offsets import maybe_from
 from keyweave.operators.ordering import with_clock
 from keyweave.operators.records import PARTITION, RECORD_COLUMNS
 from keyweave.operators.skew import broadcast_if_small
 from keyweave.sources.keyed_table import SEED_VERSION, KeyedTable
-from keyweave.sources.outputs import BatchLog
+from keyweave.sources.tables import column_names
 from keyweave.sources.topics import TopicStore
 from keyweave.streaming.runner import JobFolder
 
@@ -25,7 +26,9 @@ class ReadPosition:
         spark, partition = source.spark, "topic string, partition_id bigint"
         schema = f"{partition}, start_offset bigint, next_offset bigint, clock timestamp"
         self._partitions = KeyedTable(spark, folder.state("partitions"), schema, PARTITION)
-        self._seen = BatchLog(spark, folder.state("offsets-read"), f"{partition}, {WORDS_SCHEMA}")
+        # Batches that share a word each add a row for it, so none has to read the others' first.
+        path, words = folder.state("offsets-read"), f"{partition}, {WORDS_SCHEMA}"
+        self._seen = KeyedTable(spark, path, words, column_names(words), bucket_by="word_start")
         self._in_order = source.delivers_in_order
 
     def has_begun(self) -> bool:
@@ -37,6 +40,10 @@ class ReadPosition:
         unread = {"next_offset": F.col("start_offset"), "clock": F.lit(None).cast("timestamp")}
         self._partitions.upsert(starts.withColumns(unread), SEED_VERSION)
 
+    def maybe_unread(self) -> Column:
+        """A filter for the stream, with which its scan can skip what lies before the start."""
+        return maybe_from(self._partitions.read(), "start_offset")
+
     def unread(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The batch's distinct records that no earlier batch had, with ``effective_ts``."""
         known = broadcast_if_small(self._partitions.read(before=batch_id))
@@ -64,7 +71,7 @@ class ReadPosition:
         )
         self._partitions.upsert(furthest, batch_id)
         if not self._in_order:
-            self._seen.append(pack(records, F.col("log_offset"), PARTITION), batch_id)
+            self._seen.upsert(pack(records, F.col("log_offset"), PARTITION), batch_id)
 
     def as_commits(self, group: str) -> DataFrame:
         """The next offsets, as the commits of a consumer group."""
@@ -76,6 +83,7 @@ class ReadPosition:
         is_behind = offset < F.coalesce("next_offset", offset)
         if records.where(is_behind).isEmpty():
             return records
-        seen = self._seen.read().where(F.col("batch_id") < batch_id)
+        wanted = records.where(is_behind).select(*PARTITION, word_start(offset).alias("word_start"))
+        seen = self._seen.read(before=batch_id, wanted=wanted)
         stragglers = not_packed(records.where(is_behind).distinct(), offset, seen, PARTITION)
         return records.where(~is_behind).unionByName(stragglers)

@@ -10,6 +10,7 @@ from keyweave.files import list_names
 from keyweave.session import cached
 
 DEFAULT_INTERVAL_SECONDS = 60
+DEFAULT_BATCH_RECORDS = 50_000_000
 
 
 @dataclass(frozen=True)
@@ -44,6 +45,12 @@ class Schedule:
 
     interval_seconds: int | None = DEFAULT_INTERVAL_SECONDS
     """None means: work off the input that is there now, then stop."""
+    batch_records: int = DEFAULT_BATCH_RECORDS
+    """The most records that a job on raw topics applies at once. The rest wait their turn."""
+
+    def __post_init__(self) -> None:
+        if self.batch_records < 1:
+            raise ValueError(f"a batch must hold at least one record, not {self.batch_records}")
 
     def trigger(self) -> dict[str, str | bool]:
         """The arguments of ``DataStreamWriter.trigger``."""

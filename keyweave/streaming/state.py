@@ -29,6 +29,6 @@ def with_state(
     batch: DataFrame, batch_id: int, table: KeyedTable, wanted: DataFrame
 ) -> Iterator[DataFrame]:
     """A cached micro-batch after the ``wanted`` rows of its state, which is scanned only once."""
-    stored = table.read(before=batch_id, wanted=wanted)
+    stored = table.read(before=batch_id, wanted=wanted, ranked=True)
     with nullcontext(stored) if table.last_version() is None else cached(stored) as stored:
         yield after_stored(stored, batch)

@@ -24,8 +24,8 @@ class SumState:
     """
 
     def __init__(self, spark: SparkSession, folder: JobFolder, order: Sequence[str] = SEQ_ORDER):
-        schema = "record_key string, record_value int"
-        self.table = KeyedTable(spark, folder.state("totals"), schema, ["record_key"])
+        path, schema = folder.state("totals"), "record_key string, record_value int"
+        self.table = KeyedTable(spark, path, schema, ["record_key"], bucket_by="record_key")
         self._order = order
 
     def seed(self, history: DataFrame) -> None:

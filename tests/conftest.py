@@ -1,17 +1,32 @@
 """Fixtures shared by all tests."""
 
+import itertools
 import os
 
 import pytest
 
 from keyweave.session import SLICE_ROWS, session_builder, setting
-from keyweave.streaming.runner import JobFolder
+from keyweave.sources.outputs import BatchLog
+from keyweave.sources.tables import RECORDS
+from keyweave.sources.topic_folder import TopicFolder
+from keyweave.sources.topics import Topic
+from keyweave.streaming.consumer import Consumer
+from keyweave.streaming.runner import CATCH_UP, JobFolder
 from tests.awkward_fleet import write_awkward_fleet
-from tests.support import TINY_SLICE_ROWS
+from tests.support import TINY_SLICE_ROWS, record, table
+
+# These would make the event log many times larger, and no test reads them.
+UNREAD_EVENTS = (
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+    "SparkListenerJobStart",
+    "SparkListenerStageSubmitted",
+    "SparkListenerStageCompleted",
+    "SparkListenerTaskStart",
+)
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = (
         session_builder()
         .master("local[*]")
@@ -19,6 +34,11 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
+        .config("spark.eventLog.enabled", "true")
+        .config("spark.eventLog.dir", str(tmp_path_factory.mktemp("events")))
+        .config("spark.eventLog.compress", "false")
+        .config("spark.eventLog.rolling.enabled", "false")
+        .config("spark.eventLog.excludedPatterns", ",".join(UNREAD_EVENTS))
         # Far from UTC, so that any dependence on the session's zone shows.
         .config("spark.sql.session.timeZone", "Pacific/Chatham")
         .getOrCreate()
@@ -49,3 +69,19 @@ def tiny_slices(spark):
 @pytest.fixture
 def folder(tmp_path):
     return JobFolder(str(tmp_path / "job"))
+
+
+@pytest.fixture
+def deliver(spark, tmp_path):
+    inbox, numbers = BatchLog(spark, str(tmp_path / "in"), RECORDS), itertools.count()
+    return lambda *rows: inbox.append(table(spark, rows, RECORDS), next(numbers))
+
+
+@pytest.fixture
+def consumer(spark, tmp_path, folder):
+    return Consumer(TopicFolder(spark, str(tmp_path / "in")), "g", folder, schedule=CATCH_UP)
+
+
+@pytest.fixture
+def output(spark, tmp_path):
+    return Topic(TopicFolder(spark, str(tmp_path / "out"), {"results": 1}), "results")

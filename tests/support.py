@@ -7,12 +7,15 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from keyweave.functions.wire import decode_int32
+from keyweave.jobs.running_sum import start_sum_job
 from keyweave.operators.logs import connect
 from keyweave.plans.fleet import SCHEMAS
-from keyweave.sources.tables import UPDATES
+from keyweave.sources.tables import RECORD_IDS, UPDATES
 
 EPOCH = datetime(2025, 1, 1, tzinfo=UTC)
 INT_MAX = 2**31 - 1
@@ -54,11 +57,11 @@ def record(topic: str, offset: int, key, value, hours=None, partition: int = 0)
     return topic, partition, offset, at(offset if hours is None else hours), key, value
 
 
-def fleet_database(folder: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view for each fleet table in ``folder``."""
+def fleet_database(folder: str, tables=SCHEMAS) -> duckdb.DuckDBPyConnection:
+    """An in-process DuckDB with a view for each of the ``tables`` in ``folder``."""
     database = duckdb.connect()
     database.sql("SET TimeZone = 'UTC'")
-    for name in SCHEMAS:
+    for name in tables:
         path = Path(folder, f"{name}.parquet")
         files = path / "*.parquet" if path.is_dir() else path
         database.sql(f"CREATE VIEW {name} AS FROM '{files}'")
@@ -69,9 +72,9 @@ def sql_rows(folder: str, sql: str) -> list[tuple]:
     return fleet_database(folder).execute(sql).fetchall()
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
+def assert_matches_sql(result: DataFrame, sql: str, folder: str, tables=SCHEMAS) -> None:
     """The same columns, types and rows, each as often."""
-    database = fleet_database(folder)
+    database = fleet_database(folder, tables)
     database.register("actual", result.toArrow())
     database.sql(f"CREATE TABLE expected AS {sql}")
     actual, expected = database.sql("FROM actual"), database.sql("FROM expected")
@@ -87,3 +90,16 @@ def forget_last_commit(folder) -> None:
     last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
     (commits / str(last)).unlink()
     (commits / f".{last}.crc").unlink(missing_ok=True)
+
+
+def published(output, decode):
+    """``(trigger offset, value)`` in the order of the output topic."""
+    records = output.store.read(output.name, headers=RECORD_IDS)
+    cause = F.col("headers.log_offset").alias("cause")
+    rows = bag(records, "log_offset", cause, decode(F.col("value_bytes")))
+    return [row[1:] for row in sorted(rows.elements())]
+
+
+def run_sum(consumer, output):
+    start_sum_job(consumer, ["t"], output).awaitTermination()
+    return published(output, decode_int32)

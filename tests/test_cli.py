@@ -3,10 +3,13 @@
 import pytest
 
 from keyweave.cli import main
+from keyweave.jobs.backfill import backfilled_changelog
 from keyweave.plans import failover_sql, jobs_sql, sums_sql, topics_sql
+from keyweave.sources.outputs import RunTable
+from keyweave.sources.tables import COMMITS, RECORDS
 from keyweave.sources.topic_folder import TopicFolder
-from keyweave.streaming.join_state import stored_view
-from tests.support import assert_matches_sql, bag, sql_rows, updates_of
+from keyweave.streaming.join_state import ENTRY_SCHEMA, stored_view
+from tests.support import assert_matches_sql, bag, record, sql_rows, table, updates_of
 
 
 def run(command):
@@ -21,13 +24,17 @@ def test_publish_join_look_up_and_sum(spark, tmp_path, capsys):
         run(f"publish --table {tmp_path}/{side} --sink {topics} --sink-topic {side}")
 
     reading = f"--source {topics} --group g --catch-up"
-    run(f"join {reading} --folder {job} --left L --right R --reset earliest")
+    run(f"join {reading} --folder {job} --left L unused --right R --reset earliest --batch-records 1")
     assert run(f"lookup --folder {job} --key unit-0:depot-0") == 0
     assert capsys.readouterr().out == "lhs: (unit-0:depot-0,0), rhs: (depot-0,15)\n"
     assert run(f"lookup --folder {job} --key unknown") == 1
+    assert run(f"lookup-entry --folder {job} --key unit-0:depot-0") == 0
+    assert run(f"lookup-entry --folder {job} --side R --key depot-0") == 0
+    assert capsys.readouterr().out == "0\n15\n"
 
     run(f"export-state --folder {job} --output {tmp_path}/state")
-    assert bag(spark.read.parquet(f"{tmp_path}/state"), "side") == {("L",): 1, ("R",): 1}
+    exported = RunTable(spark, f"{tmp_path}/state", ENTRY_SCHEMA, partition_by="side").read()
+    assert bag(exported, "side") == {("L",): 1, ("R",): 1}
 
     run(f"sum {reading} --folder {tmp_path}/sum --topics R --sink {topics} --sink-topic totals")
     totals = spark.read.parquet(f"{topics}/totals", recursiveFileLookup=True)
@@ -42,7 +49,7 @@ def test_archive_then_backfill_screen_and_compact(spark, tmp_path, awkward_fleet
     )
     run(f"backfill --records {archive} --left fleet.units --right fleet.depots --output {tmp_path}")
     expected = len(sql_rows(awkward_fleet, jobs_sql.FK_JOIN_JOB))
-    assert spark.read.parquet(f"{tmp_path}/changelog").count() == expected
+    assert backfilled_changelog(spark, str(tmp_path)).read().count() == expected
 
     run(f"screen --records {archive} --left fleet.units --output {tmp_path}/screened")
     assert "no_fk" in capsys.readouterr().out
@@ -103,3 +110,18 @@ def test_a_sum_without_a_sink_is_refused(tmp_path):
 def test_a_mistyped_job_folder_is_not_taken_for_an_empty_one(tmp_path, command):
     with pytest.raises(FileNotFoundError, match="mistyped"):
         run(command.format(tmp_path))
+
+
+def test_mirror_then_sum_over_both_clusters(spark, tmp_path):
+    table(spark, [record("t", 5, "k", 3)], RECORDS).write.parquet(f"{tmp_path}/north")
+    table(spark, [], COMMITS).write.parquet(f"{tmp_path}/commits")
+    run(
+        f"mirror --records {tmp_path}/north --commit-log {tmp_path}/commits --topics t"
+        f" --cluster north --standby {tmp_path}/standby --checkpoints {tmp_path}/checkpoints"
+    )
+    run(
+        f"sum --source {tmp_path}/north --source-for north.={tmp_path}/standby --topics t north.t"
+        f" --group g --catch-up --folder {tmp_path}/sum --sink {tmp_path}/out --sink-topic totals"
+    )
+    totals = spark.read.parquet(f"{tmp_path}/out", recursiveFileLookup=True)
+    assert set(bag(totals, "value_bytes")) == {(b"\0\0\0\3",), (b"\0\0\0\6",)}

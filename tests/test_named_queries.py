@@ -10,6 +10,7 @@ import pytest
 from keyweave.plans import sizing
 from keyweave.plans.catalog import named_queries
 from keyweave.session import SLICE_ROWS
+from tests.executions import recording
 from tests.support import TINY_SLICE_ROWS, assert_matches_sql, sql_rows
 
 QUERIES = named_queries()
@@ -45,8 +46,11 @@ def checks(request, spark, data_root, awkward_fleet):
         if "checks" in item.fixturenames
     ]
     pool = ThreadPoolExecutor(max_workers=3)
-    yield {(tables, name): pool.submit(check, *setups[tables], name) for tables, name in selected}
-    pool.shutdown(cancel_futures=True)
+    with recording(spark) as everything:
+        yield {(kind, name): pool.submit(check, *setups[kind], name) for kind, name in selected}
+        pool.shutdown(cancel_futures=True)
+    # This covers the plans inside jobs and micro-batches, which no result's own plan shows.
+    assert [plan for plan in everything.plans if UNSCALABLE_OPERATORS.search(plan)] == []
 
 
 @pytest.mark.parametrize("tables", ["sample", "awkward"])

@@ -5,7 +5,8 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from keyweave import files
-from keyweave.sources import keyed_table
+from keyweave.operators import bitmaps
+from keyweave.sources import buckets, keyed_table
 from keyweave.sources.keyed_table import KeyedTable
 from keyweave.sources.outputs import BatchLog, RunTable
 from tests.support import bag, table
@@ -20,7 +21,7 @@ def rows(spark):
 
 @pytest.fixture
 def open_table(spark, tmp_path):
-    return lambda: KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    return lambda: KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], bucket_by="key")
 
 
 def content(frame):
@@ -43,6 +44,20 @@ def test_a_lookup_by_key_reaches_the_parquet_scan(open_table, rows, capsys):
     assert "EqualTo(key,a)" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("n_wanted", [0, 1, 100, 1000, 9000])
+def test_a_read_finds_its_keys_in_writes_of_any_size(open_table, rows, monkeypatch, n_wanted):
+    monkeypatch.setattr(buckets, "_ROWS_PER_BUCKET", 1000)
+    monkeypatch.setattr(bitmaps, "_FILTER_SLOT_BITS", 12)
+    current = {}
+    for version, step in enumerate([50, 1, 7]):
+        change = {f"k{number}": version for number in range(0, 10_000, step)}
+        open_table().upsert(rows(**change), version)
+        current |= change
+    wanted = {f"k{number}": 0 for number in range(n_wanted)}
+    found = dict(content(open_table().read(wanted=rows(**wanted).select("key"))))
+    assert wanted.keys() <= found.keys() and found.items() <= current.items()
+
+
 def test_a_repeated_version_changes_nothing_and_a_skipped_one_is_refused(open_table, rows):
     open_table().upsert(rows(a=1), 5)
     open_table().upsert(rows(a=2), 5)

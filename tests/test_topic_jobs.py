@@ -1,26 +1,25 @@
 """The jobs on raw topics, from source to sink. The corrupt records are made up for the tests."""
 
-import itertools
 from collections import Counter
 from dataclasses import replace
 from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import functions as F
 
 from keyweave.functions.wire import decode_int32, decode_text
 from keyweave.jobs.archive import archive_records, read_archive, start_archive
-from keyweave.jobs.backfill import backfill_join, backfill_quarantine
+from keyweave.jobs.backfill import backfill_join, backfill_quarantine, backfill_totals
 from keyweave.jobs.join import start_join_job
-from keyweave.jobs.lookup import answer_requests, look_up_key
+from keyweave.jobs.lookup import answer_requests, look_up_entry, look_up_key
 from keyweave.jobs.running_sum import start_sum_job
 from keyweave.operators.ordering import with_clock
 from keyweave.operators.records import RECORD_ID
 from keyweave.operators.views import parse_published_results, view_of_published
 from keyweave.plans import jobs_sql
 from keyweave.plans.fleet import DEPOTS, METERS, MIDPOINT, UNITS, Fleet, published_once
-from keyweave.sources.outputs import BatchLog
+from keyweave.sources.outputs import BatchLog, RunTable
 from keyweave.sources.tables import RECORD_IDS, RECORDS
 from keyweave.sources.topic_folder import TopicFolder
 from keyweave.sources.topics import StartPolicy, Topic
@@ -28,36 +27,18 @@ from keyweave.streaming.consumer import Consumer, quarantine
 from keyweave.streaming.join_state import stored_view
 from keyweave.streaming.progress import saved_offsets
 from keyweave.streaming.runner import CATCH_UP, JobFolder, Schedule
-from tests.support import INT_MAX, INT_MIN, at, bag, forget_last_commit, record, sql_rows, table
-
-
-@pytest.fixture
-def deliver(spark, tmp_path):
-    inbox, numbers = BatchLog(spark, str(tmp_path / "in"), RECORDS), itertools.count()
-    return lambda *rows: inbox.append(table(spark, rows, RECORDS), next(numbers))
-
-
-@pytest.fixture
-def consumer(spark, tmp_path, folder):
-    return Consumer(TopicFolder(spark, str(tmp_path / "in")), "g", folder, schedule=CATCH_UP)
-
-
-@pytest.fixture
-def output(spark, tmp_path):
-    return Topic(TopicFolder(spark, str(tmp_path / "out"), {"results": 1}), "results")
-
-
-def published(output, decode):
-    """``(trigger offset, value)`` in the order of the output topic."""
-    records = output.store.read(output.name, headers=RECORD_IDS)
-    cause = F.col("headers.log_offset").alias("cause")
-    rows = bag(records, "log_offset", cause, decode(F.col("value_bytes")))
-    return [row[1:] for row in sorted(rows.elements())]
-
-
-def run_sum(consumer, output):
-    start_sum_job(consumer, ["t"], output).awaitTermination()
-    return published(output, decode_int32)
+from tests.support import (
+    INT_MAX,
+    INT_MIN,
+    at,
+    bag,
+    forget_last_commit,
+    published,
+    record,
+    run_sum,
+    sql_rows,
+    table,
+)
 
 
 def commits(spark, *rows):
@@ -83,7 +64,24 @@ def test_the_join_job_resumes_and_serves_lookups(spark, tmp_path, deliver, consu
     requests = table(spark, [(1, "b:y"), (2, "B:y"), (3, None)], "seq bigint, record_key string")
     answers = answer_requests(requests, consumer.folder, str(tmp_path / "lookups"))
     assert bag(answers) == {(1, "b:y", results[1]): 1}
-    assert set(bag(spark.read.parquet(str(tmp_path / "lookups/unanswered")), "seq")) == {(2,), (3,)}
+    unanswered = RunTable(spark, str(tmp_path / "lookups/unanswered"), "seq bigint").read()
+    assert set(bag(unanswered)) == {(2,), (3,)}
+
+
+def test_two_child_topics_share_their_keys_across_a_restart(spark, deliver, consumer, output):
+    def run():
+        start_join_job(consumer, ["c", "retry", "unused"], ["p"], output).awaitTermination()
+
+    deliver(record("c", 0, "a:x", 1), record("retry", 1, "a:x", 2), record("retry", 2, "b:y", 0))
+    run()
+    deliver(record("p", 3, "x", 9), record("retry", 4, "no fk", 3), record("p", 5, "", 6))
+    run()
+    assert published(output, decode_text) == [(3, "lhs: (a:x,2), rhs: (x,9)")]
+    assert bag(quarantine(spark, consumer.folder).read(), "topic") == {("retry",): 1}
+    entries = {("L", "b:y"): 0, ("R", ""): 6, ("R", "y"): None, ("L", "x"): None}
+    assert {entry: look_up_entry(spark, consumer.folder, *entry) for entry in entries} == entries
+    with pytest.raises(ValueError, match="different topics"):
+        start_join_job(consumer, ["c", "p"], "p")
 
 
 def test_cutting_ordered_input_into_runs_changes_nothing(spark, tmp_path, awkward_fleet):
@@ -255,3 +253,11 @@ def test_a_backfill_replaces_its_days_and_keeps_older_ones(spark, tmp_path):
         totals = backfill_join(table(spark, retained, RECORDS), "c", "p", str(tmp_path))
     assert bag(totals) == {("c", at(0).date(), 1, 1, 1, 5): 1, ("c", at(24).date(), 1, 1, 2, 6): 1}
     assert bag(backfill_quarantine(spark, str(tmp_path)).read(), "reason") == {("no_fk",): 1}
+    with pytest.raises(AnalysisException, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(str(tmp_path / "changelog"))
+
+
+def test_a_long_backfill_stores_the_totals_of_every_day(spark, tmp_path):
+    rows = [record(topic, 24 * day, key, 1) for day in range(60) for topic, key in ["px", ("c", "a:x")]]
+    backfill_join(table(spark, rows, RECORDS), "c", "p", str(tmp_path))
+    assert backfill_totals(spark, str(tmp_path)).read().count() == 119

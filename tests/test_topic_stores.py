@@ -10,7 +10,8 @@ from keyweave.plans.jobs import REPLAY_TOPICS, publish_inputs_job
 from keyweave.session import setting
 from keyweave.sources.brokers import Brokers
 from keyweave.sources.topic_folder import TopicFolder
-from keyweave.sources.topics import StartPolicy, Topic, as_messages
+from keyweave.sources.topics import Messages, StartPolicy, Topic
+from tests.executions import recording
 from tests.support import at, bag, record, table, updates_of
 
 PUBLISHED = ("topic", "seq", "partition_id", "log_offset", "key_bytes", "value_bytes")
@@ -60,10 +61,21 @@ def test_later_appends_continue_the_offsets(spark, tmp_path):
     assert_well_formed(published)
 
 
+def test_a_topic_keeps_its_partition_count_and_refuses_another(spark, tmp_path):
+    updates = updates_of(spark, [(seq, "L", f"key {seq}", 1) for seq in range(40)], "L")
+    with recording(spark) as appends:
+        for counts in ({"t": 2}, {}):
+            publish_updates(updates, Topic(TopicFolder(spark, str(tmp_path), counts), "t"))
+    assert set(bag(TopicFolder(spark, str(tmp_path)).read(), "partition_id")) == {(0,), (1,)}
+    assert appends.plans and not any("InMemoryRelation" in plan for plan in appends.plans)
+    with pytest.raises(ValueError, match="has 2 partitions"):
+        publish_updates(updates, Topic(TopicFolder(spark, str(tmp_path), {"t": 3}), "t"))
+
+
 def test_one_huge_fan_out_is_numbered_by_many_tasks(spark, tmp_path):
     """All emissions of one parent record tie in order, and here they share a partition too."""
     columns = "string(id) AS record_key", "timestamp_seconds(0) AS record_ts", "7 AS seq"
-    messages = as_messages(spark.range(100_000).selectExpr(*columns), F.lit(b""), ["seq"], ["seq"])
+    messages = Messages(spark.range(100_000).selectExpr(*columns), F.lit(b""), ["seq"], ["seq"])
     store = TopicFolder(spark, str(tmp_path), {"t": 1})
     with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
         store.append("t", messages)
