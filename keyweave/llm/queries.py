@@ -59,18 +59,13 @@ def archive_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
         "payload_digest",
         "record_type",
         original_page.cast("long").alias("refers_to"),
-        "record_id",
     )
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What each document loses to repeats of 35 words or more, and a digest of what it keeps."""
     return remove_repeated_passages(read(spark, sf_dir, "documents"), min_words=35).select(
-        "doc_id",
-        "n_words",
-        "n_removed",
-        F.sha2("kept_text", 256).alias("kept_sha256"),
-        "removed_spans",
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
     )
 
 
@@ -101,7 +96,6 @@ def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(listed, 256).alias("items_sha256"),
         "contaminated",
-        "hit_spans",
     )
 
 

@@ -2,6 +2,7 @@
 
 import random
 import re
+from pathlib import Path
 
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,13 @@ from pyspark.sql import functions as F
 
 from tests.support import table
 
+TABLES = {
+    "documents": "doc_id long, text string, lang string, source string, n_chars long",
+    "labels": "doc_id long, quality int, toxic int",
+    "benchmark": "item_id long, text string",
+    "pages": "page_id long, url string, html string",
+}
+
 ODD_TEXTS = [
     None,
     "",
@@ -68,3 +76,10 @@ def spans_of(places: set[int]) -> list[tuple[int, int]]:
 
 def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def write_corpus(spark: SparkSession, folder: Path, **tables: list[tuple]) -> str:
+    """Write every corpus table, empty unless its rows are given."""
+    for name, schema in TABLES.items():
+        table(spark, tables.get(name, []), schema).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
