@@ -10,10 +10,16 @@ import xxhash
 
 from keyweave.llm.words import Words, distinct, ranges, split_words, text_slices, window_hashes
 
-SIGNED = "doc_id long, n_shingles long, digest binary, buckets array<long>, sketch array<long>"
+SIGNED = (
+    "doc_id long, n_shingles long, digest binary, buckets array<long>, sketch array<long>,"
+    " parity array<long>"
+)
 
 # A sketch keeps this many bits of each value of a signature, in as many planes.
 SKETCH_PLANES = 2
+# Each shingle flips one of a set's parity bits, so every bit in which two sets differ proves a
+# shingle that only one of them has.
+PARITY_LONGS = 16
 
 
 def shingle_hashes(words: Words, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -73,7 +79,7 @@ class MinMaxHasher:
         return np.ascontiguousarray(extremes.reshape(self.length, len(sets)).T)
 
     def sign(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For each text: its set's size and digest, a bucket per band, and a short sketch."""
+        """For each text: its set's size and digest, a bucket per band, a sketch and parity bits."""
         for rows in text_slices(batches):
             words = split_words(rows["text"], fold_ascii=True)
             hashes, counts = shingle_hashes(words, self.shingle_words)
@@ -90,10 +96,16 @@ class MinMaxHasher:
                     "digest": pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()),
                     "buckets": _lists_of_longs(buckets),
                     "sketch": _lists_of_longs(np.packbits(planes.reshape(len(rows), -1), axis=1)),
+                    "parity": _lists_of_longs(np.array([_parity(members) for members in sets])),
                 }
             )
 
 
+def _parity(hashes: np.ndarray) -> np.ndarray:
+    places = (hashes >> np.uint64(32)).astype(np.int64) % (64 * PARITY_LONGS)
+    return np.packbits(np.bincount(places, minlength=64 * PARITY_LONGS) & 1)
+
+
 def _odd_numbers(*shape: int) -> np.ndarray:
     """Arbitrary odd 64-bit numbers that are the same on every machine."""
     seeds = range(math.prod(shape))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from keyweave.files import no_rows
 from keyweave.llm.columns import exact_ratio
 from keyweave.llm.components import connected_components
-from keyweave.llm.minmax import SIGNED, SKETCH_PLANES, MinMaxHasher
+from keyweave.llm.minmax import PARITY_LONGS, SIGNED, SKETCH_PLANES, MinMaxHasher
 from keyweave.llm.tables import Scratch, ids_and_texts, look_up, stored
 from keyweave.operators.skew import find_hot_keys, join_many_to_one
 
@@ -28,6 +28,8 @@ from keyweave.operators.skew import find_hot_keys, join_many_to_one
 # those of a pair at the threshold would.
 _SKETCH_TOLERANCE = 5.5
 _MEETINGS_PER_LANE = 1_000_000
+# What a bucket knows of a member's set.
+_SUMMARY = ("n_shingles", "sketch", "parity")
 
 
 def group_near_duplicates(
@@ -50,7 +52,7 @@ def group_near_duplicates(
         signed = scratch.table(texts.mapInArrow(hasher.sign, SIGNED))
         linkable = signed.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
         sets = scratch.table(
-            linkable.groupBy("digest", "n_shingles", "buckets", "sketch").agg(
+            linkable.groupBy("digest", "buckets", *_SUMMARY).agg(
                 F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
             )
         )
@@ -104,15 +106,15 @@ def _links_between(
 
 
 def _members_of_shared_buckets(sets: DataFrame, scratch: Scratch) -> DataFrame:
-    """``bucket``, ``doc_id``, ``n_shingles`` and ``sketch``, for buckets with several sets."""
+    """``bucket``, ``doc_id`` and the summary of its set, for buckets with several sets."""
     entries = sets.select("doc_id", F.explode("buckets").alias("bucket"))
     shared = scratch.table(entries.groupBy("bucket").count().where("count > 1").drop("count"))
     members = look_up(entries, shared, ["bucket"], "doc_id")
-    return scratch.table(members.join(sets.select("doc_id", "n_shingles", "sketch"), "doc_id"))
+    return scratch.table(members.join(sets.select("doc_id", *_SUMMARY), "doc_id"))
 
 
 def _member() -> Column:
-    return F.struct("doc_id", "component_id", "n_shingles", "sketch")
+    return F.struct("doc_id", "component_id", *_SUMMARY)
 
 
 def _divided_buckets(members: DataFrame, round_no: int) -> DataFrame:
@@ -161,7 +163,11 @@ def _across_groups(members: DataFrame) -> DataFrame:
 
 
 def _may_be_similar(threshold: Fraction, hasher: MinMaxHasher) -> Column:
-    """Whether the sizes and sketches of a member and an ``other`` leave room for a link."""
+    """Whether the summaries of a member and an ``other`` leave room for a link.
+
+    Sizes and parity bits give a sure bound, which is sharp for short texts. For long texts, only
+    the sketches can tell.
+    """
 
     def differing_values(long_no: int) -> Column:
         places = range(long_no, SKETCH_PLANES * hasher.plane_longs, hasher.plane_longs)
@@ -171,8 +177,11 @@ def _may_be_similar(threshold: Fraction, hasher: MinMaxHasher) -> Column:
     chance = float(1 - threshold) * (1 - 0.5**SKETCH_PLANES)
     expected = hasher.length * chance
     tolerated = expected + _SKETCH_TOLERANCE * math.sqrt(expected * (1 - chance) + 1)
-    smaller, larger = (pick("n_shingles", "other.n_shingles") for pick in (F.least, F.greatest))
-    return (smaller * threshold.denominator >= larger * threshold.numerator) & (
+    size, other_size = F.col("n_shingles"), F.col("other.n_shingles")
+    flipped = (F.col("parity")[n].bitwiseXOR(F.col("other.parity")[n]) for n in range(PARITY_LONGS))
+    unshared = F.greatest(F.abs(size - other_size), reduce(add, map(F.bit_count, flipped)))
+    allowed = (1 - threshold) / (1 + threshold)
+    return (unshared * allowed.denominator <= (size + other_size) * allowed.numerator) & (
         reduce(add, map(differing_values, range(hasher.plane_longs))) <= tolerated
     )
 
