@@ -154,9 +154,8 @@ def _sample_by_language(
     """The languages, sorted, and the texts of each whose draws are lowest."""
     # On a logarithmic scale, a few hundred steps suit a corpus of any size.
     step = F.floor(16 * F.log2(F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1) + 1.0))
-    sizes = scratch.table(
-        labelled.groupBy("lang", step.alias("step")).agg(F.sum(F.octet_length("text")).alias("size"))
-    )
+    size = F.sum(F.octet_length("text")).alias("size")
+    sizes = scratch.table(labelled.groupBy("lang", step.alias("step")).agg(size))
     found = sizes.select("lang").distinct().take(_MAX_LANGUAGES + 1)
     if len(found) > _MAX_LANGUAGES:
         raise ValueError(f"lang has more than {_MAX_LANGUAGES} different values")

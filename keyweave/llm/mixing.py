@@ -94,7 +94,7 @@ def plan_mix(
 
 
 def _source_key() -> Column:
-    """Stands for the source in joins. It is never null, and sorts like the source with null last."""
+    """Stands for the source in joins. It is never null, and sorts alike with null last."""
     return F.coalesce(F.concat(F.lit("+"), "source"), F.lit("~")).alias("source_key")
 
 

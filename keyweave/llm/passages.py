@@ -67,7 +67,7 @@ def remove_repeated_passages(
     shards = texts.withColumn("shard", shard).groupBy("shard")
     search = _Search(min_words, ways)
 
-    # Given a bound method itself, Spark would count ``self`` as an argument and pass the key for it.
+    # Given a bound method, Spark would count ``self`` as an argument and pass the key for it.
     def per_group(groups: GroupedData, step: Callable, schema: str) -> DataFrame:
         def task(rows: pa.Table) -> pa.Table:
             return step(rows)
@@ -178,7 +178,7 @@ class _Search:
 
 
 def _answers(questions: pa.Table, indexed: str, width: type) -> pa.Table:
-    """For each shard, its probes that are in the column ``indexed`` and were sent at least twice."""
+    """Each shard's probes that are in the column ``indexed`` and were sent at least twice."""
     probes, counts = _unpack(questions["probes"], width)
     entries = index_in(probes, _unpack(questions[indexed], width)[0]) + 1
     is_hit = (entries > 0) & (np.bincount(entries)[entries] > 1)

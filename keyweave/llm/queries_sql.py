@@ -70,7 +70,8 @@ NEAR_DUPLICATE_GROUPS = f"""
         FROM (SELECT doc_id, regexp_extract_all({_FOLDED_TEXT}, {_WORD}) AS words FROM documents)),
     members AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
     links AS MATERIALIZED (
-        SELECT one.doc_id, other.doc_id AS other_id FROM members one JOIN members other USING (shingle)
+        SELECT one.doc_id, other.doc_id AS other_id
+        FROM members one JOIN members other USING (shingle)
         GROUP BY one.doc_id, other.doc_id, one.size, other.size
         HAVING 100 * count(*) >= 80 * (one.size + other.size - count(*))),
     reach AS (

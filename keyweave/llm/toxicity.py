@@ -22,7 +22,6 @@ from keyweave.llm.logistic import fit_calibration, sigmoid
 from keyweave.llm.tables import Scratch, ids_and_texts, labelled_sample
 from keyweave.llm.words import (
     Words,
-    distinct,
     index_in,
     letters,
     lists_by_owner,
@@ -61,7 +60,8 @@ class TermSpace:
         term_of = np.full(len(words.vocabulary), n_terms - 1)
         for forms in _forms(words):
             term_of = np.minimum(term_of, index_in(forms, self.terms) % n_terms)
-        cells, counts = np.unique(words.owners() * n_terms + term_of[words.codes], return_counts=True)
+        cells = words.owners() * n_terms + term_of[words.codes]
+        cells, counts = np.unique(cells, return_counts=True)
         owners, terms = np.divmod(cells, n_terms)
         weights = (1 + np.log(counts)) * self.idf[terms]
         weights /= np.sqrt(np.bincount(owners, weights**2))[owners]
@@ -162,7 +162,7 @@ def _well_formed(rows: DataFrame) -> DataFrame:
 
 
 def _forms(words: Words) -> Iterator[pa.Array]:
-    """The vocabulary in lower case, and then as stems of each length; null where it is too short."""
+    """The vocabulary in lower case, then as stems of each length; null where it is too short."""
     lowered = lower_case(words.vocabulary)
     yield lowered
     lengths = pc.utf8_length(lowered)
@@ -173,7 +173,7 @@ def _forms(words: Words) -> Iterator[pa.Array]:
 
 
 def _count_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each word and stem: in how many texts it occurs, and its weight in all and in toxic ones."""
+    """For each word and stem: how many texts have it, and its weight in all and in toxic ones."""
     for rows in text_slices(batches):
         words = split_words(rows["text"], letters)
         owners, labels = words.owners(), rows["label"].to_numpy()
@@ -248,8 +248,9 @@ def _distinct_vectors(sample: DataFrame, space: TermSpace) -> pa.Table:
                 .append_column("weights", lists_by_owner(owners, vectors.weights, len(rows)))
             )
 
+    schema = "doc_id long, label int, terms array<long>, weights array<double>"
     return (
-        sample.mapInArrow(vectorize, "doc_id long, label int, terms array<long>, weights array<double>")
+        sample.mapInArrow(vectorize, schema)
         .groupBy("terms", "weights")
         .agg(
             F.min("doc_id").alias("doc_id"),

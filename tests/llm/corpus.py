@@ -31,7 +31,7 @@ ODD_TEXTS = [
 
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = (
-    "row document place size score label count shard bucket draw copies words n_words text_1 copy_no"
+    "row document place size score label count shard bucket draw copies words n_words copy_no"
     " source_key edit staying digest component_id kept payload record_id n_lines step"
 ).split()
 

@@ -21,7 +21,8 @@ def occurs(window, stretch, containment: Fraction) -> bool:
     if containment == 1:
         return window == stretch
     offsets = range(max(len(window) - 1, 1))
-    return sum(window[n : n + 2] == stretch[n : n + 2] for n in offsets) >= containment * len(offsets)
+    contained = sum(window[n : n + 2] == stretch[n : n + 2] for n in offsets)
+    return contained >= containment * len(offsets)
 
 
 def brute_force(rows, items, width: int = 13, containment: Fraction = Fraction(1)) -> Counter:
@@ -62,7 +63,9 @@ def test_whole_cut_and_edited_items_in_one_block_or_several(spark, containment,
     items += [items[6], (100, items[7][1]), (None, "no id"), (101, None), (102, "?!")]
     texts = [*ODD_TEXTS, "No, ID", " ".join(passages[4][:7]), " ".join(passages[4][7:])]
     for _ in range(60):
-        pieces = [edited(rng, p, rng.randrange(2))[rng.randrange(3) :] for p in rng.sample(passages, 2)]
+        pieces = [
+            edited(rng, p, rng.randrange(2))[rng.randrange(3) :] for p in rng.sample(passages, 2)
+        ]
         words = made_up_words(rng, rng.choice([0, 9, 300]), 10**6) + pieces[0] + pieces[1]
         texts.append(rng.choice([" ", ", ", "_\n"]).join(words).upper())
     rows = [*enumerate(texts), (20, texts[20]), (None, texts[21]), (None, texts[22])]

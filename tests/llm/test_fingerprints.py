@@ -30,7 +30,9 @@ def plain_fingerprint(text: str | None, bins: int, bits: int) -> str:
         minima.setdefault(value * bins >> 64, value)
     packed = 0
     for own in range(-bins // 2, bins // 2):
-        probes = sorted(range(-bins // 2, bins // 2), key=lambda n: spark_hash(raw(own, 4), raw(n, 4)))
+        probes = sorted(
+            range(-bins // 2, bins // 2), key=lambda n: spark_hash(raw(own, 4), raw(n, 4))
+        )
         donor = next(probe for probe in [own, *probes] if probe in minima)
         packed = packed << bits | spark_hash(raw(minima[donor], 8), raw(own, 4)) % 2**bits
     return f"{packed:0{bins * bits // 4}x}"

@@ -19,7 +19,9 @@ def brute_force(rows, threshold: Fraction) -> dict:
             if words:
                 worded += 1
                 overlaps = ((len(words & other), len(words) + len(other)) for other in earlier)
-                if any(n * threshold.denominator >= (m - n) * threshold.numerator for n, m in overlaps):
+                if any(
+                    n * threshold.denominator >= (m - n) * threshold.numerator for n, m in overlaps
+                ):
                     removed.append(number)
                 earlier.append(words)
         kept = "\n".join(line for number, line in enumerate(lines) if number not in removed)
@@ -51,7 +53,9 @@ def test_a_crowd_of_near_copies_with_stragglers(spark, tiny_slices):
     rng = random.Random(3)
     base = [f"w{n}" for n in range(40)]
     rows = [(n, " ".join(edited(rng, base, rng.choice([1, 1, 2, 3, 4])))) for n in range(900)]
-    assert outcome(remove_similar_lines(documents(spark, rows))) == brute_force(rows, Fraction(4, 5))
+    assert outcome(remove_similar_lines(documents(spark, rows))) == brute_force(
+        rows, Fraction(4, 5)
+    )
 
 
 def test_a_removed_line_still_removes_later_ones_and_odd_rows_have_their_place(spark):

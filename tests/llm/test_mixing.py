@@ -32,7 +32,9 @@ def exact_targets(rows, pattern, budget: Fraction, max_repeats: int) -> dict:
 
 
 def assert_meets_targets(result, rows, targets):
-    assert Counter((r.doc_id, r.size) for r in result) == Counter((n, len(split(t))) for n, t, _ in rows)
+    assert Counter((r.doc_id, r.size) for r in result) == Counter(
+        (n, len(split(t))) for n, t, _ in rows
+    )
     by_source = defaultdict(list)
     for row in result:
         by_source[row.source].append(row)

@@ -36,7 +36,9 @@ def smallest_reachable(links) -> dict:
 def brute_force(rows, width: int) -> Counter:
     def shingles(text):
         words = split(fold_ascii(text))
-        return {tuple(words[n : n + width]) for n in range(max(len(words) - width + 1, bool(words)))}
+        return {
+            tuple(words[n : n + width]) for n in range(max(len(words) - width + 1, bool(words)))
+        }
 
     sets = [(doc_id, shingles(text)) for doc_id, text in rows]
     linkable = [(doc_id, own) for doc_id, own in sets if own and doc_id is not None]
@@ -67,7 +69,9 @@ def test_chains_crowds_and_borderline_pairs(spark, tiny_slices, width):
 def test_odd_repeated_and_very_long_rows(spark):
     rng = random.Random(0)
     long = made_up_words(rng, 200_000)
-    rows = list(enumerate([*ODD_TEXTS, *ODD_TEXTS, " ".join(long), " ".join(edited(rng, long, 99))]))
+    rows = list(
+        enumerate([*ODD_TEXTS, *ODD_TEXTS, " ".join(long), " ".join(edited(rng, long, 99))])
+    )
     rows += [rows[3], (None, "one"), (50, "one two"), (50, "three"), (51, "three")]
     assert bag(group_near_duplicates(documents(spark, rows))) == brute_force(rows, 5)
 
@@ -81,7 +85,7 @@ def test_the_sample_tables(spark, data_root):
 def test_signatures_are_unbiased_and_vary_less_than_as_many_minima():
     random_numbers, hasher = np.random.default_rng(0), MinMaxHasher()
     unions = random_numbers.integers(0, 2**63, (4000, 5)).astype(np.uint64)
-    estimates = (hasher.signatures(list(unions[:, :4])) == hasher.signatures(list(unions[:, 1:])))
+    estimates = hasher.signatures(list(unions[:, :4])) == hasher.signatures(list(unions[:, 1:]))
     assert estimates.mean() == pytest.approx(0.6, abs=0.003)
     assert estimates.mean(axis=1).var() < 0.9 * 0.6 * 0.4 / hasher.length
 

@@ -26,7 +26,9 @@ def brute_force(rows, width: int) -> Counter:
 
 def outcome(spark, rows, width: int, **options) -> Counter:
     result = remove_repeated_passages(documents(spark, rows), width, **options).collect()
-    return Counter((*row[:3], tuple(map(tuple, row.removed_spans)), row.kept_text) for row in result)
+    return Counter(
+        (*row[:3], tuple(map(tuple, row.removed_spans)), row.kept_text) for row in result
+    )
 
 
 def test_a_repeat_is_found_at_every_alignment_from_35_words_on(spark):

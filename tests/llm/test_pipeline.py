@@ -47,7 +47,9 @@ def test_each_stage_drops_its_planted_case_and_nothing_else(spark, corpus):
     repeated = next(row for row in rows if row.doc_id == 7)
     docs = documents(spark, [*rows, repeated], TABLES["documents"])
     columns, remaining = docs.columns, Counter([*texts, 7])
-    dropped = [[*range(0, 100, 5), TOXIC], [COPY], [REWRAPPED, 100 + ODD_TEXTS.index("ONE")], [LEAKED]]
+    dropped = [
+        [*range(0, 100, 5), TOXIC], [COPY], [REWRAPPED, 100 + ODD_TEXTS.index("ONE")], [LEAKED]
+    ]
     for (name, stage), gone in zip(corpus_pipeline.STAGES, dropped):
         docs = stored(stage(spark, docs, folder), name)
         remaining -= Counter(gone)

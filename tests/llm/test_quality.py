@@ -73,7 +73,9 @@ def test_held_out_documents_are_rated_well(spark, data_root):
     folder = f"{data_root}/sf0.1"
     truth = dict(sample_rows(folder, "labels", "doc_id", "quality"))
     rated = queries.quality_scores(spark, folder).where("held_out").collect()
-    predicted, labels = np.array([(r.predicted, truth[r.doc_id]) for r in rated if r.doc_id in truth]).T
+    predicted, labels = np.array(
+        [(r.predicted, truth[r.doc_id]) for r in rated if r.doc_id in truth]
+    ).T
     assert predicted[labels == 1].mean() > 0.98
     assert predicted[labels == 0].mean() < 0.1
 

@@ -24,7 +24,9 @@ HELD_OUT_FOLDS = {
 
 
 def sample_tables(folder: str) -> dict[str, list[tuple]]:
-    return {name: sample_rows(folder, name, *schema.split()[::2]) for name, schema in TABLES.items()}
+    return {
+        name: sample_rows(folder, name, *schema.split()[::2]) for name, schema in TABLES.items()
+    }
 
 
 @pytest.fixture(scope="module")
@@ -54,9 +56,12 @@ def test_what_is_held_out_changes_no_score(spark, data_root, tmp_path, query):
     fold, folds = HELD_OUT_FOLDS[query]
     tables = sample_tables(f"{data_root}/sf0.01")
     held_out = {n for n, *_ in tables["documents"] if zlib.crc32(str(n).encode()) % folds == fold}
-    tables["labels"] = [(n, 1 - a, 1 - b) if n in held_out else (n, a, b) for n, a, b in tables["labels"]]
+    tables["labels"] = [
+        (n, 1 - a, 1 - b) if n in held_out else (n, a, b) for n, a, b in tables["labels"]
+    ]
     tables["documents"] = [
-        (n, text, "xx" if n in held_out else lang, None, 0) for n, text, lang, *_ in tables["documents"]
+        (n, text, "xx" if n in held_out else lang, None, 0)
+        for n, text, lang, *_ in tables["documents"]
     ]
     result = query(spark, f"{data_root}/sf0.01")
     changed = query(spark, write_corpus(spark, tmp_path, **tables))

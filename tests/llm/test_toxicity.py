@@ -17,13 +17,17 @@ LABELS = "doc_id long, label int"
 
 def sparse(dense: np.ndarray) -> SparseRows:
     owners, terms = np.nonzero(dense)
-    return SparseRows(np.searchsorted(owners, np.arange(len(dense) + 1)), terms, dense[owners, terms])
+    return SparseRows(
+        np.searchsorted(owners, np.arange(len(dense) + 1)), terms, dense[owners, terms]
+    )
 
 
 @pytest.mark.parametrize(("n_rows", "density"), [(0, 0.5), (3, 0.5), (900, 0.02), (900, 0.3)])
 def test_the_search_finds_exactly_the_best_rows_with_ties_in_order(n_rows, density):
     rng = np.random.default_rng(0)
-    rows, asked = (rng.integers(1, 4, (n, 40)) * (rng.random((n, 40)) < density) for n in (n_rows, 200))
+    rows, asked = (
+        rng.integers(1, 4, (n, 40)) * (rng.random((n, 40)) < density) for n in (n_rows, 200)
+    )
     found, scores = BlockMaxIndex(sparse(rows / 4), 40).search(sparse(asked / 4), 7)
     for products, own_rows, own_scores in zip(asked @ rows.T / 16, found, scores):
         best = [row for row in np.argsort(-products, kind="stable")[:7] if products[row]]

@@ -46,7 +46,7 @@ def test_equal_payloads_of_100_bytes_revisit_the_smallest_id(spark, tmp_path, ti
     pages = [(n, f"http://a.example/{n}", large) for n in [*range(60, 4, -1), 7, None]]
     pages += [(1, None, small), (2, None, small), (3, None, None), (4, None, "")]
     documents(spark, pages, PAGES).write.parquet(f"{tmp_path}/pages.parquet")
-    result = queries.archive_round_trip(spark, str(tmp_path)).drop("record_id")
+    result = queries.archive_round_trip(spark, str(tmp_path))
     assert bag(result) == dict.fromkeys(
         [
             *((n, 99, sha256(small.encode()), "response", None) for n in (1, 2)),
