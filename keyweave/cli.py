@@ -257,7 +257,9 @@ def _pair(text: str) -> tuple[str, str]:
 
 
 def _join_topics(parser: Parser) -> None:
-    parser.add_argument("--left", required=True, nargs="+", help="topics of children, with keys ID:FK")
+    parser.add_argument(
+        "--left", required=True, nargs="+", help="topics of children, with keys ID:FK"
+    )
     parser.add_argument("--right", required=True, nargs="+", help="topics of parents, with keys FK")
 
 

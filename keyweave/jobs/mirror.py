@@ -101,7 +101,8 @@ class Mirror:
 
     def _on_standby(self, rows: DataFrame) -> DataFrame:
         """Rows about source partitions, with their topic's new name and the ``downstream_end``."""
-        return rows.join(broadcast_if_small(self._ends.read()), list(PARTITION), "left").withColumns(
+        ends = broadcast_if_small(self._ends.read())
+        return rows.join(ends, list(PARTITION), "left").withColumns(
             {
                 "topic": F.concat(F.lit(mirrored_name(self._cluster, "")), "topic"),
                 "downstream_end": F.zeroifnull("downstream_end"),

@@ -105,7 +105,7 @@ class ForeignKeyJoin:
 
     @cached_property
     def _children(self) -> DataFrame:
-        """Child records with their parent's latest record, and how many it has so far and in all."""
+        """Child records with their parent's latest record, and its count so far and in all."""
         latest = {
             _sided("right", name): last_known(F.when(is_right(), F.col(name)))
             for name in self._details

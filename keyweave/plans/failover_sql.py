@@ -77,7 +77,8 @@ FAILOVER_LOST_RECORDS = f"""
         SELECT *, count(*) OVER alike AS n, count(*) FILTER (unread) OVER alike AS n_unread
         FROM sent
         WINDOW alike AS (
-            PARTITION BY topic, partition_id, record_ts, key_bytes, value_bytes ORDER BY log_offset))
+            PARTITION BY topic, partition_id, record_ts, key_bytes, value_bytes
+            ORDER BY log_offset))
     SELECT * EXCLUDE (unread, n, n_unread) FROM numbered p
     WHERE unread AND (
         n > (SELECT count(*) FROM {STANDBY} s WHERE {_SAME_CONTENT})

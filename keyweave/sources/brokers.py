@@ -56,7 +56,9 @@ class Brokers:
     def append(self, topic: str, messages: Messages) -> None:
         """Send the messages. Brokers keep order per sender only, so each key has one sender."""
         headers = (
-            F.struct(F.lit(name).alias("key"), encode_text(F.col(name).cast("string")).alias("value"))
+            F.struct(
+                F.lit(name).alias("key"), encode_text(F.col(name).cast("string")).alias("value")
+            )
             for name in messages.headers
         )
         by_sender = messages.rows.repartition(messages.routing_hash)

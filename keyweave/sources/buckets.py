@@ -82,7 +82,9 @@ def _in_ranges(ranges: Sequence[Row]) -> Column:
     if len(ranges) > _MAX_PUSHED_RANGES:
         within = f"{_cell_of(HASH)} IN ({', '.join(map(str, cells))})"
     else:
-        within = " OR ".join(f"{HASH} >= {found.low} AND {HASH} <= {found.high}" for found in ranges)
+        within = " OR ".join(
+            f"{HASH} >= {found.low} AND {HASH} <= {found.high}" for found in ranges
+        )
     return F.expr(f"{BUCKET} IN ({', '.join(map(str, buckets))}) AND ({within})")
 
 

@@ -100,7 +100,7 @@ class Topic:
 
 @dataclass(frozen=True)
 class RoutedTopics:
-    """Several stores as one. A topic lies in the store of its longest prefix, else in ``default``."""
+    """Several stores as one. A topic lies in that of its longest prefix, else in ``default``."""
 
     default: TopicStore
     by_prefix: Mapping[str, TopicStore]

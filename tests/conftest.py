@@ -13,7 +13,7 @@ from keyweave.sources.topics import Topic
 from keyweave.streaming.consumer import Consumer
 from keyweave.streaming.runner import CATCH_UP, JobFolder
 from tests.awkward_fleet import write_awkward_fleet
-from tests.support import TINY_SLICE_ROWS, record, table
+from tests.support import TINY_SLICE_ROWS, table
 
 # These would make the event log many times larger, and no test reads them.
 UNREAD_EVENTS = (

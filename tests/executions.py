@@ -17,7 +17,9 @@ class Executions:
     rows_read: int = 0
 
     def lines(self, prefix: str) -> list[str]:
-        return [line for plan in self.plans for line in plan.splitlines() if line.startswith(prefix)]
+        return [
+            line for plan in self.plans for line in plan.splitlines() if line.startswith(prefix)
+        ]
 
 
 @contextmanager

@@ -30,7 +30,7 @@ from tests.executions import recording
 from tests.support import bag, forget_last_commit, published, record, run_sum, sql_rows
 
 
-def test_one_record_and_one_key_read_a_sliver_of_a_million_entries(spark, deliver, consumer, output):
+def test_one_record_or_key_reads_a_sliver_of_a_million_entries(spark, deliver, consumer, output):
     history = spark.range(1_010_000).selectExpr(
         "if(id < 10000, 'p', 'c') AS topic",
         "id % 8 AS partition_id",
@@ -120,7 +120,9 @@ def test_a_backlog_resumes_after_its_last_finished_batch(
     monkeypatch.setattr(TopicFolder, "append", fail_the_second)
     with pytest.raises(StreamingQueryException, match="is down"):
         run_sum(replace(consumer, schedule=Schedule(None, batch_records=2)), output)
-    assert set(bag(saved_offsets(spark, consumer.folder).read())) == {("g", "t", 0, 1), ("g", "t", 1, 2)}
+    assert set(bag(saved_offsets(spark, consumer.folder).read())) == {
+        ("g", "t", 0, 1), ("g", "t", 1, 2)
+    }
 
     run_sum(consumer, output)
     forget_last_commit(consumer.folder)

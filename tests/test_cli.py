@@ -23,8 +23,8 @@ def test_publish_join_look_up_and_sum(spark, tmp_path, capsys):
         updates_of(spark, events, side).write.parquet(f"{tmp_path}/{side}")
         run(f"publish --table {tmp_path}/{side} --sink {topics} --sink-topic {side}")
 
-    reading = f"--source {topics} --group g --catch-up"
-    run(f"join {reading} --folder {job} --left L unused --right R --reset earliest --batch-records 1")
+    reading = f"--source {topics} --group g --catch-up --batch-records 1"
+    run(f"join {reading} --folder {job} --left L unused --right R --reset earliest")
     assert run(f"lookup --folder {job} --key unit-0:depot-0") == 0
     assert capsys.readouterr().out == "lhs: (unit-0:depot-0,0), rhs: (depot-0,15)\n"
     assert run(f"lookup --folder {job} --key unknown") == 1

@@ -12,7 +12,9 @@ from keyweave.sources.topic_folder import TopicFolder
 from tests.support import at, bag, record, table
 
 RECORD_ROWS = [record("t", offset, f"k{offset}", None) for offset in (10, 10, 14, 20, 21)]
-COMMIT_ROWS = [(seq, "g", "t", 0, offset, at(0)) for seq, offset in enumerate([3, 15, None, 21, 12])]
+COMMIT_ROWS = [
+    (seq, "g", "t", 0, offset, at(0)) for seq, offset in enumerate([3, 15, None, 21, 12])
+]
 
 
 @pytest.mark.parametrize("failing_step", [None, (KeyedTable, "upsert"), (Mirror, "_translated")])

@@ -258,6 +258,8 @@ def test_a_backfill_replaces_its_days_and_keeps_older_ones(spark, tmp_path):
 
 
 def test_a_long_backfill_stores_the_totals_of_every_day(spark, tmp_path):
-    rows = [record(topic, 24 * day, key, 1) for day in range(60) for topic, key in ["px", ("c", "a:x")]]
+    rows = [
+        record(topic, 24 * day, key, 1) for day in range(60) for topic, key in ["px", ("c", "a:x")]
+    ]
     backfill_join(table(spark, rows, RECORDS), "c", "p", str(tmp_path))
     assert backfill_totals(spark, str(tmp_path)).read().count() == 119

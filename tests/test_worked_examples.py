@@ -51,7 +51,8 @@ COPIES = [
 
 
 def test_a_replay_starts_every_partition_at_the_lowest_latest_checkpoint(result):
-    assert result("failover_replay", mirror_checkpoints=CHECKPOINTS, mirror_records=COPIES) == Counter(
+    found = result("failover_replay", mirror_checkpoints=CHECKPOINTS, mirror_records=COPIES)
+    assert found == Counter(
         [(*copy(0, 1), False), (*copy(1, 2), True), (*copy(1, 3), False), (*copy(2, 1), None)]
     )
 
@@ -71,7 +72,9 @@ def test_rereads_count_in_checkpointed_partitions_only(result):
     [(10, 0, [12]), (11, 0, [12]), (10, 1, [10, 12]), (13, 2, [])],
 )
 def test_a_resend_without_a_copy_of_its_own_is_lost(result, upstream, downstream, lost):
-    sent = {n: record(UNITS, n, "a:x", value, hours=value) for n, value in {10: 1, 11: 2, 12: 1}.items()}
+    sent = {
+        n: record(UNITS, n, "a:x", value, hours=value) for n, value in {10: 1, 11: 2, 12: 1}.items()
+    }
     found = result(
         "failover_lost_records",
         topic_records=[*sent.values(), sent[10]],
@@ -165,7 +168,11 @@ def test_groups_start_at_a_commit_or_else_by_their_policy(result):
 
 def test_a_missing_foreign_key_stops_the_units_only(result):
     contents = [("a:x", 1), ("a::", 1), ("a::c", 1), ("b:x", 1)]
-    rows = [record(topic, n, *content) for topic in (UNITS, DEPOTS) for n, content in enumerate(contents)]
+    rows = [
+        record(topic, n, *content)
+        for topic in (UNITS, DEPOTS)
+        for n, content in enumerate(contents)
+    ]
     rows += [record(UNITS, 9, "b:x", b"123"), record("fleet.notes", 0, None, None)]
     assert result("strict_stop_positions", topic_records=rows * 2) == Counter(
         [(UNITS, 0, 1, 2, 1, 2), (DEPOTS, 0, None, 0, 4, 0)]
@@ -193,13 +200,18 @@ def test_a_diff_ignores_values_that_changed_back_or_lost_to_a_higher_seq(result)
     found = result(
         "join_view_diff",
         left_updates=[
-            *(update(seq, "back:x", value, march) for seq, value, march in [(1, 1, 9), (2, 2, 25), (3, 1, 26)]),
+            *(
+                update(seq, "back:x", value, march)
+                for seq, value, march in [(1, 1, 9), (2, 2, 25), (3, 1, 26)]
+            ),
             update(4, "outranked:x", 9, march=25),
             update(5, "outranked:x", 1),
             update(6, "a:y", 3),
             update(7, "b:z", 4),
         ],
-        right_updates=[update(1, "x", 0), update(2, "y", 5), update(3, "y", 6, 24), update(4, "z", 7, 24)],
+        right_updates=[
+            update(1, "x", 0), update(2, "y", 5), update(3, "y", 6, 24), update(4, "z", 7, 24)
+        ],
     )
     assert found == Counter([("a:y", "updated", 3, 5, 3, 6), ("b:z", "inserted", None, None, 4, 7)])
 
@@ -207,7 +219,9 @@ def test_a_diff_ignores_values_that_changed_back_or_lost_to_a_higher_seq(result)
 def test_ignored_records_match_nothing(result):
     found = result(
         "unmatched_keys",
-        left_updates=[update(1, "a:x", 5), update(2, "a:x", 4), update(3, "b:y", None), update(4, "c:z", 1)],
+        left_updates=[
+            update(1, "a:x", 5), update(2, "a:x", 4), update(3, "b:y", None), update(4, "c:z", 1)
+        ],
         right_updates=[update(5, "x", None), update(6, "y", 8), update(7, "z", 1)],
     )
     assert found == Counter([("L", "a:x", "x", 2, 1, 4), ("R", "y", "y", 1, 6, 8)])
@@ -217,7 +231,9 @@ def test_a_child_that_returns_makes_its_first_key_current_again(result):
     keys = ["a:x", "a:y", "a:z", "a:y", "a:x:more"]
     found = result(
         "moved_children",
-        left_updates=[*(update(seq, key, 1) for seq, key in enumerate(keys)), update(9, "a:q", None)],
+        left_updates=[
+            *(update(seq, key, 1) for seq, key in enumerate(keys)), update(9, "a:q", None)
+        ],
         right_updates=[update(1, "y", 1), update(2, "z", None)],
     )
     assert found == Counter([("a:y", "a", "y", "x", 3, True), ("a:z", "a", "z", "x", 2, False)])
@@ -233,7 +249,9 @@ WAITING = {
         update(6, "c:none", 2),
         update(7, "d:y", 1, march=20),
     ],
-    "right_updates": [update(3, "x", 1, 12), update(4, "x", 1), update(8, "y", 1), update(9, "z", 1)],
+    "right_updates": [
+        update(3, "x", 1, 12), update(4, "x", 1), update(8, "y", 1), update(9, "z", 1)
+    ],
 }
 
 
@@ -266,16 +284,27 @@ def test_an_entry_expires_only_after_more_than_its_days(result):
 def test_a_key_is_first_seen_on_the_day_of_its_lowest_seq(result):
     found = result(
         "state_growth_by_day",
-        left_updates=[update(1, "a:x", 1, 12), update(2, "a:x", 1, 5), update(3, "b:x", 1, 9.999), update(4, "c:x", 1, 12)],
+        left_updates=[
+            update(1, "a:x", 1, 12),
+            update(2, "a:x", 1, 5),
+            update(3, "b:x", 1, 9.999),
+            update(4, "c:x", 1, 12),
+        ],
         right_updates=[update(1, "x", None, 3), update(2, "x", 1, 4)],
     )
     assert found == Counter(
-        [("L", date(2025, 3, 9), 1, 1), ("L", date(2025, 3, 12), 2, 3), ("R", date(2025, 3, 4), 1, 1)]
+        [
+            ("L", date(2025, 3, 9), 1, 1),
+            ("L", date(2025, 3, 12), 2, 3),
+            ("R", date(2025, 3, 4), 1, 1),
+        ]
     )
 
 
 def test_only_an_equal_stamp_makes_an_equal_increment_a_resend(result):
-    increments = [("m", INT_MAX, 1)] * 3 + [("m", -1, 1), ("n", 5, 1), ("n", 5, 2), ("o", None, 1), ("o", None, 1)]
+    increments = [("m", INT_MAX, 1)] * 3 + [
+        ("m", -1, 1), ("n", 5, 1), ("n", 5, 2), ("o", None, 1), ("o", None, 1)
+    ]
     rows = [update(seq, *increment) for seq, increment in enumerate(increments)]
     assert result("sum_resend_inflation", counter_updates=rows) == Counter(
         [("m", 2, 3 * INT_MAX - 1, INT_MAX - 1)]
