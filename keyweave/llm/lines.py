@@ -23,8 +23,8 @@ _RARITY_SLOTS = 1 << 20
 # A prefix word that starts a crowd of lines is recognised in a sample. The sample and the limit
 # only decide which lines are settled early; the full join takes care of all others.
 _CROWD_SAMPLE_ONE_IN = 16
-_CROWD_MIN_SAMPLED = 8
-_CROWD_MAX_WORDS = 1 << 16
+_CROWD_MIN_SAMPLED = 4
+_CROWD_MAX_LEADERS = 1 << 16
 
 # The prefix words are joined one share after the other, so their shuffle needs less disk at a time.
 _JOIN_PARTS = 2
@@ -95,15 +95,19 @@ class _Bounds:
         return size - overlap + self.witnesses(smaller_size)
 
     def may_match(self, one: str, other: str) -> Column:
-        """The length and bitmap filters. Each bit that differs proves a word that is not shared."""
-        size, other_size = F.col(f"{one}.size"), F.col(f"{other}.size")
-        low, high = (
-            F.bit_count(F.col(f"{one}.{half}").bitwiseXOR(F.col(f"{other}.{half}")))
-            for half in ("low_bits", "high_bits")
-        )
-        unshared = F.greatest(low + high, F.abs(size - other_size))
+        """The length and bitmap filters, for two tables of sets with these aliases."""
+        sizes = F.col(f"{one}.size") + F.col(f"{other}.size")
         allowed = (1 - self.threshold) / (1 + self.threshold)
-        return unshared * allowed.denominator <= (size + other_size) * allowed.numerator
+        return _least_unshared(one, other) * allowed.denominator <= sizes * allowed.numerator
+
+
+def _least_unshared(one: str, other: str) -> Column:
+    """How many words at least only one of two sets has. Each bit that differs proves one."""
+    low, high = (
+        F.bit_count(F.col(f"{one}.{half}").bitwiseXOR(F.col(f"{other}.{half}")))
+        for half in ("low_bits", "high_bits")
+    )
+    return F.greatest(low + high, F.abs(F.col(f"{one}.size") - F.col(f"{other}.size")))
 
 
 def _times_rounded_up(count: Column, ratio: Fraction) -> Column:
@@ -180,21 +184,22 @@ def _postings(sets: DataFrame) -> DataFrame:
 
 
 def _pairs_with_crowd_leaders(sets: DataFrame, bounds: _Bounds) -> DataFrame:
-    """Pair each line with one early line for each crowded word of its prefix.
+    """Pair each line that has crowded words in its prefix with the closest of their leaders.
 
     One match is enough to remove a line, so this settles a large group of near copies in linear
-    time. Its members then no longer meet each other in the full join.
+    time. Its members then no longer meet each other in the full join. A word has a leader for each
+    position at which it is crowded, so that an untypical early line cannot be the only one.
     """
     leaders = (
         _postings(sets.where(F.pmod(F.xxhash64("place"), F.lit(_CROWD_SAMPLE_ONE_IN)) == 0))
-        .groupBy("word")
+        .groupBy("word", "position")
         .agg(
             F.count("*").alias("sampled"),
             F.min(F.struct("place", "size", "low_bits", "high_bits")).alias("first"),
         )
         .where(F.col("sampled") >= _CROWD_MIN_SAMPLED)
-        .orderBy(F.desc("sampled"), "word")
-        .limit(_CROWD_MAX_WORDS)
+        .orderBy(F.desc("sampled"), "word", "position")
+        .limit(_CROWD_MAX_LEADERS)
         .select("word", "first.*")
     )
     return (
@@ -202,8 +207,8 @@ def _pairs_with_crowd_leaders(sets: DataFrame, bounds: _Bounds) -> DataFrame:
         .alias("line")
         .join(F.broadcast(leaders).alias("leader"), "word")
         .where(bounds.may_match("line", "leader") & (F.col("leader.place") < F.col("line.place")))
-        .select(F.col("line.place").alias("later"), F.col("leader.place").alias("earlier"))
-        .distinct()
+        .groupBy(F.col("line.place").alias("later"))
+        .agg(F.min_by("leader.place", _least_unshared("line", "leader")).alias("earlier"))
     )
 
 
