@@ -19,7 +19,7 @@ def document_key() -> Column:
     """A join key that is never null and tells different texts under one ``doc_id`` apart."""
     return F.struct(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("id"),
-        F.hash("text").alias("version"),
+        F.shiftrightunsigned(F.hash("text"), 2).alias("version"),
     ).alias("document")
 
 

@@ -4,6 +4,9 @@ Each line is the set of its words, ordered from rare to common. Two sets that ar
 must share a word among their first few, so only those prefixes are joined. Bounds on length,
 position and a bitmap of the words discard nearly all such meetings inside the join, and what is
 left is verified on the words themselves. Everything here is a built-in Spark function.
+
+A line's *place* is the ``id`` of its document and a ``spot``, which holds the version of the
+document's text above the number of the line.
 """
 
 from dataclasses import dataclass
@@ -13,22 +16,26 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyweave.llm.columns import WORD, document_key, exact_ratio, let, words_of
+from keyweave.llm.columns import WORD, document_key, exact_ratio, let
 from keyweave.llm.tables import Scratch, look_up, stored
 
 # Words are counted by hash slot, which gives the table of rarities a fixed size. Words that share
 # a slot seem more common than they are. That can cost time, but any one order gives exact results.
 _RARITY_SLOTS = 1 << 20
 
-# A prefix word that starts a crowd of lines is recognised in a sample. The sample and the limit
+# A prefix word that a crowd of lines shares is recognised in a sample. The sample and the limit
 # only decide which lines are settled early; the full join takes care of all others.
 _CROWD_SAMPLE_ONE_IN = 16
-_CROWD_MIN_SAMPLED = 4
+_CROWD_MIN_SAMPLED = 3
 _CROWD_MAX_LEADERS = 1 << 16
 
 # The prefix words are joined one share after the other, so their shuffle needs less disk at a time.
 _JOIN_PARTS = 2
 
+_LINE_BITS = 31
+# Under a crowded word, lines meet in three channels, none of which has settled lines on both sides.
+_BOTH_OPEN, _LONGER_SETTLED, _SHORTER_SETTLED = range(3)
+
 
 def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Remove each line whose words have at least ``threshold`` Jaccard with an earlier line's.
@@ -46,17 +53,14 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     texts = docs.select(document_key(), "text")
     with Scratch(docs.sparkSession, "lines") as scratch:
         sets = scratch.table(_first_of_equal_sets(texts, _rarity_table(texts), bounds))
-        settled = _verified(_pairs_with_crowd_leaders(sets, bounds), texts, bounds, scratch)
-        flagged = sets.join(settled.withColumn("settled", F.lit(True)), "place", "left")
-        matched = _verified(_candidate_pairs(flagged, bounds, scratch), texts, bounds, scratch)
-        staying = (
-            sets.join(settled.union(matched), "place", "left_anti")
-            .groupBy(_document_of(F.col("place")))
-            .agg(F.collect_list("place.line_no").alias("staying"))
-        )
+        leaders = scratch.table(_crowd_leaders(sets))
+        settled = _verified(_pairs_with_leaders(sets, leaders, bounds), texts, bounds, scratch)
+        pairs = _candidate_pairs(sets, settled, leaders, bounds, scratch)
+        removed = settled.union(_verified(pairs, texts, bounds, scratch))
+        staying = _lines_by_document(sets.join(removed, ["id", "spot"], "left_anti"))
         staying = stored(staying, "staying-lines")
     rows = docs.select(document_key(), F.struct("*").alias("row"))
-    edit = _without_lines(F.col("row.text"), F.coalesce("staying", F.array()))
+    edit = _without_lines(F.col("row.text"), F.coalesce("line_numbers", F.array()))
     edited = rows.join(staying, "document", "left").select("row", edit.alias("edit"))
     result = (
         F.col("row")
@@ -68,6 +72,33 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     return edited.select(result.alias("row")).select("row.*")
 
 
+@dataclass(frozen=True)
+class _Posting:
+    """The columns of ``_postings`` under a table alias."""
+
+    alias: str
+
+    def __getitem__(self, name: str) -> Column:
+        return F.col(f"{self.alias}.{name}")
+
+    @property
+    def place(self) -> Column:
+        return F.struct(self["id"], self["spot"])
+
+    @property
+    def size(self) -> Column:
+        return F.shiftright(self["size_and_position"], 32)
+
+    @property
+    def position(self) -> Column:
+        return self["size_and_position"].bitwiseAND(2**32 - 1)
+
+    def least_unshared(self, other: "_Posting") -> Column:
+        """How many words at least only one of two sets has. Each bit that differs proves one."""
+        low, high = (self[half].bitwiseXOR(other[half]) for half in ("low_bits", "high_bits"))
+        return F.greatest(F.bit_count(low) + F.bit_count(high), F.abs(self.size - other.size))
+
+
 @dataclass(frozen=True)
 class _Bounds:
     """What a Jaccard threshold demands of two sets, in whole numbers."""
@@ -94,20 +125,11 @@ class _Bounds:
         """How many of a set's first words must hold the witnesses, if it shares ``overlap``."""
         return size - overlap + self.witnesses(smaller_size)
 
-    def may_match(self, one: str, other: str) -> Column:
-        """The length and bitmap filters, for two tables of sets with these aliases."""
-        sizes = F.col(f"{one}.size") + F.col(f"{other}.size")
+    def may_match(self, one: _Posting, other: _Posting) -> Column:
+        """The length and bitmap filters."""
         allowed = (1 - self.threshold) / (1 + self.threshold)
-        return _least_unshared(one, other) * allowed.denominator <= sizes * allowed.numerator
-
-
-def _least_unshared(one: str, other: str) -> Column:
-    """How many words at least only one of two sets has. Each bit that differs proves one."""
-    low, high = (
-        F.bit_count(F.col(f"{one}.{half}").bitwiseXOR(F.col(f"{other}.{half}")))
-        for half in ("low_bits", "high_bits")
-    )
-    return F.greatest(low + high, F.abs(F.col(f"{one}.size") - F.col(f"{other}.size")))
+        most_unshared = (one.size + other.size) * allowed.numerator
+        return one.least_unshared(other) * allowed.denominator <= most_unshared
 
 
 def _times_rounded_up(count: Column, ratio: Fraction) -> Column:
@@ -115,8 +137,28 @@ def _times_rounded_up(count: Column, ratio: Fraction) -> Column:
     return F.call_function("div", scaled, F.lit(ratio.denominator))
 
 
-def _document_of(place: Column) -> Column:
-    return F.struct(place["id"].alias("id"), place["version"].alias("version")).alias("document")
+def _lines(texts: DataFrame) -> DataFrame:
+    return texts.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+
+
+def _pieces(line: str) -> Column:
+    """A line's words, and an empty string wherever white space has no word beside it."""
+    # Splitting at one fixed character is several times faster than matching every word.
+    other_space = r"[\t-\r]"
+    blanked = F.when(F.col(line).rlike(other_space), F.regexp_replace(line, other_space, " "))
+    return F.split(blanked.otherwise(F.col(line)), " ")
+
+
+def _place_columns() -> list[Column]:
+    spot = F.shiftleft(F.col("document.version").cast("long"), _LINE_BITS) + F.col("line_no")
+    return [F.col("document.id").alias("id"), spot.alias("spot")]
+
+
+def _lines_by_document(places: DataFrame) -> DataFrame:
+    version = F.shiftright("spot", _LINE_BITS).cast("int").alias("version")
+    line_no = F.col("spot").bitwiseAND(2**_LINE_BITS - 1).cast("int")
+    by_document = places.groupBy("id", version).agg(F.collect_set(line_no).alias("line_numbers"))
+    return by_document.select(F.struct("id", "version").alias("document"), "line_numbers")
 
 
 def _slot(word_hash: Column) -> Column:
@@ -127,10 +169,11 @@ def _rarity_table(texts: DataFrame) -> bytes:
     """A byte below 128 for each slot, which rises with the count of its words in all texts."""
     level = F.floor(2 * F.log2("count")).cast("int")
     pages = (
-        texts.select(F.explode(words_of(F.col("text"))).alias("word"))
+        _lines(texts)
+        .select(F.explode(_pieces("line")).alias("word"))
         .groupBy(_slot(F.xxhash64("word")).alias("slot"))
         .count()
-        .groupBy(F.shiftright("slot", 8))
+        .groupBy(F.shiftright("slot", 13))
         .agg(F.collect_list(F.col("slot") * 128 + level).alias("entries"))
     )
     table = bytearray(_RARITY_SLOTS)
@@ -141,7 +184,7 @@ def _rarity_table(texts: DataFrame) -> bytes:
 
 
 def _first_of_equal_sets(texts: DataFrame, rarity: bytes, bounds: _Bounds) -> DataFrame:
-    """Each distinct set of words with its size, bitmap, prefix and the ``place`` it first has."""
+    """Each distinct set of words with its size, bitmap and prefix, at the first place it has."""
 
     def rank(word_hash: Column) -> Column:
         level = F.ascii(F.substring(F.lit(rarity), _slot(word_hash) + 1, 1).cast("string"))
@@ -154,138 +197,158 @@ def _first_of_equal_sets(texts: DataFrame, rarity: bytes, bounds: _Bounds) -> Da
 
         return F.aggregate("words", F.lit(0).cast("long"), flip)
 
-    hashes = F.transform(words_of(F.col("line")), lambda word: F.xxhash64(word))
+    hashes = F.transform(_pieces("line"), lambda word: F.xxhash64(word))
+    words = F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
     size = F.size("words").cast("long")
     prefix_length = bounds.prefix_length(size, bounds.smallest_partner(size), size)
+    # As one number rather than a struct, the order lets Spark aggregate without sorting.
+    order = F.col("id").cast("decimal(19, 0)") * 2**61 + F.col("spot")
     return (
-        texts.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .where(F.col("line").rlike(WORD))
+        _lines(texts)
+        .select(*_place_columns(), words.alias("words"))
+        .withColumn("rarest_first", F.sort_array(F.transform("words", rank)))
         .select(
-            F.struct("document.id", "document.version", "line_no").alias("place"),
-            F.sort_array(F.array_distinct(F.transform(hashes, rank))).alias("words"),
-        )
-        .select(
-            "place",
-            F.xxhash64("words").alias("digest"),
+            "id",
+            "spot",
+            order.alias("order"),
+            F.xxhash64("rarest_first").alias("digest"),
             size.alias("size"),
             bitmap(lambda word: F.lit(1).cast("long")).alias("all_bits"),
-            bitmap(lambda word: F.shiftright(word, 6).bitwiseAND(1)).alias("high_bits"),
-            F.slice("words", 1, prefix_length.cast("int")).alias("prefix"),
+            bitmap(lambda word: F.shiftrightunsigned(word, 63)).alias("high_bits"),
+            F.slice("rarest_first", 1, prefix_length.cast("int")).alias("prefix"),
         )
         .groupBy("digest", "size", "all_bits", "high_bits", "prefix")
-        .agg(F.min("place").alias("place"))
+        .agg(F.min("id").alias("id"), F.min_by("spot", "order").alias("spot"))
         .withColumn("low_bits", F.col("all_bits").bitwiseXOR(F.col("high_bits")))
         .drop("digest", "all_bits")
     )
 
 
 def _postings(sets: DataFrame) -> DataFrame:
-    return sets.select("*", F.posexplode("prefix").alias("position", "word")).drop("prefix")
+    """A row for each prefix word of each set. There are many, so two numbers share a column."""
+    return (
+        sets.select("*", F.posexplode("prefix").alias("position", "word"))
+        .withColumn("size_and_position", F.shiftleft("size", 32) + F.col("position"))
+        .drop("prefix")
+    )
 
 
-def _pairs_with_crowd_leaders(sets: DataFrame, bounds: _Bounds) -> DataFrame:
-    """Pair each line that has crowded words in its prefix with the closest of their leaders.
+def _crowd_leaders(sets: DataFrame) -> DataFrame:
+    """An early posting for each word that many prefixes have at the same position.
 
-    One match is enough to remove a line, so this settles a large group of near copies in linear
-    time. Its members then no longer meet each other in the full join. A word has a leader for each
-    position at which it is crowded, so that an untypical early line cannot be the only one.
+    With a leader for each such position, an untypical early line cannot be a word's only one.
     """
-    leaders = (
-        _postings(sets.where(F.pmod(F.xxhash64("place"), F.lit(_CROWD_SAMPLE_ONE_IN)) == 0))
+    posting = F.struct("id", "spot", "size_and_position", "low_bits", "high_bits")
+    return (
+        _postings(sets.where(F.xxhash64("id", "spot") % _CROWD_SAMPLE_ONE_IN == 0))
         .groupBy("word", "position")
-        .agg(
-            F.count("*").alias("sampled"),
-            F.min(F.struct("place", "size", "low_bits", "high_bits")).alias("first"),
-        )
+        .agg(F.count("*").alias("sampled"), F.min(posting).alias("first"))
         .where(F.col("sampled") >= _CROWD_MIN_SAMPLED)
         .orderBy(F.desc("sampled"), "word", "position")
         .limit(_CROWD_MAX_LEADERS)
         .select("word", "first.*")
     )
+
+
+def _pairs_with_leaders(sets: DataFrame, leaders: DataFrame, bounds: _Bounds) -> DataFrame:
+    """Pair each line that has crowded words in its prefix with the closest of their leaders.
+
+    One match is enough to remove a line, so this settles a large group of near copies in linear
+    time. Its members then need not meet each other in the full join.
+    """
+    line, leader = _Posting("line"), _Posting("leader")
+    overlap = bounds.overlap(line.size, leader.size)
+    offer = F.struct(leader.place.alias("earlier"), overlap.alias("overlap"))
     return (
         _postings(sets)
-        .alias("line")
-        .join(F.broadcast(leaders).alias("leader"), "word")
-        .where(bounds.may_match("line", "leader") & (F.col("leader.place") < F.col("line.place")))
-        .groupBy(F.col("line.place").alias("later"))
-        .agg(F.min_by("leader.place", _least_unshared("line", "leader")).alias("earlier"))
+        .alias(line.alias)
+        .join(F.broadcast(leaders).alias(leader.alias), "word")
+        .where(bounds.may_match(line, leader) & (leader.place < line.place))
+        .groupBy(line.place.alias("later"))
+        .agg(F.min_by(offer, line.least_unshared(leader)).alias("closest"))
+        .select("later", "closest.*")
     )
 
 
-def _candidate_pairs(sets: DataFrame, bounds: _Bounds, scratch: Scratch) -> DataFrame:
-    """Every pair that passes all filters and whose ``later`` line is not yet settled."""
-    parts = (
-        scratch.table(_meetings(_postings(sets).where(F.col("word") % _JOIN_PARTS == part), bounds))
-        for part in range(_JOIN_PARTS)
-    )
+def _candidate_pairs(
+    sets: DataFrame, settled: DataFrame, leaders: DataFrame, bounds: _Bounds, scratch: Scratch
+) -> DataFrame:
+    """Pairs that pass all filters, among them every one whose ``later`` line is not yet settled."""
+    flagged = sets.join(settled.withColumn("settled", F.lit(True)), ["id", "spot"], "left")
+    crowded = leaders.select("word", F.lit(True).alias("crowded")).distinct()
+    parts = []
+    for part in range(_JOIN_PARTS):
+        postings = _postings(flagged).where(F.shiftright("word", 2) % _JOIN_PARTS == part)
+        meetings = _meetings(postings.join(F.broadcast(crowded), "word", "left"), bounds)
+        parts.append(scratch.table(meetings))
     return (
         reduce(DataFrame.union, parts)
-        .groupBy("later", "earlier", "witnesses")
+        .groupBy("later", "earlier", "overlap", "witnesses")
         .agg(F.sum("count").alias("shared"))
         .where(F.col("shared") >= F.col("witnesses"))
-        .select("later", "earlier")
+        .select("later", "earlier", "overlap")
     )
 
 
 def _meetings(postings: DataFrame, bounds: _Bounds) -> DataFrame:
     """For pairs of sets, a ``count`` of the prefix words at which they pass the filters."""
-    size = F.col("size")
+
+    def keyed(rows: DataFrame, if_settled: int, if_other_settled: int) -> DataFrame:
+        channels = (
+            F.when(F.isnull("crowded"), F.lit([_BOTH_OPEN]))
+            .when(F.col("settled"), F.lit([if_settled]))
+            .otherwise(F.lit([_BOTH_OPEN, if_other_settled]))
+        )
+        key = F.col("word").bitwiseAND(~3) + F.col("channel")
+        return rows.withColumn("channel", F.explode(channels)).withColumn("key", key)
+
+    size, longer, shorter = F.col("size"), _Posting("longer"), _Posting("shorter")
     # A set shares more with a larger partner than with a smaller one, so less of it is indexed.
     indexed = F.col("position") < bounds.prefix_length(size, bounds.overlap(size, size), size)
-    longer, shorter = F.col("longer.size"), F.col("shorter.size")
-    overlap = bounds.overlap(longer, shorter)
-    longer_is_later = F.col("longer.place") > F.col("shorter.place")
-    later_settled = F.when(longer_is_later, F.col("longer.settled")).otherwise(
-        F.col("shorter.settled")
-    )
+    probes = keyed(postings, _LONGER_SETTLED, _SHORTER_SETTLED)
+    index = keyed(postings.where(indexed), _SHORTER_SETTLED, _LONGER_SETTLED)
+    overlap = bounds.overlap(longer.size, shorter.size)
+    longer_is_later = longer.place > shorter.place
+    if_later_settled = F.when(longer_is_later, _LONGER_SETTLED).otherwise(_SHORTER_SETTLED)
     return (
-        postings.alias("longer")
-        .join(postings.where(indexed).alias("shorter"), "word")
+        probes.alias(longer.alias)
+        .join(index.alias(shorter.alias), "key")
         .where(
-            (shorter <= longer)
-            & bounds.may_match("longer", "shorter")
-            & (F.col("longer.position") < bounds.prefix_length(longer, overlap, shorter))
-            & (F.col("shorter.position") < bounds.prefix_length(shorter, overlap, shorter))
-            & ((shorter < longer) | longer_is_later)
-            & later_settled.isNull()
+            bounds.may_match(longer, shorter)
+            & ((shorter.size < longer.size) | (shorter.size == longer.size) & longer_is_later)
+            & (longer.position < bounds.prefix_length(longer.size, overlap, shorter.size))
+            & (shorter.position < bounds.prefix_length(shorter.size, overlap, shorter.size))
+            & (F.col("key").bitwiseAND(3) != if_later_settled)
         )
         .groupBy(
-            F.greatest("longer.place", "shorter.place").alias("later"),
-            F.least("longer.place", "shorter.place").alias("earlier"),
-            bounds.witnesses(shorter).alias("witnesses"),
+            F.greatest(longer.place, shorter.place).alias("later"),
+            F.least(longer.place, shorter.place).alias("earlier"),
+            overlap.alias("overlap"),
+            bounds.witnesses(shorter.size).alias("witnesses"),
         )
         .count()
     )
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, bounds: _Bounds, scratch: Scratch) -> DataFrame:
-    """The ``place`` of each later line that really is similar to its earlier one."""
+    """The place of each ``later`` line that does share ``overlap`` words with an ``earlier``."""
     pairs = scratch.table(pairs)
-    wanted = (
-        pairs.select(F.explode(F.array("later", "earlier")).alias("place"))
-        .groupBy(_document_of(F.col("place")))
-        .agg(F.collect_set("place").alias("places"))
-    )
+    wanted = _lines_by_document(pairs.select(F.inline(F.array("later", "earlier"))))
     picked = let(
         F.split("text", "\n"),
-        lambda lines: F.transform(
-            "places",
-            lambda place: F.struct(
-                place.alias("place"), F.get(lines, place["line_no"]).alias("line")
-            ),
-        ),
+        lambda lines: F.transform("line_numbers", lambda n: F.struct(n, F.get(lines, n))),
     )
-    lines = scratch.table(texts.join(wanted, "document").select(F.inline(picked)))
-    with_earlier = look_up(pairs, lines.toDF("earlier", "earlier_line"), ["earlier"], "later")
-    words = with_earlier.join(lines.toDF("later", "later_line"), "later").select(
-        F.col("later").alias("place"),
-        F.array_distinct(words_of(F.col("later_line"))).alias("own"),
-        F.array_distinct(words_of(F.col("earlier_line"))).alias("other"),
+    lines = scratch.table(
+        texts.join(wanted, "document")
+        .select("document", F.inline(picked).alias("line_no", "line"))
+        .select(F.struct(*_place_columns()).alias("place"), "line")
     )
-    needed = bounds.overlap(F.size("own").cast("long"), F.size("other"))
-    similar = F.size(F.array_intersect("own", "other")) >= needed
-    found = words.groupBy("place").agg(F.bool_or(similar).alias("similar"))
-    return scratch.table(found.where("similar").select("place"))
+    with_earlier = look_up(pairs, lines.toDF("earlier", "earlier_line"), ["earlier"], "later")
+    with_both = with_earlier.join(lines.toDF("later", "later_line"), "later")
+    shared = F.array_remove(F.array_intersect(_pieces("later_line"), _pieces("earlier_line")), "")
+    is_similar = F.size(shared) >= F.col("overlap")
+    found = with_both.groupBy("later").agg(F.bool_or(is_similar).alias("similar"))
+    return scratch.table(found.where("similar").select("later.*"))
 
 
 def _without_lines(text: Column, staying: Column) -> Column:
