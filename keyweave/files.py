@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and host that Spark would assume for it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def any_matches(spark: SparkSession, pattern: str) -> bool:
     """Whether any file or folder matches a glob pattern."""
     file_system, location = _locate(spark, pattern)
