@@ -61,7 +61,8 @@ def find_contamination(
     and exclusive ``end``, in words), the sorted ``item_ids`` that occur, and ``contaminated``:
     whether any words, and at least ``min_hit_share`` of all, are hit. Null texts have no words.
     Repeated items count once, and an item with a null id hits words but is not listed. An empty
-    benchmark hits nothing.
+    benchmark hits nothing, and no documents give no rows. Texts of any length are read whole, and
+    other columns are ignored.
     """
     if window_words < 1:
         raise ValueError(f"window_words must be at least 1, not {window_words}")

@@ -78,7 +78,8 @@ class LanguageModel:
 
         Words are runs of letters and combining marks, in lower case. A text without a letter, null
         included, is ``und`` with score 0, and so is every text if no language was learned. Of
-        languages that tie, the first by name wins.
+        languages that tie, the first by name wins. Texts of any length are read whole, other
+        columns are ignored, and an empty table gives no rows.
         """
         texts = ids_and_texts(docs).withColumn("text", F.make_valid_utf8("text"))
         return texts.mapInArrow(self._predict, "doc_id long, lang_pred string, score double")

@@ -76,7 +76,7 @@ def plan_mix(
 
     A null source is a source of its own. Null and empty texts have size 0 and are drawn like any
     other. Rows of a source with the same id, null included, are taken or left together. An empty
-    table gives an empty mix.
+    table gives an empty mix. Other columns play no part, and ``Mix.apply`` passes them on.
     """
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or not budgets or min(*values, *budgets, max_repeats) < 0:

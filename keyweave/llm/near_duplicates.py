@@ -44,7 +44,8 @@ def group_near_duplicates(
     Returns a row for each input row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id
     that links lead to) and ``kept`` (whether that is its own). A text shorter than a shingle is one
     shingle. Rows without words or without an id are linked with nothing and kept. Rows that share
-    an id are one document, which has the links of all its texts.
+    an id are one document, which has the links of all its texts. Texts of any length are read
+    whole, other columns are ignored, and an empty table gives no rows.
     """
     ratio = exact_ratio(threshold)
     texts = ids_and_texts(docs)

@@ -57,6 +57,7 @@ def remove_repeated_passages(
     Returns a row for each input row: ``doc_id``, ``n_words``, ``n_removed``, ``removed_spans``
     (``start`` and exclusive ``end``, in words) and ``kept_text``, the other words joined by blanks.
     A null text has no words. Ids are only passed on, so a repeated row is a repeat like any other.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     if min_words < 1:
         raise ValueError(f"min_words must be at least 1, not {min_words}")

@@ -25,6 +25,7 @@ def fit_quality(
 def score_quality(docs: DataFrame, rules: RuleEnsemble) -> DataFrame:
     """A row for each input row: ``doc_id``, a ``score`` from 0 to 1 and the statistics behind it.
 
-    The score depends on the text alone, and a null text scores like an empty one.
+    The score depends on the text alone, and a null text scores like an empty one. Texts of any
+    length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     return text_statistics(docs).select("doc_id", rules.chance().alias("score"), *STATISTICS)

@@ -96,7 +96,9 @@ class ToxicityModel:
 
         The evidence is the text's telling ``terms`` and the ``neighbours`` that voted, nearest
         first. The score depends on the text alone. Texts without letters, null ones included, have
-        no neighbours and get the score of a wholly clean vote.
+        no neighbours and get the score of a wholly clean vote. Of equally near examples, those
+        with the more telling terms vote. Texts of any length are read whole, other columns are
+        ignored, and an empty table gives no rows.
         """
         return _well_formed(ids_and_texts(docs)).mapInArrow(self._score_batches, _SCORES)
 

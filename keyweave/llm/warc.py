@@ -9,7 +9,7 @@ from datetime import UTC, datetime
 from functools import partial
 from itertools import chain, groupby
 from operator import itemgetter
-from urllib.parse import quote, urlsplit
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from keyweave.files import list_names, make_folder
+from keyweave.files import list_names, make_folder, qualified
 from keyweave.llm.tables import Scratch, look_up, stored
 from keyweave.llm.warc_format import read_chunks, write_record
 
@@ -124,7 +124,7 @@ def write_archives(records: DataFrame, chunks: DataFrame, path: str) -> int:
         heads.unionByName(chunks.select("record_id", "chunk_no", "data"), allowMissingColumns=True)
         .repartition("record_id")
         .sortWithinPartitions("record_id", "chunk_no")
-        .mapInArrow(partial(_write_file, path), "records long")
+        .mapInArrow(partial(_write_file, qualified(spark, path)), "records long")
     )
     return written.agg(F.sum("records")).first()[0] or 0
 
@@ -141,7 +141,8 @@ def archive_pages(
     Of pages with equal payloads of ``min_revisit_bytes`` or more, the one with the smallest id
     becomes a response and the others revisits of it. The id is kept in the header ``WARC-Page-ID``.
     A null id counts as the largest, null html as empty, and for a null url the record's own id
-    stands in. Rows that are equal in all three columns are one page.
+    stands in. Rows that are equal in all three columns are one page, and other columns are ignored.
+    A long page becomes several chunks, and an empty table leaves the folder empty.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     identity = F.to_json(F.struct("page_id", "url", F.xxhash64(payload).alias("payload")))
@@ -205,7 +206,7 @@ def _page_records(pages: DataFrame, captured_at: datetime) -> DataFrame:
 
 def _locate(path: str) -> tuple[FileSystem, str]:
     """Hadoop writes a path's special characters plainly, whereas PyArrow expects a proper URI."""
-    return FileSystem.from_uri(quote(path, "/:@") if urlsplit(path).scheme else path)
+    return FileSystem.from_uri(quote(path, "/:@"))
 
 
 def _write_file(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
