@@ -2,6 +2,11 @@
 
 Every stage takes a session, the documents that the stage before it kept, and the folder that holds
 the ``labels`` and ``benchmark`` tables. All but the last return the columns that they were given.
+
+Null and empty texts pass every filter, and long ones are read whole. Documents are dropped by id,
+so rows that share one stay or go together, and rows without one lose only lines. Of equal lines or
+documents, that with the smallest id stays. Further columns are passed on, unless an operator
+returns one of the same name. An empty table gives an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,10 +27,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_similar_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines that nearly repeat an earlier one, and documents that had no other lines."""
+    shortened = F.when(F.col("n_removed") > 0, F.length("text"))
     return (
         remove_similar_lines(docs)
         .where((F.col("n_removed") < F.col("n_lines")) | (F.col("n_lines") == 0))
-        .withColumn("n_chars", F.length("text").cast("long"))
+        .withColumn("n_chars", F.coalesce(shortened, "n_chars"))
         .select(docs.columns)
     )
 
@@ -56,11 +62,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``, storing what each of them keeps.
-
-    Null and empty texts pass every filter. Documents are dropped by id, so rows that share one stay
-    or go together, and rows without one stay. An empty table gives an empty mix.
-    """
+    """Apply all stages to the folder's ``documents``, storing what each of them keeps."""
     docs = read(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
