@@ -10,19 +10,16 @@ document's text above the number of the line.
 """
 
 from dataclasses import dataclass
-from fractions import Fraction
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyweave.llm.columns import WORD, document_key, exact_ratio, let
+from keyweave.llm.jaccard import JaccardBounds
+from keyweave.llm.line_sets import LINE_BITS, line_sets, pieces, place_columns
 from keyweave.llm.tables import Scratch, look_up, stored
 
-# Words are counted by hash slot, which gives the table of rarities a fixed size. Words that share
-# a slot seem more common than they are. That can cost time, but any one order gives exact results.
-_RARITY_SLOTS = 1 << 20
-
 # A prefix word that a crowd of lines shares is recognised in a sample. The sample and the limit
 # only decide which lines are settled early; the full join takes care of all others.
 _CROWD_SAMPLE_ONE_IN = 16
@@ -32,7 +29,6 @@ _CROWD_MAX_LEADERS = 1 << 16
 # The prefix words are joined one share after the other, so their shuffle needs less disk at a time.
 _JOIN_PARTS = 2
 
-_LINE_BITS = 31
 # Under a crowded word, lines meet in three channels, none of which has settled lines on both sides.
 _BOTH_OPEN, _LONGER_SETTLED, _SHORTER_SETTLED = range(3)
 
@@ -47,12 +43,13 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     ``n_lines`` (those with words), ``n_removed`` and ``removed_lines`` (numbered from 0), which
     replace input columns of those names. Lines without words stay, so null and empty texts are
     unchanged. Null ids come last. Rows with the same id and text are one document and get the same
-    result; different texts under one id are ordered by their hash.
+    result; different texts under one id are ordered by their hash. Texts and lines of any length
+    are read whole, and an empty table gives no rows.
     """
-    bounds = _Bounds(exact_ratio(threshold))
+    bounds = JaccardBounds(exact_ratio(threshold))
     texts = docs.select(document_key(), "text")
     with Scratch(docs.sparkSession, "lines") as scratch:
-        sets = scratch.table(_first_of_equal_sets(texts, _rarity_table(texts), bounds))
+        sets = scratch.table(_first_of_equal_sets(line_sets(texts, bounds)))
         leaders = scratch.table(_crowd_leaders(sets))
         settled = _verified(_pairs_with_leaders(sets, leaders, bounds), texts, bounds, scratch)
         pairs = _candidate_pairs(sets, settled, leaders, bounds, scratch)
@@ -98,129 +95,35 @@ class _Posting:
         low, high = (self[half].bitwiseXOR(other[half]) for half in ("low_bits", "high_bits"))
         return F.greatest(F.bit_count(low) + F.bit_count(high), F.abs(self.size - other.size))
 
-
-@dataclass(frozen=True)
-class _Bounds:
-    """What a Jaccard threshold demands of two sets, in whole numbers."""
-
-    threshold: Fraction
-
-    def overlap(self, size: Column, other_size: Column) -> Column:
-        """The fewest shared words with which sets of these sizes are similar."""
-        return _times_rounded_up(size + other_size, self.threshold / (1 + self.threshold))
-
-    def smallest_partner(self, size: Column) -> Column:
-        """The size of the smallest set that can be similar to one of this size."""
-        return _times_rounded_up(size, self.threshold)
-
-    def witnesses(self, size: Column) -> Column:
-        """How many prefix words a set must share with a larger one to be worth verifying.
-
-        Long lines often share one rare word by chance, so they are asked for more, and their
-        prefixes are that much longer.
-        """
-        return _times_rounded_up(size, self.threshold / 50)
-
-    def prefix_length(self, size: Column, overlap: Column, smaller_size: Column) -> Column:
-        """How many of a set's first words must hold the witnesses, if it shares ``overlap``."""
-        return size - overlap + self.witnesses(smaller_size)
-
-    def may_match(self, one: _Posting, other: _Posting) -> Column:
+    def may_match(self, other: "_Posting", bounds: JaccardBounds) -> Column:
         """The length and bitmap filters."""
-        allowed = (1 - self.threshold) / (1 + self.threshold)
-        most_unshared = (one.size + other.size) * allowed.numerator
-        return one.least_unshared(other) * allowed.denominator <= most_unshared
-
-
-def _times_rounded_up(count: Column, ratio: Fraction) -> Column:
-    scaled = count * ratio.numerator + (ratio.denominator - 1)
-    return F.call_function("div", scaled, F.lit(ratio.denominator))
-
-
-def _lines(texts: DataFrame) -> DataFrame:
-    return texts.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-
-
-def _pieces(line: str) -> Column:
-    """A line's words, and an empty string wherever white space has no word beside it."""
-    # Splitting at one fixed character is several times faster than matching every word.
-    other_space = r"[\t-\r]"
-    blanked = F.when(F.col(line).rlike(other_space), F.regexp_replace(line, other_space, " "))
-    return F.split(blanked.otherwise(F.col(line)), " ")
+        return bounds.allows(self.least_unshared(other), self.size, other.size)
 
-
-def _place_columns() -> list[Column]:
-    spot = F.shiftleft(F.col("document.version").cast("long"), _LINE_BITS) + F.col("line_no")
-    return [F.col("document.id").alias("id"), spot.alias("spot")]
+    def pair_with(self, other: "_Posting", bounds: JaccardBounds) -> list[Column]:
+        """Both places, the ``overlap`` that would make them similar, and ``least_unshared``."""
+        return [
+            F.greatest(self.place, other.place).alias("later"),
+            F.least(self.place, other.place).alias("earlier"),
+            bounds.overlap(self.size, other.size).alias("overlap"),
+            self.least_unshared(other).alias("unshared"),
+        ]
 
 
 def _lines_by_document(places: DataFrame) -> DataFrame:
-    version = F.shiftright("spot", _LINE_BITS).cast("int").alias("version")
-    line_no = F.col("spot").bitwiseAND(2**_LINE_BITS - 1).cast("int")
+    version = F.shiftright("spot", LINE_BITS).cast("int").alias("version")
+    line_no = F.col("spot").bitwiseAND(2**LINE_BITS - 1).cast("int")
     by_document = places.groupBy("id", version).agg(F.collect_set(line_no).alias("line_numbers"))
     return by_document.select(F.struct("id", "version").alias("document"), "line_numbers")
 
 
-def _slot(word_hash: Column) -> Column:
-    return word_hash.bitwiseAND(_RARITY_SLOTS - 1).cast("int")
-
-
-def _rarity_table(texts: DataFrame) -> bytes:
-    """A byte below 128 for each slot, which rises with the count of its words in all texts."""
-    level = F.floor(2 * F.log2("count")).cast("int")
-    pages = (
-        _lines(texts)
-        .select(F.explode(_pieces("line")).alias("word"))
-        .groupBy(_slot(F.xxhash64("word")).alias("slot"))
-        .count()
-        .groupBy(F.shiftright("slot", 13))
-        .agg(F.collect_list(F.col("slot") * 128 + level).alias("entries"))
-    )
-    table = bytearray(_RARITY_SLOTS)
-    for page in pages.collect():
-        for entry in page.entries:
-            table[entry // 128] = entry % 128
-    return bytes(table)
-
-
-def _first_of_equal_sets(texts: DataFrame, rarity: bytes, bounds: _Bounds) -> DataFrame:
-    """Each distinct set of words with its size, bitmap and prefix, at the first place it has."""
-
-    def rank(word_hash: Column) -> Column:
-        level = F.ascii(F.substring(F.lit(rarity), _slot(word_hash) + 1, 1).cast("string"))
-        return F.shiftleft(level.cast("long"), 56).bitwiseOR(F.shiftrightunsigned(word_hash, 8))
-
-    def bitmap(bit_of) -> Column:
-        def flip(bits: Column, word: Column) -> Column:
-            distance = word.bitwiseAND(63).cast("int")
-            return bits.bitwiseXOR(F.call_function("shiftleft", bit_of(word), distance))
-
-        return F.aggregate("words", F.lit(0).cast("long"), flip)
-
-    hashes = F.transform(_pieces("line"), lambda word: F.xxhash64(word))
-    words = F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
-    size = F.size("words").cast("long")
-    prefix_length = bounds.prefix_length(size, bounds.smallest_partner(size), size)
+def _first_of_equal_sets(sets: DataFrame) -> DataFrame:
+    """Each distinct set of words, at the first place that has it."""
     # As one number rather than a struct, the order lets Spark aggregate without sorting.
     order = F.col("id").cast("decimal(19, 0)") * 2**61 + F.col("spot")
     return (
-        _lines(texts)
-        .select(*_place_columns(), words.alias("words"))
-        .withColumn("rarest_first", F.sort_array(F.transform("words", rank)))
-        .select(
-            "id",
-            "spot",
-            order.alias("order"),
-            F.xxhash64("rarest_first").alias("digest"),
-            size.alias("size"),
-            bitmap(lambda word: F.lit(1).cast("long")).alias("all_bits"),
-            bitmap(lambda word: F.shiftrightunsigned(word, 63)).alias("high_bits"),
-            F.slice("rarest_first", 1, prefix_length.cast("int")).alias("prefix"),
-        )
-        .groupBy("digest", "size", "all_bits", "high_bits", "prefix")
-        .agg(F.min("id").alias("id"), F.min_by("spot", "order").alias("spot"))
-        .withColumn("low_bits", F.col("all_bits").bitwiseXOR(F.col("high_bits")))
-        .drop("digest", "all_bits")
+        sets.groupBy("digest", "size", "low_bits", "high_bits", "prefix")
+        .agg(F.min("id").alias("id"), F.min_by("spot", order).alias("spot"))
+        .drop("digest")
     )
 
 
@@ -250,28 +153,30 @@ def _crowd_leaders(sets: DataFrame) -> DataFrame:
     )
 
 
-def _pairs_with_leaders(sets: DataFrame, leaders: DataFrame, bounds: _Bounds) -> DataFrame:
-    """Pair each line that has crowded words in its prefix with the closest of their leaders.
+def _pairs_with_leaders(sets: DataFrame, leaders: DataFrame, bounds: JaccardBounds) -> DataFrame:
+    """Pair each line that has crowded words in its prefix with their leaders.
 
     One match is enough to remove a line, so this settles a large group of near copies in linear
     time. Its members then need not meet each other in the full join.
     """
     line, leader = _Posting("line"), _Posting("leader")
-    overlap = bounds.overlap(line.size, leader.size)
-    offer = F.struct(leader.place.alias("earlier"), overlap.alias("overlap"))
+    # A leader's words mostly lead to the same lines, so two of them are enough to look it up by.
+    entries = leaders.groupBy("id", "spot", "low_bits", "high_bits").agg(
+        F.min("size_and_position").alias("size_and_position"),
+        F.explode(F.array_distinct(F.array(F.min("word"), F.max("word")))).alias("word"),
+    )
     return (
         _postings(sets)
         .alias(line.alias)
-        .join(F.broadcast(leaders).alias(leader.alias), "word")
-        .where(bounds.may_match(line, leader) & (leader.place < line.place))
-        .groupBy(line.place.alias("later"))
-        .agg(F.min_by(offer, line.least_unshared(leader)).alias("closest"))
-        .select("later", "closest.*")
+        .join(F.broadcast(entries).alias(leader.alias), "word")
+        .where(line.may_match(leader, bounds) & (leader.place < line.place))
+        .select(line.pair_with(leader, bounds))
+        .distinct()
     )
 
 
 def _candidate_pairs(
-    sets: DataFrame, settled: DataFrame, leaders: DataFrame, bounds: _Bounds, scratch: Scratch
+    sets: DataFrame, settled: DataFrame, leaders: DataFrame, bounds: JaccardBounds, scratch: Scratch
 ) -> DataFrame:
     """Pairs that pass all filters, among them every one whose ``later`` line is not yet settled."""
     flagged = sets.join(settled.withColumn("settled", F.lit(True)), ["id", "spot"], "left")
@@ -283,14 +188,14 @@ def _candidate_pairs(
         parts.append(scratch.table(meetings))
     return (
         reduce(DataFrame.union, parts)
-        .groupBy("later", "earlier", "overlap", "witnesses")
+        .groupBy("later", "earlier", "overlap", "unshared", "witnesses")
         .agg(F.sum("count").alias("shared"))
         .where(F.col("shared") >= F.col("witnesses"))
-        .select("later", "earlier", "overlap")
+        .drop("witnesses", "shared")
     )
 
 
-def _meetings(postings: DataFrame, bounds: _Bounds) -> DataFrame:
+def _meetings(postings: DataFrame, bounds: JaccardBounds) -> DataFrame:
     """For pairs of sets, a ``count`` of the prefix words at which they pass the filters."""
 
     def keyed(rows: DataFrame, if_settled: int, if_other_settled: int) -> DataFrame:
@@ -314,23 +219,22 @@ def _meetings(postings: DataFrame, bounds: _Bounds) -> DataFrame:
         probes.alias(longer.alias)
         .join(index.alias(shorter.alias), "key")
         .where(
-            bounds.may_match(longer, shorter)
+            longer.may_match(shorter, bounds)
             & ((shorter.size < longer.size) | (shorter.size == longer.size) & longer_is_later)
             & (longer.position < bounds.prefix_length(longer.size, overlap, shorter.size))
             & (shorter.position < bounds.prefix_length(shorter.size, overlap, shorter.size))
             & (F.col("key").bitwiseAND(3) != if_later_settled)
         )
         .groupBy(
-            F.greatest(longer.place, shorter.place).alias("later"),
-            F.least(longer.place, shorter.place).alias("earlier"),
-            overlap.alias("overlap"),
-            bounds.witnesses(shorter.size).alias("witnesses"),
+            *longer.pair_with(shorter, bounds), bounds.witnesses(shorter.size).alias("witnesses")
         )
         .count()
     )
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, bounds: _Bounds, scratch: Scratch) -> DataFrame:
+def _verified(
+    pairs: DataFrame, texts: DataFrame, bounds: JaccardBounds, scratch: Scratch
+) -> DataFrame:
     """The place of each ``later`` line that does share ``overlap`` words with an ``earlier``."""
     pairs = scratch.table(pairs)
     wanted = _lines_by_document(pairs.select(F.inline(F.array("later", "earlier"))))
@@ -341,14 +245,23 @@ def _verified(pairs: DataFrame, texts: DataFrame, bounds: _Bounds, scratch: Scra
     lines = scratch.table(
         texts.join(wanted, "document")
         .select("document", F.inline(picked).alias("line_no", "line"))
-        .select(F.struct(*_place_columns()).alias("place"), "line")
+        .select(F.struct(*place_columns()).alias("place"), "line")
     )
+    # Most lines match their most promising partner, which spares them all the others.
+    best = F.min(F.struct("unshared", "earlier", "overlap")).alias("best")
+    first_tries = scratch.table(pairs.groupBy("later").agg(best).select("later", "best.*"))
+    matched = scratch.table(_with_enough_overlap(first_tries, lines))
+    other_tries = scratch.table(pairs.join(matched, "later", "left_anti"))
+    return matched.union(scratch.table(_with_enough_overlap(other_tries, lines))).select("later.*")
+
+
+def _with_enough_overlap(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """The distinct ``later`` places of the similar pairs."""
     with_earlier = look_up(pairs, lines.toDF("earlier", "earlier_line"), ["earlier"], "later")
     with_both = with_earlier.join(lines.toDF("later", "later_line"), "later")
-    shared = F.array_remove(F.array_intersect(_pieces("later_line"), _pieces("earlier_line")), "")
-    is_similar = F.size(shared) >= F.col("overlap")
-    found = with_both.groupBy("later").agg(F.bool_or(is_similar).alias("similar"))
-    return scratch.table(found.where("similar").select("later.*"))
+    shared = F.array_remove(F.array_intersect(pieces("later_line"), pieces("earlier_line")), "")
+    is_similar = F.bool_or(F.size(shared) >= F.col("overlap")).alias("similar")
+    return with_both.groupBy("later").agg(is_similar).where("similar").select("later")
 
 
 def _without_lines(text: Column, staying: Column) -> Column:

@@ -6,8 +6,19 @@ from fractions import Fraction
 import pytest
 
 from keyweave.llm import queries
+from keyweave.llm.columns import document_key
+from keyweave.llm.jaccard import JaccardBounds
+from keyweave.llm.line_sets import line_sets
 from keyweave.llm.lines import remove_similar_lines
-from tests.llm.corpus import ODD_TEXTS, documents, edited, made_up_words, sample_rows, split
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    documents,
+    edited,
+    made_up_words,
+    plan_of,
+    sample_rows,
+    split,
+)
 from tests.support import bag
 
 
@@ -53,9 +64,8 @@ def test_a_crowd_of_near_copies_with_stragglers(spark, tiny_slices):
     rng = random.Random(3)
     base = [f"w{n}" for n in range(40)]
     rows = [(n, " ".join(edited(rng, base, rng.choice([1, 1, 2, 3, 4])))) for n in range(900)]
-    assert outcome(remove_similar_lines(documents(spark, rows))) == brute_force(
-        rows, Fraction(4, 5)
-    )
+    result = remove_similar_lines(documents(spark, rows))
+    assert outcome(result) == brute_force(rows, Fraction(4, 5))
 
 
 def test_a_removed_line_still_removes_later_ones_and_odd_rows_have_their_place(spark):
@@ -74,6 +84,13 @@ def test_a_removed_line_still_removes_later_ones_and_odd_rows_have_their_place(s
     }
 
 
+def test_the_table_of_rarities_is_neither_in_the_plan_nor_in_every_row(spark):
+    texts = documents(spark, [(1, "rare" + " common" * 9)]).select(document_key(), "text")
+    sets = line_sets(texts, JaccardBounds(Fraction(1, 2)))
+    assert len(plan_of(sets)) < 10_000 and " AS levels" not in plan_of(sets)
+    assert [word >> 56 for word in sets.first().prefix] == [2, 6]
+
+
 def test_the_sample_tables(spark, data_root):
     folder = f"{data_root}/sf0.001"
     expected = brute_force(sample_rows(folder, "documents", "doc_id", "text"), Fraction(4, 5))
