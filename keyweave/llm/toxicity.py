@@ -35,7 +35,7 @@ _STEM_LENGTHS = (3, 4, 5, 6, 7)
 _STEM_MARK = "*"
 # A term is kept if, this many standard errors below its estimate, it still multiplies the odds of
 # the label by that factor.
-_TERM_CONFIDENCE = 3.0
+_TERM_CONFIDENCE = 3.5
 _TERM_MIN_ODDS_FACTOR = 3.0
 # Added to every distance, so that an identical example does not silence all others.
 _NEAR = 0.05
@@ -196,17 +196,18 @@ def _count_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _telling_terms(sample: DataFrame, max_terms: int) -> pa.Array:
     """The terms that surely lie in toxic texts more than others do, by Wilson's lower bound.
 
-    Repeats within a text add to a term's share, but only different texts add to the certainty.
+    Repeats within a text add to the evidence by their logarithm, but one text alone is none.
     """
     n_toxic, n_clean = sample.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
     odds = _TERM_MIN_ODDS_FACTOR * (n_toxic + 1) / (n_clean + 1)
     share = F.least(F.round(F.sum("toxic") / F.sum("weight"), 9), F.lit(1.0))
-    doubt = _TERM_CONFIDENCE**2 / F.sum("n_texts")
+    doubt = _TERM_CONFIDENCE**2 / F.sum("weight")
     margin = F.sqrt(doubt * share * (1 - share) + doubt**2 / 4)
+    least_share = F.when(F.sum("n_texts") > 1, (share + doubt / 2 - margin) / (1 + doubt))
     chosen = (
         sample.mapInArrow(_count_forms, "term string, n_texts long, weight double, toxic double")
         .groupBy("term")
-        .agg(((share + doubt / 2 - margin) / (1 + doubt)).alias("least_share"))
+        .agg(least_share.alias("least_share"))
         .where(F.col("least_share") >= odds / (1 + odds))
         .orderBy(F.desc("least_share"), "term")
         .limit(max_terms)
