@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from keyweave.files import scratch_folder
 from keyweave.llm.contamination import find_contamination
+from keyweave.llm.fingerprints import Fingerprinter
 from keyweave.llm.language import fit_languages
 from keyweave.llm.lines import remove_similar_lines
 from keyweave.llm.minmax import MinMaxHasher
@@ -76,7 +77,8 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def similar_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document without the lines that nearly repeat an earlier line."""
-    return remove_similar_lines(read(spark, sf_dir, "documents").select("doc_id", "text"), 0.8)
+    docs = read(spark, sf_dir, "documents").select("doc_id", "text")
+    return remove_similar_lines(docs, 0.8)
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -104,6 +106,12 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rate_toxicity(read(spark, sf_dir, "documents"), read(spark, sf_dir, "labels"))
 
 
+def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's fingerprint, for later comparisons that need not read the texts."""
+    fingerprint = Fingerprinter().fingerprint(F.col("text"))
+    return read(spark, sf_dir, "documents").select("doc_id", fingerprint.alias("fingerprint"))
+
+
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How likely each document is of good quality, with a fifth of the labels held out."""
     docs, held_out = read(spark, sf_dir, "documents"), in_fold(0, 5)

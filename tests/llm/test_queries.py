@@ -5,6 +5,7 @@ import zlib
 import pytest
 
 from keyweave.llm import queries, queries_sql
+from keyweave.llm.__main__ import main
 from tests.executions import recording
 from tests.llm.corpus import ODD_TEXTS, TABLES, sample_rows, write_corpus
 from tests.support import assert_matches_sql, bag
@@ -16,6 +17,7 @@ EXACT = [
     queries.near_duplicate_groups,
     queries.benchmark_overlap,
 ]
+BY_BUILT_INS = [queries.source_mix, queries.document_fingerprints]
 HELD_OUT_FOLDS = {
     queries.toxicity_scores: (1, 3),
     queries.quality_scores: (0, 5),
@@ -46,7 +48,7 @@ def test_the_query_matches_its_sql(spark, odd_corpus, query):
     assert_matches_sql(query(spark, odd_corpus), statement, odd_corpus, tables=TABLES)
 
 
-@pytest.mark.parametrize("query", [*EXACT, *HELD_OUT_FOLDS, queries.source_mix])
+@pytest.mark.parametrize("query", [*EXACT, *HELD_OUT_FOLDS, *BY_BUILT_INS])
 def test_empty_tables_give_no_rows(spark, tmp_path, query):
     assert query(spark, write_corpus(spark, tmp_path)).collect() == []
 
@@ -69,9 +71,15 @@ def test_what_is_held_out_changes_no_score(spark, data_root, tmp_path, query):
     assert set(bag(result.where("held_out"), "doc_id")) == set(zip(held_out))
 
 
-@pytest.mark.parametrize("query", [queries.source_mix, queries.similar_lines])
+@pytest.mark.parametrize("query", [*BY_BUILT_INS, queries.similar_lines])
 def test_no_step_leaves_the_jvm_or_crosses_tables(spark, odd_corpus, query):
     with recording(spark) as run:
         query(spark, odd_corpus).collect()
     unwanted = ("Python", "Arrow", "Pandas", "ExistingRDD", "Cartesian", "NestedLoop")
     assert run.plans and [name for name in unwanted if name in "".join(run.plans)] == []
+
+
+def test_the_command_line_writes_a_result(spark, odd_corpus, tmp_path):
+    main(["document_fingerprints", "--data", odd_corpus, "--output", f"{tmp_path}/out"])
+    written = spark.read.parquet(f"{tmp_path}/out")
+    assert bag(written) == bag(queries.document_fingerprints(spark, odd_corpus))
