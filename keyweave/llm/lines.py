@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from keyweave.llm.columns import WORD, document_key, exact_ratio, let
 from keyweave.llm.jaccard import JaccardBounds
 from keyweave.llm.line_sets import LINE_BITS, line_sets, pieces, place_columns
-from keyweave.llm.tables import Scratch, look_up, stored
+from keyweave.llm.tables import Scratch, look_up_both, stored
 
 # A prefix word that a crowd of lines shares is recognised in a sample. The sample and the limit
 # only decide which lines are settled early; the full join takes care of all others.
@@ -117,12 +117,16 @@ def _lines_by_document(places: DataFrame) -> DataFrame:
 
 
 def _first_of_equal_sets(sets: DataFrame) -> DataFrame:
-    """Each distinct set of words, at the first place that has it."""
+    """Each distinct set of words, at the first place that has it, with its number of ``copies``."""
     # As one number rather than a struct, the order lets Spark aggregate without sorting.
     order = F.col("id").cast("decimal(19, 0)") * 2**61 + F.col("spot")
     return (
         sets.groupBy("digest", "size", "low_bits", "high_bits", "prefix")
-        .agg(F.min("id").alias("id"), F.min_by("spot", order).alias("spot"))
+        .agg(
+            F.min("id").alias("id"),
+            F.min_by("spot", order).alias("spot"),
+            F.count("*").alias("copies"),
+        )
         .drop("digest")
     )
 
@@ -139,13 +143,16 @@ def _postings(sets: DataFrame) -> DataFrame:
 def _crowd_leaders(sets: DataFrame) -> DataFrame:
     """An early posting for each word that many prefixes have at the same position.
 
-    With a leader for each such position, an untypical early line cannot be a word's only one.
+    With a leader for each such position, an untypical early line cannot be a word's only one. A
+    line with many exact copies leads too, since it is the likely original of its near copies.
     """
     posting = F.struct("id", "spot", "size_and_position", "low_bits", "high_bits")
+    copies_in_sample = F.ceil(F.col("copies") / _CROWD_SAMPLE_ONE_IN)
+    is_drawn, is_common = F.xxhash64("id", "spot") % _CROWD_SAMPLE_ONE_IN == 0, copies_in_sample > 1
     return (
-        _postings(sets.where(F.xxhash64("id", "spot") % _CROWD_SAMPLE_ONE_IN == 0))
-        .groupBy("word", "position")
-        .agg(F.count("*").alias("sampled"), F.min(posting).alias("first"))
+        _postings(sets.where(is_drawn | is_common))
+        .groupBy("word", "position", is_common)
+        .agg(F.sum(copies_in_sample).alias("sampled"), F.min(posting).alias("first"))
         .where(F.col("sampled") >= _CROWD_MIN_SAMPLED)
         .orderBy(F.desc("sampled"), "word", "position")
         .limit(_CROWD_MAX_LEADERS)
@@ -250,18 +257,18 @@ def _verified(
     # Most lines match their most promising partner, which spares them all the others.
     best = F.min(F.struct("unshared", "earlier", "overlap")).alias("best")
     first_tries = scratch.table(pairs.groupBy("later").agg(best).select("later", "best.*"))
-    matched = scratch.table(_with_enough_overlap(first_tries, lines))
+    matched = _with_enough_overlap(first_tries, lines, scratch)
     other_tries = scratch.table(pairs.join(matched, "later", "left_anti"))
-    return matched.union(scratch.table(_with_enough_overlap(other_tries, lines))).select("later.*")
+    all_matched = matched.union(_with_enough_overlap(other_tries, lines, scratch).distinct())
+    return scratch.table(all_matched.select("later.*"))
 
 
-def _with_enough_overlap(pairs: DataFrame, lines: DataFrame) -> DataFrame:
-    """The distinct ``later`` places of the similar pairs."""
-    with_earlier = look_up(pairs, lines.toDF("earlier", "earlier_line"), ["earlier"], "later")
-    with_both = with_earlier.join(lines.toDF("later", "later_line"), "later")
-    shared = F.array_remove(F.array_intersect(pieces("later_line"), pieces("earlier_line")), "")
-    is_similar = F.bool_or(F.size(shared) >= F.col("overlap")).alias("similar")
-    return with_both.groupBy("later").agg(is_similar).where("similar").select("later")
+def _with_enough_overlap(pairs: DataFrame, lines: DataFrame, scratch: Scratch) -> DataFrame:
+    """The ``later`` place of each similar pair."""
+    with_both = look_up_both(pairs, lines.toDF("earlier", "one"), lines.toDF("later", "other"))
+    shared = F.array_remove(F.array_intersect(pieces("one"), pieces("other")), "")
+    outcomes = with_both.select("later", (F.size(shared) >= F.col("overlap")).alias("similar"))
+    return scratch.table(outcomes).where("similar").select("later")
 
 
 def _without_lines(text: Column, staying: Column) -> Column:

@@ -21,8 +21,7 @@ from keyweave.files import no_rows
 from keyweave.llm.columns import exact_ratio
 from keyweave.llm.components import connected_components
 from keyweave.llm.minmax import PARITY_LONGS, SIGNED, SKETCH_PLANES, MinMaxHasher
-from keyweave.llm.tables import Scratch, ids_and_texts, look_up, stored
-from keyweave.operators.skew import find_hot_keys, join_many_to_one
+from keyweave.llm.tables import Scratch, ids_and_texts, look_up, look_up_both, stored
 
 # A pair is not compared in full if its sketches differ by this many standard deviations more than
 # those of a pair at the threshold would.
@@ -192,10 +191,7 @@ def _compare(
 ) -> DataFrame:
     """The pairs, with whether their full sets are ``similar``."""
     texts = texts.withColumn("text", F.col("text").cast("binary"))
-    hot_own, hot_other = (find_hot_keys(pairs, [side]) for side in ("doc_id", "other_id"))
-    with_own = join_many_to_one(pairs, texts, hot_own, "other_id")
-    with_both = join_many_to_one(with_own, texts.toDF("other_id", "other"), hot_other, "doc_id")
-    return with_both.mapInArrow(
+    return look_up_both(pairs, texts, texts.toDF("other_id", "other")).mapInArrow(
         partial(_compare_texts, threshold, shingle_words),
         "doc_id long, other_id long, similar boolean",
     )

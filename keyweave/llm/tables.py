@@ -56,6 +56,13 @@ def look_up(
     return join_many_to_one(many, one, find_hot_keys(many, keys), spread_by, how)
 
 
+def look_up_both(pairs: DataFrame, one: DataFrame, other: DataFrame) -> DataFrame:
+    """``look_up`` for both ends of pairs. Each table is keyed by its first column."""
+    one_key, other_key = one.columns[0], other.columns[0]
+    with_one = look_up(pairs, one, [one_key], other_key)
+    return join_many_to_one(with_one, other, find_hot_keys(pairs, [other_key]), one_key)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     """``doc_id``, ``text`` and ``label`` of at most ``max_rows`` labelled ids, drawn by hash.
 
