@@ -19,6 +19,7 @@ from keyweave.llm.columns import WORD, document_key, exact_ratio, let
 from keyweave.llm.jaccard import JaccardBounds
 from keyweave.llm.line_sets import LINE_BITS, line_sets, pieces, place_columns
 from keyweave.llm.tables import Scratch, look_up_both, stored
+from keyweave.operators.skew import BROADCAST_MAX_BYTES
 
 # A prefix word that a crowd of lines shares is recognised in a sample. The sample and the limit
 # only decide which lines are settled early; the full join takes care of all others.
@@ -29,6 +30,8 @@ _CROWD_MAX_LEADERS = 1 << 16
 # The prefix words are joined one share after the other, so their shuffle needs less disk at a time.
 _JOIN_PARTS = 2
 
+_MAX_BYTES_PER_WANTED_LINE = 72
+
 # Under a crowded word, lines meet in three channels, none of which has settled lines on both sides.
 _BOTH_OPEN, _LONGER_SETTLED, _SHORTER_SETTLED = range(3)
 
@@ -244,7 +247,10 @@ def _verified(
 ) -> DataFrame:
     """The place of each ``later`` line that does share ``overlap`` words with an ``earlier``."""
     pairs = scratch.table(pairs)
-    wanted = _lines_by_document(pairs.select(F.inline(F.array("later", "earlier"))))
+    wanted = scratch.table(_lines_by_document(pairs.select(F.inline(F.array("later", "earlier")))))
+    n_wanted = wanted.agg(F.sum(F.size("line_numbers"))).first()[0] or 0
+    if n_wanted * _MAX_BYTES_PER_WANTED_LINE <= BROADCAST_MAX_BYTES:
+        wanted = F.broadcast(wanted)
     picked = let(
         F.split("text", "\n"),
         lambda lines: F.transform("line_numbers", lambda n: F.struct(n, F.get(lines, n))),
