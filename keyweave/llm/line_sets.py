@@ -9,25 +9,32 @@ slot seem more common than they are. That can cost time, but any one order gives
 """
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyweave.llm.jaccard import JaccardBounds
 from keyweave.llm.tables import stored
+from keyweave.session import setting
 
 # A spot holds the version of a document's text above this many bits for the number of the line.
 LINE_BITS = 31
 
-_SLOTS = 1 << 20
+_SLOT_BITS = 20
 _PAGE_SLOTS = 1 << 13
+_FAST_MAP_BITS = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
+
+# The white space within a line, besides the blank.
+_OTHER_SPACE = "\t\v\f\r"
 
 
 def pieces(line: str) -> Column:
     """A line's words, and an empty string wherever white space has no word beside it."""
-    # Splitting at one fixed character is several times faster than matching every word.
-    other_space = r"[\t-\r]"
-    blanked = F.when(F.col(line).rlike(other_space), F.regexp_replace(line, other_space, " "))
+    # Searching and splitting at fixed characters is several times faster than any pattern.
+    has_other_space = reduce(or_, (F.col(line).contains(space) for space in _OTHER_SPACE))
+    blanked = F.when(has_other_space, F.regexp_replace(line, f"[{_OTHER_SPACE}]", " "))
     return F.split(blanked.otherwise(F.col(line)), " ")
 
 
@@ -41,57 +48,58 @@ def line_sets(texts: DataFrame, bounds: JaccardBounds) -> DataFrame:
     """The sets of all lines of ``document`` and ``text`` rows."""
     lines = texts.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     # As a literal, the table would swell every description of the plan by megabytes.
-    levels = stored(_count_levels(lines), "word-rarities").scalar()
-    hashes = F.transform(pieces("line"), lambda word: F.xxhash64(word))
-    words = F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
+    with setting(texts.sparkSession, _FAST_MAP_BITS, str(_SLOT_BITS)):
+        levels = stored(_count_levels(lines), "word-rarities").scalar()
+    ranked = F.transform(F.array_remove(pieces("line"), ""), _rank)
     size = F.size("words").cast("long")
-    # Behind a generator, the table is used where it is needed instead of copied into every row.
+    # Named only once, the table is used where it is needed instead of copied into every row.
     return (
-        lines.select(*place_columns(), F.explode(F.array(words)).alias("words"))
-        .withColumn("levels", levels)
-        .withColumn("rarest_first", F.sort_array(F.transform("words", _rank)))
-        .withColumn("high_bits", _bitmap(lambda word: F.shiftrightunsigned(word, 63)))
+        lines.withColumn("levels", levels)
+        .select(*place_columns(), F.sort_array(F.array_distinct(ranked)).alias("words"))
+        .withColumn("high_bits", _bitmap(lambda word: word.bitwiseAND(1)))
         .select(
             "id",
             "spot",
-            F.xxhash64("rarest_first").alias("digest"),
+            F.xxhash64("words").alias("digest"),
             size.alias("size"),
             F.col("high_bits").bitwiseXOR(_bitmap(lambda _: F.expr("1L"))).alias("low_bits"),
             "high_bits",
-            F.slice("rarest_first", 1, bounds.longest_prefix(size).cast("int")).alias("prefix"),
+            F.slice("words", 1, bounds.longest_prefix(size).cast("int")).alias("prefix"),
         )
     )
 
 
-def _slot(word_hash: Column) -> Column:
-    return word_hash.bitwiseAND(_SLOTS - 1).cast("int")
+def _slot(word: Column) -> Column:
+    return F.shiftrightunsigned(F.hash(word), 32 - _SLOT_BITS)
 
 
 def _count_levels(lines: DataFrame) -> DataFrame:
-    """One binary value with a byte per slot, which rises with the count of its words."""
+    """One array with a byte per slot, which rises with the count of its words."""
     occurrences = lines.select(F.explode(pieces("line")).alias("word"))
-    every_slot = lines.sparkSession.range(_SLOTS).select(F.col("id").cast("int").alias("slot"))
+    slots = lines.sparkSession.range(1 << _SLOT_BITS).select(F.col("id").cast("int").alias("slot"))
     entry = F.col("slot") * 128 + F.floor(2 * F.log2("count"))
-    characters = F.transform(F.sort_array(F.collect_list(entry)), lambda own: F.char(own % 128))
+    page = F.transform(F.sort_array(F.collect_list(entry)), lambda own: (own % 128).cast("byte"))
     in_order = F.sort_array(F.collect_list(F.struct("page", "levels")))["levels"]
     return (
-        every_slot.union(occurrences.select(_slot(F.xxhash64("word"))))
+        slots.union(occurrences.select(_slot(F.col("word"))))
         .groupBy("slot")
         .count()
         .groupBy(F.floor(F.col("slot") / _PAGE_SLOTS).alias("page"))
-        .agg(F.array_join(characters, "").alias("levels"))
-        .agg(F.array_join(in_order, "").cast("binary").alias("levels"))
+        .agg(page.alias("levels"))
+        .agg(F.flatten(in_order).alias("levels"))
     )
 
 
-def _rank(word_hash: Column) -> Column:
-    level = F.ascii(F.substring("levels", _slot(word_hash) + 1, 1).cast("string"))
-    return F.shiftleft(level.cast("long"), 56).bitwiseOR(F.shiftrightunsigned(word_hash, 8))
+def _rank(word: Column) -> Column:
+    # Every slot has a level. Told so, Spark sorts the ranks as plain numbers.
+    level = F.coalesce(F.get("levels", _slot(word)).cast("long"), F.lit(0))
+    return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 8))
 
 
 def _bitmap(bit_of: Callable[[Column], Column]) -> Column:
     def flip(bits: Column, word: Column) -> Column:
-        distance = word.bitwiseAND(63).cast("int")
+        # A shift reads only the lowest six bits of its distance.
+        distance = F.shiftright(word, 32).cast("int")
         return bits.bitwiseXOR(F.call_function("shiftleft", bit_of(word), distance))
 
     return F.aggregate("words", F.lit(0).cast("long"), flip)
