@@ -13,6 +13,7 @@ from keyweave.jobs.lookup import look_up_entries
 from keyweave.operators.logs import connect, good_updates, left_log
 from keyweave.plans.fleet import LAST_WEEK, MIDPOINT, Fleet, new_job_folder, periodic_loads
 from keyweave.streaming import joins
+from keyweave.streaming.backlog import delivery_number
 from keyweave.streaming.join_state import JoinState
 from keyweave.streaming.merged_view import MergedView, start_merged_view
 from keyweave.streaming.new_keys import reported_keys, start_new_keys
@@ -26,7 +27,7 @@ def fk_join_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = _join_inputs(Fleet(spark, data_dir))
     in_first_run = _precedes(inputs, MIDPOINT)
     folder = _replay_log(inputs, [in_first_run, ~in_first_run], joins.start_join)
-    return _numbered(joins.emitted_changelog(spark, folder).read(), "run_no")
+    return _numbered(joins.emitted_changelog(spark, folder).read(), folder, "run_no")
 
 
 def running_sum_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +40,7 @@ def running_sum_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         [in_first_run, ~in_first_run],
         lambda increments: start_running_sum(good_updates(increments), folder, CATCH_UP),
     )
-    return _numbered(emitted_totals(spark, folder).read(), "run_no")
+    return _numbered(emitted_totals(spark, folder).read(), folder, "run_no")
 
 
 def stream_changelog_as_delivered(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +50,7 @@ def stream_changelog_as_delivered(spark: SparkSession, data_dir: str) -> DataFra
     as the next upsert all the same. ``delivery_no`` is the load that caused the emission.
     """
     folder = _replay_log(_join_inputs(Fleet(spark, data_dir)), periodic_loads(), joins.start_join)
-    return _numbered(joins.emitted_changelog(spark, folder).read(), "delivery_no")
+    return _numbered(joins.emitted_changelog(spark, folder).read(), folder, "delivery_no")
 
 
 def stream_view_any_order(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,5 +137,5 @@ def _replay_log(
     return folder
 
 
-def _numbered(output: DataFrame, name: str) -> DataFrame:
-    return output.withColumn(name, (F.col("batch_id") + 1).cast("int")).drop("batch_id")
+def _numbered(output: DataFrame, folder: JobFolder, name: str) -> DataFrame:
+    return output.withColumn(name, delivery_number(output.sparkSession, folder)).drop("batch_id")

@@ -2,74 +2,108 @@
 
 A source's own limits cut by files or by offsets, which would let one partition run ahead of
 another. So Spark hands over all that is waiting, and it is cut here, along the order of arrival.
-Each piece is a batch with an id of its own, after which the state and the offsets are saved.
+Each piece is a batch with an id of its own, after which the job saves its state.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from keyweave.files import exists, list_names, make_folder, spilled, write_once
 from keyweave.functions.times import floor_div
-from keyweave.operators.ordering import ARRIVAL_ORDER
-from keyweave.operators.timeline import Timeline, running_count
+from keyweave.operators.timeline import Order, Timeline, running_count
 from keyweave.sources.outputs import BatchLog
-from keyweave.sources.tables import RECORDS
-from keyweave.streaming.read_position import ReadPosition
-from keyweave.streaming.runner import JobFolder
+from keyweave.streaming.runner import JobFolder, Schedule, start_batches
+
+_DELIVERIES = "deliveries"
 
 
 class Backlog:
-    """Turns Spark's micro-batches, here called deliveries, into a job's batches."""
+    """Turns Spark's micro-batches, here called deliveries, into a job's batches of ``schema``."""
 
     def __init__(
-        self, spark: SparkSession, folder: JobFolder, position: ReadPosition, batch_records: int
+        self, spark: SparkSession, folder: JobFolder, schema: str, order: Order, batch_records: int
     ):
         self._spark = spark
-        self._path = folder.state("deliveries")
-        self._position = position
+        self._path = folder.state(_DELIVERIES)
+        self._schema = schema
+        self._order = order
         self._batch_records = batch_records
 
     def batches(
-        self, delivery: DataFrame, delivery_id: int, last_finished: int | None
+        self,
+        delivery: DataFrame,
+        delivery_id: int,
+        prepare: Callable[[DataFrame, int], DataFrame] = lambda rows, _: rows,
     ) -> Iterator[tuple[DataFrame, int]]:
-        """The unread records of a delivery with their clocks, as batches with their ids.
+        """A delivery as batches with their ids. ``prepare`` first sees it whole, with the first id.
 
-        After a crash, a delivery that was cut goes on behind the ``last_finished`` batch.
+        A batch is finished once the next is asked for. After a crash, a delivery that was cut goes
+        on behind its last finished batch.
         """
-        batch_ids = self._noted_ids(delivery_id) or self._new_ids(delivery, delivery_id)
+        notes = f"{self._path}/{delivery_id}"
+        batch_ids = _noted_ids(self._spark, notes) or self._new_ids(delivery, delivery_id)
         if len(batch_ids) == 1:
-            yield self._position.unread(delivery, batch_ids[0]), batch_ids[0]
+            yield prepare(delivery, batch_ids[0]), batch_ids[0]
             return
-        waiting = [n for n in batch_ids if last_finished is None or n > last_finished]
-        path, written = f"{self._path}/{delivery_id}/records", None
+        finished = set(map(int, list_names(self._spark, f"{notes}/finished")))
+        waiting = [n for n in batch_ids if n not in finished]
+        path, written = f"{notes}/records", None
         if waiting and not exists(self._spark, path):
-            with spilled(self._position.unread(delivery, batch_ids[0]), self._path) as unread:
-                written = write_once(_with_batch_ids(unread, batch_ids), path, ["batch_id"])
-        pieces = BatchLog(self._spark, path, f"{RECORDS}, effective_ts timestamp").read()
+            with spilled(prepare(delivery, batch_ids[0]), self._path) as records:
+                written = write_once(self._with_batch_ids(records, batch_ids), path, ["batch_id"])
+        pieces = BatchLog(self._spark, path, self._schema).read()
         for batch_id in waiting:
             yield pieces.where(F.col("batch_id") == batch_id).drop("batch_id"), batch_id
+            make_folder(self._spark, f"{notes}/finished/{batch_id}")
         if written:
             written.remove()
 
     def _new_ids(self, delivery: DataFrame, delivery_id: int) -> range:
         """Note the ids before any is used, so that a retry keeps them even under another limit."""
-        before = self._noted_ids(delivery_id - 1)
+        before = _noted_ids(self._spark, f"{self._path}/{delivery_id - 1}")
         first = before.stop if before else delivery_id
         stop = first + max(1, math.ceil(delivery.count() / self._batch_records))
         make_folder(self._spark, f"{self._path}/{delivery_id}/batches/{first}_until_{stop}")
         return range(first, stop)
 
-    def _noted_ids(self, delivery_id: int) -> range | None:
-        names = list_names(self._spark, f"{self._path}/{delivery_id}/batches")
-        return range(*map(int, names[0].split("_until_"))) if names else None
+    def _with_batch_ids(self, records: DataFrame, batch_ids: range) -> DataFrame:
+        """Deal the records out evenly, the earliest arrivals to the first batch."""
+        per_batch = max(1, math.ceil(records.count() / len(batch_ids)))
+        numbered = Timeline.few_keys(records, [], self._order).scan(records, number=running_count())
+        batch_id = floor_div(F.col("number") - 1, per_batch) + batch_ids[0]
+        return numbered.select(*records.columns, batch_id.alias("batch_id"))
+
+
+def start_in_order(
+    stream: DataFrame,
+    order: Order,
+    folder: JobFolder,
+    handle: Callable[[DataFrame, int], None],
+    schedule: Schedule,
+) -> StreamingQuery:
+    """Like ``start_batches``, but what exceeds the schedule's batch size is cut along ``order``."""
+    schema = stream.schema.toDDL()
+    backlog = Backlog(stream.sparkSession, folder, schema, order, schedule.batch_records)
+
+    def work_off(delivery: DataFrame, delivery_id: int) -> None:
+        for batch, batch_id in backlog.batches(delivery, delivery_id):
+            handle(batch, batch_id)
+
+    return start_batches(stream, folder, work_off, schedule)
+
+
+def delivery_number(spark: SparkSession, folder: JobFolder) -> Column:
+    """Which of a job's deliveries, counted from 1, an output row's ``batch_id`` was cut from."""
+    path = folder.state(_DELIVERIES)
+    noted = (_noted_ids(spark, f"{path}/{name}") for name in list_names(spark, path))
+    firsts = F.lit([batch_ids[0] for batch_ids in noted if batch_ids]).cast("array<bigint>")
+    return F.size(F.filter(firsts, lambda first: first <= F.col("batch_id")))
 
 
-def _with_batch_ids(records: DataFrame, batch_ids: range) -> DataFrame:
-    """Deal the records out evenly, the earliest arrivals to the first batch."""
-    per_batch = max(1, math.ceil(records.count() / len(batch_ids)))
-    numbered = Timeline.few_keys(records, [], ARRIVAL_ORDER).scan(records, number=running_count())
-    batch_id = floor_div(F.col("number") - 1, per_batch) + batch_ids[0]
-    return numbered.select(*records.columns, batch_id.alias("batch_id"))
+def _noted_ids(spark: SparkSession, notes: str) -> range | None:
+    names = list_names(spark, f"{notes}/batches")
+    return range(*map(int, names[0].split("_until_"))) if names else None

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keyweave.files import spilled
+from keyweave.operators.ordering import ARRIVAL_ORDER
 from keyweave.operators.records import PAYLOAD, RECORD_ID, record_rules, with_decoded, with_reason
 from keyweave.operators.rules import enforce
 from keyweave.session import cached, run_together
@@ -60,7 +61,8 @@ def consume(
     spark, folder = consumer.source.spark, consumer.folder
     position = ReadPosition(consumer.source, folder)
     rejects, offsets = quarantine(spark, folder), saved_offsets(spark, folder)
-    backlog = Backlog(spark, folder, position, consumer.schedule.batch_records)
+    with_clocks = f"{RECORDS}, effective_ts timestamp"
+    backlog = Backlog(spark, folder, with_clocks, ARRIVAL_ORDER, consumer.schedule.batch_records)
 
     def apply(unread: DataFrame, batch_id: int) -> None:
         with cached(_inspected(unread, child_topics, consumer.strict)) as records:
@@ -77,7 +79,7 @@ def consume(
     def handle(rows: DataFrame, delivery_id: int) -> None:
         in_place = consumer.source.cheap_to_reread
         with nullcontext(rows) if in_place else spilled(rows, folder.checkpoint) as delivery:
-            for unread, batch_id in backlog.batches(delivery, delivery_id, offsets.last_version()):
+            for unread, batch_id in backlog.batches(delivery, delivery_id, position.unread):
                 apply(unread, batch_id)
 
     stream = consumer.source.stream(topics, consumer.start)

@@ -18,11 +18,13 @@ from keyweave.operators.lookups import (
     entries_asked_for,
     with_requests,
 )
+from keyweave.operators.timeline import Order
 from keyweave.session import cached, run_together
 from keyweave.sources.keyed_table import KeyedTable
 from keyweave.sources.outputs import BatchLog
+from keyweave.streaming.backlog import start_in_order
 from keyweave.streaming.join_state import RESULT_SCHEMA, JoinState
-from keyweave.streaming.runner import EVERY_MINUTE, JobFolder, Schedule, start_batches
+from keyweave.streaming.runner import EVERY_MINUTE, JobFolder, Schedule
 from keyweave.streaming.state import IS_NEW, after_stored, with_state
 from keyweave.streaming.sums import SumState
 
@@ -40,7 +42,7 @@ def start_join(
 ) -> StreamingQuery:
     """Append every emission of the join to ``emitted_changelog``."""
     join = _ChangelogWriter(log.sparkSession, folder)
-    return start_batches(log.select(_LOG_COLUMNS), folder, join.apply, schedule)
+    return start_in_order(log.select(_LOG_COLUMNS), _log_order(), folder, join.apply, schedule)
 
 
 def start_sum_then_join(
@@ -59,7 +61,7 @@ def start_sum_then_join(
                 lambda: sums.save(opened, batch_id),
             )
 
-    return start_batches(log.select(_LOG_COLUMNS), folder, handle, schedule)
+    return start_in_order(log.select(_LOG_COLUMNS), _log_order(), folder, handle, schedule)
 
 
 def joined_totals(spark: SparkSession, folder: JobFolder) -> DataFrame:
@@ -89,7 +91,7 @@ def start_join_then_sum(
                 lambda: state.table.upsert(latest, batch_id),
             )
 
-    return start_batches(log.select(_LOG_COLUMNS), folder, handle, schedule)
+    return start_in_order(log.select(_LOG_COLUMNS), _log_order(), folder, handle, schedule)
 
 
 def given_answers(spark: SparkSession, folder: JobFolder) -> BatchLog:
@@ -119,7 +121,7 @@ def start_lookup_service(
             )
 
     everything = with_requests(log.select(_LOG_COLUMNS), requests)
-    return start_batches(everything, folder, handle, schedule)
+    return start_in_order(everything, _log_order(), folder, handle, schedule)
 
 
 class _ChangelogWriter:
@@ -136,6 +138,11 @@ class _ChangelogWriter:
             )
 
 
+def _log_order() -> Order:
+    """Where ``seq`` ties, the parent comes first, then the child, then a request."""
+    return ["seq", F.when(is_right(), 0).when(is_left(), 1).otherwise(2)]
+
+
 def _parent_totals(spark: SparkSession, folder: JobFolder) -> KeyedTable:
     schema = "fk string, child_count bigint, left_total bigint, right_value int"
     return KeyedTable(spark, folder.state("parent-totals"), schema, ["fk"], bucket_by="fk")

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keyweave.operators.join import hot_parents, join_entries
-from keyweave.operators.logs import ENTRY_KEY, current_entries
+from keyweave.operators.logs import ENTRY_KEY, SEQ_ORDER, current_entries
 from keyweave.session import cached, run_together
 from keyweave.sources.keyed_table import KeyedTable
+from keyweave.streaming.backlog import start_in_order
 from keyweave.streaming.join_state import ENTRY_SCHEMA, partners_of
-from keyweave.streaming.runner import EVERY_MINUTE, JobFolder, Schedule, start_batches
+from keyweave.streaming.runner import EVERY_MINUTE, JobFolder, Schedule
 
 
 class MergedView:
@@ -62,8 +63,9 @@ class MergedView:
 def start_merged_view(
     log: DataFrame, folder: JobFolder, schedule: Schedule = EVERY_MINUTE
 ) -> StreamingQuery:
-    """Merge every micro-batch of a streaming log into the ``MergedView`` of ``folder``."""
-    return start_batches(log, folder, MergedView(log.sparkSession, folder).merge, schedule)
+    """Merge a streaming log into the ``MergedView`` of ``folder``, each batch as one load."""
+    view = MergedView(log.sparkSession, folder)
+    return start_in_order(log, SEQ_ORDER, folder, view.merge, schedule)
 
 
 def _changed_rows(entries: DataFrame, load_no: int) -> DataFrame:

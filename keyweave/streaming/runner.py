@@ -46,7 +46,7 @@ class Schedule:
     interval_seconds: int | None = DEFAULT_INTERVAL_SECONDS
     """None means: work off the input that is there now, then stop."""
     batch_records: int = DEFAULT_BATCH_RECORDS
-    """The most records that a job on raw topics applies at once. The rest wait their turn."""
+    """The most records that a join or a sum applies at once. The rest wait their turn."""
 
     def __post_init__(self) -> None:
         if self.batch_records < 1:

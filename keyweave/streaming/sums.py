@@ -13,7 +13,8 @@ from keyweave.operators.sums import running_totals
 from keyweave.session import cached, run_together
 from keyweave.sources.keyed_table import SEED_VERSION, KeyedTable
 from keyweave.sources.outputs import BatchLog
-from keyweave.streaming.runner import EVERY_MINUTE, JobFolder, Schedule, start_batches
+from keyweave.streaming.backlog import start_in_order
+from keyweave.streaming.runner import EVERY_MINUTE, JobFolder, Schedule
 from keyweave.streaming.state import IS_NEW, with_state
 
 
@@ -68,4 +69,4 @@ def start_running_sum(
             )
 
     needed = increments.select("seq", "record_key", "record_value")
-    return start_batches(needed, folder, handle, schedule)
+    return start_in_order(needed, SEQ_ORDER, folder, handle, schedule)

@@ -4,21 +4,24 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from keyweave.operators.logs import connect, left_log
 from keyweave.sources.outputs import BatchLog
 from keyweave.sources.tables import CHECKPOINTS, RECORDS, UPDATES
 from keyweave.streaming import joins, progress
+from keyweave.streaming.backlog import delivery_number
 from keyweave.streaming.join_state import JoinState
 from keyweave.streaming.merged_view import MergedView, start_merged_view
 from keyweave.streaming.new_keys import reported_keys, start_new_keys
 from keyweave.streaming.runner import CATCH_UP, Schedule
-from keyweave.streaming.sums import emitted_totals, start_running_sum
+from keyweave.streaming.sums import SumState, emitted_totals, start_running_sum
 from tests import model
 from tests.support import at, bag, forget_last_commit, log_of, record, table, updates_of
 
 EVENTS = model.random_events(seed=11)
 VIEW = ("record_key", "fk", "left_value", "right_value")
+ONE_BY_ONE = Schedule(None, batch_records=1)
 
 
 def in_three_parts(events):
@@ -123,6 +126,48 @@ def test_the_lookup_service(spark, folder, run_events):
     )
 
 
+def test_batches_of_one_record_keep_the_order_of_ties(spark, folder, run_events):
+    events = [(1, "Q", "a:x", None), (1, "L", "a:x", 2), (1, "R", "x", 5), (0, "Q", "a:x", None)]
+
+    def start(left, right, requests):
+        return joins.start_lookup_service(connect(left, right), requests, folder, ONE_BY_ONE)
+
+    run_events([events], "LRQ", start)
+    assert bag(joins.given_answers(spark, folder).read()) == {
+        (1, "a:x", "lhs: (a:x,2), rhs: (x,5)", 3): 1
+    }
+
+
+def test_a_cut_backlog_gives_the_emissions_of_one_batch(spark, folder, run_events):
+    in_thirds = Schedule(None, batch_records=-(-len(EVENTS) // 3))
+    run_events([EVENTS], "LR", lambda *sides: joins.start_join(connect(*sides), folder, in_thirds))
+    emitted = joins.emitted_changelog(spark, folder).read()
+    assert bag(emitted.drop("batch_id")) == Counter(model.changelog(EVENTS))
+    assert set(bag(emitted, "batch_id")) == {(0,), (1,), (2,)}
+
+
+def test_a_cut_backlog_resumes_at_the_batch_that_failed(spark, tmp_path, folder, monkeypatch):
+    inbox, saves, save = BatchLog(spark, str(tmp_path / "in"), UPDATES), [], SumState.save
+
+    def fail_the_second(state, rows, batch_id):
+        saves.append(batch_id)
+        if len(saves) == 2:
+            raise OSError("store is down")
+        save(state, rows, batch_id)
+
+    def run(number, seqs):
+        inbox.append(updates_of(spark, [(n, "L", "k", 10**n) for n in seqs], "L"), number)
+        start_running_sum(inbox.stream(), folder, ONE_BY_ONE).awaitTermination()
+
+    monkeypatch.setattr(SumState, "save", fail_the_second)
+    with pytest.raises(StreamingQueryException, match="is down"):
+        run(0, [2, 0, 1])
+    run(1, [3])
+    assert saves == [0, 1, 1, 2, 3]
+    totals = bag(emitted_totals(spark, folder).read(), "total", delivery_number(spark, folder))
+    assert totals == Counter([(1, 1), (11, 1), (111, 1), (1111, 2)])
+
+
 def test_new_keys_are_reported_once_even_if_an_older_record_follows(spark, folder, run_events):
     early, middle, late = in_three_parts(EVENTS)
     parts = [early, late, middle]
