@@ -84,6 +84,13 @@ def test_a_removed_line_still_removes_later_ones_and_odd_rows_have_their_place(s
     }
 
 
+def test_only_ascii_white_space_parts_words(spark):
+    parting, joining = " \t\v\f\r", "\x00\x1c\x85\xa0\u2003\u2028"
+    rows = [(n, f"{gap}one{gap * 2}two") for n, gap in enumerate(parting + joining)]
+    result = outcome(remove_similar_lines(documents(spark, rows)))
+    assert [result[n][2] for n, _ in rows] == [0, 1, 1, 1, 1] + [0] * len(joining)
+
+
 def test_the_table_of_rarities_is_neither_in_the_plan_nor_in_every_row(spark):
     texts = documents(spark, [(1, "rare" + " common" * 9)]).select(document_key(), "text")
     sets = line_sets(texts, JaccardBounds(Fraction(1, 2)))
