@@ -1,12 +1,11 @@
 """Consumer groups' positions in partitions. A committed offset is the next one to read."""
 
-import math
 from datetime import datetime
 from functools import reduce
-from itertools import batched, groupby, islice
-from operator import and_, itemgetter, or_
+from itertools import batched
+from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from keyweave.files import materialize
@@ -24,6 +23,9 @@ LATEST = "latest"
 # Filters of literal offsets only let a scan skip ahead of an exact join, so they may be coarse.
 _MAX_LITERAL_BOUNDS = 64
 _MAX_LITERAL_PARTITIONS = 4096
+# A scan and its filter become one Java method. Dozens of ranges make that too long for the JVM to
+# compile, and the whole stage is then interpreted.
+_MAX_PARTITION_RANGES = 8
 
 
 def commits_in_force(commits: DataFrame) -> DataFrame:
@@ -72,21 +74,33 @@ def maybe_from(starts: DataFrame, offset: str) -> Column:
     """A filter of literals that passes every record not below its partition's ``offset``.
 
     Spark pushes it into a scan, which it cannot do with a join. Partitions without an offset pass
-    whole, and if there are many, neighbours share the lowest of their offsets.
+    whole. If there are many, neighbours share the lowest of their offsets, so the filter stays
+    short however many there are.
     """
-    known = starts.select("topic", offset, "partition_id").dropna().take(_MAX_LITERAL_PARTITIONS)
-    per_bound = math.ceil(len(known) / _MAX_LITERAL_BOUNDS)
-    topics = (partitions for _, partitions in groupby(sorted(known), itemgetter(0)))
-    groups = (group for partitions in topics for group in batched(partitions, per_bound))
+    known = starts.select(*PARTITION, offset).dropna().orderBy(*PARTITION)
     bounds = (
-        (F.col("topic") != group[0].topic)
-        | ~F.col("partition_id").isin([row.partition_id for row in group])
-        | (F.col("log_offset") >= group[0][offset])
-        for group in islice(groups, 2 * _MAX_LITERAL_BOUNDS)
+        (F.col("log_offset") >= min(row[offset] for row in group))
+        | ~F.col("partition_id").between(group[0].partition_id, group[-1].partition_id)
+        | (F.col("topic") != group[0].topic)
+        for group in _partition_ranges(known.take(_MAX_LITERAL_PARTITIONS))
     )
     return reduce(and_, bounds, F.lit(True))
 
 
+def _partition_ranges(partitions: list[Row]) -> list[tuple[Row, ...]]:
+    """Sorted partitions in a few groups of one topic and consecutive ids; the largest, if many."""
+    runs: list[list[Row]] = []
+    for before, row in zip([None, *partitions], partitions):
+        if not before or row.topic != before.topic or row.partition_id > before.partition_id + 1:
+            runs.append([])
+        runs[-1].append(row)
+    width, groups = 1, [(row,) for row in partitions]
+    while len(groups) > max(_MAX_PARTITION_RANGES, len(runs)):
+        width *= 2
+        groups = [group for run in runs for group in batched(run, width)]
+    return sorted(groups, key=len, reverse=True)[:_MAX_PARTITION_RANGES]
+
+
 def maybe_between(positions: DataFrame, start: str | None = None, end: str | None = None) -> Column:
     """A filter of literals for each listed topic, from its lowest ``start`` to its last ``end``."""
     first = F.min(start) if start else F.lit(-(2**63))

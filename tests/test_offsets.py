@@ -1,11 +1,15 @@
 from collections import Counter
 
+import pytest
+
 from keyweave.jobs.failover import plan_failover
 from keyweave.operators.failover import sum_drift, translate_offsets
-from keyweave.operators.offsets import commits_in_force, lag_behind, rewinds
+from keyweave.operators.offsets import commits_in_force, lag_behind, maybe_from, rewinds
 from keyweave.sources.tables import CHECKPOINTS, COMMITS, RECORDS
+from tests.executions import recording
 from tests.support import at, bag, record, table
 
+STARTS = "topic string, partition_id bigint, start_offset bigint"
 WITH_HOLES = [record("t", 10, "k", 1), record("t", 13, "k", 1), record("t", 14, None, 1, hours=2)]
 
 
@@ -28,6 +32,33 @@ def test_a_rewind_is_seen_across_a_deleted_offset(spark):
     assert bag(found, "seq", "previous_offset", "reread_records") == {(2, 14, 2): 1}
 
 
+@pytest.mark.parametrize("partitions", [3, 60, 1000])
+def test_the_filter_of_start_offsets_is_short_for_any_number_of_partitions(
+    spark, tmp_path, partitions
+):
+    places = [(topic, n) for topic in "tu" for n in range(partitions)]
+    starts = table(spark, [(topic, n, 100 + n) for topic, n in places], STARTS)
+    rows = [record(t, offset, "k", 1, partition=n) for t, n in places for offset in (99, 100 + n)]
+    table(spark, rows, RECORDS).write.parquet(path := str(tmp_path / "records"))
+    unread = spark.read.parquet(path).where(maybe_from(starts, "start_offset"))
+    with recording(spark) as run:
+        passed = bag(unread, "topic", "partition_id", "log_offset")
+    assert passed == bag(starts)
+    (condition,) = run.lines("Condition")
+    assert 1 <= condition.count("log_offset") <= 8 and len(condition) < 1200
+
+
+@pytest.mark.parametrize("gap_every", [2, 7, 30])
+def test_the_filter_of_start_offsets_loses_no_unread_record(spark, gap_every):
+    offsets = {n: n * 37 % 11 for n in range(60) if n % gap_every}
+    starts = table(spark, [("t", 0, None), *(("t", *start) for start in offsets.items())], STARTS)
+    ids = [(topic, n, offset) for topic in "tu" for n in range(62) for offset in range(11)]
+    rows = [record(topic, offset, "k", 1, partition=n) for topic, n, offset in ids]
+    passed = table(spark, rows, RECORDS).where(maybe_from(starts, "start_offset"))
+    unread = {(t, n, offset) for t, n, offset in ids if t == "u" or offset >= offsets.get(n, 0)}
+    assert unread <= set(bag(passed, "topic", "partition_id", "log_offset"))
+
+
 def test_failover_takes_the_latest_checkpoints_and_their_minimum(spark, tmp_path):
     rows = [
         (1, "c1", "g", "c1.t", 0, 100, 90),
