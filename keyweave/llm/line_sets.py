@@ -1,8 +1,9 @@
 """Reducing each line to what a similarity join needs to know of its set of words.
 
 A line gets its place (``id`` and ``spot``), the ``size`` and a ``digest`` of its set, the rarest
-words as ``prefix``, and a bitmap in ``low_bits`` and ``high_bits``, in which each word flips a bit.
-A word is a number with its rarity in the top byte and its hash below.
+words as ``prefix``, and a bitmap ``bits``, in which each word flips a bit. 64 bits cannot tell long
+lines apart, so those also get ``half_bits``, the same bitmap for half of the vocabulary. A word is
+a number with its rarity in the top byte and its hash below.
 
 Words are counted by hash slot, which gives the table of rarities a fixed size. Words that share a
 slot seem more common than they are. That can cost time, but any one order gives exact results.
@@ -25,6 +26,10 @@ LINE_BITS = 31
 _SLOT_BITS = 20
 _PAGE_SLOTS = 1 << 13
 _FAST_MAP_BITS = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
+_BYTES_PER_TASK = "spark.sql.files.maxPartitionBytes"
+
+# Up to this many different words, 64 bits tell lines apart.
+_SHORT_LINE_WORDS = 80
 
 # The white space within a line, besides the blank.
 _OTHER_SPACE = "\t\v\f\r"
@@ -33,7 +38,9 @@ _OTHER_SPACE = "\t\v\f\r"
 def pieces(line: str) -> Column:
     """A line's words, and an empty string wherever white space has no word beside it."""
     # Searching and splitting at fixed characters is several times faster than any pattern.
-    has_other_space = reduce(or_, (F.col(line).contains(space) for space in _OTHER_SPACE))
+    # Spark searches bytes faster still than it searches strings.
+    encoded = F.col(line).cast("binary")
+    has_other_space = reduce(or_, (F.contains(encoded, F.lit(c.encode())) for c in _OTHER_SPACE))
     blanked = F.when(has_other_space, F.regexp_replace(line, f"[{_OTHER_SPACE}]", " "))
     return F.split(blanked.otherwise(F.col(line)), " ")
 
@@ -46,60 +53,87 @@ def place_columns() -> list[Column]:
 
 def line_sets(texts: DataFrame, bounds: JaccardBounds) -> DataFrame:
     """The sets of all lines of ``document`` and ``text`` rows."""
+    spark = texts.sparkSession
     lines = texts.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    # As a literal, the table would swell every description of the plan by megabytes.
-    with setting(texts.sparkSession, _FAST_MAP_BITS, str(_SLOT_BITS)):
+    # However little a task reads, it hands in counts for many slots, so long tasks shuffle less.
+    with setting(spark, _FAST_MAP_BITS, _SLOT_BITS), setting(spark, _BYTES_PER_TASK, "128m"):
+        # As a literal, the table would swell every description of the plan by megabytes.
         levels = stored(_count_levels(lines), "word-rarities").scalar()
-    ranked = F.transform(F.array_remove(pieces("line"), ""), _rank)
-    size = F.size("words").cast("long")
+    # Repeats and empty pieces are dropped as numbers, before the dearer step of ranking them.
+    hashes = F.array_distinct(F.transform(pieces("line"), lambda piece: F.xxhash64(piece)))
+    ranked = F.transform(F.array_remove(hashes, F.xxhash64(F.lit(""))), _rank)
+    words, size = F.col("words"), F.size("words").cast("long")
+    half_bits = _bitmap(words, lambda word: word.bitwiseAND(1))
     # Named only once, the table is used where it is needed instead of copied into every row.
     return (
         lines.withColumn("levels", levels)
-        .select(*place_columns(), F.sort_array(F.array_distinct(ranked)).alias("words"))
-        .withColumn("high_bits", _bitmap(lambda word: word.bitwiseAND(1)))
+        .select(*place_columns(), F.sort_array(ranked).alias("words"))
         .select(
             "id",
             "spot",
             F.xxhash64("words").alias("digest"),
             size.alias("size"),
-            F.col("high_bits").bitwiseXOR(_bitmap(lambda _: F.expr("1L"))).alias("low_bits"),
-            "high_bits",
+            _bitmap_of_all(words).alias("bits"),
+            F.when(size > _SHORT_LINE_WORDS, half_bits).alias("half_bits"),
             F.slice("words", 1, bounds.longest_prefix(size).cast("int")).alias("prefix"),
         )
     )
 
 
-def _slot(word: Column) -> Column:
-    return F.shiftrightunsigned(F.hash(word), 32 - _SLOT_BITS)
+def _slot(word_hash: Column) -> Column:
+    return F.shiftrightunsigned(word_hash, 64 - _SLOT_BITS).cast("int")
 
 
 def _count_levels(lines: DataFrame) -> DataFrame:
-    """One array with a byte per slot, which rises with the count of its words."""
+    """One array with a mask per slot, which turns the top byte of its words' hashes into a level.
+
+    The level rises with the count of the slot's words.
+    """
     occurrences = lines.select(F.explode(pieces("line")).alias("word"))
-    slots = lines.sparkSession.range(1 << _SLOT_BITS).select(F.col("id").cast("int").alias("slot"))
-    entry = F.col("slot") * 128 + F.floor(2 * F.log2("count"))
-    page = F.transform(F.sort_array(F.collect_list(entry)), lambda own: (own % 128).cast("byte"))
+    counts = occurrences.groupBy(_slot(F.xxhash64("word")).alias("slot")).count()
+    pages = lines.sparkSession.range((1 << _SLOT_BITS) // _PAGE_SLOTS).toDF("page")
+    first = F.col("page") * _PAGE_SLOTS
+    unused = F.array_except(F.sequence(first, first + _PAGE_SLOTS - 1), F.collect_list("slot"))
+    entries = F.concat(
+        F.collect_list(F.col("slot") * 256 + F.floor(2 * F.log2(F.col("count") + 1))),
+        F.transform(unused, lambda slot: F.shiftleft(slot, 8)),
+    )
+
+    def mask(entry: Column) -> Column:
+        # An entry's lowest byte is the level, and its highest is the top byte of the slot's hashes.
+        return F.shiftleft(entry.bitwiseXOR(F.shiftright(entry, _SLOT_BITS)), 56)
+
     in_order = F.sort_array(F.collect_list(F.struct("page", "levels")))["levels"]
     return (
-        slots.union(occurrences.select(_slot(F.col("word"))))
-        .groupBy("slot")
-        .count()
-        .groupBy(F.floor(F.col("slot") / _PAGE_SLOTS).alias("page"))
-        .agg(page.alias("levels"))
+        counts.withColumn("page", F.floor(F.col("slot") / _PAGE_SLOTS))
+        .unionByName(pages, allowMissingColumns=True)
+        .groupBy("page")
+        .agg(F.transform(F.sort_array(entries), mask).alias("levels"))
         .agg(F.flatten(in_order).alias("levels"))
     )
 
 
-def _rank(word: Column) -> Column:
+def _rank(word_hash: Column) -> Column:
     # Every slot has a level. Told so, Spark sorts the ranks as plain numbers.
-    level = F.coalesce(F.get("levels", _slot(word)).cast("long"), F.lit(0))
-    return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 8))
+    return word_hash.bitwiseXOR(F.coalesce(F.get("levels", _slot(word_hash)), F.lit(0)))
 
 
-def _bitmap(bit_of: Callable[[Column], Column]) -> Column:
-    def flip(bits: Column, word: Column) -> Column:
-        # A shift reads only the lowest six bits of its distance.
-        distance = F.shiftright(word, 32).cast("int")
-        return bits.bitwiseXOR(F.call_function("shiftleft", bit_of(word), distance))
+def _at_own_bit(word: Column, value: Column) -> Column:
+    """``value``, a 0 or a 1, moved to the word's place in a bitmap."""
+    # A shift reads only the lowest six bits of its distance.
+    return F.call_function("shiftleft", value, F.shiftright(word, 32).cast("int"))
+
+
+def _bitmap(words: Column, bit_of: Callable[[Column], Column]) -> Column:
+    return F.aggregate(
+        words, F.expr("0L"), lambda bits, word: bits.bitwiseXOR(_at_own_bit(word, bit_of(word)))
+    )
+
 
-    return F.aggregate("words", F.lit(0).cast("long"), flip)
+def _bitmap_of_all(words: Column) -> Column:
+    # Spark interprets a lambda but compiles single terms, so the lambda gets only the tail.
+    one = F.expr("1L")
+    bits = _bitmap(F.slice(words, _SHORT_LINE_WORDS + 1, F.size(words)), lambda _: one)
+    for position in range(_SHORT_LINE_WORDS):
+        bits = bits.bitwiseXOR(F.coalesce(_at_own_bit(F.get(words, position), one), F.lit(0)))
+    return bits

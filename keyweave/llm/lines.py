@@ -32,6 +32,9 @@ _JOIN_PARTS = 2
 
 _MAX_BYTES_PER_WANTED_LINE = 72
 
+# Sets are mostly hashes, which neither a dictionary nor compression makes smaller.
+_PLAIN_PARQUET = {"compression": "none", "parquet.enable.dictionary": "false"}
+
 # Under a crowded word, lines meet in three channels, none of which has settled lines on both sides.
 _BOTH_OPEN, _LONGER_SETTLED, _SHORTER_SETTLED = range(3)
 
@@ -52,13 +55,12 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     bounds = JaccardBounds(exact_ratio(threshold))
     texts = docs.select(document_key(), "text")
     with Scratch(docs.sparkSession, "lines") as scratch:
-        sets = scratch.table(_first_of_equal_sets(line_sets(texts, bounds)))
+        sets = scratch.table(_first_of_equal_sets(line_sets(texts, bounds)), **_PLAIN_PARQUET)
         leaders = scratch.table(_crowd_leaders(sets))
         settled = _verified(_pairs_with_leaders(sets, leaders, bounds), texts, bounds, scratch)
         pairs = _candidate_pairs(sets, settled, leaders, bounds, scratch)
         removed = settled.union(_verified(pairs, texts, bounds, scratch))
-        staying = _lines_by_document(sets.join(removed, ["id", "spot"], "left_anti"))
-        staying = stored(staying, "staying-lines")
+        staying = stored(_staying_lines(sets, removed), "staying-lines")
     rows = docs.select(document_key(), F.struct("*").alias("row"))
     edit = _without_lines(F.col("row.text"), F.coalesce("line_numbers", F.array()))
     edited = rows.join(staying, "document", "left").select("row", edit.alias("edit"))
@@ -89,18 +91,30 @@ class _Posting:
     def size(self) -> Column:
         return F.shiftright(self["size_and_position"], 32)
 
+    @property
+    def float_size(self) -> Column:
+        """``size`` as a double, which is as exact and spares each meeting the overflow checks."""
+        return self.size.cast("double")
+
     @property
     def position(self) -> Column:
         return self["size_and_position"].bitwiseAND(2**32 - 1)
 
     def least_unshared(self, other: "_Posting") -> Column:
         """How many words at least only one of two sets has. Each bit that differs proves one."""
-        low, high = (self[half].bitwiseXOR(other[half]) for half in ("low_bits", "high_bits"))
-        return F.greatest(F.bit_count(low) + F.bit_count(high), F.abs(self.size - other.size))
+        half = F.coalesce(self["half_bits"].bitwiseXOR(other["half_bits"]), F.lit(0))
+        rest = self["bits"].bitwiseXOR(other["bits"]).bitwiseXOR(half)
+        differing = F.bit_count(half).cast("double") + F.bit_count(rest)
+        return F.greatest(differing, F.abs(self.float_size - other.float_size))
 
     def may_match(self, other: "_Posting", bounds: JaccardBounds) -> Column:
         """The length and bitmap filters."""
-        return bounds.allows(self.least_unshared(other), self.size, other.size)
+        return bounds.allows(self.least_unshared(other), self.float_size, other.float_size)
+
+    def is_after(self, other: "_Posting") -> Column:
+        """Whether this place is the later one, without building either as a struct."""
+        same_id = self["id"] == other["id"]
+        return (self["id"] > other["id"]) | same_id & (self["spot"] > other["spot"])
 
     def pair_with(self, other: "_Posting", bounds: JaccardBounds) -> list[Column]:
         """Both places, the ``overlap`` that would make them similar, and ``least_unshared``."""
@@ -112,19 +126,38 @@ class _Posting:
         ]
 
 
-def _lines_by_document(places: DataFrame) -> DataFrame:
-    version = F.shiftright("spot", LINE_BITS).cast("int").alias("version")
-    line_no = F.col("spot").bitwiseAND(2**LINE_BITS - 1).cast("int")
-    by_document = places.groupBy("id", version).agg(F.collect_set(line_no).alias("line_numbers"))
+def _version() -> Column:
+    return F.shiftright("spot", LINE_BITS).cast("int")
+
+
+def _line_no() -> Column:
+    return F.col("spot").bitwiseAND(2**LINE_BITS - 1).cast("int")
+
+
+def _by_document(places: DataFrame, line_numbers: Column) -> DataFrame:
+    """Each ``document`` that has places, with the aggregate ``line_numbers`` over them."""
+    version = _version().alias("version")
+    by_document = places.groupBy("id", version).agg(line_numbers.alias("line_numbers"))
     return by_document.select(F.struct("id", "version").alias("document"), "line_numbers")
 
 
+def _staying_lines(sets: DataFrame, removed: DataFrame) -> DataFrame:
+    """By document, the lines that have words, are the first with their set and not ``removed``."""
+    worded = sets.where(F.col("size") > 0).select("id", "spot", _line_no().alias("first"))
+    places = worded.unionByName(removed.withColumn("removed", _line_no()), allowMissingColumns=True)
+    # A document's lines lie scattered over all tasks, so nothing is gained by grouping them early.
+    return _by_document(
+        places.repartition("id", _version()),
+        F.array_except(F.collect_list("first"), F.collect_list("removed")),
+    )
+
+
 def _first_of_equal_sets(sets: DataFrame) -> DataFrame:
     """Each distinct set of words, at the first place that has it, with its number of ``copies``."""
     # As one number rather than a struct, the order lets Spark aggregate without sorting.
     order = F.col("id").cast("decimal(19, 0)") * 2**61 + F.col("spot")
     return (
-        sets.groupBy("digest", "size", "low_bits", "high_bits", "prefix")
+        sets.groupBy("digest", "size", "bits", "half_bits", "prefix")
         .agg(
             F.min("id").alias("id"),
             F.min_by("spot", order).alias("spot"),
@@ -138,7 +171,7 @@ def _postings(sets: DataFrame) -> DataFrame:
     """A row for each prefix word of each set. There are many, so two numbers share a column."""
     return (
         sets.select("*", F.posexplode("prefix").alias("position", "word"))
-        .withColumn("size_and_position", F.shiftleft("size", 32) + F.col("position"))
+        .withColumn("size_and_position", F.shiftleft("size", 32).bitwiseOR(F.col("position")))
         .drop("prefix")
     )
 
@@ -149,7 +182,7 @@ def _crowd_leaders(sets: DataFrame) -> DataFrame:
     With a leader for each such position, an untypical early line cannot be a word's only one. A
     line with many exact copies leads too, since it is the likely original of its near copies.
     """
-    posting = F.struct("id", "spot", "size_and_position", "low_bits", "high_bits")
+    posting = F.struct("id", "spot", "size_and_position", "bits", "half_bits")
     copies_in_sample = F.ceil(F.col("copies") / _CROWD_SAMPLE_ONE_IN)
     is_drawn, is_common = F.xxhash64("id", "spot") % _CROWD_SAMPLE_ONE_IN == 0, copies_in_sample > 1
     return (
@@ -171,7 +204,7 @@ def _pairs_with_leaders(sets: DataFrame, leaders: DataFrame, bounds: JaccardBoun
     """
     line, leader = _Posting("line"), _Posting("leader")
     # A leader's words mostly lead to the same lines, so two of them are enough to look it up by.
-    entries = leaders.groupBy("id", "spot", "low_bits", "high_bits").agg(
+    entries = leaders.groupBy("id", "spot", "bits", "half_bits").agg(
         F.min("size_and_position").alias("size_and_position"),
         F.explode(F.array_distinct(F.array(F.min("word"), F.max("word")))).alias("word"),
     )
@@ -179,7 +212,7 @@ def _pairs_with_leaders(sets: DataFrame, leaders: DataFrame, bounds: JaccardBoun
         _postings(sets)
         .alias(line.alias)
         .join(F.broadcast(entries).alias(leader.alias), "word")
-        .where(line.may_match(leader, bounds) & (leader.place < line.place))
+        .where(line.may_match(leader, bounds) & line.is_after(leader))
         .select(line.pair_with(leader, bounds))
         .distinct()
     )
@@ -189,6 +222,9 @@ def _candidate_pairs(
     sets: DataFrame, settled: DataFrame, leaders: DataFrame, bounds: JaccardBounds, scratch: Scratch
 ) -> DataFrame:
     """Pairs that pass all filters, among them every one whose ``later`` line is not yet settled."""
+    size = F.col("size")
+    # A set shares more with a larger partner than with a smaller one, so less of it is indexed.
+    sets = sets.withColumn("indexed", bounds.prefix_length(size, bounds.overlap(size, size), size))
     flagged = sets.join(settled.withColumn("settled", F.lit(True)), ["id", "spot"], "left")
     crowded = leaders.select("word", F.lit(True).alias("crowded")).distinct()
     parts = []
@@ -214,16 +250,15 @@ def _meetings(postings: DataFrame, bounds: JaccardBounds) -> DataFrame:
             .when(F.col("settled"), F.lit([if_settled]))
             .otherwise(F.lit([_BOTH_OPEN, if_other_settled]))
         )
-        key = F.col("word").bitwiseAND(~3) + F.col("channel")
+        key = F.col("word").bitwiseAND(~3).bitwiseOR(F.col("channel"))
         return rows.withColumn("channel", F.explode(channels)).withColumn("key", key)
 
-    size, longer, shorter = F.col("size"), _Posting("longer"), _Posting("shorter")
-    # A set shares more with a larger partner than with a smaller one, so less of it is indexed.
-    indexed = F.col("position") < bounds.prefix_length(size, bounds.overlap(size, size), size)
+    longer, shorter = _Posting("longer"), _Posting("shorter")
+    indexed = F.col("position") < F.col("indexed")
     probes = keyed(postings, _LONGER_SETTLED, _SHORTER_SETTLED)
     index = keyed(postings.where(indexed), _SHORTER_SETTLED, _LONGER_SETTLED)
     overlap = bounds.overlap(longer.size, shorter.size)
-    longer_is_later = longer.place > shorter.place
+    longer_is_later = longer.is_after(shorter)
     if_later_settled = F.when(longer_is_later, _LONGER_SETTLED).otherwise(_SHORTER_SETTLED)
     return (
         probes.alias(longer.alias)
@@ -247,7 +282,8 @@ def _verified(
 ) -> DataFrame:
     """The place of each ``later`` line that does share ``overlap`` words with an ``earlier``."""
     pairs = scratch.table(pairs)
-    wanted = scratch.table(_lines_by_document(pairs.select(F.inline(F.array("later", "earlier")))))
+    places = pairs.select(F.inline(F.array("later", "earlier")))
+    wanted = scratch.table(_by_document(places, F.collect_set(_line_no())))
     n_wanted = wanted.agg(F.sum(F.size("line_numbers"))).first()[0] or 0
     if n_wanted * _MAX_BYTES_PER_WANTED_LINE <= BROADCAST_MAX_BYTES:
         wanted = F.broadcast(wanted)
@@ -283,15 +319,15 @@ def _without_lines(text: Column, staying: Column) -> Column:
     def edit(lines: Column) -> Column:
         numbers = F.sequence(F.lit(0), F.array_size(lines) - 1)
 
-        def summary(worded: Column) -> Column:
-            removed = F.array_except(worded, staying)
+        def summary(removed: Column) -> Column:
             kept = F.transform(F.array_except(numbers, removed), lambda n: F.get(lines, n))
             return F.struct(
-                F.array_join(kept, "\n").alias("text"),
-                F.array_size(worded).alias("n_lines"),
+                F.when(F.size(removed) > 0, F.array_join(kept, "\n")).otherwise(text).alias("text"),
+                (F.array_size(staying) + F.array_size(removed)).alias("n_lines"),
                 removed.alias("removed"),
             )
 
-        return let(F.filter(numbers, lambda n: F.get(lines, n).rlike(WORD)), summary)
+        others = F.array_except(numbers, staying)
+        return let(F.filter(others, lambda n: F.get(lines, n).rlike(WORD)), summary)
 
     return let(F.split(text, "\n"), edit)

@@ -29,11 +29,11 @@ class Scratch:
         for folder in self._folders:
             folder.remove()
 
-    def table(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` once and read them back."""
+    def table(self, rows: DataFrame, **options: str) -> DataFrame:
+        """Compute ``rows`` once and read them back. ``options`` go to the Parquet writer."""
         path = f"{self._root}/table-{len(self._folders)}"
         with setting(self._spark, _FREE_SHUFFLE_FILES, "true"):
-            self._folders.append(write_once(rows, path))
+            self._folders.append(write_once(rows, path, **options))
         return self._spark.read.schema(rows.schema).parquet(path)
 
 

@@ -2,6 +2,8 @@
 
 import random
 from fractions import Fraction
+from functools import reduce
+from operator import xor
 
 import pytest
 
@@ -10,6 +12,7 @@ from keyweave.llm.columns import document_key
 from keyweave.llm.jaccard import JaccardBounds
 from keyweave.llm.line_sets import line_sets
 from keyweave.llm.lines import remove_similar_lines
+from tests.executions import recording
 from tests.llm.corpus import (
     ODD_TEXTS,
     documents,
@@ -98,6 +101,40 @@ def test_the_table_of_rarities_is_neither_in_the_plan_nor_in_every_row(spark):
     assert [word >> 56 for word in sets.first().prefix] == [2, 6]
 
 
+def test_counting_rarities_reads_no_row_for_an_unused_slot(spark):
+    texts = documents(spark, [(1, "a few words")]).select(document_key(), "text")
+    with recording(spark) as run:
+        line_sets(texts, JaccardBounds(Fraction(4, 5)))
+    assert run.plans and run.rows_read < 1_000
+
+
+def test_every_word_flips_a_bit_and_only_long_lines_get_a_second_bitmap(spark):
+    def bitmap(words) -> int:
+        return reduce(xor, (1 << (word >> 32) % 64 for word in words), 0)
+
+    sizes = [0, 1, 79, 80, 81, 300]
+    text = "\n".join("  ".join(f"w{n % size}" for n in range(2 * size)) for size in sizes)
+    texts = documents(spark, [(1, text)]).select(document_key(), "text")
+    # At so low a threshold, a prefix is the whole set.
+    sets = line_sets(texts, JaccardBounds(Fraction(1, 10_000))).orderBy("spot").collect()
+    assert [(row.size, len(row.prefix)) for row in sets] == [(size, size) for size in sizes]
+    assert [row.bits % 2**64 for row in sets] == [bitmap(row.prefix) for row in sets]
+    assert [row.half_bits for row in sets[:4]] == [None] * 4
+    for row in sets[4:]:
+        assert row.half_bits % 2**64 == bitmap(word for word in row.prefix if word % 2)
+
+
+def test_lines_with_one_bitmap_match_lines_with_two(spark):
+    sizes = [(80, 81), (81, 80), (80, 100), (100, 80), (80, 101), (65, 81), (81, 64)]
+    rows = [
+        (doc_id, "\n".join(" ".join(f"w{doc_id}-{n}" for n in range(size)) for size in pair))
+        for doc_id, pair in enumerate(sizes)
+    ]
+    result = outcome(remove_similar_lines(documents(spark, rows)))
+    assert result == brute_force(rows, Fraction(4, 5))
+    assert [result[doc_id][2] for doc_id, _ in rows] == [1, 1, 1, 1, 0, 1, 0]
+
+
 def test_the_sample_tables(spark, data_root):
     folder = f"{data_root}/sf0.001"
     expected = brute_force(sample_rows(folder, "documents", "doc_id", "text"), Fraction(4, 5))
