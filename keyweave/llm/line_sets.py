@@ -10,9 +10,11 @@ slot seem more common than they are. That can cost time, but any one order gives
 """
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from functools import reduce
 from operator import or_
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,9 +26,12 @@ from keyweave.session import setting
 LINE_BITS = 31
 
 _SLOT_BITS = 20
-_PAGE_SLOTS = 1 << 13
-_FAST_MAP_BITS = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
-_BYTES_PER_TASK = "spark.sql.files.maxPartitionBytes"
+# Slots are counted by page, in sums that each hold two counts of 32 bits.
+_PAGE_BITS = 16
+_PAGE_SLOTS = 1 << (_SLOT_BITS - _PAGE_BITS)
+_SUMS_PER_PAGE = _PAGE_SLOTS // 2
+
+_CHECKED_ARITHMETIC = "spark.sql.ansi.enabled"
 
 # Up to this many different words, 64 bits tell lines apart.
 _SHORT_LINE_WORDS = 80
@@ -51,23 +56,29 @@ def place_columns() -> list[Column]:
     return [F.col("document.id").alias("id"), spot.alias("spot")]
 
 
-def line_sets(texts: DataFrame, bounds: JaccardBounds) -> DataFrame:
-    """The sets of all lines of ``document`` and ``text`` rows."""
-    spark = texts.sparkSession
-    lines = texts.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    # However little a task reads, it hands in counts for many slots, so long tasks shuffle less.
-    with setting(spark, _FAST_MAP_BITS, _SLOT_BITS), setting(spark, _BYTES_PER_TASK, "128m"):
-        # As a literal, the table would swell every description of the plan by megabytes.
-        levels = stored(_count_levels(lines), "word-rarities").scalar()
-    # Repeats and empty pieces are dropped as numbers, before the dearer step of ranking them.
-    hashes = F.array_distinct(F.transform(pieces("line"), lambda piece: F.xxhash64(piece)))
-    ranked = F.transform(F.array_remove(hashes, F.xxhash64(F.lit(""))), _rank)
+def line_sets(
+    texts: DataFrame, bounds: JaccardBounds, cleanup: ExitStack | None = None
+) -> DataFrame:
+    """The sets of all lines of ``document`` and ``text`` rows.
+
+    Words are needed twice, to count and to rank them. With ``cleanup``, the texts are split only
+    once, and the hashed words stay on the executors' disks until it closes.
+    """
+    lines = _hashed_lines(texts)
+    if cleanup is not None:
+        cleanup.callback(lines.persist(StorageLevel.DISK_ONLY).unpersist, blocking=True)
+    # As a literal, the table would swell every description of the plan by megabytes.
+    levels = stored(_count_levels(lines), "word-rarities").scalar()
+    # Repeats and empty pieces are dropped before the dearer step of ranking them. Spark would
+    # interpret this as the input of a lambda, so a generator of one row keeps the two steps apart.
+    distinct = F.array_remove(F.array_distinct("hashes"), F.xxhash64(F.lit("")))
+    lines = lines.withColumn("hashes", F.explode(F.array(distinct)))
     words, size = F.col("words"), F.size("words").cast("long")
     half_bits = _bitmap(words, lambda word: word.bitwiseAND(1))
     # Named only once, the table is used where it is needed instead of copied into every row.
     return (
         lines.withColumn("levels", levels)
-        .select(*place_columns(), F.sort_array(ranked).alias("words"))
+        .select("id", "spot", F.sort_array(F.transform("hashes", _rank)).alias("words"))
         .select(
             "id",
             "spot",
@@ -80,42 +91,67 @@ def line_sets(texts: DataFrame, bounds: JaccardBounds) -> DataFrame:
     )
 
 
+def may_occur(word: Column, times: int) -> Column:
+    """False if a ranked word's level proves that the texts have it less than that many times."""
+    return F.shiftright(word, 56) >= _level(F.lit(times))
+
+
+def _level(count: Column) -> Column:
+    return F.floor(2 * F.log2(count + 1))
+
+
+def _hashed_lines(texts: DataFrame) -> DataFrame:
+    """The place of each line, and the ``hashes`` of its pieces."""
+    lines = texts.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    hashes = F.transform(pieces("line"), lambda piece: F.xxhash64(piece))
+    return lines.select(*place_columns(), hashes.alias("hashes"))
+
+
 def _slot(word_hash: Column) -> Column:
     return F.shiftrightunsigned(word_hash, 64 - _SLOT_BITS).cast("int")
 
 
-def _count_levels(lines: DataFrame) -> DataFrame:
-    """One array with a mask per slot, which turns the top byte of its words' hashes into a level.
+def _count_pages(lines: DataFrame) -> DataFrame:
+    """The ``counts`` of words in the slots of each ``page`` that has any.
 
-    The level rises with the count of the slot's words.
+    A count wraps around at 2**32, which can only misplace a very common word in the order.
     """
-    occurrences = lines.select(F.explode(pieces("line")).alias("word"))
-    counts = occurrences.groupBy(_slot(F.xxhash64("word")).alias("slot")).count()
-    pages = lines.sparkSession.range((1 << _SLOT_BITS) // _PAGE_SLOTS).toDF("page")
-    first = F.col("page") * _PAGE_SLOTS
-    unused = F.array_except(F.sequence(first, first + _PAGE_SLOTS - 1), F.collect_list("slot"))
-    entries = F.concat(
-        F.collect_list(F.col("slot") * 256 + F.floor(2 * F.log2(F.col("count") + 1))),
-        F.transform(unused, lambda slot: F.shiftleft(slot, 8)),
+    slot = _slot(F.col("hash"))
+    # The n-th sum takes the bits n and n + 32 of a tally, for the n-th slot of either half page.
+    half = F.shiftright(slot, _SLOT_BITS - _PAGE_BITS - 1).bitwiseAND(1)
+    bit = F.shiftleft(half, 5).bitwiseOR(slot.bitwiseAND(_SUMS_PER_PAGE - 1))
+    tallies = lines.select(F.explode("hashes").alias("hash")).select(
+        F.shiftright(slot, _SLOT_BITS - _PAGE_BITS).alias("page"),
+        F.call_function("shiftleft", F.expr("1L"), bit).alias("tally"),
     )
+    sums = [F.sum(F.shiftright("tally", n).bitwiseAND(2**32 + 1)) for n in range(_SUMS_PER_PAGE)]
+    counts = [F.shiftright(both, by).bitwiseAND(2**32 - 1) for by in (0, 32) for both in sums]
+    with setting(lines.sparkSession, _CHECKED_ARITHMETIC, "false"):
+        return tallies.groupBy("page").agg(F.array(counts).alias("counts"))
 
-    def mask(entry: Column) -> Column:
-        # An entry's lowest byte is the level, and its highest is the top byte of the slot's hashes.
-        return F.shiftleft(entry.bitwiseXOR(F.shiftright(entry, _SLOT_BITS)), 56)
 
-    in_order = F.sort_array(F.collect_list(F.struct("page", "levels")))["levels"]
-    return (
-        counts.withColumn("page", F.floor(F.col("slot") / _PAGE_SLOTS))
-        .unionByName(pages, allowMissingColumns=True)
-        .groupBy("page")
-        .agg(F.transform(F.sort_array(entries), mask).alias("levels"))
-        .agg(F.flatten(in_order).alias("levels"))
+def _count_levels(lines: DataFrame) -> DataFrame:
+    """One array with a byte per slot, which turns the top byte of its words' hashes into a level.
+
+    The level rises with the count of the slot's words.
+    """
+    top_byte = F.shiftright(F.shiftleft("page", 32 - _PAGE_BITS), 24)
+    levels = (_level(F.get("counts", n)) for n in range(_PAGE_SLOTS))
+    masks = F.array([level.bitwiseXOR(top_byte).cast("byte") for level in levels])
+    pages = _count_pages(lines).select("page", masks.alias("masks"))
+    no_masks = F.array_repeat(F.lit(0).cast("byte"), _PAGE_SLOTS).alias("masks")
+    unused = F.array_except(F.sequence(F.lit(0), F.lit(2**_PAGE_BITS - 1)), F.collect_list("page"))
+    entries = F.concat(
+        F.collect_list(F.struct("page", "masks")),
+        F.transform(unused, lambda page: F.struct(page.alias("page"), no_masks)),
     )
+    return pages.agg(F.flatten(F.sort_array(entries)["masks"]).alias("levels"))
 
 
 def _rank(word_hash: Column) -> Column:
     # Every slot has a level. Told so, Spark sorts the ranks as plain numbers.
-    return word_hash.bitwiseXOR(F.coalesce(F.get("levels", _slot(word_hash)), F.lit(0)))
+    mask = F.coalesce(F.get("levels", _slot(word_hash)).cast("long"), F.lit(0))
+    return word_hash.bitwiseXOR(F.shiftleft(mask, 56))
 
 
 def _at_own_bit(word: Column, value: Column) -> Column:

@@ -9,17 +9,18 @@ A line's *place* is the ``id`` of its document and a ``spot``, which holds the v
 document's text above the number of the line.
 """
 
+from contextlib import ExitStack
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyweave.llm.columns import WORD, document_key, exact_ratio, let
 from keyweave.llm.jaccard import JaccardBounds
-from keyweave.llm.line_sets import LINE_BITS, line_sets, pieces, place_columns
+from keyweave.llm.line_sets import LINE_BITS, line_sets, may_occur, pieces, place_columns
 from keyweave.llm.tables import Scratch, look_up_both, stored
-from keyweave.operators.skew import BROADCAST_MAX_BYTES
+from keyweave.operators.skew import BROADCAST_MAX_BYTES, MAX_WAYS
+from keyweave.session import setting, slice_rows
 
 # A prefix word that a crowd of lines shares is recognised in a sample. The sample and the limit
 # only decide which lines are settled early; the full join takes care of all others.
@@ -27,16 +28,24 @@ _CROWD_SAMPLE_ONE_IN = 16
 _CROWD_MIN_SAMPLED = 3
 _CROWD_MAX_LEADERS = 1 << 16
 
-# The prefix words are joined one share after the other, so their shuffle needs less disk at a time.
-_JOIN_PARTS = 2
-
 _MAX_BYTES_PER_WANTED_LINE = 72
 
 # Sets are mostly hashes, which neither a dictionary nor compression makes smaller.
 _PLAIN_PARQUET = {"compression": "none", "parquet.enable.dictionary": "false"}
 
-# Under a crowded word, lines meet in three channels, none of which has settled lines on both sides.
-_BOTH_OPEN, _LONGER_SETTLED, _SHORTER_SETTLED = range(3)
+# The lowest bits of ``size_and_position`` say on which sides of the join a posting stands, and
+# whether its line is settled.
+_FLAG_BITS = 3
+_PROBE, _INDEX, _SETTLED = (1 << bit for bit in range(_FLAG_BITS))
+
+_SETTINGS = {
+    # However little a task reads, it opens a file for every partition or hands in counts for every
+    # page of words, so a few long tasks cost less than many short ones.
+    "spark.sql.files.maxPartitionBytes": "128m",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    # A task that collects line numbers for more documents than this sorts its rows.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": 1 << 16,
+}
 
 
 def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -54,16 +63,15 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """
     bounds = JaccardBounds(exact_ratio(threshold))
     texts = docs.select(document_key(), "text")
-    with Scratch(docs.sparkSession, "lines") as scratch:
-        sets = scratch.table(_first_of_equal_sets(line_sets(texts, bounds)), **_PLAIN_PARQUET)
-        leaders = scratch.table(_crowd_leaders(sets))
-        settled = _verified(_pairs_with_leaders(sets, leaders, bounds), texts, bounds, scratch)
-        pairs = _candidate_pairs(sets, settled, leaders, bounds, scratch)
-        removed = settled.union(_verified(pairs, texts, bounds, scratch))
-        staying = stored(_staying_lines(sets, removed), "staying-lines")
+    with ExitStack() as settings:
+        for name, value in _SETTINGS.items():
+            settings.enter_context(setting(docs.sparkSession, name, value))
+        staying = _find_staying_lines(texts, bounds)
     rows = docs.select(document_key(), F.struct("*").alias("row"))
     edit = _without_lines(F.col("row.text"), F.coalesce("line_numbers", F.array()))
-    edited = rows.join(staying, "document", "left").select("row", edit.alias("edit"))
+    # A hash join spares the texts a sort.
+    joined = rows.join(staying.hint("shuffle_hash"), "document", "left")
+    edited = joined.select("row", edit.alias("edit"))
     result = (
         F.col("row")
         .withField("text", F.col("edit.text"))
@@ -74,6 +82,18 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     return edited.select(result.alias("row")).select("row.*")
 
 
+def _find_staying_lines(texts: DataFrame, bounds: JaccardBounds) -> DataFrame:
+    with Scratch(texts.sparkSession, "lines") as scratch:
+        with ExitStack() as cleanup:
+            sets = _first_of_equal_sets(line_sets(texts, bounds, cleanup))
+            sets = scratch.table(sets, **_PLAIN_PARQUET)
+        leaders = scratch.table(_crowd_leaders(sets))
+        settled = _verified(_pairs_with_leaders(sets, leaders, bounds), texts, bounds, scratch)
+        pairs = _candidate_pairs(_routed_postings(sets, settled, leaders, bounds), bounds)
+        removed = settled.union(_verified(pairs, texts, bounds, scratch))
+        return stored(_staying_lines(sets, removed), "staying-lines")
+
+
 @dataclass(frozen=True)
 class _Posting:
     """The columns of ``_postings`` under a table alias."""
@@ -98,7 +118,10 @@ class _Posting:
 
     @property
     def position(self) -> Column:
-        return self["size_and_position"].bitwiseAND(2**32 - 1)
+        return F.shiftright(self["size_and_position"].bitwiseAND(2**32 - 1), _FLAG_BITS)
+
+    def has(self, flag: int) -> Column:
+        return self["size_and_position"].bitwiseAND(flag) != 0
 
     def least_unshared(self, other: "_Posting") -> Column:
         """How many words at least only one of two sets has. Each bit that differs proves one."""
@@ -108,8 +131,10 @@ class _Posting:
         return F.greatest(differing, F.abs(self.float_size - other.float_size))
 
     def may_match(self, other: "_Posting", bounds: JaccardBounds) -> Column:
-        """The length and bitmap filters."""
-        return bounds.allows(self.least_unshared(other), self.float_size, other.float_size)
+        """The length and bitmap filters. Most pairs fail the first, which is the cheapest."""
+        sizes = self.float_size, other.float_size
+        differing = F.bit_count(self["bits"].bitwiseXOR(other["bits"])).cast("double")
+        return bounds.allows(differing, *sizes) & bounds.allows(self.least_unshared(other), *sizes)
 
     def is_after(self, other: "_Posting") -> Column:
         """Whether this place is the later one, without building either as a struct."""
@@ -169,9 +194,10 @@ def _first_of_equal_sets(sets: DataFrame) -> DataFrame:
 
 def _postings(sets: DataFrame) -> DataFrame:
     """A row for each prefix word of each set. There are many, so two numbers share a column."""
+    position = F.shiftleft(F.col("position").cast("long"), _FLAG_BITS)
     return (
         sets.select("*", F.posexplode("prefix").alias("position", "word"))
-        .withColumn("size_and_position", F.shiftleft("size", 32).bitwiseOR(F.col("position")))
+        .withColumn("size_and_position", F.shiftleft("size", 32).bitwiseOR(position))
         .drop("prefix")
     )
 
@@ -187,12 +213,17 @@ def _crowd_leaders(sets: DataFrame) -> DataFrame:
     is_drawn, is_common = F.xxhash64("id", "spot") % _CROWD_SAMPLE_ONE_IN == 0, copies_in_sample > 1
     return (
         _postings(sets.where(is_drawn | is_common))
+        .where(may_occur(F.col("word"), (_CROWD_MIN_SAMPLED - 1) * _CROWD_SAMPLE_ONE_IN))
         .groupBy("word", "position", is_common)
-        .agg(F.sum(copies_in_sample).alias("sampled"), F.min(posting).alias("first"))
+        .agg(
+            F.sum(copies_in_sample).alias("sampled"),
+            F.count("*").alias("sampled_sets"),
+            F.min(posting).alias("first"),
+        )
         .where(F.col("sampled") >= _CROWD_MIN_SAMPLED)
         .orderBy(F.desc("sampled"), "word", "position")
         .limit(_CROWD_MAX_LEADERS)
-        .select("word", "first.*")
+        .select("word", "sampled_sets", "first.*")
     )
 
 
@@ -218,62 +249,75 @@ def _pairs_with_leaders(sets: DataFrame, leaders: DataFrame, bounds: JaccardBoun
     )
 
 
-def _candidate_pairs(
-    sets: DataFrame, settled: DataFrame, leaders: DataFrame, bounds: JaccardBounds, scratch: Scratch
+def _routed_postings(
+    sets: DataFrame, settled: DataFrame, leaders: DataFrame, bounds: JaccardBounds
 ) -> DataFrame:
-    """Pairs that pass all filters, among them every one whose ``later`` line is not yet settled."""
+    """Postings with their flags and the ``key`` under which they meet. Most need only one row.
+
+    A crowded word has two channels, so that its settled lines do not meet each other: open lines
+    probe all lines in the first, and settled lines probe the open ones in the second. A large crowd
+    is also spread over several lanes. Each line has a home lane, and open lines visit all of them.
+    """
+    lanes = F.ceil(F.sum("sampled_sets") * _CROWD_SAMPLE_ONE_IN / slice_rows(sets.sparkSession))
+    crowded = leaders.groupBy("word").agg(F.least(lanes, F.lit(MAX_WAYS)).alias("lanes"))
+    flagged = sets.join(settled.withColumn("settled", F.lit(True)), ["id", "spot"], "left")
     size = F.col("size")
     # A set shares more with a larger partner than with a smaller one, so less of it is indexed.
-    sets = sets.withColumn("indexed", bounds.prefix_length(size, bounds.overlap(size, size), size))
-    flagged = sets.join(settled.withColumn("settled", F.lit(True)), ["id", "spot"], "left")
-    crowded = leaders.select("word", F.lit(True).alias("crowded")).distinct()
-    parts = []
-    for part in range(_JOIN_PARTS):
-        postings = _postings(flagged).where(F.shiftright("word", 2) % _JOIN_PARTS == part)
-        meetings = _meetings(postings.join(F.broadcast(crowded), "word", "left"), bounds)
-        parts.append(scratch.table(meetings))
+    indexed = bounds.prefix_length(size, bounds.overlap(size, size), size)
+
+    is_crowded, is_settled = F.isnotnull("lanes"), F.isnotnull("settled")
+    home = 2 * F.pmod(F.xxhash64("id", "spot"), "lanes")
+    routes = (
+        F.when(~is_crowded, F.lit([0]))
+        .when(is_settled, F.array(home, home + 1))
+        .otherwise(F.sequence(F.lit(0), 2 * F.col("lanes") - 1))
+    )
+    in_second = F.col("route").bitwiseAND(1) == 1
+    is_probe = ~is_crowded | (is_settled == in_second)
+    is_index = (F.col("position") < F.col("indexed")) & (
+        ~is_crowded | (F.col("route") == home) | in_second & ~is_settled
+    )
+    flags = F.col("size_and_position")
+    for flag, is_set in {_PROBE: is_probe, _INDEX: is_index, _SETTLED: is_settled}.items():
+        flags = flags.bitwiseOR(F.when(is_set, flag).otherwise(0))
+    key = F.col("word").bitwiseXOR(F.col("route")).alias("key")
     return (
-        reduce(DataFrame.union, parts)
-        .groupBy("later", "earlier", "overlap", "unshared", "witnesses")
-        .agg(F.sum("count").alias("shared"))
-        .where(F.col("shared") >= F.col("witnesses"))
-        .drop("witnesses", "shared")
+        _postings(flagged.withColumn("indexed", indexed))
+        .join(F.broadcast(crowded), "word", "left")
+        .withColumn("route", F.explode(routes))
+        .where(is_probe | is_index)
+        .select(key, "bits", "half_bits", "id", "spot", flags.alias("size_and_position"))
     )
 
 
-def _meetings(postings: DataFrame, bounds: JaccardBounds) -> DataFrame:
-    """For pairs of sets, a ``count`` of the prefix words at which they pass the filters."""
+def _candidate_pairs(postings: DataFrame, bounds: JaccardBounds) -> DataFrame:
+    """The pairs that pass all filters, and whose ``later`` line is not yet settled."""
+    longer, shorter = _Posting("longer"), _Posting("shorter")
+    shuffled = postings.repartition("key")
 
-    def keyed(rows: DataFrame, if_settled: int, if_other_settled: int) -> DataFrame:
-        channels = (
-            F.when(F.isnull("crowded"), F.lit([_BOTH_OPEN]))
-            .when(F.col("settled"), F.lit([if_settled]))
-            .otherwise(F.lit([_BOTH_OPEN, if_other_settled]))
-        )
-        key = F.col("word").bitwiseAND(~3).bitwiseOR(F.col("channel"))
-        return rows.withColumn("channel", F.explode(channels)).withColumn("key", key)
+    def side(posting: _Posting, flag: int) -> DataFrame:
+        # Spark would move a plain filter before the shuffle, which the sides could then not share.
+        once_if_flagged = F.explode(F.when(posting.has(flag), F.lit([True])))
+        return shuffled.alias(posting.alias).select("*", once_if_flagged)
 
-    longer, shorter = _Posting("longer"), _Posting("shorter")
-    indexed = F.col("position") < F.col("indexed")
-    probes = keyed(postings, _LONGER_SETTLED, _SHORTER_SETTLED)
-    index = keyed(postings.where(indexed), _SHORTER_SETTLED, _LONGER_SETTLED)
     overlap = bounds.overlap(longer.size, shorter.size)
     longer_is_later = longer.is_after(shorter)
-    if_later_settled = F.when(longer_is_later, _LONGER_SETTLED).otherwise(_SHORTER_SETTLED)
     return (
-        probes.alias(longer.alias)
-        .join(index.alias(shorter.alias), "key")
+        side(longer, _PROBE)
+        .join(side(shorter, _INDEX).hint("merge"), "key")
         .where(
             longer.may_match(shorter, bounds)
             & ((shorter.size < longer.size) | (shorter.size == longer.size) & longer_is_later)
             & (longer.position < bounds.prefix_length(longer.size, overlap, shorter.size))
             & (shorter.position < bounds.prefix_length(shorter.size, overlap, shorter.size))
-            & (F.col("key").bitwiseAND(3) != if_later_settled)
+            & ~F.when(longer_is_later, longer.has(_SETTLED)).otherwise(shorter.has(_SETTLED))
         )
         .groupBy(
             *longer.pair_with(shorter, bounds), bounds.witnesses(shorter.size).alias("witnesses")
         )
         .count()
+        .where(F.col("count") >= F.col("witnesses"))
+        .drop("witnesses", "count")
     )
 
 

@@ -1,6 +1,7 @@
 """What Spark really ran, from the event log of the test session."""
 
 import json
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -11,10 +12,11 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Executions:
-    """The plans of all queries, micro-batches included, and the rows that tasks read."""
+    """The plans of all queries, micro-batches included, and the rows read and shuffled."""
 
     plans: list[str] = field(default_factory=list)
     rows_read: int = 0
+    rows_shuffled_by_stage: Counter[int] = field(default_factory=Counter)
 
     def lines(self, prefix: str) -> list[str]:
         return [
@@ -39,3 +41,5 @@ def recording(spark: SparkSession) -> Iterator[Executions]:
                 seen.plans.append(event["physicalPlanDescription"])
             elif event["Event"].endswith("TaskEnd") and "Task Metrics" in event:
                 seen.rows_read += event["Task Metrics"]["Input Metrics"]["Records Read"]
+                shuffle = event["Task Metrics"]["Shuffle Write Metrics"]
+                seen.rows_shuffled_by_stage[event["Stage ID"]] += shuffle["Shuffle Records Written"]

@@ -1,6 +1,8 @@
 """Line removal, against a comparison of every line with every earlier one."""
 
+import math
 import random
+from contextlib import ExitStack
 from fractions import Fraction
 from functools import reduce
 from operator import xor
@@ -135,6 +137,54 @@ def test_lines_with_one_bitmap_match_lines_with_two(spark):
     assert [result[doc_id][2] for doc_id, _ in rows] == [1, 1, 1, 1, 0, 1, 0]
 
 
+def test_a_prefix_word_is_shuffled_once_for_both_sides_of_the_join(spark):
+    rng = random.Random(4)
+    rows = [(n, " ".join(f"w{w}" for w in rng.sample(range(20_000), 50))) for n in range(10_000)]
+    docs = documents(spark, rows).coalesce(1)
+    with recording(spark) as run:
+        assert remove_similar_lines(docs).where("n_lines = 1 AND n_removed = 0").count() == 10_000
+    # Of 50 words, 11 probe and 6 of those are indexed. Other steps send a row per line or word.
+    large = [rows for rows in run.rows_shuffled_by_stage.values() if rows > 20_000]
+    assert len(large) == 1 and 110_000 <= large[0] < 120_000
+
+
+def test_texts_are_read_once_to_count_and_rank_and_their_words_are_freed(spark, tmp_path):
+    rows = [(n, f"w{n} w{n % 7}\nw{n % 50}  w{n % 7}") for n in range(2_000)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/docs")
+    texts = spark.read.parquet(f"{tmp_path}/docs").select(document_key(), "text")
+    bounds, held = JaccardBounds(Fraction(4, 5)), spark.sparkContext._jsc.getPersistentRDDs
+    held_before = set(held())
+    with recording(spark) as run, ExitStack() as cleanup:
+        sets = line_sets(texts, bounds, cleanup)
+        assert " AS levels" not in plan_of(sets)
+        found = sets.collect()
+    assert 2_000 <= run.rows_read < 2_100
+    assert set(held()) <= held_before
+    assert sorted(found) == sorted(line_sets(texts, bounds).collect())
+
+
+def test_each_word_gets_the_level_of_its_own_count(spark):
+    counts = [1 + n % 37 for n in range(600)]
+    text = "\n".join(" ".join([f"w{n}"] * count) for n, count in enumerate(counts))
+    texts = documents(spark, [(1, text)]).select(document_key(), "text")
+    sets = line_sets(texts, JaccardBounds(Fraction(4, 5))).orderBy("spot").collect()
+    assert [row.prefix[0] >> 56 for row in sets] == [int(2 * math.log2(n + 1)) for n in counts]
+
+
+def test_settled_lines_of_a_crowd_remove_longer_and_shorter_open_ones(spark, tiny_slices):
+    base = [f"w{n}" for n in range(120)]
+    members = [base + [f"own{n}-{k}" for k in range(n % 21)] for n in range(600)]
+    members += [base[n:] for n in range(1, 21)]
+    # These are too far from the crowd's first lines, and only some are close to a later member.
+    longer = [members[20 + 21 * n] + [f"more{n}-{k}" for k in range(30 + n)] for n in range(10)]
+    shorter = [base[40:], base[20:100], base[20:60] + base[81:]]
+    lines = [*members, *longer, *shorter, base[20:] + [f"new{k}" for k in range(25)]]
+    rows = [(n, " ".join(words)) for n, words in enumerate(lines)]
+    result = outcome(remove_similar_lines(documents(spark, rows)))
+    assert result == brute_force(rows, Fraction(4, 5))
+    assert [result[n][2] for n, _ in rows[len(members) :]] == [1] * 6 + [0] * 4 + [1, 1, 0, 1]
+
+
 def test_the_sample_tables(spark, data_root):
     folder = f"{data_root}/sf0.001"
     expected = brute_force(sample_rows(folder, "documents", "doc_id", "text"), Fraction(4, 5))
